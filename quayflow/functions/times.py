@@ -92,10 +92,12 @@ def utc_year(time: Column | str) -> Column:
     return F.year(utc_date(time))
 
 
-def utc_text(time: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """An instant formatted as a UTC clock shows it."""
+def utc_text(time: Column | str, *, millis: bool = False) -> Column:
+    """An instant as a UTC clock shows it: `yyyy-MM-dd HH:mm:ss`, and `.SSS` with `millis`."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.date_format(epoch + F.unix_micros(time) * F.lit(timedelta(microseconds=1)), pattern)
+    clock = (epoch + period_number(time, SECOND).cast("interval second")).cast("string")
+    fraction = F.lpad(F.pmod(F.unix_millis(time), F.lit(1000)).cast("string"), 3, "0")
+    return F.concat(clock, F.lit("."), fraction) if millis else clock
 
 
 def from_epoch_millis(millis: Column) -> Column:

@@ -60,7 +60,8 @@ def many_to_many(
     Both sides of such a key are cut into blocks by their `ids` column, and each left block meets
     each right block in a task of its own.
     """
-    cells = 4 * shuffle_partitions(left.sparkSession)
+    tasks = shuffle_partitions(left.sparkSession)
+    cells, cell = 4 * tasks, [*keys, "_block_0", "_block_1"]
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     wanted_left = F.ceil(F.count_if("is_left") / block_rows)
     wanted_right = F.ceil(F.count_if(~F.col("is_left")) / block_rows)
@@ -85,10 +86,11 @@ def many_to_many(
             .withColumn(f"_block_{own}", F.pmod(F.hash(ids[own]), own_blocks))
             .withColumn(f"_block_{1 - own}", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             .drop("_blocks")
+            # With a fixed number, Spark does not merge tasks whose input is small but whose output is not.
+            .repartition(tasks, *cell)
         )
 
-    blocks = ["_block_0", "_block_1"]
-    return in_blocks(left, 0).join(in_blocks(right, 1).hint("merge"), [*keys, *blocks]).drop(*blocks)
+    return in_blocks(left, 0).join(in_blocks(right, 1).hint("merge"), cell).drop("_block_0", "_block_1")
 
 
 def interval_join(

@@ -41,7 +41,9 @@ def estimate_yard_traffic(events: DataFrame) -> DataFrame:
     def estimate(name: str) -> Column:
         # The sketch skips empty text, which is an id here, so it is given hashes.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+        sketch = F.hll_sketch_agg(hashed, _SKETCH_BITS)
+        # A union is estimated from its registers alone, and not from the order they were filled in.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     days = by_window(
         events,

@@ -19,7 +19,6 @@ from quayflow.streaming.run import Run
 
 _WITHIN = 5 * MINUTE
 _DELAY = 10 * SECOND
-_MILLISECONDS = "yyyy-MM-dd HH:mm:ss.SSS"
 
 _MATCH = ("seq", "container_id", "event_time")
 _CARGO = ("ship_id", "product_name", "category", "quantity", "weight_kg")
@@ -36,10 +35,10 @@ def match_containers(scans: DataFrame, events: DataFrame, within: timedelta) ->
         "container_id",
         *_CARGO,
         "product_status",
-        utc_text(times[0], _MILLISECONDS).alias("product_ts"),
+        utc_text(times[0], millis=True).alias("product_ts"),
         *named(container_location=F.col("location_code"), container_seal=F.col("seal_number")),
         "container_status",
-        utc_text(times[1], _MILLISECONDS).alias("container_ts"),
+        utc_text(times[1], millis=True).alias("container_ts"),
         *times,
     )
 
@@ -110,20 +109,22 @@ def products_without_container(
     it keeps its last `lookback` of container events.
     """
     run = Run(spark, "products_without_container", source, options)
-    table = run.table(keys=["seq"])
+    table = run.table(keys=["seq", "event_time"])
 
     def step(stretch: Stretch) -> Deliveries:
         stretch.keep_last(2 * within if stretch.is_final else 2 * within + lookback)
         scans, events = stretch.side("scans"), stretch.side("events")
         timeless = _with_reason(stretch.batch.rows.where("side = 'scans' AND event_time IS NULL"))
+        last_chance = shift("event_time", within)
+        due = scans.where(F.col("fresh") | stretch.was_ahead(last_chance))
         if stretch.is_final:
-            last_chance = shift("event_time", within)
-            decided = scans.where(stretch.may_reach(last_chance) & (last_chance <= stretch.horizon))
-            return {table: unmatched_scans(decided, events, within).union(timeless)}
-        listed = stretch.batch.stored(table, timeless)
+            due = due.where(last_chance <= stretch.horizon)
+        added = unmatched_scans(due, events, within).union(timeless)
+        if stretch.batch.is_first:
+            return {table: added}
+        listed = stretch.batch.stored(table, added).where(stretch.may_reach(last_chance))
         found = listed.join(unmatched_scans(listed, events, within), "seq", "left_anti")
-        added = unmatched_scans(scans.where("fresh"), events, within).union(timeless)
-        return {table: with_deletions(added, found.select("seq"))}
+        return {table: with_deletions(added, found.select(table.keys))}
 
     streams = {
         "scans": run.stream(PRODUCT_EVENTS).select(*_MATCH, "product_id"),

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayflow.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -69,7 +72,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, computes the rows only
     once, and gives later steps column pruning and true size statistics.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As `materialize`, for rows that are not needed after the block. Their folder is removed."""
+    path = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        Files(rows.sparkSession, path).remove(path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

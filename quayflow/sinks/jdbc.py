@@ -15,13 +15,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.session import materialize
+from quayflow.session import materialized
 from quayflow.sinks.messages import DELETED, is_deleted
 from quayflow.sources.tables import inline_table
 
 # The table that records which batches were appended.
 LEDGER = "quayflow_deliveries"
 
+# Columns of these types are stored as JSON text.
+_NESTED = ("array", "map", "struct")
+
 _ROW_NUMBER, _REMOVES = "staged_row", "staged_removal"
 _CREATING_TABLES = threading.Lock()
 
@@ -69,7 +72,7 @@ class Database:
     def _comparable(self, rows: DataFrame, table: str, column: str) -> str:
         name = f'{table}."{column}"'
         # On Derby, Spark stores text as CLOB, which cannot be compared.
-        if self.url.startswith("jdbc:derby") and dict(rows.dtypes)[column] == "string":
+        if self.url.startswith("jdbc:derby") and dict(rows.dtypes)[column].startswith(("string", *_NESTED)):
             return f"CAST({name} AS VARCHAR(32672))"
         return name
 
@@ -96,15 +99,16 @@ class Database:
     @contextmanager
     def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
         """Create the target if need be, and hold the numbered rows in a table of their own."""
-        nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+        nested = [name for name, kind in rows.dtypes if kind.startswith(_NESTED)]
         rows = rows.withColumns({name: F.to_json(name) for name in nested})
         self._create(rows.drop(DELETED), table)
         marks = {_ROW_NUMBER: F.monotonically_increasing_id(), _REMOVES: is_deleted(rows).cast("int")}
-        numbered = materialize(rows.withColumns(marks).drop(DELETED), "staged")
+        numbered = rows.withColumns(marks).drop(DELETED)
         staging = f"quayflow_staging_{uuid.uuid4().hex}"
         self._create(numbered, staging)
         try:
-            self._write(numbered, staging)
+            with materialized(numbered, "staged") as fixed:
+                self._write(fixed, staging)
             yield staging
         finally:
             with self._transaction(rows.sparkSession) as execute:

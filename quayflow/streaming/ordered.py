@@ -39,17 +39,20 @@ class Stretch:
     rows: DataFrame
     horizon: Column
     is_final: bool
-    _closed_until: int | None
+    _last_horizon: int | None
     kept: DataFrame | None = None
 
     def side(self, name: str) -> DataFrame:
         """The rows of one of several streams."""
         return self.rows.where(F.col("side") == name)
 
+    def was_ahead(self, time: Column) -> Column:
+        """Whether a time lay beyond the horizon of the stretch before."""
+        return F.lit(True) if self._last_horizon is None else time > instant(self._last_horizon)
+
     def may_reach(self, time: Column) -> Column:
         """Whether a fresh row can lie at or before a time."""
-        closed = self._closed_until
-        return F.lit(True) if closed is None else time > instant(closed)
+        return self.was_ahead(time) if self.is_final else F.lit(True)
 
     def keep(self, rows: DataFrame) -> None:
         """Leave rows, with the columns of the stream, for the next stretch."""
@@ -133,8 +136,7 @@ class _Ordering:
             due = due.where(is_due)
 
         rows = batch.with_stored(self.kept, due)
-        closed_until = before.horizon if now.is_final else None
-        stretch = Stretch(batch, rows, instant(now.horizon), now.is_final, closed_until)
+        stretch = Stretch(batch, rows, instant(now.horizon), now.is_final, before.horizon)
         deliveries.update(self.step(stretch))
         if stretch.kept is not None:
             deliveries[self.kept] = stretch.kept.select(arrived.columns)
