@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -15,7 +14,7 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path: JavaClass = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property

@@ -25,7 +25,9 @@ def strip(text: Column, characters: str = WHITE_SPACE) -> Column:
 def title_case(text: Column) -> Column:
     """One capital for each run of cased letters: `4x4 t-SHIRT` becomes `4X4 T-Shirt`."""
     runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    recased = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    # Most names are a single capitalised word already, and need not be taken apart.
+    return F.when(text.rlike(r"\A[A-Z][a-z]*\z"), text).otherwise(recased)
 
 
 def or_placeholder(text: Column, placeholder: str = "UNK") -> Column:

@@ -11,15 +11,7 @@ from pyspark.sql import DataFrame
 from quayflow.plans.containers import deliveries, presence, traffic, weights
 from quayflow.plans.inspections import clearance, results
 from quayflow.plans.landside import shifts, trucks
-from quayflow.plans.payments import (
-    cards,
-    chargebacks,
-    holders,
-    hot_spots,
-    monitoring,
-    networks,
-    resends,
-)
+from quayflow.plans.payments import cards, chargebacks, holders, hot_spots, monitoring, networks, resends
 from quayflow.plans.port import feeds, tracking
 from quayflow.plans.products import catalog, current, matching, quality, totals
 from quayflow.plans.retail import interests, inventory, mall, tastes

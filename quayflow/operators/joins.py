@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayflow.functions.rules import unless
 from quayflow.functions.times import period_number, shift
 from quayflow.operators.timeline import Timeline, latest, total
 from quayflow.session import shuffle_partitions
@@ -24,7 +25,8 @@ _BYTES_PER_FIELD = 24
 # A many-to-many join cuts a key's rows into blocks of about this size, for this many keys at most.
 # Lighter keys are joined in one piece, so the limit bounds a broadcast and not the result.
 _BLOCK_ROWS = 1_000
-_MAX_BLOCKED_KEYS = 100_000
+_MAX_BLOCKED_KEYS = 10_000
+_SAMPLES_PER_BLOCK = 10
 
 _TICK = timedelta(microseconds=1)
 
@@ -60,24 +62,13 @@ def many_to_many(
     Both sides of such a key are cut into blocks by their `ids` column, and each left block meets
     each right block in a task of its own.
     """
-    tasks = shuffle_partitions(left.sparkSession)
-    cells, cell = 4 * tasks, [*keys, "_block_0", "_block_1"]
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    wanted_left = F.ceil(F.count_if("is_left") / block_rows)
-    wanted_right = F.ceil(F.count_if(~F.col("is_left")) / block_rows)
-
-    def granted(own: str, other: str) -> Column:
-        share = F.greatest(F.lit(math.isqrt(cells)), F.floor(cells / F.col(other)))
-        return F.least(own, share).cast("int")
-
-    heavy = (
-        sides.groupBy(*keys)
-        .agg(wanted_left.alias("left"), wanted_right.alias("right"))
-        .where(F.col("left") * F.col("right") > 1)
-        .orderBy(F.desc(F.col("left") * F.col("right")), *keys)
-        .limit(_MAX_BLOCKED_KEYS)
-        .select(*keys, F.array(granted("left", "right"), granted("right", "left")).alias("_blocks"))
-    )
+    spark = left.sparkSession
+    tasks, cell = shuffle_partitions(spark), [*keys, "_block_0", "_block_1"]
+    heavy = _heavy_keys(left, right, keys, block_rows, most_cells=4 * tasks)
+    fixed = heavy.toArrow()
+    if not fixed.num_rows:
+        return left.join(right, list(keys))
+    heavy = spark.createDataFrame(fixed, heavy.schema)
 
     def in_blocks(rows: DataFrame, own: int) -> DataFrame:
         own_blocks, other_blocks = (F.coalesce(F.col("_blocks")[i], F.lit(1)) for i in (own, 1 - own))
@@ -93,6 +84,33 @@ def many_to_many(
     return in_blocks(left, 0).join(in_blocks(right, 1).hint("merge"), cell).drop("_block_0", "_block_1")
 
 
+def _heavy_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int, most_cells: int
+) -> DataFrame:
+    """From a sample, the keys that fill several blocks, with the number of `_blocks` per side."""
+    samples = min(_SAMPLES_PER_BLOCK, block_rows)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    cells = F.col("left") * F.col("right")
+
+    def wanted(is_own: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(is_own) / samples), F.lit(1))
+
+    def granted(own: str, other: str) -> Column:
+        share = F.greatest(F.lit(math.isqrt(most_cells)), F.floor(most_cells / F.col(other)))
+        return F.least(own, share).cast("int")
+
+    return (
+        sides.sample(samples / block_rows, seed=0)
+        .dropna()
+        .groupBy(*keys)
+        .agg(wanted(F.col("is_left")).alias("left"), wanted(~F.col("is_left")).alias("right"))
+        .where(cells > 1)
+        .orderBy(cells.desc())
+        .limit(_MAX_BLOCKED_KEYS)
+        .select(*keys, F.array(granted("left", "right"), granted("right", "left")).alias("_blocks"))
+    )
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -103,9 +121,9 @@ def interval_join(
 ) -> DataFrame:
     """Every pair with equal keys whose `times` differ by at most `within`, either way.
 
-    With buckets twice that wide, the reach of a left row covers two of them at most.
+    A right row goes to its own bucket of time, and a left row to the one or two that it reaches.
     """
-    width = max(2 * within, _TICK)
+    width = max(4 * within, _TICK)
     earliest, last = shift(times[0], -within), shift(times[0], within)
     reach = F.sequence(period_number(earliest, width), period_number(last, width))
     pairs = many_to_many(
@@ -120,22 +138,20 @@ def interval_join(
 def interval_anti_join(rows: DataFrame, others: DataFrame, key: str, within: timedelta) -> DataFrame:
     """The rows with no other of their key whose `event_time` is `within` theirs, either way.
 
-    An other row covers all of its own bucket, the end of the one before and the start of the one
-    after. That condenses to one row per key and bucket, so no pairs are formed.
+    A row's reach begins in one bucket of twice that width and ends in the next. It holds an other row
+    only if it holds the last of the first bucket or the first of the next, so no pairs are formed.
     """
-    width = max(within, _TICK)
-    bucket, time = period_number("event_time", width), F.col("event_time")
-    covers = (
-        others.select(key, "event_time", F.explode(F.lit([-1, 0, 1])).alias("step"))
-        .groupBy(key, (bucket + F.col("step")).alias("_bucket"))
-        .agg(
-            F.min(F.when(F.col("step") < 0, shift(time, -within))).alias("_covered_from"),
-            F.max(F.when(F.col("step") >= 0, shift(time, within))).alias("_covered_until"),
-        )
+    width = max(2 * within, _TICK)
+    time, step = F.col("event_time"), F.col("step")
+    earliest, last = shift(time, -within), shift(time, within)
+    borders = (
+        others.select(key, time, F.explode(F.lit([0, 1])).alias("step"))
+        .groupBy(key, (period_number(time, width) - step).alias("_bucket"))
+        .agg(F.max(F.when(step == 0, time)).alias("_before"), F.min(F.when(step == 1, time)).alias("_after"))
     )
-    covered = (time >= F.col("_covered_from")) | (time <= F.col("_covered_until"))
-    checked = rows.withColumn("_bucket", bucket).join(covers, [key, "_bucket"], "left")
-    return checked.where(~covered.eqNullSafe(True)).select(rows.columns)
+    is_matched = (F.col("_before") >= earliest) | (F.col("_after") <= last)
+    placed = rows.withColumn("_bucket", period_number(earliest, width))
+    return placed.join(borders, [key, "_bucket"], "left").where(unless(is_matched)).select(rows.columns)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, name: str) -> DataFrame:

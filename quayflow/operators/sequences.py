@@ -35,13 +35,10 @@ def with_recent(timeline: Timeline, name: str, value: Column, count: int) -> Tim
 
     The value must not be null.
     """
-    steps = [f"_back_{distance}" for distance in range(count)]
-    timeline = timeline.derive(**{steps[0]: value})
-    for nearer, further in zip(steps, steps[1:], strict=False):
-        timeline = timeline.scan(**{further: previous(F.col(nearer))})
-    missing = sum(F.col(step).isNull().cast("int") for step in steps)
-    recent = F.slice(F.array(*reversed(steps)), missing + 1, count)
-    return timeline.derive(**{name: recent}).drop(*steps)
+    earlier = [f"_back_{distance}" for distance in range(1, count)]
+    missing = sum(F.col(column).isNull().cast("int") for column in earlier)
+    recent = F.slice(F.array(*reversed(earlier), value), missing + 1, count)
+    return timeline.lags(value, earlier).derive(**{name: recent}).drop(*earlier)
 
 
 def with_trailing_count(

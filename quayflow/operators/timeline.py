@@ -20,12 +20,14 @@ from quayflow.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never worth slicing.
 HOT_KEY_ROWS_SETTING = "spark.quayflow.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
-# The sample, the cut points and the broadcast summaries are all bounded by MAX_SLICES.
+# The sorted sample, the cut points and the broadcast summaries are all bounded by MAX_SLICES.
 MAX_SLICES = 1 << 17
+_LEAST_TASKS = 8
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_HOT_KEY = 200
 
 HOT_KEY, SLICE = "_hot_key", "_slice"
 
@@ -105,10 +107,15 @@ class Timeline:
 
         This reads `rows` at once, and more than once, so cache or materialize a costly input.
         """
-        cuts, most = _cut_points(rows, keys, order)
-        if not most:
+        spark = rows.sparkSession
+        least_hot = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        tasks = min(max(shuffle_partitions(spark), _LEAST_TASKS), MAX_SLICES // _SLICES_PER_TASK)
+        size, heaviest = _estimate_sizes(rows, keys, min(1.0, _SAMPLES_PER_HOT_KEY / least_hot))
+        hot_rows = max(least_hot, size // tasks)
+        if heaviest <= hot_rows:
             return cls(rows, keys, order, has_hot_keys=False)
-        return cls(_assign_slices(rows, cuts, most, keys, order), keys, order, has_hot_keys=True)
+        cuts = _cut_points(rows, keys, order, hot_rows, slice_rows=size // (tasks * _SLICES_PER_TASK) + 1)
+        return cls(_assign_slices(rows, cuts, keys, order), keys, order, has_hot_keys=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -126,9 +133,8 @@ class Timeline:
 
     def scan(self, **folds: Fold) -> Timeline:
         """Add a column per fold."""
-        groups = [*self.keys, HOT_KEY, SLICE] if self.has_hot_keys else self.keys
         rows = self.sliced.withColumns(
-            {name: fold.over(fold.value, groups, self.order) for name, fold in folds.items()}
+            {name: fold.over(fold.value, self._groups, self.order) for name, fold in folds.items()}
         )
         if self.has_hot_keys:
             merged = {
@@ -139,6 +145,40 @@ class Timeline:
             rows = rows.withColumns(merged).drop("_inherited")
         return replace(self, sliced=rows)
 
+    def lags(self, value: Column, names: Sequence[str]) -> Timeline:
+        """Add the value of the row before, of the one before that, and so on, a column per name."""
+        window = Window.partitionBy(*self._groups).orderBy(*self.order)
+        distances = {name: distance for distance, name in enumerate(names, 1)}
+        local = {name: F.lag(value, distance).over(window) for name, distance in distances.items()}
+        if not self.has_hot_keys:
+            return replace(self, sliced=self.sliced.withColumns(local))
+
+        rows = self.sliced.withColumns({**local, "_rank": F.row_number().over(window)})
+        rows = rows.join(F.broadcast(self._tails(value, len(names))), [HOT_KEY, SLICE], "left")
+        merged = {
+            name: F.coalesce(name, F.get("_tail", distance - F.col("_rank")))
+            for name, distance in distances.items()
+        }
+        return replace(self, sliced=rows.withColumns(merged).drop("_tail", "_rank"))
+
+    @property
+    def _groups(self) -> Sequence[str]:
+        return [*self.keys, HOT_KEY, SLICE] if self.has_hot_keys else self.keys
+
+    def _tails(self, value: Column, count: int) -> DataFrame:
+        """One row per slice of a hot key, with the last `count` values before it, nearest first."""
+        from_end = Window.partitionBy(HOT_KEY, SLICE).orderBy(*map(F.desc, self.order))
+        last_rows = (
+            self.sliced.where(F.col(HOT_KEY).isNotNull())
+            .select(HOT_KEY, SLICE, value.alias("value"), F.row_number().over(from_end).alias("back"))
+            .where(F.col("back") <= count)
+        )
+        in_order = Window.partitionBy(HOT_KEY).orderBy(SLICE, F.desc("back"))
+        tail = F.array(*(F.lag("value", distance + 1).over(in_order) for distance in range(count)))
+        begins = ~F.lag(SLICE).over(in_order).eqNullSafe(F.col(SLICE))
+        tails = last_rows.withColumns({"_tail": tail, "begins": begins})
+        return tails.where("begins").select(HOT_KEY, SLICE, "_tail")
+
     def _inherited(self, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice of a hot key, with each fold over the slices that come before it."""
         position = F.struct(*self.order)
@@ -154,52 +194,49 @@ class Timeline:
         return summaries.select(HOT_KEY, SLICE, F.struct(*inherited).alias("_inherited"))
 
 
+def _estimate_sizes(rows: DataFrame, keys: Sequence[str], fraction: float) -> tuple[int, int]:
+    """Roughly how many rows there are, and how many the heaviest key has."""
+    sample = rows.sample(fraction, seed=0).select(F.xxhash64(F.lit(0), *keys).alias("key"))
+    # The two greatest counts of the rollup are the total and that of the heaviest key.
+    greatest_counts = sample.rollup("key").count().orderBy(F.desc("count")).take(2)
+    size, heaviest = [round(row["count"] / fraction) for row in greatest_counts] or (0, 0)
+    return size, heaviest
+
+
 def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame | None, int]:
-    """The hot keys, each with the sorted `_cuts` that start its slices, and the most cuts of any.
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int, slice_rows: int
+) -> DataFrame:
+    """The keys with over `hot_rows` rows, numbered, with the sorted `_cuts` that start their slices.
 
-    The sample only affects balance, never results. The cuts are fixed as a literal table, so a
-    task that is run again puts every row in the same slice.
+    The sample that they come from only affects balance, never results.
     """
-    spark = rows.sparkSession
-    least_hot = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    size = rows.count()
-    if size <= least_hot:
-        return None, 0
-    tasks = min(max(shuffle_partitions(spark), 8), MAX_SLICES // _SLICES_PER_TASK)
-    slice_rows = max(1, size // (tasks * _SLICES_PER_TASK))
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     fraction = stride / slice_rows
-
     ranked = (
-        rows.select(*keys, F.struct(*order).alias("_position"))
-        .sample(fraction, seed=0)
+        rows.sample(fraction, seed=0)
+        .select(*keys, F.struct(*order).alias("_position"))
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
     )
     cut = F.when(F.col("_rank") % stride == 0, F.col("_position"))
-    hot = (
+    return (
         ranked.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"), F.count("*").alias("_sampled"))
-        .where(F.col("_sampled") > max(least_hot, size / tasks) * fraction)
+        .where(F.col("_sampled") > hot_rows * fraction)
         .select(*keys, "_cuts", F.monotonically_increasing_id().alias(HOT_KEY))
     )
-    found = hot.toArrow()
-    if not found.num_rows:
-        return None, 0
-    return spark.createDataFrame(found, hot.schema), max(map(len, found["_cuts"]))
 
 
-def _assign_slices(
-    rows: DataFrame, cuts: DataFrame, most: int, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each row's slice by a binary search in its key's cuts; other keys have slice 0."""
+    # Fixed as literals, the cuts are the same for every step, and for a task that is run again.
+    fixed = cuts.toArrow()
+    cuts = rows.sparkSession.createDataFrame(fixed, cuts.schema)
     if keys:
         rows = join_on_keys(rows, F.broadcast(cuts), keys, "left")
     else:
         rows = rows.withColumns({"_cuts": cuts.select("_cuts").scalar(), HOT_KEY: F.lit(0)})
     rows = rows.withColumns({SLICE: F.lit(0), "_position": F.struct(*order)})
-    for bit in reversed(range(most.bit_length())):
+    for bit in reversed(range(max(map(len, fixed["_cuts"]), default=0).bit_length())):
         probe = F.col(SLICE) + (1 << bit)
         reached = F.get("_cuts", probe - 1) <= F.col("_position")
         rows = rows.withColumn(SLICE, F.when(reached, probe).otherwise(F.col(SLICE)))

@@ -13,7 +13,6 @@ from quayflow.operators.keyed import last_per_key, with_keys_in
 from quayflow.operators.sequences import EVENT_ORDER, missed_deadlines
 from quayflow.operators.timeline import Timeline, following, total
 from quayflow.operators.windows import by_window, named, time_window
-from quayflow.sinks.outputs import Table
 from quayflow.sources.feeds import CONTAINER_EVENTS
 from quayflow.sources.tables import read_table
 from quayflow.streaming.batches import Deliveries
@@ -189,8 +188,8 @@ def yard_delivery_kpis(
     """
     run = Run(spark, "yard_delivery_kpis", source, options)
     table = run.table(keys=["metric", "yard", "window_start"])
-    history = Table(run.state_folder("steps"))
-    sums = Table(run.state_folder("pair-totals"), _PAIR_GROUP)
+    history = run.state("steps")
+    sums = run.state("pair-totals", _PAIR_GROUP)
 
     def step(stretch: Stretch) -> Deliveries:
         batch, fresh = stretch.batch, stretch.rows.drop("fresh")

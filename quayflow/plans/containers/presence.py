@@ -7,16 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import (
-    DAY,
-    HOUR,
-    period_number,
-    period_start,
-    shift,
-    units_between,
-    utc_literal,
-    utc_text,
-)
+from quayflow.functions.times import DAY, HOUR, period_number, period_start, shift, units_between, utc_literal, utc_text
 from quayflow.operators.keyed import last_per_key
 from quayflow.operators.sequences import EVENT_ORDER
 from quayflow.operators.timeline import Timeline, following, previous, total

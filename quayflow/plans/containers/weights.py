@@ -79,8 +79,9 @@ def ship_session_weights(
     """Summarise container weights in each ship's own spells of activity at a yard."""
     run = Run(spark, "ship_session_weights", source, options)
     sessions = weigh_ship_sessions(run.timed(run.stream(CONTAINER_EVENTS), delay), gap)
-    # Sessions merge, so there is no key to update by: a backlog publishes all of them anew.
-    table = run.table(whole=not options.live)
+    # Sessions merge, so there is no key to update by. Live, each is appended when it has closed;
+    # a backlog publishes all of them anew.
+    table = run.table("closed_ship_sessions") if options.live else run.table(whole=True)
     run.send(sessions, table, "append" if options.live else "complete")
     return run.result(table)
 

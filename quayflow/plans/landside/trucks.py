@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 from quayflow.functions.numbers import ratio_half_even
 from quayflow.functions.text import or_placeholder
-from quayflow.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, parse_instant, shift, whole_units_between
-from quayflow.operators.keyed import last_per_key
-from quayflow.operators.sequences import EVENT_ORDER
+from quayflow.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    micros,
+    micros_between,
+    parse_instant,
+    shift,
+    whole_units_between,
+)
+from quayflow.operators.keyed import last_per_key, sum_per_key, with_keys_in
+from quayflow.operators.sequences import EVENT_ORDER, running_totals
 from quayflow.operators.timeline import Timeline, previous
 from quayflow.sources.feeds import TRUCK_EVENTS
 from quayflow.sources.tables import read_table
-from quayflow.sinks.outputs import Table
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.ordered import Stretch, in_event_order
@@ -142,11 +150,15 @@ def truck_trip_stats(spark: SparkSession, source: str, options: Options = BACKLO
     """Publish each truck's trip count and mean trip duration after every report, as they arrive."""
     run = Run(spark, "truck_trip_stats", source, options)
     topic = run.topic("truckAggregates")
-    totals = Table(run.state_folder("totals"), ["truck_id"])
+    truck, amounts = ["truck_id"], ["trip_count", "trip_micros"]
+    totals = run.state("totals", truck)
 
     def step(batch: Batch) -> Deliveries:
-        running, closing = batch.running_totals(totals, ["trip_count", "trip_micros"])
-        return {topic: trip_averages(running), totals: closing}
+        reports = batch.cache(batch.rows)
+        added = sum_per_key(reports.select(*truck, *amounts), truck)
+        opening = with_keys_in(batch.stored(totals, added), reports, truck)
+        running = running_totals(reports, truck, amounts, opening)
+        return {topic: trip_averages(running), totals: batch.accumulate(totals, added)}
 
     run.start(trip_lengths(run.stream(TRUCK_EVENTS)), step)
     return run.result(topic)

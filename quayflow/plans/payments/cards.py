@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayflow.functions.geo import Places, great_circle_km, locate
 from quayflow.functions.rules import broken_rules
 from quayflow.functions.times import SECOND, shift, utc_date
-from quayflow.operators.sequences import EVENT_ORDER, with_recent, with_trailing_count
+from quayflow.operators.sequences import EVENT_ORDER, with_trailing_count
 from quayflow.operators.timeline import Timeline, previous
 from quayflow.operators.windows import named
 from quayflow.plans.payments.basics import HISTORY, PAYMENT_DELAY, payments_of
@@ -55,16 +55,20 @@ class CardRules:
     travel_km: float = 500.0
     places: Places = field(default_factory=lambda: PLACES)
 
+    def __post_init__(self) -> None:
+        if self.velocity_count < 2:
+            raise ValueError("velocity takes at least two payments")
+
     @property
     def history(self) -> timedelta:
         """How long an idle card is remembered."""
         return max(HISTORY, self.velocity_span, self.travel_span)
 
     def distance_from(self, before: Column) -> Column:
-        """The kilometres from the payment before, if it was recent and both places are known."""
+        """The kilometres from the payment before, if that was recent and in another known place."""
         is_recent = F.col("event_time") <= shift(before["event_time"], self.travel_span)
         ends = (locate(code, self.places) for code in (before["location_code"], F.col("location_code")))
-        return F.when(is_recent, great_circle_km(*ends))
+        return F.when(is_recent & (before["location_code"] != F.col("location_code")), great_circle_km(*ends))
 
     def verdicts(self, is_rapid: Column) -> dict[str, Column]:
         """Whether a payment with its `distance_km` breaks each rule."""
@@ -84,9 +88,9 @@ def score_payments(payments: DataFrame, rules: CardRules) -> DataFrame:
 
     Velocity needs no count here: it is enough that the payment so many back is recent.
     """
-    timeline = Timeline.of(payments, _CARD, EVENT_ORDER)
-    rows = with_recent(timeline, "recent", _sighting(), max(rules.velocity_count, 2)).rows
-    before, first_of_run = (F.try_element_at("recent", F.lit(-n)) for n in (2, rules.velocity_count))
+    earlier = [f"back_{distance}" for distance in range(1, rules.velocity_count)]
+    rows = Timeline.of(payments, _CARD, EVENT_ORDER).lags(_sighting(), earlier).rows
+    before, first_of_run = F.col(earlier[0]), F.col(earlier[-1])
     is_rapid = F.col("event_time") <= shift(first_of_run["event_time"], rules.velocity_span)
     points = (F.when(broken, POINTS[rule]).otherwise(0) for rule, broken in rules.verdicts(is_rapid).items())
     scored = rows.withColumn("distance_km", rules.distance_from(before)).withColumn("score", sum(points))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import SECOND, units_between, utc_literal
+from quayflow.operators.keyed import sum_per_key
 from quayflow.operators.sequences import EVENT_ORDER
 from quayflow.operators.timeline import Timeline, previous, total
 from quayflow.operators.windows import named
@@ -63,11 +64,13 @@ def _vectors(rows: DataFrame) -> DataFrame:
 
 def train(described: DataFrame) -> LogisticRegressionModel:
     """Fit the model to the payments that have a label."""
-    label = F.col("chargeback").cast("double").alias("label")
-    counts = described.where(label.isNotNull()).groupBy(*FEATURES, label).agg(F.count("*").alias("weight"))
+    label = F.col("chargeback").cast("double")
+    labelled = described.where(label.isNotNull()).select(*FEATURES, *named(label=label, weight=F.lit(1.0)))
     # Half a payment of each kind keeps the model defined when history lacks one or both.
     prior = inline_table(described.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
-    examples = materialize(counts.unionByName(prior, allowMissingColumns=True), "examples")
+    counts = sum_per_key(labelled.unionByName(prior, allowMissingColumns=True), [*FEATURES, "label"])
+    # Sorted, the same history is summed in the same order, and so gives the very same model.
+    examples = materialize(counts.sortWithinPartitions(*FEATURES, "label"), "examples")
     regression = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, tol=_TOLERANCE)
     return regression.fit(_vectors(examples))
 

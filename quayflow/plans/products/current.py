@@ -12,7 +12,6 @@ from quayflow.operators.keyed import last_per_key, with_keys_in, without_keys_in
 from quayflow.operators.sequences import EVENT_ORDER
 from quayflow.plans.products.totals import total_by_category
 from quayflow.sinks.messages import DELETED
-from quayflow.sinks.outputs import Table
 from quayflow.sources.feeds import PRODUCT_EVENTS
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
@@ -57,7 +56,7 @@ def deduplicated_category_totals(
     """
     run = Run(spark, "deduplicated_category_totals", source, options)
     table = run.table(keys=["category", "window_start"])
-    products = Table(run.state_folder("products"), _PRODUCT)
+    products = run.state("products", _PRODUCT)
     details = ("category", "quantity", "weight_kg")
 
     def step(batch: Batch) -> Deliveries:

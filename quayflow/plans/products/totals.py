@@ -12,7 +12,6 @@ from quayflow.functions.text import or_placeholder
 from quayflow.functions.times import MINUTE, SECOND, period_number, period_start, shift
 from quayflow.operators.timeline import Timeline, greatest
 from quayflow.operators.windows import by_window, leading, named, time_window, with_bounds
-from quayflow.sinks.outputs import Carry
 from quayflow.sources.feeds import PRODUCT_EVENTS
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
@@ -168,7 +167,7 @@ def product_on_time_totals(
     run = Run(spark, "product_on_time_totals", source, options)
     totals = run.table(keys=["category", "window_start", "window_end"])
     late = run.table("late_products")
-    newest = Carry(run.state_folder("newest"))
+    newest = run.state("newest", whole=True)
 
     def step(batch: Batch) -> Deliveries:
         scans = batch.with_stored(newest, batch.cache(batch.rows))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quayflow.operators.keyed import last_per_key, with_keys_in
 from quayflow.operators.sequences import with_recent
 from quayflow.operators.timeline import Timeline
-from quayflow.sinks.outputs import Table
 from quayflow.sources.feeds import ITEM_CATEGORIES, USER_ACTIVITY
 from quayflow.sources.tables import inline_table
 from quayflow.streaming.batches import Batch, Deliveries
@@ -47,7 +46,7 @@ def category_recommendations(
     """
     run = Run(spark, "category_recommendations", source, options)
     topic, table, log = run.topic("recommendations"), run.table("recommendations"), run.table()
-    histories = Table(run.state_folder("histories"), _USER)
+    histories = run.state("histories", _USER)
     no_history = inline_table(spark, [], "user_id bigint, recent_categories array<string>")
 
     def step(batch: Batch) -> Deliveries:

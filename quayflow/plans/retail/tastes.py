@@ -42,19 +42,23 @@ def interactions(activity: DataFrame, items: DataFrame, cutoff: Column) -> DataF
     return with_category(pairs.agg(*named(before=F.bool_or(is_past), after=F.bool_or(~is_past))), items)
 
 
-def rank_items(history: DataFrame) -> DataFrame:
-    """Each item's number of `users`, and its `place` by that on two charts.
+def popularity(history: DataFrame) -> DataFrame:
+    """Each item's number of `users`."""
+    return history.groupBy("item_id", "category").agg(F.count("*").alias("users"))
+
+
+def rank_items(items: DataFrame) -> DataFrame:
+    """Each item's `place` by popularity on two charts.
 
     `chart` is the item's category, or null for the overall ranking. `chart_users` sums the chart.
     """
-    items = history.groupBy("item_id", "category").agg(F.count("*").alias("users"))
     charted = items.withColumn("chart", F.explode(F.array("category", F.lit(None))))
     timeline = Timeline.of(charted.withColumn("rarity", -F.col("users")), ["chart"], ["rarity", "item_id"])
     sums = charted.groupBy("chart").agg(F.sum("users").alias("chart_users"))
     return join_on_keys(timeline.scan(place=total(F.lit(1))).rows.drop("rarity"), sums, ["chart"], "inner")
 
 
-def candidates(history: DataFrame, charts: DataFrame, count: int, smoothing: float) -> DataFrame:
+def candidates(history: DataFrame, items: DataFrame, count: int, smoothing: float) -> DataFrame:
     """Unseen items, with `score` and `users`, that include each user's best `count` by either."""
     seen = (
         history.select("user_id", F.explode(F.array("category", F.lit(None))).alias("chart"))
@@ -63,9 +67,9 @@ def candidates(history: DataFrame, charts: DataFrame, count: int, smoothing: flo
         .withColumn("seen", F.max("seen_here").over(Window.partitionBy("user_id")))
     )
     places = seen.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen_here") + count)))
-    offered = join_on_keys(places, charts, ["chart", "place"], "inner")
+    offered = join_on_keys(places, rank_items(items), ["chart", "place"], "inner")
 
-    everyone = charts.agg(F.max("chart_users")).scalar()
+    everyone = items.agg(F.sum("users")).scalar()
     own_taste = F.when(F.col("chart").isNotNull(), F.col("seen_here") / F.col("chart_users")).otherwise(0)
     score = F.col("users") * (own_taste + smoothing / everyone) / (F.col("seen") + smoothing)
     # The overall chart understates an item whose category the user knows. That matters only for
@@ -113,8 +117,8 @@ def learned_item_recommendations(
     met = interactions(activity, run.lookup_table(ITEM_CATEGORIES), utc_literal(cutoff))
     met = materialize(met, "interactions")
     history = met.where("before")
-    charts = materialize(rank_items(history), "charts")
-    offers = materialize(candidates(history, charts, count, smoothing), "offers")
+    items = materialize(popularity(history), "popularity")
+    offers = materialize(candidates(history, items, count, smoothing), "offers")
 
     table = run.table(whole=True)
     table.deliver(best_items(offers, "score", count))

@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.functions.numbers import ratio_half_even, truncated_mean
+from quayflow.functions.numbers import ratio_half_even, truncated_div, truncated_mean
 from quayflow.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, units_between, utc_year
 from quayflow.operators.joins import range_totals
-from quayflow.operators.keyed import last_per_key
+from quayflow.operators.keyed import last_per_key, sum_per_key
 from quayflow.operators.sequences import first_open_cycles, still_open
 from quayflow.operators.windows import by_window, distinct_in_window, leading, named, time_window
 from quayflow.plans.ships.reports import reports, stay
+from quayflow.session import materialize
 from quayflow.sinks.messages import DELETED
 from quayflow.sources.feeds import CONTAINER_EVENTS, SHIP_EVENTS
 from quayflow.sources.tables import read_table
@@ -21,7 +22,6 @@ from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.ordered import Stretch, in_event_order
 from quayflow.streaming.run import Run
-from quayflow.sinks.outputs import Table
 
 
 def measure_port(changelog: DataFrame, size: timedelta) -> DataFrame:
@@ -114,31 +114,31 @@ def cargo_per_call(changelog: DataFrame, events: DataFrame) -> DataFrame:
     departures = reports(changelog, "DEPARTURE").where(
         F.col("ship_id").isNotNull() & (F.col("departure_time") > F.col("arrival_time"))
     )
-    call = ["ship_id", "arrival_time"]
-    calls = last_per_key(departures.select(*call, "departure_time", "berth_id", "seq"), call, ["seq"])
-
-    # Running totals are subtracted, which decimals do exactly. A weight too absurd for them is
-    # totalled apart, and counts only for the calls that hold one.
-    exact = F.col("weight_kg").try_cast("decimal(24,9)")
-    outsized = F.when(exact.isNull(), F.col("weight_kg"))
+    call, bounds = ["ship_id", "arrival_time"], ("arrival_time", "departure_time")
+    last_reports = last_per_key(departures.select("ship_id", *bounds, "berth_id", "seq"), call, ["seq"])
+    calls = materialize(last_reports.drop("seq"), "calls")
+
+    # Running totals are subtracted, which decimals do exactly. The rare weight that is too large or
+    # too small for them is joined to its calls directly.
+    moves, weight = crane_moves(events, "weight_kg"), F.col("weight_kg")
+    fits = (weight == 0) | F.abs(weight).between(1e-3, 1e12)
     measures = {
         "loads": F.col("is_load").cast("int"),
         "unloads": (~F.col("is_load")).cast("int"),
-        "exact_kg": exact,
-        "outsized": outsized.isNotNull().cast("int"),
-        "outsized_kg": outsized,
+        "usual_kg": F.when(fits, weight).cast("decimal(28,15)"),
     }
-    moves = crane_moves(events, "weight_kg").withColumns(measures)
-    bounds = ("arrival_time", "departure_time")
-    totals = range_totals(calls.drop("seq"), moves, "ship_id", bounds, list(measures))
-    rest = F.when(F.col("outsized") > 0, F.col("outsized_kg")).otherwise(0.0)
-    return totals.select(
-        "ship_id",
-        *bounds,
-        "berth_id",
+    totals = range_totals(calls, moves.withColumns(measures), "ship_id", bounds, list(measures))
+    unusual = (
+        calls.join(moves.where(~fits), "ship_id")
+        .where(F.col("event_time").between(*map(F.col, bounds)))
+        .groupBy(*call)
+        .agg(F.sum(weight).alias("unusual_kg"))
+    )
+    return totals.join(unusual, call, "left").select(
+        *calls.columns,
         "loads",
         "unloads",
-        (F.col("exact_kg").cast("double") + rest).alias("handled_kg"),
+        (F.col("usual_kg").cast("double") + F.coalesce("unusual_kg", F.lit(0))).alias("handled_kg"),
         ((F.col("loads") + F.col("unloads")) / units_between(*bounds, HOUR)).alias("moves_per_hour"),
     )
 
@@ -184,16 +184,24 @@ def delayed_ships(spark: SparkSession, source: str, options: Options = BACKLOG)
     """
     run = Run(spark, "delayed_ships", source, options)
     table = run.table(keys=["seq"])
-    history = Table(run.state_folder("stays"))
+    history, sums = run.state("stays"), run.state("sums", whole=True)
     minutes, fresh = F.col("actual_dwell_minutes"), F.col("fresh")
 
+    def mean(counts: Column) -> Column:
+        return truncated_div(F.sum(F.when(counts, F.col("minutes"))), F.sum(F.when(counts, F.col("stays"))))
+
     def step(batch: Batch) -> Deliveries:
-        stays = batch.with_stored(history, batch.cache(batch.rows))
-        was, now = stays.agg(truncated_mean(F.when(~fresh, minutes)), truncated_mean(minutes)).first()
+        added = batch.cache(batch.rows).agg(*named(minutes=F.sum(minutes), stays=F.count("*")))
+        totals = batch.with_stored(sums, added)
+        was, now = totals.agg(mean(~fresh), mean(F.lit(True))).first()
         is_listed, was_listed = minutes > F.lit(now), ~fresh & (minutes > F.lit(was))
-        changed = stays.where(fresh & is_listed if was == now else is_listed | was_listed)
-        changes = with_delay(changed.drop("fresh"), F.lit(now)).withColumn(DELETED, ~is_listed)
-        return {history: batch.rows, table: changes}
+        has_changed = fresh & is_listed if was == now else is_listed | was_listed
+        changed = batch.with_stored(history, batch.rows).where(has_changed).drop("fresh")
+        return {
+            table: with_delay(changed, F.lit(now)).withColumn(DELETED, ~is_listed),
+            history: batch.rows,
+            sums: sum_per_key(totals.drop("fresh"), keys=[]),
+        }
 
     run.start(finished_stays(run.stream(SHIP_EVENTS)), step)
     return run.result(table)

@@ -20,8 +20,6 @@ SAMPLE_LINES = (
     "The last truck has left the yard. All clear!",
 )
 
-_PRINTED_ROWS = 100
-
 
 def count_pieces(lines: DataFrame, split: Callable[[Column], Column], name: str) -> DataFrame:
     """The `occurrences` of each non-empty piece that `split` cuts the lines' `value` into."""
@@ -47,7 +45,7 @@ def _count_files(
         written = spark.read.text(folder.path_of(number))
         counts = written.select(piece.alias(name), count.cast("bigint").alias("occurrences"))
     if options.console or not options.output:
-        console.show(counts, f"{name}_counts", options.console or _PRINTED_ROWS, line)
+        console.show(counts, f"{name}_counts", options.console or None, line)
     return counts
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import HOUR, SECOND, period_number, period_start, units_between
+from quayflow.operators.keyed import sum_per_key
+from quayflow.operators.sequences import running_totals
 from quayflow.operators.timeline import Timeline, greatest
 from quayflow.operators.windows import named
 from quayflow.plans.payments.basics import with_event_time
@@ -63,14 +65,21 @@ def ship_feed_json_audit(
 ) -> DataFrame:
     """Label every raw ship message as valid or invalid JSON, and keep a running count of each."""
     run = Run(spark, "ship_feed_json_audit", source, options)
-    labelled = run.table()
-    totals = run.table("json_status_totals", ["status"])
+    labelled, totals = run.table(), run.table("json_totals", whole=True)
+    statuses = ["valid", "invalid"]
 
     def step(batch: Batch) -> Deliveries:
-        numbered, closing = batch.running_totals(totals, ["status_number"])
-        return {labelled: numbered.select("seq", "status", "status_number", "payload"), totals: closing}
-
-    run.start(label_json(run.messages(topic)).withColumn("status_number", F.lit(1).cast("bigint")), step)
+        messages = batch.cache(batch.rows)
+        added = messages.agg(*(F.count_if(F.col("status") == status).alias(status) for status in statuses))
+        before = batch.stored(totals, added)
+        opening = before.unpivot([], statuses, "status", "status_number")
+        ones = messages.select("seq", "status", F.lit(1).alias("status_number"), "payload")
+        return {
+            labelled: running_totals(ones, ["status"], ["status_number"], opening),
+            totals: sum_per_key(added.union(before), keys=[]),
+        }
+
+    run.start(label_json(run.messages(topic)), step)
     return run.result(labelled)
 
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 
 from quayflow.sinks.messages import json_object
 
 
-def show(rows: DataFrame, tag: str, limit: int, line: Column | None = None) -> None:
-    """Print up to `limit` rows behind a tag, as `line` words them or else as JSON."""
-    lines = rows.select(json_object(*rows.columns) if line is None else line).take(limit + 1)
-    text = [f"[{tag}] {row[0]}" for row in lines[:limit]]
-    if len(lines) > limit:
-        text.append(f"[{tag}] ... the output holds the rest")
-    if text:
-        print("\n".join(text), flush=True)
+def show(rows: DataFrame, tag: str, limit: int | None, line: Column | None = None) -> None:
+    """Print rows behind a tag, as `line` words them or else as JSON; all of them without a `limit`."""
+    lines = rows.select(json_object(*rows.columns) if line is None else line)
+    for number, (text,) in enumerate(lines.toLocalIterator() if limit is None else lines.take(limit + 1)):
+        # One write per line, so that outputs printed side by side do not break into each other.
+        sys.stdout.write(f"[{tag}] {'... and more' if number == limit else text}\n")
+    sys.stdout.flush()

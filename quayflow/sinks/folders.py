@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +36,12 @@ class BatchFolder:
         names = self.files.names(self.path)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
+    def newest_first(self, since: int, before: int | None) -> Iterator[int]:
+        """The committed batches in a range. With an end given, the folder need not be listed."""
+        if before is None:
+            return (number for number in reversed(self.numbers()) if number >= since)
+        return filter(self.has, reversed(range(since, before)))
+
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 

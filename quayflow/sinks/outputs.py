@@ -77,15 +77,19 @@ class Table:
 
     def _batches(self, since: int, before: int | None) -> list[int]:
         """The batches in a range that no later one has made obsolete."""
-        numbers = [n for n in self.folder.numbers() if since <= n and (before is None or n < before)]
-        if self.whole:
-            return numbers[-1:]
-        full = [n for n in numbers if self.keys and n % FULL_BATCH_EVERY == 0]
-        return numbers[numbers.index(full[-1]) :] if full else numbers
+        needed = []
+        for number in self.folder.newest_first(since, before):
+            needed.append(number)
+            if self._is_full(number):
+                break
+        return needed
+
+    def _is_full(self, number: int) -> bool:
+        return self.whole or bool(self.keys) and number % FULL_BATCH_EVERY == 0
 
     def _stored(self, rows: DataFrame, number: int) -> DataFrame:
         stored = self._encode(rows, number)
-        earlier = self.keys and number % FULL_BATCH_EVERY == 0 and self._batches(0, number)
+        earlier = self._batches(0, number) if self.keys and self._is_full(number) else []
         if not earlier:
             return stored
         return self._current(stored.unionByName(self._load(stored, earlier))).where(~F.col(DELETED))
@@ -111,15 +115,14 @@ class Table:
         return reader.parquet(*map(self.folder.path_of, numbers))
 
 
-@dataclass(eq=False)
-class Carry(Table):
-    """Rows that a micro-batch leaves for the next. Versions that no restart needs are removed."""
-
-    whole: bool = True
+class State(Table):
+    """What a job remembers between micro-batches. It removes its own batches once they are obsolete."""
 
     def deliver(self, rows: DataFrame, number: int | None = None) -> bool:
         stored = super().deliver(rows, number)
-        self.folder.discard_own(keep=2)
+        # A replay of this batch needs the content from before it.
+        if self.whole or self.keys:
+            self.folder.discard_own(keep=2 if self.whole else FULL_BATCH_EVERY + 1)
         return stored
 
 

@@ -24,21 +24,22 @@ def table_path(folder: str, feed: Feed) -> str:
 
 def read_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """All rows of a feed, with its declared schema."""
-    return spark.read.schema(feed.schema).parquet(table_path(folder, feed))
+    return spark.read.schema(feed.schema).parquet(table_path(folder, feed)).select(feed.columns)
 
 
 def stream_table(
     spark: SparkSession, folder: str, feed: Feed, max_files: int | None = None
 ) -> DataFrame:
     """A feed as a stream of the files that are there and those that arrive later."""
-    reader = spark.readStream.schema(feed.schema)
+    # By default, Spark ignores a new file that was last modified a week before the newest.
+    reader = spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(folder, feed)
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a glob, so a lone file is named by a glob.
         path = f"{path.removesuffix('parquet')}{{parquet}}"
-    return reader.parquet(path)
+    return reader.parquet(path).select(feed.columns)
 
 
 def has_few_splits(spark: SparkSession, path: str) -> bool:

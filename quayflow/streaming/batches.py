@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -10,8 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.operators.keyed import add_to_totals, with_keys_in
-from quayflow.operators.sequences import running_totals
+from quayflow.operators.keyed import add_to_totals
 from quayflow.sinks.outputs import Table
 
 Deliveries = Mapping[Table, DataFrame]
@@ -54,17 +53,6 @@ class Batch:
             return increments
         return add_to_totals(self.stored(totals, increments), self.cache(increments), totals.keys)
 
-    def running_totals(self, totals: Table, amounts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Carry a keyed table of sums through the batch's rows, in their order of arrival.
-
-        Returns the rows with their amounts totalled so far, and the table's changed rows.
-        """
-        rows, kinds = self.cache(self.rows), dict(self.rows.dtypes)
-        sums = (F.sum(name).cast(kinds[name]).alias(name) for name in amounts)
-        increments = rows.groupBy(*totals.keys).agg(*sums)
-        opening = with_keys_in(self.stored(totals, increments), rows, totals.keys)
-        return running_totals(rows, totals.keys, amounts, opening), self.accumulate(totals, increments)
-
     def process(self, step: Step) -> None:
         """Deliver what `step` makes of the batch, to each output that does not have it yet."""
         try:

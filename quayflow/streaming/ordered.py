@@ -9,7 +9,7 @@ and live streams, stays in the JVM, and can slice hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from functools import reduce
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import instant, micros, shift
-from quayflow.sinks.outputs import Carry
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.run import Run
 
@@ -115,9 +114,9 @@ class _Ordering:
         self.step = step
         self.delay = delay
         self.sides = sides
-        self.progress = run.state_folder(f"{name}-progress")
-        self.kept = Carry(run.state_folder(f"{name}-kept"))
-        self.held = Carry(run.state_folder(f"{name}-held"))
+        self.progress = run.state(f"{name}-progress").folder
+        self.kept = run.state(f"{name}-kept", whole=True)
+        self.held = run.state(f"{name}-held", whole=True)
         self.late = run.table(f"{run.name if name == 'main' else name}_late_rows")
 
     def __call__(self, batch: Batch) -> Deliveries:

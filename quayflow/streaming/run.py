@@ -15,7 +15,7 @@ from quayflow.functions.times import interval
 from quayflow.session import scratch_folder
 from quayflow.sinks import console, messages
 from quayflow.sinks.folders import BatchFolder
-from quayflow.sinks.outputs import JsonLines, Mirror, Table, Topic
+from quayflow.sinks.outputs import JsonLines, Mirror, State, Table, Topic
 from quayflow.sources import kafka
 from quayflow.sources.feeds import TOPIC_MESSAGES, Feed
 from quayflow.sources.tables import empty_table, read_table, spread, stream_table
@@ -139,9 +139,9 @@ class Run:
         self._folders.append(BatchFolder(self.spark, f"{self.output}/{name}"))
         return self._folders[-1]
 
-    def state_folder(self, name: str) -> BatchFolder:
-        """A folder for what the job remembers, next to Spark's own record of its progress."""
-        return BatchFolder(self.spark, f"{self.checkpoint}/{name}")
+    def state(self, name: str, keys: Sequence[str] = (), *, whole: bool = False) -> State:
+        """A table for what the job remembers, next to Spark's own record of its progress."""
+        return State(BatchFolder(self.spark, f"{self.checkpoint}/{name}"), keys, whole)
 
     @property
     def window_mode(self) -> str:

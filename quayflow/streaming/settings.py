@@ -20,6 +20,8 @@ STREAM_SETTINGS = {
     # A hot key's events are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch is cached only briefly, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Unlike the legacy default, these timestamps have statistics that filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

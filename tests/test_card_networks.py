@@ -61,11 +61,11 @@ def test_chains_a_gateway_and_odd_rows(port, task_rows):
     (long, long_links), (short, short_links), (_, clean_links) = (
         chain(name, length, chance) for name, length in (("L", 21), ("S", 8), ("C", 12))
     )
-    gateway = [(card, "gateway") for card in ["Z", "é", "😀", "￿", "", short[-1]]]
+    gateway = [(card, "gateway") for card in ["Z", "é", "😀", "\uffff", "", short[-1]]]
     odd = [(None, "gateway"), ("alone", None), ("alone", ""), ("apart", ""), ("apart", None), ("Z", "gateway")]
-    ties = [(card, "tie") for card in ("😀😀", "￿￿", "between")]
+    ties = [(card, "tie") for card in ("😀😀", "\uffff\uffff", "between")]
     payments = long_links + short_links + clean_links + gateway + odd + ties
-    risky = [long[0], long[-1], short[0], "alone", "never used", "😀😀", "￿￿"]
+    risky = [long[0], long[-1], short[0], "alone", "never used", "😀😀", "\uffff\uffff"]
     port.send(PAYMENTS, "card_id ip_address", *payments)
     port.send(CARD_RISK, "card_id risk", *((card, "high") for card in risky), ("apart", "low"))
 

@@ -106,7 +106,8 @@ def test_recommendations_are_the_models_best_and_beat_popularity(port, data_root
         port.add(name, tables.table(name).to_arrow_table())
     category = defaultdict(lambda: "unknown", tables.table("item_categories").fetchall())
     history, future = defaultdict(set), defaultdict(set)
-    for user, item, is_past in tables.sql(f"SELECT user_id, item_id, event_time < {CUTOFF} FROM user_activity").fetchall():
+    actions = tables.sql(f"SELECT user_id, item_id, event_time < {CUTOFF} FROM user_activity")
+    for user, item, is_past in actions.fetchall():
         if None not in (user, item, is_past):
             (history if is_past else future)[user].add(item)
     users = Counter(item for items in history.values() for item in items)

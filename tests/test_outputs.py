@@ -11,7 +11,7 @@ from quayflow.sinks import console, outputs
 from quayflow.sinks.folders import BatchFolder
 from quayflow.sinks.jdbc import Database
 from quayflow.sinks.messages import DELETED, message_columns
-from quayflow.sinks.outputs import Carry, JsonLines, Table, Topic
+from quayflow.sinks.outputs import JsonLines, State, Table, Topic
 from quayflow.sources.feeds import ITEM_CATEGORIES, MALL_RECEIPTS, USER_ACTIVITY
 from quayflow.sources.tables import inline_table
 from tests.compare import in_order, rows_of
@@ -34,7 +34,7 @@ def database(tmp_path):
 @pytest.mark.parametrize("kind", [Table, Topic, JsonLines])
 def test_round_trip(spark, folder, kind):
     rows = [
-        (1, 'quote " line\nbreak   😀', 0.1 + 0.2, at(1.000001), ["a", "b"]),
+        (1, 'quote " line\nbreak \u2028 😀', 0.1 + 0.2, at(1.000001), ["a", "b"]),
         (2**62, "", -1e300, at().replace(year=1), []),
         (None, None, None, None, None),
     ]
@@ -45,7 +45,7 @@ def test_round_trip(spark, folder, kind):
     assert rows_of(output.read()) == in_order(rows)
 
 
-@pytest.mark.parametrize("kind", [Table, Topic])
+@pytest.mark.parametrize("kind", [Table, Topic, State])
 def test_upserts_and_deletions_across_full_batches(spark, folder, monkeypatch, kind):
     monkeypatch.setattr(outputs, "FULL_BATCH_EVERY", 3)
     chance, output, content = random.Random(5), kind(folder, keys=["name"]), {}
@@ -57,12 +57,12 @@ def test_upserts_and_deletions_across_full_batches(spark, folder, monkeypatch, k
     assert {path.split("/")[-2] for path in output.read().inputFiles()} == {"batch=6", "batch=7"}
 
 
-def test_a_carry_removes_only_versions_that_it_wrote(spark, folder):
+def test_a_state_removes_only_versions_that_it_wrote(spark, folder):
     for _ in range(2):
-        carry = Carry(BatchFolder(spark, folder.path))
+        state = State(BatchFolder(spark, folder.path), whole=True)
         for size in range(4):
-            carry.deliver(spark.range(size))
-    assert folder.numbers() == [2, 3, 6, 7] and carry.read().count() == 3
+            state.deliver(spark.range(size))
+    assert folder.numbers() == [2, 3, 6, 7] and state.read().count() == 3
 
 
 def test_messages_have_a_json_key_keep_nulls_and_delete_by_an_empty_value(spark):
@@ -77,7 +77,7 @@ def test_the_console_says_when_there_is_more(spark, capsys):
     console.show(spark.range(3), "numbers", limit=2)
     *rows, rest = capsys.readouterr().out.splitlines()
     assert [json.loads(row.removeprefix("[numbers] ")) for row in rows] == [{"id": 0}, {"id": 1}]
-    assert "the rest" in rest
+    assert "and more" in rest
 
 
 def test_database_upserts(spark, database):

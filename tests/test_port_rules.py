@@ -74,7 +74,8 @@ def test_delivery_deadlines(port):
 
 def test_delivery_pairs_and_their_metrics(port):
     deliveries = [("SCAN", "DELIVERED", at(seconds)) for seconds in (-1, 0, 86_400, 86_401)]
-    port.send(CONTAINER_EVENTS, "event_type status event_time", ("UNLOAD", "DELIVERED", at()), *deliveries, container_id="")
+    unload = ("UNLOAD", "DELIVERED", at())
+    port.send(CONTAINER_EVENTS, "event_type status event_time", unload, *deliveries, container_id="")
     assert rows_of(port.run("container_dwell_pairs"), "dwell_seconds") == [(86_400.0,), (86_401.0,)]
     assert port.run("container_dwell_pairs", max_gap=at(days=1) - at()).count() == 1
     metrics = rows_of(port.run("yard_delivery_kpis"), "metric", "metric_value")
@@ -187,7 +188,8 @@ def test_road_times_and_missing_arrivals_share_one_run(port):
         *[("lost", 0, None), ("lost", None, 7)],
         *[("one row", 0, 7), ("", 3, 2), ("pending", 1.5, None)],
     ]
-    port.send(TRUCK_EVENTS, "container_id departure_text arrival_text", *((c, written(d), written(a)) for c, d, a in trips))
+    reports = [(container, written(departure), written(arrival)) for container, departure, arrival in trips]
+    port.send(TRUCK_EVENTS, "container_id departure_text arrival_text", *reports)
     port.send(INSPECTION_EVENTS, "inspection_result event_time", ("HELD", None), ("held", at()))
     port.send(PRODUCT_EVENTS, "destination", (None,), ("",), ("UNK",), (" ",), event_time=at())
     port.send(STAFF_EVENTS)

@@ -46,7 +46,8 @@ def test_catalog_errors(port):
     rejects = [json.loads(value) for (value,) in rows_of(port.read("topics/invalid_products"), "value")]
     assert len(rejects) == 6
     assert {"errors": ["Invalid JSON"], "event": "[]"} in rejects
-    assert {"errors": ["Invalid product name: Car", "Invalid quantity: 5.0"], "event": json.loads(payloads[4])} in rejects
+    explained = ["Invalid product name: Car", "Invalid quantity: 5.0"]
+    assert {"errors": explained, "event": json.loads(payloads[4])} in rejects
 
 
 def test_quality_errors(port):

@@ -14,8 +14,8 @@ from tests.feeding import at
 
 
 def stock(kind, quantity, hours=0):
-    time = at(hours=hours).isoformat()
-    return json.dumps({"event_type": kind, "warehouse_id": "W", "product_id": "P", "quantity": quantity, "event_time": time})
+    message = {"event_type": kind, "quantity": quantity, "event_time": at(hours=hours).isoformat()}
+    return json.dumps(message | {"warehouse_id": "W", "product_id": "P"})
 
 
 def test_loads_are_merged_day_by_day_and_can_be_repeated(port):
@@ -41,10 +41,8 @@ def test_stock_measures_follow_the_topic(port):
     port.publish("returns", stock(None, 1, 3))
     port.publish("returns_archive", stock("return", 50))
     assert port.run("inventory_feed_ingest").count() == 6
-    assert [row[1:] for row in rows_of(port.run("inventory_movements"), "seq", "sold", "returned", "shipment_delta")] == [
-        *[(0, 0, 10), (0, 0, 0), (0, 0, 2**31), (0, 0, None)],
-        *[(4, 0, 0), (0, 1, 0)],
-    ]
+    movements = rows_of(port.run("inventory_movements"), "seq", "sold", "returned", "shipment_delta")
+    assert [row[1:] for row in movements] == [(0, 0, 10), (0, 0, 0), (0, 0, 2**31), (0, 0, None), (4, 0, 0), (0, 1, 0)]
     assert rows_of(port.run("inventory_summary")) == [("P", 4, 1, 13 + 2**31, at(hours=24))]
     assert rows_of(port.run("warehouse_stock_levels")) == [
         ("W", "P", at().date(), 7, 7, -4),
@@ -80,7 +78,7 @@ def test_the_ship_topic_is_replayed_audited_and_summed_up(port, capsys):
     assert [f"{status} {number}" for _, status, number in audit] == [
         *("valid 1", "valid 2", "invalid 1", "invalid 2", "invalid 3", "valid 3")
     ]
-    assert '[json_status_totals] {"status":"invalid","status_number":3}' in capsys.readouterr().out
+    assert '[json_totals] {"valid":3,"invalid":3}' in capsys.readouterr().out
     assert rows_of(port.run("topic_health_report")) == [("shipEvent", at(), 6, 1, 2, 1, 2, 1, 6)]
 
 
@@ -97,7 +95,7 @@ def test_a_bad_container_message_is_quarantined_or_fails_a_strict_job(port):
 
 def test_text_counts_agree_with_python(port, data_root):
     texts = [text for (text,) in database(data_root / "sf0.001").sql("SELECT text FROM documents").fetchall() if text]
-    texts.append("Go. Go. Stop!--now\r\n\r\x1f tab\tinside?　\x85Next.​ same\rlast. line")
+    texts.append("Go. Go. Stop!--now\r\n\r\x1f tab\tinside?\u3000\x85Next.\u200b same\rlast.\u2028line")
     port.source.mkdir()
     (port.source / "all.txt").write_bytes("\n".join(texts).encode())
     lines = [line.strip() for text in texts for line in re.split(r"\r\n|\r|\n", text)]

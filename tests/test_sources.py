@@ -37,7 +37,7 @@ def is_standard_json(payload):
 def test_validity_agrees_with_a_standard_parser(spark):
     payloads = [
         *(None, "", " ", "null", " true\n", "17", "-", "01", "1.", ".5", "+1", "1e999", "NaN", "Infinity"),
-        *('"a"', '"a\tb"', '"\\x"', "'a'", "[]", "[1,]", "{}", "{a:1}", '{"a":1,}', '{"a":1,"a":2}', "﻿{}"),
+        *('"a"', '"a\tb"', '"\\x"', "'a'", "[]", "[1,]", "{}", "{a:1}", '{"a":1,}', '{"a":1,"a":2}', "\ufeff{}"),
         *("{}{}", "{} x", "1,2", "1] [2", "1,2]", '{"a":{"b":1,"b":2}}', "/**/1", "\x0c1", "nullx", "1\x00"),
     ]
     chance, whole = random.Random(2), '{"a": [1, -2.5e3, null], "b": {"c": "d\\n\\u00e9"}, "e": true}'

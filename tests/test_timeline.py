@@ -57,7 +57,8 @@ def test_folds(spark, either_way, keys):
     expected = []
     for history in histories(rows, bool(keys)):
         for index, (seq, *_, own) in enumerate(history):
-            earlier, later = ([r[3] for r in part if r[3] is not None] for part in (history[:index], history[index + 1 :]))
+            sides = history[:index], history[index + 1 :]
+            earlier, later = ([row[3] for row in side if row[3] is not None] for side in sides)
             own = [] if own is None else [own]
             sums = [sum(part) if part else None for part in (earlier + own, own + later)]
             nearest = [next(iter(part), None) for part in (own + earlier[::-1], earlier[::-1], later)]
@@ -68,11 +69,11 @@ def test_folds(spark, either_way, keys):
 
 def test_a_hot_key_is_shared_out_even_if_all_its_times_are_equal(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    rows = spark.range(300_000).select(F.col("id").alias("seq"), key.alias("key"), F.lit(0).alias("time"))
+    rows = spark.range(2_400_000).select(F.col("id").alias("seq"), key.alias("key"), F.lit(0).alias("time"))
     counted = Timeline.of(rows, ["key"], ["time", "seq"]).scan(rank=total(F.lit(1))).rows
     hot = counted.withColumn("task", F.spark_partition_id()).where("key = -1")
     shares = hot.groupBy("task").agg(F.count("*"), F.bool_and(F.col("rank") == F.col("seq") / 3 + 1))
-    assert all(size < 50_000 and is_right for _, size, is_right in rows_of(shares))
+    assert all(size < 400_000 and is_right for _, size, is_right in rows_of(shares))
 
 
 def test_even_keys_get_the_plain_window(spark):
