@@ -50,7 +50,7 @@ def as_double(value: Column) -> Column:
 
 def as_instant(value: Column) -> Column:
     """A string that holds an ISO-8601 instant."""
-    return parse_instant(as_string(value))
+    return parse_instant(value.try_cast("string"))
 
 
 def as_clock_time(value: Column) -> Column:

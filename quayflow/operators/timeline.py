@@ -20,14 +20,14 @@ from quayflow.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never worth slicing.
 HOT_KEY_ROWS_SETTING = "spark.quayflow.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 30_000
 
 # The sorted sample, the cut points and the broadcast summaries are all bounded by MAX_SLICES.
 MAX_SLICES = 1 << 17
 _LEAST_TASKS = 8
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
-_SAMPLES_PER_HOT_KEY = 200
+_SAMPLES_PER_HOT_KEY = 60
 
 HOT_KEY, SLICE = "_hot_key", "_slice"
 
@@ -212,18 +212,11 @@ def _cut_points(
     """
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     fraction = stride / slice_rows
-    ranked = (
-        rows.sample(fraction, seed=0)
-        .select(*keys, F.struct(*order).alias("_position"))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-    )
-    cut = F.when(F.col("_rank") % stride == 0, F.col("_position"))
-    return (
-        ranked.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"), F.count("*").alias("_sampled"))
-        .where(F.col("_sampled") > hot_rows * fraction)
-        .select(*keys, "_cuts", F.monotonically_increasing_id().alias(HOT_KEY))
-    )
+    positions = F.sort_array(F.collect_list(F.struct(*order))).alias("_positions")
+    sampled = rows.sample(fraction, seed=0).groupBy(*keys).agg(positions)
+    cuts = F.filter("_positions", lambda _, index: index % stride == stride - 1)
+    hot = sampled.where(F.size("_positions") > hot_rows * fraction)
+    return hot.select(*keys, cuts.alias("_cuts"), F.monotonically_increasing_id().alias(HOT_KEY))
 
 
 def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

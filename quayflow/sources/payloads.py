@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from quayflow.functions import variants
 
-_JSON_WHITE_SPACE = " \t\r\n"
-
 _READERS = {
     "string": variants.as_string,
     "boolean": variants.as_boolean,
@@ -69,8 +67,7 @@ def with_document(messages: DataFrame) -> DataFrame:
 
 def is_object() -> Column:
     """Whether a row of `with_document` holds exactly one JSON object."""
-    opening = F.ltrim("payload", F.lit(_JSON_WHITE_SPACE))
-    return F.col("document").isNotNull() & opening.startswith("{")
+    return F.col("document").isNotNull() & F.col("payload").rlike(r"\A\s*\{")
 
 
 def with_fields(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
