@@ -113,3 +113,8 @@ def missed_deadlines(rows: DataFrame, keys: Sequence[str], horizon: Column) -> D
     rows = Timeline.of(rows, keys, EVENT_ORDER).scan(_next=following(F.col("event_time"))).rows
     unanswered = F.col("_next").isNull() | (F.col("_next") > F.col("deadline"))
     return rows.where(unanswered & (F.col("deadline") <= horizon)).drop("_next")
+
+
+def pending_deadlines(rows: DataFrame, keys: Sequence[str], horizon: Column) -> DataFrame:
+    """The rows that nothing has followed yet, and whose `deadline` lies beyond `horizon`."""
+    return last_per_key(rows, keys, EVENT_ORDER).where(F.col("deadline") > horizon)

@@ -12,13 +12,13 @@ from quayflow.operators.timeline import Timeline, greatest, latest
 
 
 def activity_periods(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Condense rows with `first_time` and `last_time` to one per `period` of the length `gap`.
+    """Condense spans, from `event_time` to `last_time`, to one per `period` of the length `gap`.
 
     Spans that start in one period are less than a gap apart, and so share a session. The result
     grows with the time covered, not with the number of rows.
     """
-    return spans.groupBy(period_number("first_time", gap).alias("period")).agg(
-        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    return spans.groupBy(period_number("event_time", gap).alias("period")).agg(
+        F.min("event_time").alias("first_time"), F.max("last_time").alias("last_time")
     )
 
 
@@ -33,5 +33,5 @@ def with_sessions(spans: DataFrame, periods: DataFrame, gap: timedelta) -> DataF
     started = timeline.scan(window_start=latest(F.when(begins, F.col("first_time")))).rows
     endings = started.groupBy("window_start").agg(F.max("ends").alias("window_end"))
     sessions = started.join(endings, "window_start").select("period", "window_start", "window_end")
-    located = spans.withColumn("period", period_number("first_time", gap))
+    located = spans.withColumn("period", period_number("event_time", gap))
     return located.join(sessions, "period").drop("period")

@@ -227,7 +227,7 @@ def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order:
     if keys:
         rows = join_on_keys(rows, F.broadcast(cuts), keys, "left")
     else:
-        rows = rows.withColumns({"_cuts": cuts.select("_cuts").scalar(), HOT_KEY: F.lit(0)})
+        rows = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
     rows = rows.withColumns({SLICE: F.lit(0), "_position": F.struct(*order)})
     for bit in reversed(range(max(map(len, fixed["_cuts"]), default=0).bit_length())):
         probe = F.col(SLICE) + (1 << bit)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from quayflow.functions.times import DAY, MINUTE, SECOND, micros, shift, units_between, utc_text
 from quayflow.operators.joins import many_to_many
-from quayflow.operators.keyed import last_per_key, with_keys_in
-from quayflow.operators.sequences import EVENT_ORDER, missed_deadlines
+from quayflow.operators.keyed import with_keys_in
+from quayflow.operators.sequences import missed_deadlines, pending_deadlines
 from quayflow.operators.timeline import Timeline, following, total
 from quayflow.operators.windows import by_window, named, time_window
 from quayflow.sources.feeds import CONTAINER_EVENTS
 from quayflow.sources.tables import read_table
-from quayflow.streaming.batches import Deliveries
+from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.ordered import Stretch, in_event_order
 from quayflow.streaming.run import Run
@@ -131,15 +131,20 @@ def dwell_percentiles(events: DataFrame) -> DataFrame:
 
 
 def with_delivery_deadlines(events: DataFrame, timeout: timedelta) -> DataFrame:
-    """The LOAD and DELIVERED events of known containers; a LOAD has a `deadline`."""
-    steps = events.where(F.col("event_type").isin("LOAD", "DELIVERED"))
-    deadline = F.when(F.col("event_type") == "LOAD", shift("event_time", timeout))
-    return steps.dropna(subset=["container_id", "event_time"]).withColumn("deadline", deadline)
+    """The timed events, with a `deadline` on each LOAD.
+
+    Only LOAD and DELIVERED keep their container. The other events just tell the time.
+    """
+    kind = F.col("event_type")
+    container = F.when(kind.isin("LOAD", "DELIVERED"), F.col("container_id"))
+    deadline = F.when(kind == "LOAD", shift("event_time", timeout))
+    timed = events.where(F.col("event_time").isNotNull())
+    return timed.select("seq", "event_time", *named(container_id=container, deadline=deadline))
 
 
 def overdue_loads(steps: DataFrame, horizon: Column) -> DataFrame:
     """The loads that were neither delivered nor repeated by a deadline that `horizon` has reached."""
-    return missed_deadlines(steps, _CONTAINER, horizon).select(
+    return missed_deadlines(steps.where(F.col("container_id").isNotNull()), _CONTAINER, horizon).select(
         F.col("seq").alias("load_seq"), "container_id", F.col("event_time").alias("load_time"), "deadline"
     )
 
@@ -160,16 +165,14 @@ def undelivered_container_alerts(
     line = F.format_string(
         "Container %s, loaded at %s UTC, was not delivered in time", "container_id", utc_text("load_time")
     )
-    table = run.table(line=line)
+    table = run.table(keys=["load_seq"], line=line)
 
     def step(stretch: Stretch) -> Deliveries:
-        steps = with_delivery_deadlines(stretch.rows, timeout)
-        recent = steps.where(shift("event_time", timeout) > stretch.horizon)
-        stretch.keep(last_per_key(recent, _CONTAINER, EVENT_ORDER))
-        return {table: overdue_loads(steps, stretch.horizon)}
+        stretch.keep(pending_deadlines(stretch.rows, _CONTAINER, stretch.horizon))
+        return {table: overdue_loads(stretch.rows, stretch.horizon)}
 
-    events = run.stream(CONTAINER_EVENTS).select("seq", "container_id", "event_type", "event_time")
-    in_event_order(run, events, step, delay)
+    steps = with_delivery_deadlines(run.stream(CONTAINER_EVENTS), timeout)
+    in_event_order(run, steps, step, delay, key="container_id", deadline="deadline")
     return run.result(table)
 
 
@@ -187,20 +190,18 @@ def yard_delivery_kpis(
     A delivery pairs with moves however old they are, so it revises the windows of those moves.
     """
     run = Run(spark, "yard_delivery_kpis", source, options)
-    table = run.table(keys=["metric", "yard", "window_start"])
+    table = run.table(keys=["metric", "yard", "window_start"], compacts=True)
     history = run.state("steps")
     sums = run.state("pair-totals", _PAIR_GROUP)
 
-    def step(stretch: Stretch) -> Deliveries:
-        batch, fresh = stretch.batch, stretch.rows.drop("fresh")
+    def step(batch: Batch) -> Deliveries:
+        fresh = batch.append(history)
         earlier = with_keys_in(batch.stored(history, fresh), fresh, _CONTAINER)
-        steps = stretch.rows.unionByName(earlier.withColumn("fresh", F.lit(False)))
-        added = pair_totals(steps, size, limit, F.col("fresh"))
-        totals = batch.cache(batch.accumulate(sums, added))
-        return {history: fresh, sums: totals, table: delivery_metrics(totals)}
+        steps = fresh.withColumn("fresh", F.lit(True)).union(earlier.withColumn("fresh", F.lit(False)))
+        totals = batch.cache(batch.accumulate(sums, pair_totals(steps, size, limit, F.col("fresh"))))
+        return {sums: totals, table: delivery_metrics(totals)}
 
-    steps = moves_and_deliveries(run.stream(CONTAINER_EVENTS), "LOAD", "UNLOAD")
-    in_event_order(run, steps, step, delay)
+    run.start(run.on_time(moves_and_deliveries(run.stream(CONTAINER_EVENTS), "LOAD", "UNLOAD"), delay), step)
     return run.result(table)
 
 

@@ -15,7 +15,7 @@ from quayflow.operators.windows import named
 from quayflow.session import materialize
 from quayflow.sources.feeds import CONTAINER_EVENTS
 from quayflow.sources.tables import read_table
-from quayflow.streaming.batches import Deliveries
+from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.ordered import Stretch, in_event_order
 from quayflow.streaming.run import Run
@@ -48,13 +48,13 @@ def with_port_count(changes: DataFrame) -> DataFrame:
 
 
 def last_sightings(seen: DataFrame) -> DataFrame:
-    """Each container's newest sighting."""
-    return last_per_key(_identified(seen), _CONTAINER, EVENT_ORDER)
+    """Each container's newest sighting, and the newest of those without a container."""
+    return last_per_key(seen, _CONTAINER, EVENT_ORDER)
 
 
 def overstays(last_seen: DataFrame, now: Column, limit: timedelta) -> DataFrame:
     """The containers last seen in port more than `limit` before `now`."""
-    return last_seen.where(F.col("in_port") & (shift("event_time", limit) < now)).select(
+    return _identified(last_seen).where(F.col("in_port") & (shift("event_time", limit) < now)).select(
         "container_id",
         F.col("event_time").alias("in_port_since"),
         units_between("event_time", now, HOUR).alias("hours_in_port"),
@@ -119,11 +119,10 @@ def in_port_running_count(
 ) -> DataFrame:
     """Report after every container event how many containers are in port."""
     run = Run(spark, "in_port_running_count", source, options)
-    table = run.table()
+    table = run.table(keys=["seq"])
 
     def step(stretch: Stretch) -> Deliveries:
-        # A container that has left matters only while an older sighting may still turn up.
-        stretch.keep(last_sightings(stretch.rows).where(F.col("in_port") | F.lit(not stretch.is_final)))
+        stretch.keep(last_sightings(stretch.rows).where("in_port"))
         counts = with_port_count(stretch.batch.cache(with_port_changes(stretch.rows)))
         return {table: counts.where("fresh").select("seq", "container_id", "event_time", "in_port_count")}
 
@@ -147,14 +146,14 @@ def port_overstays(
         "hours_in_port",
         utc_text("in_port_since"),
     )
-    table = run.table(whole=True, line=line)
+    table, newest = run.table(whole=True, line=line), run.state("last-sightings", whole=True)
 
-    def step(stretch: Stretch) -> Deliveries:
-        last_seen = stretch.batch.cache(last_sightings(stretch.rows))
-        stretch.keep(last_seen)
-        return {table: overstays(last_seen, utc_literal(now) if now else stretch.horizon, limit)}
+    def step(batch: Batch) -> Deliveries:
+        last_seen = batch.cache(last_sightings(batch.rows.union(batch.stored(newest, batch.rows))))
+        clock = utc_literal(now) if now else last_seen.agg(F.max("event_time")).scalar()
+        return {table: overstays(last_seen, clock, limit), newest: last_seen}
 
-    in_event_order(run, sightings(run.stream(CONTAINER_EVENTS)), step, delay=None)
+    run.start(sightings(run.stream(CONTAINER_EVENTS)), step)
     return run.result(table)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quayflow.functions.times import MINUTE, SECOND, interval, shift
 from quayflow.operators.sessions import activity_periods, with_sessions
 from quayflow.operators.windows import by_window, named
-from quayflow.sinks.messages import with_deletions
 from quayflow.sources.feeds import CONTAINER_EVENTS
 from quayflow.streaming.batches import Deliveries
 from quayflow.streaming.options import BACKLOG, Options
@@ -36,28 +35,16 @@ def weigh_ship_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
     return sessions.select(*_GROUP, *_BOUNDS, "event_count", *_WEIGHTS)
 
 
-def weigh_port_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Weights per ship and yard within sessions that all events of the port form together."""
-    spans = _as_spans(events.where(F.col("event_time").isNotNull()))
-    placed = with_sessions(spans, activity_periods(spans, gap), gap)
-    return _combine(placed).select(*_BOUNDS, *_GROUP, *_WEIGHTS)
+def as_spans(events: DataFrame) -> DataFrame:
+    """Each timed event as a summary of one, which can be combined with that of a whole session."""
+    weight = F.col("weight_kg")
+    weights = dict.fromkeys(("max_weight", "min_weight", "total_weight"), weight)
+    summary = named(last_time=F.col("event_time"), **weights, weighed=weight.isNotNull().cast("bigint"))
+    return events.where(F.col("event_time").isNotNull()).select(*_GROUP, "event_time", *summary)
 
 
-def _as_spans(events: DataFrame) -> DataFrame:
-    """Each event as a summary of one, which can be combined with those of whole sessions."""
-    time, weight = F.col("event_time"), F.col("weight_kg")
-    summary = named(
-        first_time=time,
-        last_time=time,
-        max_weight=weight,
-        min_weight=weight,
-        total_weight=weight,
-        weighed=weight.isNotNull().cast("bigint"),
-    )
-    return events.select(*_GROUP, *summary)
-
-
-def _combine(placed: DataFrame) -> DataFrame:
+def weigh_port_sessions(spans: DataFrame, periods: DataFrame, gap: timedelta) -> DataFrame:
+    """Weights per ship and yard within the sessions that the whole port's `activity_periods` form."""
     measures = named(
         avg_weight=F.try_divide(F.sum("total_weight"), F.sum("weighed")),
         max_weight=F.max("max_weight"),
@@ -65,7 +52,7 @@ def _combine(placed: DataFrame) -> DataFrame:
         total_weight=F.sum("total_weight"),
         weighed=F.sum("weighed"),
     )
-    return placed.groupBy(*_BOUNDS, *_GROUP).agg(*measures)
+    return with_sessions(spans, periods, gap).groupBy(*_BOUNDS, *_GROUP).agg(*measures)
 
 
 def ship_session_weights(
@@ -94,31 +81,17 @@ def container_session_weights(
     gap: timedelta = 2 * MINUTE,
     delay: timedelta = 10 * SECOND,
 ) -> DataFrame:
-    """Summarise container weights per ship and yard in each spell of port-wide activity.
-
-    The table also shows the spell that is still going on. When events extend or join spells, the
-    rows under the old bounds are withdrawn.
-    """
+    """Summarise container weights per ship and yard in each spell of port-wide activity."""
     run = Run(spark, "container_session_weights", source, options)
-    table = run.table(keys=[*_BOUNDS, *_GROUP])
+    table = run.table(keys=["window_start", *_GROUP])
+    end = F.col("window_end")
 
     def step(stretch: Stretch) -> Deliveries:
-        batch, fresh = stretch.batch, _as_spans(stretch.rows)
-        like = _combine(fresh.withColumnsRenamed(dict(zip(("first_time", "last_time"), _BOUNDS))))
-        published = batch.stored(table, like).where(stretch.may_reach(F.col("window_end")))
-        known = published.withColumns(
-            {"first_time": F.col("window_start"), "last_time": shift("window_end", -gap)}
-        ).select(*fresh.columns, F.struct(*_BOUNDS).alias("was"))
-
-        spans = fresh.unionByName(known, allowMissingColumns=True)
-        placed = with_sessions(spans, batch.cache(activity_periods(spans, gap)), gap)
-        if batch.is_first:
-            return {table: _combine(placed)}
-        changed = placed.where(F.col("was").isNull()).select(*_BOUNDS).distinct()
-        placed = batch.cache(placed.join(changed, list(_BOUNDS), "left_semi"))
-        outdated = placed.where(F.col("was") != F.struct(*_BOUNDS)).select("was.*", *_GROUP)
-        return {table: with_deletions(_combine(placed), outdated)}
-
-    events = run.stream(CONTAINER_EVENTS).select("seq", "event_time", *_GROUP, "weight_kg")
-    in_event_order(run, events, step, delay)
-    return run.result(table).select(*_BOUNDS, *_GROUP, *_WEIGHTS)
+        periods = stretch.batch.cache(activity_periods(stretch.rows, gap))
+        sessions = stretch.shared(weigh_port_sessions(stretch.rows, periods, gap))
+        ongoing = sessions.where(end > stretch.horizon)
+        stretch.keep(ongoing.withColumns({"event_time": F.col("window_start"), "last_time": shift(end, -gap)}))
+        return {table: sessions.where(stretch.completes(end)).select(*_BOUNDS, *_GROUP, *_WEIGHTS)}
+
+    in_event_order(run, as_spans(run.stream(CONTAINER_EVENTS)), step, delay)
+    return run.result(table)

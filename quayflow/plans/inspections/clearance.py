@@ -62,14 +62,14 @@ def clearance_sla(
 ) -> DataFrame:
     """Time each container's clearance from its first inspection event to its release."""
     run = Run(spark, "clearance_sla", source, options)
-    table = run.table()
+    table = run.table(keys=["release_seq"])
 
     def step(stretch: Stretch) -> Deliveries:
-        cycles = stretch.batch.cache(clearance_cycles(stretch.rows))
+        cycles = stretch.shared(clearance_cycles(stretch.rows))
         stretch.keep(still_open(cycles, ["container_id"]))
         return {table: clearances(cycles, limit)}
 
-    in_event_order(run, clearance_steps(run.stream(INSPECTION_EVENTS)), step, delay)
+    in_event_order(run, clearance_steps(run.stream(INSPECTION_EVENTS)), step, delay, key="container_id")
     return run.result(table)
 
 

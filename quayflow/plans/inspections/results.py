@@ -57,7 +57,7 @@ def latest_inspection_state(spark: SparkSession, source: str, options: Options =
     The order of arrival decides, so a late event replaces a newer one.
     """
     run = Run(spark, "latest_inspection_state", source, options)
-    table, changes = run.table(keys=["container_id"]), run.topic("inspection_state_changes")
+    table, changes = run.table(keys=["container_id"], compacts=True), run.topic("inspection_state_changes")
     states = inspection_states(run.stream(INSPECTION_EVENTS))
     run.send(last_per_key(states, ["container_id"], ["last_seq"]), table, "update")
     run.send(states, changes, name="changes")

@@ -45,8 +45,8 @@ def completed_shifts(clocked: DataFrame) -> DataFrame:
 
 
 def advance_shifts(stretch: Stretch) -> DataFrame:
-    """The shifts that a stretch of `clockings` completes. Each person's last clocking is kept."""
-    stretch.keep(last_per_key(stretch.rows, ["staff_id"], EVENT_ORDER))
+    """The shifts that a stretch of `clockings` completes. Open shifts are kept."""
+    stretch.keep(last_per_key(stretch.rows, ["staff_id"], EVENT_ORDER).where("is_start"))
     return completed_shifts(stretch.rows)
 
 
@@ -57,5 +57,5 @@ def shift_durations(
     run = Run(spark, "shift_durations", source, options)
     table = run.table(keys=["end_seq"])
     clocked = clockings(run.stream(STAFF_EVENTS))
-    in_event_order(run, clocked, lambda stretch: {table: advance_shifts(stretch)}, delay)
+    in_event_order(run, clocked, lambda stretch: {table: advance_shifts(stretch)}, delay, key="staff_id")
     return run.result(table)

@@ -19,8 +19,8 @@ from quayflow.functions.times import (
     shift,
     whole_units_between,
 )
-from quayflow.operators.keyed import last_per_key, sum_per_key, with_keys_in
-from quayflow.operators.sequences import EVENT_ORDER, running_totals
+from quayflow.operators.keyed import sum_per_key, with_keys_in
+from quayflow.operators.sequences import EVENT_ORDER, pending_deadlines, running_totals
 from quayflow.operators.timeline import Timeline, previous
 from quayflow.sources.feeds import TRUCK_EVENTS
 from quayflow.sources.tables import read_table
@@ -105,11 +105,6 @@ def road_steps(reports: DataFrame, timeout: timedelta) -> DataFrame:
     )
 
 
-def on_the_road(steps: DataFrame, horizon: Column) -> DataFrame:
-    """The departures that are still waiting for their arrival at `horizon`."""
-    return last_per_key(steps, ["container_id"], EVENT_ORDER).where(F.col("deadline") > horizon)
-
-
 def road_times(steps: DataFrame) -> DataFrame:
     """The seconds to each arrival from its own departure, or else from the one left open."""
     timeline = Timeline.of(steps, ["container_id"], EVENT_ORDER)
@@ -126,7 +121,7 @@ def road_times(steps: DataFrame) -> DataFrame:
 
 def advance_trips(stretch: Stretch) -> DataFrame:
     """The road times that a stretch of `road_steps` completes. Open departures are kept."""
-    stretch.keep(on_the_road(stretch.rows, stretch.horizon))
+    stretch.keep(pending_deadlines(stretch.rows, ["container_id"], stretch.horizon))
     return road_times(stretch.rows)
 
 
@@ -140,9 +135,9 @@ def truck_dwell_times(
 ) -> DataFrame:
     """Measure each container's time on the road, from truck departure to arrival."""
     run = Run(spark, "truck_dwell_times", source, options)
-    table = run.table()
+    table = run.table(keys=["arrival_seq"])
     steps = road_steps(run.stream(TRUCK_EVENTS), timeout)
-    in_event_order(run, steps, lambda stretch: {table: advance_trips(stretch)}, delay)
+    in_event_order(run, steps, lambda stretch: {table: advance_trips(stretch)}, delay, key="container_id")
     return run.result(table)
 
 

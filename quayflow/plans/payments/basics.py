@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import MINUTE, SECOND, from_epoch_millis
+from quayflow.functions.times import SECOND, from_epoch_millis
 
 # A payment above this amount, in any currency, is labelled as fraud.
 FRAUD_AMOUNT = 1000.0
@@ -13,9 +13,6 @@ FRAUD_AMOUNT = 1000.0
 # How long live jobs wait for late payments.
 PAYMENT_DELAY = 5 * SECOND
 
-# How long a card or customer that makes no further payment is remembered.
-HISTORY = 10 * MINUTE
-
 
 def with_event_time(payments: DataFrame) -> DataFrame:
     """Add `event_time`, from the epoch milliseconds that payments carry."""

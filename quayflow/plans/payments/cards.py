@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from quayflow.functions.geo import Places, great_circle_km, locate
 from quayflow.functions.rules import broken_rules
-from quayflow.functions.times import SECOND, shift, utc_date
+from quayflow.functions.times import MINUTE, SECOND, shift, utc_date
 from quayflow.operators.sequences import EVENT_ORDER, with_trailing_count
 from quayflow.operators.timeline import Timeline, previous
 from quayflow.operators.windows import named
-from quayflow.plans.payments.basics import HISTORY, PAYMENT_DELAY, payments_of
+from quayflow.plans.payments.basics import PAYMENT_DELAY, payments_of
 from quayflow.plans.payments.monitoring import with_risk
 from quayflow.sources.feeds import CARD_RISK, PAYMENTS
 from quayflow.sources.tables import read_table
@@ -61,8 +61,8 @@ class CardRules:
 
     @property
     def history(self) -> timedelta:
-        """How long an idle card is remembered."""
-        return max(HISTORY, self.velocity_span, self.travel_span)
+        """How long a live job remembers a payment, and with the last one its idle card."""
+        return max(10 * MINUTE, self.velocity_span, self.travel_span)
 
     def distance_from(self, before: Column) -> Column:
         """The kilometres from the payment before, if that was recent and in another known place."""
@@ -156,7 +156,7 @@ def card_fraud_scores(
 ) -> DataFrame:
     """Score every card payment, and publish fraudulent and legitimate ones separately."""
     run = Run(spark, "card_fraud_scores", source, options)
-    topics = {"FRAUD": run.topic("fraud_payments"), "LEGIT": run.topic("legit_payments")}
+    topics = {"FRAUD": run.topic("fraud_payments", ["seq"]), "LEGIT": run.topic("legit_payments", ["seq"])}
 
     def step(stretch: Stretch) -> Deliveries:
         stretch.keep_last(rules.history)
@@ -164,7 +164,7 @@ def card_fraud_scores(
         stretch.batch.cache(scores)
         return {topic: scores.where(F.col("status") == status) for status, topic in topics.items()}
 
-    in_event_order(run, payments_of(run.stream(PAYMENTS), "card_id"), step, delay)
+    in_event_order(run, payments_of(run.stream(PAYMENTS), "card_id"), step, delay, key="card_id")
     run.wait()
     return topics["FRAUD"].read().union(topics["LEGIT"].read())
 
@@ -179,13 +179,13 @@ def card_rule_alerts(
 ) -> DataFrame:
     """Raise a separate, explained alert for each card rule that a payment breaks."""
     run = Run(spark, "card_rule_alerts", source, options)
-    table = run.table()
+    table = run.table(keys=["seq", "alert_rule"])
 
     def step(stretch: Stretch) -> Deliveries:
         stretch.keep_last(rules.history)
         return {table: explain_violations(stretch.rows, rules, only=F.col("fresh"))}
 
-    in_event_order(run, payments_of(run.stream(PAYMENTS), "card_id"), step, delay)
+    in_event_order(run, payments_of(run.stream(PAYMENTS), "card_id"), step, delay, key="card_id")
     return run.result(table)
 
 

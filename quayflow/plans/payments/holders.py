@@ -13,7 +13,7 @@ from quayflow.functions.rules import broken_rules
 from quayflow.functions.times import MINUTE, SECOND, period_number, period_start
 from quayflow.operators.sequences import with_trailing_count
 from quayflow.operators.windows import distinct_in_window, time_window
-from quayflow.plans.payments.basics import FRAUD_AMOUNT, HISTORY, PAYMENT_DELAY, payments_of, with_event_time
+from quayflow.plans.payments.basics import FRAUD_AMOUNT, PAYMENT_DELAY, payments_of, with_event_time
 from quayflow.sources.feeds import PAYMENTS
 from quayflow.streaming.batches import Deliveries
 from quayflow.streaming.options import BACKLOG, Options
@@ -106,12 +106,12 @@ def customer_fraud_alerts(
 ) -> DataFrame:
     """Alert on a customer's large payments, rapid use and suspicious locations."""
     run = Run(spark, "customer_fraud_alerts", source, options)
-    table = run.table()
+    table = run.table(keys=["seq", "alert_rule"])
     columns = ("seq", "alert_rule", "customer_id", "amount", "location_code", "active_seconds")
 
     def step(stretch: Stretch) -> Deliveries:
-        stretch.keep_last(max(HISTORY, rules.rapid_span + SECOND))
+        stretch.keep_last(rules.rapid_span + SECOND)
         return {table: customer_alerts(stretch.rows, rules).where("fresh").select(*columns)}
 
-    in_event_order(run, payments_of(run.stream(PAYMENTS), "customer_id"), step, delay)
+    in_event_order(run, payments_of(run.stream(PAYMENTS), "customer_id"), step, delay, key="customer_id")
     return run.result(table)

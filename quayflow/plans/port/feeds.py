@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import DAY, HOUR, MINUTE, SECOND, period_start
-from quayflow.operators.sequences import missed_deadlines
+from quayflow.operators.sequences import missed_deadlines, pending_deadlines
 from quayflow.operators.windows import named
 from quayflow.plans.inspections.results import daily_failure_rate, has_failed
 from quayflow.plans.landside.shifts import advance_shifts, clockings
-from quayflow.plans.landside.trucks import TRIP_TIMEOUT, advance_trips, on_the_road, road_steps
+from quayflow.plans.landside.trucks import TRIP_TIMEOUT, advance_trips, road_steps
 from quayflow.plans.products.totals import count_by_warehouse
 from quayflow.sinks.outputs import Topic
 from quayflow.sources.feeds import INSPECTION_EVENTS, PRODUCT_EVENTS, STAFF_EVENTS, TRUCK_EVENTS
@@ -74,11 +74,11 @@ def _start_metrics(run: Run, size: timedelta, timeout: timedelta, delay: timedel
     def windowed(metric: str, windows: DataFrame) -> None:
         run.start(windows, lambda batch: tagged(metric, batch.rows), run.window_mode, metric)
 
-    def paired(metric: str, rows: DataFrame, advance: Callable[[Stretch], DataFrame]) -> None:
-        in_event_order(run, rows, lambda stretch: tagged(metric, advance(stretch)), delay, name=metric)
+    def paired(metric: str, key: str, rows: DataFrame, advance: Callable[[Stretch], DataFrame]) -> None:
+        in_event_order(run, rows, lambda stretch: tagged(metric, advance(stretch)), delay, key=key, name=metric)
 
-    paired("dwell_time", road_steps(run.stream(TRUCK_EVENTS), timeout), advance_trips)
-    paired("shift_duration", clockings(run.stream(STAFF_EVENTS)), advance_shifts)
+    paired("dwell_time", "container_id", road_steps(run.stream(TRUCK_EVENTS), timeout), advance_trips)
+    paired("shift_duration", "staff_id", clockings(run.stream(STAFF_EVENTS)), advance_shifts)
     windowed("throughput", count_by_warehouse(run.timed(run.stream(PRODUCT_EVENTS), delay), size))
     windowed("inspection_failure_rate", daily_failure_rate(run.timed(run.stream(INSPECTION_EVENTS), delay)))
     return parts
@@ -86,13 +86,15 @@ def _start_metrics(run: Run, size: timedelta, timeout: timedelta, delay: timedel
 
 def _start_alerts(run: Run, timeout: timedelta, delay: timedelta) -> tuple[Topic, Topic]:
     """Start the two alert queries, and return their parts of the output."""
-    flags, missing = (run.topic(ALERTS_TOPIC, part=part) for part in ("inspection_flag", "missing_arrival"))
+    keys = ["alert", "source_seq"]
+    flags, missing = (run.topic(ALERTS_TOPIC, keys, part=part) for part in ("inspection_flag", "missing_arrival"))
 
     def step(stretch: Stretch) -> Deliveries:
-        stretch.keep(on_the_road(stretch.rows, stretch.horizon))
+        stretch.keep(pending_deadlines(stretch.rows, ["container_id"], stretch.horizon))
         return {missing: missing_arrival_alerts(stretch.rows, stretch.horizon, timeout)}
 
-    in_event_order(run, road_steps(run.stream(TRUCK_EVENTS), timeout), step, delay, name="missing_arrival")
+    steps = road_steps(run.stream(TRUCK_EVENTS), timeout)
+    in_event_order(run, steps, step, delay, key="container_id", deadline="deadline", name="missing_arrival")
     run.send(inspection_alerts(run.stream(INSPECTION_EVENTS)), flags, name="inspection_flag")
     return flags, missing
 

@@ -55,7 +55,7 @@ def deduplicated_category_totals(
     A newer event moves its product, which corrects or deletes the window that it leaves.
     """
     run = Run(spark, "deduplicated_category_totals", source, options)
-    table = run.table(keys=["category", "window_start"])
+    table = run.table(keys=["category", "window_start"], compacts=True)
     products = run.state("products", _PRODUCT)
     details = ("category", "quantity", "weight_kg")
 

@@ -7,10 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import DAY, MINUTE, SECOND, shift, utc_text
+from quayflow.functions.times import MINUTE, SECOND, shift, utc_text
 from quayflow.operators.joins import interval_anti_join, interval_join
 from quayflow.operators.windows import named
-from quayflow.sinks.messages import with_deletions
 from quayflow.sources.feeds import CONTAINER_EVENTS, PRODUCT_EVENTS
 from quayflow.streaming.batches import Deliveries
 from quayflow.streaming.options import BACKLOG, Options
@@ -68,28 +67,21 @@ def products_with_containers(
     *,
     within: timedelta = _WITHIN,
     delay: timedelta = _DELAY,
-    lookback: timedelta = DAY,
 ) -> DataFrame:
-    """Pair each product scan with its container's events shortly before and after.
-
-    A backlog keeps its last `lookback` of rows, as partners for what a later run brings late.
-    """
+    """Pair each product scan with its container's events shortly before and after."""
     run = Run(spark, "products_with_containers", source, options)
-    table = run.table()
+    table = run.table(keys=["product_seq", "container_seq"])
 
     def step(stretch: Stretch) -> Deliveries:
-        stretch.keep_last(within if stretch.is_final else within + lookback)
-        scans, events = stretch.side("scans"), stretch.side("events")
-        pairs = match_containers(scans.where("fresh"), events, within)
-        if not stretch.batch.is_first:
-            pairs = pairs.union(match_containers(scans.where("NOT fresh"), events.where("fresh"), within))
-        return {table: pairs}
+        stretch.keep_last(within)
+        pairs = match_containers(stretch.side("scans"), stretch.side("events"), within)
+        return {table: pairs.where(stretch.completes(F.greatest("product_event_time", "container_event_time")))}
 
     streams = {
         "scans": run.stream(PRODUCT_EVENTS).select(*_MATCH, "status", "product_id", *_CARGO),
         "events": run.stream(CONTAINER_EVENTS).select(*_MATCH, "status", "location_code", "seal_number"),
     }
-    in_event_order(run, streams, step, delay)
+    in_event_order(run, streams, step, delay, key="container_id")
     return run.result(table)
 
 
@@ -100,35 +92,20 @@ def products_without_container(
     *,
     within: timedelta = _WITHIN,
     delay: timedelta = _DELAY,
-    lookback: timedelta = DAY,
 ) -> DataFrame:
-    """Report the product scans that no event of their container comes close to.
-
-    Live, a scan is reported once no match can arrive any more. A backlog reports it at once, and
-    withdraws it if a later run brings a match after all. For scans that such a run brings late,
-    it keeps its last `lookback` of container events.
-    """
+    """Report the product scans that no event of their container comes close to."""
     run = Run(spark, "products_without_container", source, options)
-    table = run.table(keys=["seq", "event_time"])
+    table = run.table(keys=["seq"])
 
     def step(stretch: Stretch) -> Deliveries:
-        stretch.keep_last(2 * within if stretch.is_final else 2 * within + lookback)
-        scans, events = stretch.side("scans"), stretch.side("events")
-        timeless = _with_reason(stretch.batch.rows.where("side = 'scans' AND event_time IS NULL"))
-        last_chance = shift("event_time", within)
-        due = scans.where(F.col("fresh") | stretch.was_ahead(last_chance))
-        if stretch.is_final:
-            due = due.where(last_chance <= stretch.horizon)
-        added = unmatched_scans(due, events, within).union(timeless)
-        if stretch.batch.is_first:
-            return {table: added}
-        listed = stretch.batch.stored(table, added).where(stretch.may_reach(last_chance))
-        found = listed.join(unmatched_scans(listed, events, within), "seq", "left_anti")
-        return {table: with_deletions(added, found.select(table.keys))}
+        stretch.keep_last(2 * within)
+        decided = stretch.side("scans").where(stretch.completes(shift("event_time", within)))
+        timeless = _with_reason(stretch.timeless.where(F.col("side") == "scans"))
+        return {table: unmatched_scans(decided, stretch.side("events"), within).union(timeless)}
 
     streams = {
         "scans": run.stream(PRODUCT_EVENTS).select(*_MATCH, "product_id"),
         "events": run.stream(CONTAINER_EVENTS).select(*_MATCH),
     }
-    in_event_order(run, streams, step, delay)
+    in_event_order(run, streams, step, delay, key="container_id")
     return run.result(table)

@@ -165,7 +165,7 @@ def product_on_time_totals(
     micro-batches, so what it drops would depend on where they are cut.
     """
     run = Run(spark, "product_on_time_totals", source, options)
-    totals = run.table(keys=["category", "window_start", "window_end"])
+    totals = run.table(keys=["category", "window_start", "window_end"], compacts=True)
     late = run.table("late_products")
     newest = run.state("newest", whole=True)
 

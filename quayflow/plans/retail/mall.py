@@ -74,7 +74,7 @@ def mall_daily_sales(
     that the state.
     """
     run = Run(spark, "mall_daily_sales", source, options)
-    tables = {level: run.table(name, ["txn_day", unit]) for level, (name, unit) in LEVELS.items()}
+    tables = {level: run.table(name, ["txn_day", unit], compacts=True) for level, (name, unit) in LEVELS.items()}
 
     def step(batch: Batch) -> Deliveries:
         changed = batch.cache(batch.rows)
@@ -102,7 +102,7 @@ def mall_late_day_restatement(
     resuming a broken one changes nothing.
     """
     run = Run(spark, "mall_late_day_restatement", source, options)
-    totals = run.table("shop_totals", _SHOP_DAY)
+    totals = run.table("shop_totals", _SHOP_DAY, compacts=True)
     log = run.table("shop_restatements", ["load_day", *_SHOP_DAY])
     receipts = read_table(spark, source, MALL_RECEIPTS)
     if through:

@@ -183,7 +183,7 @@ def delayed_ships(spark: SparkSession, source: str, options: Options = BACKLOG)
     added or withdrawn.
     """
     run = Run(spark, "delayed_ships", source, options)
-    table = run.table(keys=["seq"])
+    table = run.table(keys=["seq"], compacts=True)
     history, sums = run.state("stays"), run.state("sums", whole=True)
     minutes, fresh = F.col("actual_dwell_minutes"), F.col("fresh")
 
@@ -212,14 +212,14 @@ def ship_turnaround_times(
 ) -> DataFrame:
     """Measure the hours from a ship's first container load to its next unload."""
     run = Run(spark, "ship_turnaround_times", source, options)
-    table = run.table()
+    table = run.table(keys=["unload_seq"])
 
     def step(stretch: Stretch) -> Deliveries:
-        cycles = stretch.batch.cache(turnaround_cycles(stretch.rows))
+        cycles = stretch.shared(turnaround_cycles(stretch.rows))
         stretch.keep(still_open(cycles, ["ship_id"]))
         return {table: turnarounds(cycles)}
 
-    in_event_order(run, crane_moves(run.stream(CONTAINER_EVENTS)), step, delay)
+    in_event_order(run, crane_moves(run.stream(CONTAINER_EVENTS)), step, delay, key="ship_id")
     return run.result(table)
 
 

@@ -94,12 +94,11 @@ def containers_with_ship_state(
 ) -> DataFrame:
     """Enrich each container event with its ship's capacity and status at that moment."""
     run = Run(spark, "containers_with_ship_state", source, options)
-    table = run.table()
+    table = run.table(keys=["seq"])
 
     def step(stretch: Stretch) -> Deliveries:
         versions = stretch.side("ships")
-        # Older versions are needed for as long as an older container event may still turn up.
-        stretch.keep(last_per_key(versions, ["ship_id"], EVENT_ORDER) if stretch.is_final else versions)
+        stretch.keep(last_per_key(versions, ["ship_id"], EVENT_ORDER))
         details = versions.select("seq", "ship_id", "event_time", "capacity_teu", "status")
         return {table: with_ship_state(stretch.side("containers"), details)}
 
@@ -109,7 +108,7 @@ def containers_with_ship_state(
         ),
         "ships": ship_versions(run.stream(SHIP_EVENTS), "capacity_teu", "status"),
     }
-    in_event_order(run, streams, step, delay)
+    in_event_order(run, streams, step, delay, key="ship_id")
     return run.result(table)
 
 

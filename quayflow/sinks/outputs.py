@@ -14,7 +14,7 @@ from quayflow.sinks.folders import BatchFolder
 from quayflow.sinks.messages import DELETED, JSON_OPTIONS, is_deleted, message_columns
 from quayflow.sources.tables import empty_table
 
-# A keyed output stores changes only, except in every so many batches, which hold all its rows.
+# How often a compacting output stores all its rows instead of the changed ones.
 FULL_BATCH_EVERY = 32
 
 _WRITTEN_IN = "_written_in"
@@ -27,13 +27,15 @@ class Table:
     """Rows in Parquet.
 
     Batches are appended, or upserted by `keys` (at most one row per key in a batch), or each is
-    the `whole` content. `mirrors` get every batch before it is committed, so at least once.
+    the `whole` content. A keyed table whose rows change again and again `compacts`, so that reading
+    it takes only a few batches. `mirrors` get every batch before it is committed, so at least once.
     `schema` is that of the rows last offered.
     """
 
     folder: BatchFolder
     keys: Sequence[str] = ()
     whole: bool = False
+    compacts: bool = False
     mirrors: Sequence[Mirror] = ()
     schema: StructType | None = None
 
@@ -85,11 +87,11 @@ class Table:
         return needed
 
     def _is_full(self, number: int) -> bool:
-        return self.whole or bool(self.keys) and number % FULL_BATCH_EVERY == 0
+        return self.whole or (self.compacts and number % FULL_BATCH_EVERY == 0)
 
     def _stored(self, rows: DataFrame, number: int) -> DataFrame:
         stored = self._encode(rows, number)
-        earlier = self._batches(0, number) if self.keys and self._is_full(number) else []
+        earlier = self._batches(0, number) if self.compacts and self._is_full(number) else []
         if not earlier:
             return stored
         return self._current(stored.unionByName(self._load(stored, earlier))).where(~F.col(DELETED))
@@ -121,7 +123,7 @@ class State(Table):
     def deliver(self, rows: DataFrame, number: int | None = None) -> bool:
         stored = super().deliver(rows, number)
         # A replay of this batch needs the content from before it.
-        if self.whole or self.keys:
+        if self.whole or self.compacts:
             self.folder.discard_own(keep=2 if self.whole else FULL_BATCH_EVERY + 1)
         return stored
 

@@ -27,6 +27,7 @@ class Batch:
     number: int
     first: int
     rehearsal: bool = False
+    _is_replay: bool = False
     _cached: list[DataFrame] = field(default_factory=list)
 
     @property
@@ -42,6 +43,13 @@ class Batch:
         """What earlier batches left in a table; the same again when this batch is replayed."""
         return table.read_like(like, since=self.first, before=self.number)
 
+    def append(self, history: Table) -> DataFrame:
+        """Add the batch's rows to a table at once, and read them from there rather than cache them."""
+        if self.rehearsal:
+            return self.rows
+        self._is_replay = not history.deliver(self.rows, self.number)
+        return history.read_like(self.rows, self.number, self.number + 1)
+
     def with_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows, with `fresh` true, and those that earlier batches left in a table."""
         earlier = self.stored(table, rows).withColumn("fresh", F.lit(False))
@@ -60,8 +68,8 @@ class Batch:
             if self.rehearsal:
                 for output, rows in deliveries.items():
                     output.describe(rows)
-            elif not any(self._deliver(deliveries)):
-                # Spark saves the state of aggregates only as their rows are read.
+            elif not all(self._deliver(deliveries)) or self._is_replay:
+                # Spark saves the state of its own operators only as their rows are read.
                 self.rows.write.format("noop").mode("append").save()
         finally:
             for rows in reversed(self._cached):

@@ -2,177 +2,175 @@
 
 Spark's keyed state API gives all rows of a key to one Python call, unsorted, which a hot key in a
 large backlog does not survive. These jobs instead run ordinary DataFrame code on every
-micro-batch, together with the few rows that the batch before it left behind: a card's last
-minutes, an open shift, a ship's current version. One implementation thus serves tables, backlogs
+micro-batch, together with rows from earlier ones. One implementation thus serves tables, backlogs
 and live streams, stays in the JVM, and can slice hot keys.
+
+Which earlier rows are needed depends on how long the job waits for late ones:
+
+* With a limit, a row is held until the stream is that far past it. Its results are then final,
+  and the job keeps only what later rows build on: a card's last minutes, an open shift.
+* Without one, any row may yet get a predecessor. Results are published at once and the rows are
+  stored. When more arrive, their keys are worked out again and what differs is restated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import instant, micros, shift
+from quayflow.functions.times import instant, shift
+from quayflow.operators.keyed import with_keys_in, without_keys_in
+from quayflow.sinks.messages import with_deletions
+from quayflow.sinks.outputs import Table
 from quayflow.streaming.batches import Batch, Deliveries
+from quayflow.streaming.progress import Progress, ProgressLog, is_after
 from quayflow.streaming.run import Run
 
 
 @dataclass
 class Stretch:
-    """The stretch of event time that one micro-batch completes.
+    """The stretch of event time that a micro-batch has to give the results for.
 
     Attributes:
-        batch: The micro-batch. Only here can rows without an event time be seen.
-        rows: The rows that are due, with `fresh` true, and those kept last time, with it false.
-        horizon: The time up to which all rows are in. Deadlines up to it have passed.
-        is_final: Whether rows that come too late are set aside, so that nothing at or before the
-            horizon will be looked at again.
+        batch: The micro-batch.
+        rows: The stretch's rows, with `fresh` true, and those kept from before it, with it false.
+        timeless: Rows that have no event time, and so no place in the order.
     """
 
     batch: Batch
     rows: DataFrame
-    horizon: Column
-    is_final: bool
-    _last_horizon: int | None
+    timeless: DataFrame
+    before: Progress
+    after: Progress
     kept: DataFrame | None = None
 
+    @property
+    def horizon(self) -> Column:
+        """The time at which the stretch ends. Deadlines up to it have passed."""
+        return instant(self.after.horizon)
+
+    def completes(self, time: Column) -> Column:
+        """Whether something that takes in rows up to a time is to be reported now.
+
+        Without a limit on waiting, the end of the input completes everything.
+        """
+        is_over = time <= self.horizon if self.after.is_final else F.lit(True)
+        return is_after(time, self.before.settled) & is_over
+
     def side(self, name: str) -> DataFrame:
         """The rows of one of several streams."""
         return self.rows.where(F.col("side") == name)
 
-    def was_ahead(self, time: Column) -> Column:
-        """Whether a time lay beyond the horizon of the stretch before."""
-        return F.lit(True) if self._last_horizon is None else time > instant(self._last_horizon)
-
-    def may_reach(self, time: Column) -> Column:
-        """Whether a fresh row can lie at or before a time."""
-        return self.was_ahead(time) if self.is_final else F.lit(True)
+    def shared(self, rows: DataFrame) -> DataFrame:
+        """Rows from which both the results and the rows to keep are taken."""
+        return self.batch.cache(rows) if self.after.is_final else rows
 
     def keep(self, rows: DataFrame) -> None:
-        """Leave rows, with the columns of the stream, for the next stretch."""
+        """Name the rows, with the columns of the stream, that later results still depend on."""
         self.kept = rows
 
     def keep_last(self, span: timedelta) -> None:
-        """Leave the rows that are at most `span` behind the horizon for the next stretch."""
+        """Keep the rows that are at most `span` behind the horizon."""
         self.keep(self.rows.where(shift("event_time", span) >= self.horizon))
 
 
-@dataclass(frozen=True)
-class _Progress:
-    """Event time after a batch, in epoch microseconds."""
-
-    newest: dict[str, int] = field(default_factory=dict)
-    horizon: int | None = None
-    is_final: bool = False
-    late_rows: int = 0
-
-
 def in_event_order(
     run: Run,
     stream: DataFrame | Mapping[str, DataFrame],
     step: Callable[[Stretch], Deliveries],
     delay: timedelta | None,
     *,
+    key: str | None = None,
+    deadline: str | None = None,
     name: str = "main",
 ) -> None:
     """Start a query that hands `step` the rows of a stream, stretch by stretch of `event_time`.
 
-    Live, a row is held until the stream is `delay` past it, and one that comes later than that is
-    set aside. Several streams, given by name, are only as far as the slowest of them.
-
-    In a backlog, or without a delay, every row is due at once. One that is older than what an
-    earlier batch has published is still used, with whatever context was kept.
-
-    Either way, rows that come after their stretch are listed in the output `<name>_late_rows`.
+    Args:
+        run: The run that the query belongs to.
+        stream: One stream, or several by name. These are only as far as the slowest of them.
+        step: Gives the results of a stretch, for keyed outputs, and names the rows to keep.
+        delay: How long a live run waits for a row. Later ones go to the output `<name>_late_rows`.
+        key: A column of both input and results, if the rows of one value never affect another's.
+        deadline: A column of times at which a key's results can change without any new row.
+        name: Tells apart the queries of one job.
     """
-    if run.options.batch_limit and not run.options.live:
-        raise ValueError(f"{run.name} orders a backlog as a whole; batch_limit needs a live run")
     sides = [] if isinstance(stream, DataFrame) else list(stream)
     if sides:
         tagged = (rows.withColumn("side", F.lit(side)) for side, rows in stream.items())
         stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-    ordering = _Ordering(run, step, delay if run.options.live else None, sides, name)
+    ordering = _Ordering(
+        step,
+        key,
+        deadline,
+        ProgressLog(run.state(f"{name}-progress").folder, delay if run.options.live else None, sides),
+        kept=run.state(f"{name}-kept", whole=True),
+        held=run.state(f"{name}-held", whole=True),
+        history=run.state(f"{name}-history"),
+        late=run.table(f"{run.name if name == 'main' else name}_late_rows"),
+    )
     run.start(stream, ordering, name=name)
 
 
+@dataclass
 class _Ordering:
     """The micro-batch step behind `in_event_order`."""
 
-    def __init__(
-        self,
-        run: Run,
-        step: Callable[[Stretch], Deliveries],
-        delay: timedelta | None,
-        sides: Sequence[str],
-        name: str,
-    ):
-        self.step = step
-        self.delay = delay
-        self.sides = sides
-        self.progress = run.state(f"{name}-progress").folder
-        self.kept = run.state(f"{name}-kept", whole=True)
-        self.held = run.state(f"{name}-held", whole=True)
-        self.late = run.table(f"{run.name if name == 'main' else name}_late_rows")
+    step: Callable[[Stretch], Deliveries]
+    key: str | None
+    deadline: str | None
+    log: ProgressLog
+    kept: Table
+    held: Table
+    history: Table
+    late: Table
 
     def __call__(self, batch: Batch) -> Deliveries:
-        arrived = batch.cache(batch.rows)
-        before = _Progress() if batch.is_first else self._recorded(batch.number - 1)
-        now = before if batch.rehearsal else self._advance(batch, before)
-        is_late, is_due = _reached(before.horizon), _reached(now.horizon)
-
-        deliveries = {self.late: arrived.where(is_late)} if now.late_rows else {}
-        timed = arrived.where(F.col("event_time").isNotNull())
-        due = timed.where(~is_late) if now.is_final else timed
-        if before.is_final:
-            due = due.unionByName(batch.stored(self.held, arrived))
-        if now.is_final:
-            deliveries[self.held] = due.where(~is_due)
-            due = due.where(is_due)
-
-        rows = batch.with_stored(self.kept, due)
-        stretch = Stretch(batch, rows, instant(now.horizon), now.is_final, before.horizon)
-        deliveries.update(self.step(stretch))
-        if stretch.kept is not None:
-            deliveries[self.kept] = stretch.kept.select(arrived.columns)
-        return deliveries
-
-    def _recorded(self, number: int) -> _Progress:
-        return _Progress(**self.progress.files.read_json(f"{self.progress.path_of(number)}/time.json"))
-
-    def _advance(self, batch: Batch, before: _Progress) -> _Progress:
-        """The progress is recorded ahead of any output, so a replay covers the same stretch."""
-        if self.progress.has(batch.number):
-            return self._recorded(batch.number)
-        now = self._measure(batch.rows, before)
-        files = self.progress.files
-        self.progress.commit(batch.number, lambda to: files.write_json(f"{to}/time.json", asdict(now)))
-        self.progress.discard_own(keep=2)
-        return now
-
-    def _measure(self, rows: DataFrame, before: _Progress) -> _Progress:
-        time = F.unix_micros("event_time")
-        times = {side: F.when(F.col("side") == side, time) for side in self.sides} or {"all": time}
-        late_rows, *seen = rows.agg(
-            F.count_if(_reached(before.horizon)), *map(F.max, times.values())
-        ).first()
-        newest = dict(before.newest)
-        for side, last in zip(times, seen, strict=True):
-            if last is not None:
-                newest[side] = max(last, newest.get(side, last))
-
-        reached = [] if before.horizon is None else [before.horizon]
-        if self.delay is None:
-            reached += newest.values()
-        elif len(newest) == len(times):
-            # A row exactly `delay` behind is still on time, so its instant is not complete yet.
-            reached.append(min(newest.values()) - micros(self.delay) - 1)
-        return _Progress(newest, max(reached, default=None), self.delay is not None, late_rows)
-
-
-def _reached(horizon: int | None) -> Column:
-    return F.lit(False) if horizon is None else F.col("event_time") <= instant(horizon)
+        arrived = batch.append(self.history) if self.log.delay is None else batch.cache(batch.rows)
+        before, after = self.log.advance(batch, arrived)
+        time = F.col("event_time")
+        is_late = ~is_after(time, before.settled)
+        own = {self.late: arrived.where(is_late)} if after.late_rows else {}
+
+        kept = batch.stored(self.kept, arrived)
+        unsettled = (
+            arrived.where(time.isNull() | ~is_late)
+            .union(batch.stored(self.held, arrived))
+            .union(self.history.read_like(arrived, before.unsettled_since, batch.number))
+        )
+        restates, touched = before.unsettled_since < batch.number, None
+        if restates and self.key and not after.is_final:
+            touched = batch.cache(self._touched_keys(arrived, unsettled.union(kept), before))
+            kept, unsettled = (with_keys_in(rows, touched, [self.key]) for rows in (kept, unsettled))
+
+        due = unsettled.where(time <= instant(after.horizon)).withColumn("fresh", F.lit(True))
+        rows = due.union(kept.withColumn("fresh", F.lit(False)))
+        stretch = Stretch(batch, rows, unsettled.where(time.isNull()), before, after)
+        results = self.step(stretch)
+        if restates:
+            results = {output: _changes(stretch, output, rows, touched) for output, rows in results.items()}
+        if after.is_final:
+            own[self.held] = unsettled.where(time.isNotNull() & is_after(time, after.horizon))
+            own[self.kept] = stretch.kept.select(arrived.columns)
+        return {**results, **own}
+
+    def _touched_keys(self, arrived: DataFrame, known: DataFrame, before: Progress) -> DataFrame:
+        keys = arrived.select(self.key)
+        if self.deadline:
+            keys = keys.union(known.where(is_after(F.col(self.deadline), before.horizon)).select(self.key))
+        return keys.distinct()
+
+
+def _changes(stretch: Stretch, output: Table, results: DataFrame, touched: DataFrame | None) -> DataFrame:
+    """What turns the unsettled rows of an output, or those of the `touched` keys, into the results."""
+    published = output.read_like(results, stretch.before.unsettled_since, stretch.batch.number)
+    if touched is not None:
+        published = with_keys_in(published, touched, touched.columns)
+    results, published = stretch.batch.cache(results), stretch.batch.cache(published)
+    withdrawn = without_keys_in(published, results, output.keys).select(*output.keys)
+    return with_deletions(results.exceptAll(published), withdrawn)

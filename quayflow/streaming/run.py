@@ -94,8 +94,21 @@ class Run:
     def timed(self, rows: DataFrame, delay: timedelta | None, time: str = "event_time") -> DataFrame:
         """The rows that have a time. Live, windows wait `delay` for them; a backlog waits for all."""
         rows = rows.where(F.col(time).isNotNull())
-        is_limited = self.options.live and delay is not None
-        return rows.withWatermark(time, interval(delay)) if is_limited else rows
+        note = f"{self.checkpoint}/has-closed-windows.json"
+        if self.options.live and delay is not None:
+            self._notes.remember(note, lambda: True)
+            return rows.withWatermark(time, interval(delay))
+        if self._notes.exists(note):
+            # A late row would start its window afresh, and overwrite the window's full result.
+            raise ValueError(f"{self.checkpoint} has forgotten closed windows; resume it live and with a delay")
+        return rows
+
+    def on_time(self, rows: DataFrame, delay: timedelta | None) -> DataFrame:
+        """The rows without those that a live run finds more than `delay` late."""
+        if not self.options.live or delay is None:
+            return rows
+        # Only a stateful operator acts on the watermark, and `seq` has no duplicates to drop.
+        return self.timed(rows, delay).dropDuplicates(["seq", "event_time"])
 
     def table(
         self,
@@ -103,6 +116,7 @@ class Run:
         keys: Sequence[str] = (),
         *,
         whole: bool = False,
+        compacts: bool = False,
         line: Column | None = None,
     ) -> Table:
         """A table output, by default named after the job. `line` words a row for the console."""
@@ -119,7 +133,7 @@ class Run:
                     database.append(rows, name, f"{self.checkpoint}/{number}")
 
             mirrors.append(to_database)
-        return Table(self.folder(name), keys, whole, mirrors)
+        return Table(self.folder(name), keys, whole, compacts, mirrors)
 
     def topic(self, name: str, keys: Sequence[str] = (), *, part: str | None = None) -> Topic:
         """A message output. Queries that share one each write a `part` of it."""
@@ -141,7 +155,7 @@ class Run:
 
     def state(self, name: str, keys: Sequence[str] = (), *, whole: bool = False) -> State:
         """A table for what the job remembers, next to Spark's own record of its progress."""
-        return State(BatchFolder(self.spark, f"{self.checkpoint}/{name}"), keys, whole)
+        return State(BatchFolder(self.spark, f"{self.checkpoint}/{name}"), keys, whole, compacts=bool(keys))
 
     @property
     def window_mode(self) -> str:
@@ -198,7 +212,7 @@ class Run:
 
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep an aggregate up to date in a keyed table named after the job, and read that back."""
-        table = self.table(keys=keys)
+        table = self.table(keys=keys, compacts=True)
         self.send(aggregate, table, "update")
         return self.result(table)
 

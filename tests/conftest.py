@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,8 @@ import pytest
 from quayflow import build_session
 from tests.feeding import Port
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +25,7 @@ def spark(tmp_path_factory):
         # An awkward zone, because no result may depend on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("quayflow tests", "local[4]", settings)
+    session = build_session("quayflow tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -45,3 +49,21 @@ def slicing(spark):
     spark.conf.set("spark.quayflow.hotKeyRows", "4")
     yield
     spark.conf.unset("spark.quayflow.hotKeyRows")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all cases of a `side_by_side` test during the first, with its fixtures but a `port` each.
+
+    A small streaming job mostly waits for Spark to plan and commit, so this saves most of the time.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test, fixtures = pyfuncitem.function, pyfuncitem.funcargs
+        with ThreadPoolExecutor(6) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.function is test):
+                own_port = Port(fixtures["spark"], fixtures["tmp_path_factory"].mktemp("case"))
+                values = fixtures | case.callspec.params | {"port": own_port}
+                case.stash[OUTCOME] = pool.submit(test, *map(values.get, inspect.signature(test).parameters))
+    pyfuncitem.stash[OUTCOME].result()
+    return True

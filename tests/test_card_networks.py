@@ -56,6 +56,7 @@ def chain(name, length, chance):
 
 
 @pytest.mark.parametrize("task_rows", [0, 9, 10_000])
+@pytest.mark.side_by_side
 def test_chains_a_gateway_and_odd_rows(port, task_rows):
     chance = random.Random(4)
     (long, long_links), (short, short_links), (_, clean_links) = (

@@ -29,6 +29,7 @@ from tests.feeding import at, millis
         ("ship_session_weights", "container_events"),
     ],
 )
+@pytest.mark.side_by_side
 def test_closed_windows_are_reported_once_and_open_ones_not_yet(port, data_root, name, feed):
     tables = database(data_root / "sf0.001")
     for table in (feed, "card_risk"):
@@ -48,6 +49,15 @@ def test_a_window_waits_for_its_delay_and_no_longer(port):
     assert rows_of(result) == [(at(0), at(60), "LOAD", 2)]
 
 
+def test_windows_go_from_backlog_to_live_but_not_back(port):
+    port.send(CONTAINER_EVENTS, "event_time", (at(1),))
+    assert rows_of(port.run("container_throughput"), "total_events") == [(1,)]
+    port.send(CONTAINER_EVENTS, "event_time", (at(2),), (at(99),))
+    assert rows_of(port.run_live("container_throughput"), "total_events") == [(2,)]
+    with pytest.raises(ValueError, match="resume it live"):
+        port.run("container_throughput")
+
+
 def test_upserts_are_published_before_their_window_closes(port):
     port.send(PAYMENTS, "city timestamp_ms", ("A", millis(1)), ("B", millis(2)), account_id="X")
     assert rows_of(port.run_live("account_fraud_alerts")) == [("MULTI_CITY", "X", at(0), 2)]
@@ -66,9 +76,16 @@ def test_ordered_jobs_sort_rows_within_the_delay_and_set_aside_later_ones(port):
 
 
 def test_an_idle_card_is_forgotten(port):
-    port.send(PAYMENTS, "card_id timestamp_ms", ("idle", millis(0)), ("recent", millis(1)), ("new", millis(601)))
-    port.run("card_fraud_scores")
-    assert rows_of(port.read("checkpoints/card_fraud_scores/main-kept"), "card_id") == [("new",), ("recent",)]
+    port.send(PAYMENTS, "card_id timestamp_ms", ("idle", millis(0)), ("recent", millis(1)), ("new", millis(606)))
+    assert port.run_live("card_fraud_scores").count() == 2
+    assert rows_of(port.read("checkpoints/card_fraud_scores/main-kept"), "card_id") == [("recent",)]
+
+
+def test_delivery_metrics_leave_out_a_move_that_comes_too_late(port):
+    for step in (("LOAD", None, at(0)), ("SCAN", "DELIVERED", at(50)), ("LOAD", None, at(42)), ("LOAD", None, at(1))):
+        port.send(CONTAINER_EVENTS, "event_type status event_time", step, container_id="A")
+        metrics = port.run_live("yard_delivery_kpis")
+    assert rows_of(metrics, "metric", "metric_value") == [("TURNAROUND", 29.0)]
 
 
 def test_a_deadline_passes_on_other_containers_events(port):
@@ -153,6 +170,7 @@ def wait_for(path):
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"sentence_counts", "word_counts"}))
+@pytest.mark.side_by_side
 def test_no_input_gives_no_rows(port, name):
     for feed in vars(feeds).values():
         if isinstance(feed, feeds.Feed):

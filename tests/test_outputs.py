@@ -48,7 +48,7 @@ def test_round_trip(spark, folder, kind):
 @pytest.mark.parametrize("kind", [Table, Topic, State])
 def test_upserts_and_deletions_across_full_batches(spark, folder, monkeypatch, kind):
     monkeypatch.setattr(outputs, "FULL_BATCH_EVERY", 3)
-    chance, output, content = random.Random(5), kind(folder, keys=["name"]), {}
+    chance, output, content = random.Random(5), kind(folder, keys=["name"], compacts=True), {}
     for number in range(8):
         changes = [(name, number, chance.random() < 0.3) for name in chance.sample([None, "", *"abcd"], 3)]
         output.deliver(inline_table(spark, changes, CHANGE))

@@ -6,6 +6,7 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayflow.jobs import JOBS, stated_sql
 from quayflow.sinks.folders import BatchFolder
@@ -17,6 +18,22 @@ LOOKUPS = ("card_risk", "item_categories")
 ARRIVAL_ORDER = "(received_at >= '2025-12-31 11:00:00Z')::INT + (received_at >= '2026-01-02 09:00:00Z')::INT"
 ANY_ORDER = "hash(seq, row_number() OVER (ORDER BY seq)) % 3"
 
+IN_EVENT_ORDER = [
+    "card_fraud_scores",
+    "card_rule_alerts",
+    "clearance_sla",
+    "container_session_weights",
+    "containers_with_ship_state",
+    "customer_fraud_alerts",
+    "in_port_running_count",
+    "port_alert_feed",
+    "products_with_containers",
+    "shift_durations",
+    "ship_turnaround_times",
+    "truck_dwell_times",
+    "undelivered_container_alerts",
+]
+
 
 def instalments(port, folder, name, part):
     """Deliver the tables that a job reads in three parts, and pause after each."""
@@ -38,23 +55,26 @@ def assert_complete(port, name, result):
 @pytest.mark.parametrize(
     "name",
     [
+        *IN_EVENT_ORDER,
         "account_fraud_alerts",
-        "container_session_weights",
         "deduplicated_category_totals",
         "delayed_ships",
         "inventory_summary",
         "latest_inspection_state",
         "mall_daily_sales",
+        "port_kpi_feed",
         "port_overstays",
         "port_window_metrics",
         "product_hierarchy_totals",
         "product_quality_gate",
+        "products_without_container",
         "ship_changelog_snapshot",
         "ship_feed_replay",
         "ship_session_weights",
         "yard_delivery_kpis",
     ],
 )
+@pytest.mark.side_by_side
 def test_any_cut_of_the_input(port, data_root, name):
     for _ in instalments(port, data_root / "sf0.001", name, ANY_ORDER):
         result = port.run(name)
@@ -68,36 +88,19 @@ def test_any_cut_of_the_input(port, data_root, name):
         "mall_late_day_restatement",
         "payment_resend_removal",
         "product_on_time_totals",
-        "products_with_containers",
-        "products_without_container",
         "ship_feed_json_audit",
         "truck_trip_stats",
     ],
 )
+@pytest.mark.side_by_side
 def test_backlogs_in_order_of_arrival(port, data_root, name):
     for _ in instalments(port, data_root / "sf0.01", name, ARRIVAL_ORDER):
         result = port.run(name)
     assert_complete(port, name, result)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "card_fraud_scores",
-        "card_rule_alerts",
-        "clearance_sla",
-        "container_session_weights",
-        "containers_with_ship_state",
-        "customer_fraud_alerts",
-        "in_port_running_count",
-        "port_alert_feed",
-        "products_with_containers",
-        "shift_durations",
-        "ship_turnaround_times",
-        "truck_dwell_times",
-        "undelivered_container_alerts",
-    ],
-)
+@pytest.mark.parametrize("name", IN_EVENT_ORDER)
+@pytest.mark.side_by_side
 def test_live_runs_put_late_rows_in_order(port, data_root, name):
     for number in instalments(port, data_root / "sf0.01", name, ARRIVAL_ORDER):
         is_last = number == 2
@@ -106,11 +109,31 @@ def test_live_runs_put_late_rows_in_order(port, data_root, name):
     assert_complete(port, name, result)
 
 
+def test_scans_from_wrong_clocks_are_set_aside_live_and_all_others_decided(port, data_root):
+    name = "products_without_container"
+    for number in instalments(port, data_root / "sf0.01", name, ARRIVAL_ORDER):
+        result = port.run(name) if number == 2 else port.run_live(name, delay=timedelta(hours=30))
+    late = port.read(f"{name}_late_rows").withColumn("reason", F.lit("NO_NEARBY_EVENT"))
+    assert late.where("year(event_time) > 2020").isEmpty()
+    assert_complete(port, name, result.union(late.select(result.columns)))
+
+
+@pytest.mark.parametrize("name", ["container_session_weights", "undelivered_container_alerts"])
+@pytest.mark.side_by_side
+def test_a_live_run_takes_over_from_a_backlog(port, data_root, name):
+    tables = database(data_root / "sf0.001")
+    for days, run in (("29, 30", port.run), ("31, 1", port.run_live), ("2", port.run)):
+        events = tables.sql(f"SELECT * FROM container_events WHERE day(event_time) IN ({days})")
+        port.add("container_events", events.to_arrow_table())
+        result = run(name)
+    assert_complete(port, name, result)
+
+
 @pytest.mark.parametrize(
     ("name", "part", "victim"),
     [
         ("category_recommendations", ARRIVAL_ORDER, "topics/recommendations"),
-        ("container_session_weights", ANY_ORDER, "output/container_session_weights"),
+        ("card_fraud_scores", ANY_ORDER, "legit_payments"),
         ("mall_daily_sales", ANY_ORDER, "floor_aggregates"),
         ("mall_late_day_restatement", ARRIVAL_ORDER, "shop_restatements"),
         ("product_quality_gate", ANY_ORDER, "dead_letters"),

@@ -9,7 +9,7 @@ import pytest
 from quayflow.functions.times import MINUTE
 from quayflow.jobs import JOBS, stated_sql
 from quayflow.plans.containers.traffic import count_event_types
-from quayflow.plans.containers.weights import weigh_port_sessions, weigh_ship_sessions
+from quayflow.plans.containers.weights import weigh_ship_sessions
 from quayflow.plans.ships.calls import above_average_stays, measure_port
 from quayflow.sources.feeds import CONTAINER_EVENTS, SHIP_EVENTS
 from quayflow.sources.tables import read_table
@@ -84,6 +84,7 @@ def hostile(data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATED)
+@pytest.mark.side_by_side
 def test_result_on_shared_tables(spark, data_root, name):
     job, folder = JOBS[name], data_root / "sf0.01"
     assert assert_matches_sql(job(spark, str(folder)), stated_sql(job), folder) > 0
@@ -93,7 +94,6 @@ def test_result_on_shared_tables(spark, data_root, name):
     ("name", "feed", "compute"),
     [
         ("container_throughput", CONTAINER_EVENTS, partial(count_event_types, size=MINUTE)),
-        ("container_session_weights", CONTAINER_EVENTS, partial(weigh_port_sessions, gap=2 * MINUTE)),
         ("ship_session_weights", CONTAINER_EVENTS, partial(weigh_ship_sessions, gap=2 * MINUTE)),
         ("port_window_metrics", SHIP_EVENTS, partial(measure_port, size=2 * MINUTE)),
         ("delayed_ships", SHIP_EVENTS, above_average_stays),
@@ -105,6 +105,7 @@ def test_the_same_functions_work_on_tables(spark, data_root, name, feed, compute
 
 
 @pytest.mark.parametrize("name", KEY_SENSITIVE)
+@pytest.mark.side_by_side
 def test_result_with_a_hot_key_ties_and_nulls(spark, hostile, slicing, name):
     job = JOBS[name]
     assert assert_matches_sql(job(spark, str(hostile)), stated_sql(job), hostile) > 0
