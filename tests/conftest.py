@@ -12,6 +12,9 @@ from tests.feeding import Port
 
 OUTCOME = pytest.StashKey[Future]()
 
+# The fixtures that tests can use at the same time.
+SHAREABLE = {"spark", "data_root", "port", "hostile", "slicing"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -52,18 +55,29 @@ def slicing(spark):
 
 
 def pytest_pyfunc_call(pyfuncitem):
-    """Run all cases of a `side_by_side` test during the first, with its fixtures but a `port` each.
+    """In a `side_by_side` module, run all tests with the same fixtures during the first of them.
 
-    A small streaming job mostly waits for Spark to plan and commit, so this saves most of the time.
+    Each gets a `port` of its own. A small streaming job mostly waits for Spark to plan and commit,
+    so this saves most of the time.
     """
-    if not pyfuncitem.get_closest_marker("side_by_side"):
+    needs = _fixtures_of(pyfuncitem)
+    if not pyfuncitem.get_closest_marker("side_by_side") or not needs <= SHAREABLE:
         return None
     if OUTCOME not in pyfuncitem.stash:
-        test, fixtures = pyfuncitem.function, pyfuncitem.funcargs
-        with ThreadPoolExecutor(6) as pool:
-            for case in (item for item in pyfuncitem.session.items if item.function is test):
-                own_port = Port(fixtures["spark"], fixtures["tmp_path_factory"].mktemp("case"))
-                values = fixtures | case.callspec.params | {"port": own_port}
-                case.stash[OUTCOME] = pool.submit(test, *map(values.get, inspect.signature(test).parameters))
+        fixtures = pyfuncitem.funcargs
+        with ThreadPoolExecutor(5) as pool:
+            for test in pyfuncitem.session.items:
+                if test.module is pyfuncitem.module and _fixtures_of(test) == needs:
+                    own_port = Port(fixtures["spark"], fixtures["tmp_path_factory"].mktemp("case"))
+                    values = {name: own_port if name == "port" else fixtures[name] for name in needs}
+                    test.stash[OUTCOME] = pool.submit(test.function, **values, **_parameters_of(test))
     pyfuncitem.stash[OUTCOME].result()
     return True
+
+
+def _parameters_of(test) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _fixtures_of(test) -> set[str]:
+    return inspect.signature(test.function).parameters.keys() - _parameters_of(test).keys()

@@ -11,6 +11,8 @@ from quayflow.plans.payments import networks
 from quayflow.sources.feeds import CARD_RISK, PAYMENTS
 from tests.compare import database, in_order, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 def distances_from(card, payments):
     users = defaultdict(set)
@@ -56,7 +58,6 @@ def chain(name, length, chance):
 
 
 @pytest.mark.parametrize("task_rows", [0, 9, 10_000])
-@pytest.mark.side_by_side
 def test_chains_a_gateway_and_odd_rows(port, task_rows):
     chance = random.Random(4)
     (long, long_links), (short, short_links), (_, clean_links) = (

@@ -13,6 +13,8 @@ from quayflow.sources.feeds import CARD_RISK, CONTAINER_EVENTS, ITEM_CATEGORIES,
 from tests.compare import assert_same, database, rows_of
 from tests.feeding import at, millis
 
+pytestmark = pytest.mark.side_by_side
+
 CUTOFF = "TIMESTAMPTZ '2026-01-02 00:00:00Z'"
 
 

@@ -14,6 +14,8 @@ from quayflow.sources.feeds import CONTAINER_EVENTS, PAYMENTS, PRODUCT_EVENTS, S
 from tests.compare import assert_same, database, rows_of
 from tests.feeding import at, millis
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize(
     ("name", "feed"),
@@ -29,7 +31,6 @@ from tests.feeding import at, millis
         ("ship_session_weights", "container_events"),
     ],
 )
-@pytest.mark.side_by_side
 def test_closed_windows_are_reported_once_and_open_ones_not_yet(port, data_root, name, feed):
     tables = database(data_root / "sf0.001")
     for table in (feed, "card_risk"):
@@ -147,10 +148,10 @@ def test_the_wall_clock_can_stand_in_for_the_time_of_receipt(port):
     assert rows_of(counts.where(age), "fraud_label", "txn_count") == [("FRAUD", 1), ("GENUINE", 1)]
 
 
-def test_a_live_job_keeps_running_until_it_is_stopped(spark, port):
+def test_a_live_job_keeps_running_until_it_is_stopped(spark, port, capsys):
     port.publish("shipEvent", "first")
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(port.run, "ship_feed_replay", {"live": True, "trigger": timedelta(seconds=0.2)})
+        job = pool.submit(port.run, "ship_feed_replay", {"live": True, "trigger": timedelta(seconds=0.2), "console": 1})
         try:
             wait_for(port.output / "ship_feed_replay" / "batch=0")
             port.publish("shipEvent", "second")
@@ -160,6 +161,7 @@ def test_a_live_job_keeps_running_until_it_is_stopped(spark, port):
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(job.result(), "payload") == [("first",), ("second",)]
+    assert capsys.readouterr().out.count("[ship_feed_replay]") == 2
 
 
 def wait_for(path):
@@ -170,7 +172,6 @@ def wait_for(path):
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"sentence_counts", "word_counts"}))
-@pytest.mark.side_by_side
 def test_no_input_gives_no_rows(port, name):
     for feed in vars(feeds).values():
         if isinstance(feed, feeds.Feed):

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 from quayflow.sources.feeds import CARD_RISK, PAYMENTS
 from tests.compare import rows_of
 from tests.feeding import at, millis
 
+pytestmark = pytest.mark.side_by_side
+
 
 def pay(port, holder, *payments):
     rows = [(millis(seconds), amount, place) for seconds, amount, place in payments]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from quayflow.sources.feeds import (
     CONTAINER_EVENTS,
     INSPECTION_EVENTS,
@@ -15,6 +17,8 @@ from quayflow.sources.feeds import (
 from tests.compare import rows_of
 from tests.feeding import at
 
+pytestmark = pytest.mark.side_by_side
+
 
 def written(hours):
     return None if hours is None else f"{at(hours=hours).isoformat()}Z"

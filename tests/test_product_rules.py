@@ -10,6 +10,8 @@ from quayflow.sources.feeds import CONTAINER_EVENTS, PRODUCT_EVENTS
 from tests.compare import rows_of
 from tests.feeding import at
 
+pytestmark = pytest.mark.side_by_side
+
 GOOD_MESSAGE = {"category": "Food", "name": "Rice", "quantity": 5, "weightKg": 1, "status": "UNLOADED"}
 GOOD_SCAN = {
     "product_id": "P",

@@ -12,6 +12,8 @@ from quayflow.jobs import JOBS, stated_sql
 from quayflow.sinks.folders import BatchFolder
 from tests.compare import assert_matches_sql, database
 
+pytestmark = pytest.mark.side_by_side
+
 LOOKUPS = ("card_risk", "item_categories")
 
 # The shared feeds span five days, and a row is at most a day late.
@@ -74,7 +76,6 @@ def assert_complete(port, name, result):
         "yard_delivery_kpis",
     ],
 )
-@pytest.mark.side_by_side
 def test_any_cut_of_the_input(port, data_root, name):
     for _ in instalments(port, data_root / "sf0.001", name, ANY_ORDER):
         result = port.run(name)
@@ -92,7 +93,6 @@ def test_any_cut_of_the_input(port, data_root, name):
         "truck_trip_stats",
     ],
 )
-@pytest.mark.side_by_side
 def test_backlogs_in_order_of_arrival(port, data_root, name):
     for _ in instalments(port, data_root / "sf0.01", name, ARRIVAL_ORDER):
         result = port.run(name)
@@ -100,7 +100,6 @@ def test_backlogs_in_order_of_arrival(port, data_root, name):
 
 
 @pytest.mark.parametrize("name", IN_EVENT_ORDER)
-@pytest.mark.side_by_side
 def test_live_runs_put_late_rows_in_order(port, data_root, name):
     for number in instalments(port, data_root / "sf0.01", name, ARRIVAL_ORDER):
         is_last = number == 2
@@ -119,7 +118,6 @@ def test_scans_from_wrong_clocks_are_set_aside_live_and_all_others_decided(port,
 
 
 @pytest.mark.parametrize("name", ["container_session_weights", "undelivered_container_alerts"])
-@pytest.mark.side_by_side
 def test_a_live_run_takes_over_from_a_backlog(port, data_root, name):
     tables = database(data_root / "sf0.001")
     for days, run in (("29, 30", port.run), ("31, 1", port.run_live), ("2", port.run)):

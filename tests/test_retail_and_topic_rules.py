@@ -12,6 +12,8 @@ from quayflow.sources.feeds import ITEM_CATEGORIES, MALL_RECEIPTS, USER_ACTIVITY
 from tests.compare import database, in_order, rows_of
 from tests.feeding import at
 
+pytestmark = pytest.mark.side_by_side
+
 
 def stock(kind, quantity, hours=0):
     message = {"event_type": kind, "quantity": quantity, "event_time": at(hours=hours).isoformat()}

@@ -15,6 +15,8 @@ from quayflow.sources.feeds import CONTAINER_EVENTS, SHIP_EVENTS
 from quayflow.sources.tables import read_table
 from tests.compare import assert_matches_sql, database
 
+pytestmark = pytest.mark.side_by_side
+
 STATED = sorted(name for name, job in JOBS.items() if stated_sql(job))
 
 # The jobs that follow each key's rows in order, or pair them, and so treat a hot key specially.
@@ -84,7 +86,6 @@ def hostile(data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.side_by_side
 def test_result_on_shared_tables(spark, data_root, name):
     job, folder = JOBS[name], data_root / "sf0.01"
     assert assert_matches_sql(job(spark, str(folder)), stated_sql(job), folder) > 0
@@ -105,7 +106,6 @@ def test_the_same_functions_work_on_tables(spark, data_root, name, feed, compute
 
 
 @pytest.mark.parametrize("name", KEY_SENSITIVE)
-@pytest.mark.side_by_side
 def test_result_with_a_hot_key_ties_and_nulls(spark, hostile, slicing, name):
     job = JOBS[name]
     assert assert_matches_sql(job(spark, str(hostile)), stated_sql(job), hostile) > 0
