@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayflow.functions.rules import unless
 from quayflow.functions.times import period_number, shift
-from quayflow.operators.timeline import Timeline, greatest, latest
+from quayflow.operators.timeline import Timeline, following, greatest, latest
 
 
 def activity_periods(spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -28,10 +29,13 @@ def with_sessions(spans: DataFrame, periods: DataFrame, gap: timedelta) -> DataF
     Spans at most `gap` apart share a session, which ends one gap after its last activity.
     """
     timeline = Timeline.of(periods, [], ["period"]).derive(ends=shift("last_time", gap))
-    timeline = timeline.scan(open_until=greatest(F.col("ends"), inclusive=False))
-    begins = F.col("open_until").isNull() | (F.col("first_time") > F.col("open_until"))
-    started = timeline.scan(window_start=latest(F.when(begins, F.col("first_time")))).rows
-    endings = started.groupBy("window_start").agg(F.max("ends").alias("window_end"))
-    sessions = started.join(endings, "window_start").select("period", "window_start", "window_end")
+    first = F.col("first_time")
+    timeline = timeline.scan(open_until=greatest(F.col("ends"), inclusive=False), next_time=following(first))
+    lasts_until = F.greatest("open_until", "ends")
+    bounded = timeline.scan(
+        window_start=latest(F.when(unless(first <= F.col("open_until")), first)),
+        window_end=latest(F.when(unless(F.col("next_time") <= lasts_until), lasts_until), backward=True),
+    )
+    sessions = bounded.rows.select("period", "window_start", "window_end")
     located = spans.withColumn("period", period_number("event_time", gap))
     return located.join(sessions, "period").drop("period")

@@ -77,9 +77,9 @@ def greatest(value: Column, *, inclusive: bool = True) -> Fold:
     return Fold(value, F.max, F.greatest, inclusive)
 
 
-def latest(value: Column) -> Fold:
-    """The nearest non-null value at or before each row."""
-    return Fold(value, _last_known, F.coalesce)
+def latest(value: Column, *, backward: bool = False) -> Fold:
+    """The nearest non-null value at or before each row or, `backward`, at or after it."""
+    return Fold(value, _last_known, F.coalesce, backward=backward)
 
 
 def previous(value: Column) -> Fold:

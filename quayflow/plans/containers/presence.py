@@ -7,7 +7,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import DAY, HOUR, period_number, period_start, shift, units_between, utc_literal, utc_text
+from quayflow.functions.times import (
+    DAY,
+    HOUR,
+    SECOND,
+    period_number,
+    period_start,
+    shift,
+    units_between,
+    utc_literal,
+    utc_text,
+)
 from quayflow.operators.keyed import last_per_key
 from quayflow.operators.sequences import EVENT_ORDER
 from quayflow.operators.timeline import Timeline, following, previous, total
@@ -115,7 +125,7 @@ def _occupancy_changes(events: DataFrame, limit: timedelta) -> DataFrame:
 
 
 def in_port_running_count(
-    spark: SparkSession, source: str, options: Options = BACKLOG, *, delay: timedelta | None = None
+    spark: SparkSession, source: str, options: Options = BACKLOG, *, delay: timedelta = 30 * SECOND
 ) -> DataFrame:
     """Report after every container event how many containers are in port."""
     run = Run(spark, "in_port_running_count", source, options)

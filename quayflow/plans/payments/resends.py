@@ -32,15 +32,9 @@ def payment_resend_removal(spark: SparkSession, source: str, options: Options =
     """
     run = Run(spark, "payment_resend_removal", source, options)
     table = run.table("unique_payments")
-    time = F.col("timestamp_ms")
 
     def step(batch: Batch) -> Deliveries:
-        if batch.is_first:
-            return {table: first_arrivals(batch.rows)}
-        payments = batch.cache(batch.rows)
-        span = payments.agg(F.min(time), F.max(time)).first()
-        passed = batch.stored(table, payments).where(time.isNull() | time.between(*span))
-        return {table: first_arrivals(payments, passed)}
+        return {table: first_arrivals(batch.rows, batch.stored_near(table, batch.rows, "timestamp_ms"))}
 
     run.start(run.stream(PAYMENTS), step)
     return run.result(table).select("seq", *IDENTITY)

@@ -65,28 +65,26 @@ def restatements(loads: DataFrame, earlier: DataFrame | None = None) -> DataFram
     ).where(F.col("load_day").isNotNull())
 
 
-def mall_daily_sales(
-    spark: SparkSession, source: str, options: Options = BACKLOG, *, delay: timedelta | None = None
-) -> DataFrame:
+def mall_daily_sales(spark: SparkSession, source: str, options: Options = BACKLOG) -> DataFrame:
     """Keep daily sales per shop and per floor up to date in two keyed tables.
 
-    Live, a `delay` limits how long after its receipt a redelivery is still recognised, and with
-    that the state.
+    Receipts are remembered in a table, so a redelivery is recognised however late it comes.
     """
     run = Run(spark, "mall_daily_sales", source, options)
     tables = {level: run.table(name, ["txn_day", unit], compacts=True) for level, (name, unit) in LEVELS.items()}
+    seen = run.state("receipts")
 
     def step(batch: Batch) -> Deliveries:
-        changed = batch.cache(batch.rows)
-        return {
-            tables[level]: changed.where(F.col("agg_level") == level).select(
-                "txn_day", F.col("unit_number").alias(unit), *_TOTALS
-            )
-            for level, (_, unit) in LEVELS.items()
-        }
+        receipts = batch.append(seen)
+        unseen = receipts.join(batch.stored_near(seen, receipts, "seq"), "seq", "left_anti")
+        added, changes = batch.cache(daily_sales(unseen)), {}
+        for level, table in tables.items():
+            own = added.where(F.col("agg_level") == level).drop("agg_level")
+            changes[table] = batch.accumulate(table, own.toDF(*table.keys, *_TOTALS))
+        return changes
 
     floors = run.stream(MALL_RECEIPTS).where(F.col("topic").isin(*run.topics_of(MALL_RECEIPTS)))
-    run.start(daily_sales(run.timed(floors, delay, "received_at")), step, "update")
+    run.start(floors.drop("topic", "transaction_id", "shop_type"), step)
     run.wait()
     shops, floors = (table.read().select(F.lit(level), "*") for level, table in tables.items())
     return shops.union(floors).toDF("agg_level", "txn_day", "unit_number", *_TOTALS)

@@ -42,7 +42,7 @@ def stream_table(
     return reader.parquet(path).select(feed.columns)
 
 
-def has_few_splits(spark: SparkSession, path: str) -> bool:
+def _has_few_splits(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table is too small, and in too few files, to give each core a task."""
     cores = spark.sparkContext.defaultParallelism
     files, size = Files(spark, path).usage(path)
@@ -55,7 +55,7 @@ def spread(rows: DataFrame, folder: str, feed: Feed) -> DataFrame:
     A large feed is read in parallel anyway, and is not shuffled.
     """
     spark = rows.sparkSession
-    if has_few_splits(spark, table_path(folder, feed)):
+    if _has_few_splits(spark, table_path(folder, feed)):
         return rows.repartition(spark.sparkContext.defaultParallelism, "seq")
     return rows
 

@@ -43,6 +43,16 @@ class Batch:
         """What earlier batches left in a table; the same again when this batch is replayed."""
         return table.read_like(like, since=self.first, before=self.number)
 
+    def stored_near(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows that may equal one of `rows` in an integer column.
+
+        They lie in its range or are null, so files that cover other ranges are skipped.
+        """
+        stored, value = self.stored(table, rows), F.col(column)
+        if self.is_first:
+            return stored
+        return stored.where(value.isNull() | value.between(*rows.agg(F.min(value), F.max(value)).first()))
+
     def append(self, history: Table) -> DataFrame:
         """Add the batch's rows to a table at once, and read them from there rather than cache them."""
         if self.rehearsal:
@@ -84,10 +94,7 @@ class Batch:
         # The threads join the stream's job group, so that stopping the stream cancels them.
         spark = self.rows.sparkSession
         with ThreadPoolExecutor(len(deliveries)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(spark)(deliver), output)
-                for output in deliveries
-            ]
+            writes = [pool.submit(inheritable_thread_target(spark)(deliver), output) for output in deliveries]
             return [write.result() for write in writes]
 
 
