@@ -94,7 +94,10 @@ def following(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `keys` and sorted by `order`. Chained steps share one shuffle."""
+    """Rows grouped by `keys` and sorted by `order`.
+
+    Chained steps share one shuffle. From the second on, the summaries take another of the hot rows.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
@@ -119,12 +122,15 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with all columns added so far, in no particular order."""
         return self.sliced.drop(HOT_KEY, SLICE)
 
     def where(self, condition: Column) -> Timeline:
+        """Keep some rows. Later steps no longer see the others."""
         return replace(self, sliced=self.sliced.where(condition))
 
     def drop(self, *columns: str) -> Timeline:
+        """Remove columns."""
         return replace(self, sliced=self.sliced.drop(*columns))
 
     def derive(self, **columns: Column) -> Timeline:
@@ -137,10 +143,7 @@ class Timeline:
             {name: fold.over(fold.value, self._groups, self.order) for name, fold in folds.items()}
         )
         if self.has_hot_keys:
-            merged = {
-                name: fold.merge(F.col(name), F.col("_inherited")[name])
-                for name, fold in folds.items()
-            }
+            merged = {name: fold.merge(F.col(name), F.col("_inherited")[name]) for name, fold in folds.items()}
             rows = rows.join(F.broadcast(self._inherited(folds)), [HOT_KEY, SLICE], "left")
             rows = rows.withColumns(merged).drop("_inherited")
         return replace(self, sliced=rows)

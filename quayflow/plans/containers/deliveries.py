@@ -205,9 +205,7 @@ def yard_delivery_kpis(
     return run.result(table)
 
 
-def container_dwell_pairs(
-    spark: SparkSession, source: str, *, max_gap: timedelta | None = None
-) -> DataFrame:
+def container_dwell_pairs(spark: SparkSession, source: str, *, max_gap: timedelta | None = None) -> DataFrame:
     """Pair every unload with each later delivery of its container."""
     pairs = delivery_pairs(read_table(spark, source, CONTAINER_EVENTS), "UNLOAD", max_gap)
     return pairs.withColumnsRenamed(
@@ -215,9 +213,7 @@ def container_dwell_pairs(
     )
 
 
-def container_turnaround_pairs(
-    spark: SparkSession, source: str, *, max_gap: timedelta | None = None
-) -> DataFrame:
+def container_turnaround_pairs(spark: SparkSession, source: str, *, max_gap: timedelta | None = None) -> DataFrame:
     """Pair every load with each later delivery of its container."""
     pairs = delivery_pairs(read_table(spark, source, CONTAINER_EVENTS), "LOAD", max_gap)
     return pairs.withColumnsRenamed(

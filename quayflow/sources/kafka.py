@@ -24,6 +24,8 @@ class Subscription:
     def __post_init__(self) -> None:
         if bool(self.topics) == bool(self.pattern):
             raise ValueError("subscribe to either a list of topics or a pattern")
+        if len(self.topics) >= 1 << _TOPIC_BITS:
+            raise ValueError(f"seq can tell at most {(1 << _TOPIC_BITS) - 1} topics apart")
 
     def includes(self, topic: Column) -> Column:
         """The same choice of topics, as a filter on captured messages."""
