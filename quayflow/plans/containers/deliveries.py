@@ -201,7 +201,7 @@ def yard_delivery_kpis(
         totals = batch.cache(batch.accumulate(sums, pair_totals(steps, size, limit, F.col("fresh"))))
         return {sums: totals, table: delivery_metrics(totals)}
 
-    run.start(run.on_time(moves_and_deliveries(run.stream(CONTAINER_EVENTS), "LOAD", "UNLOAD"), delay), step)
+    run.process(run.on_time(moves_and_deliveries(run.stream(CONTAINER_EVENTS), "LOAD", "UNLOAD"), delay), step)
     return run.result(table)
 
 

@@ -163,7 +163,7 @@ def port_overstays(
         clock = utc_literal(now) if now else last_seen.agg(F.max("event_time")).scalar()
         return {table: overstays(last_seen, clock, limit), newest: last_seen}
 
-    run.start(sightings(run.stream(CONTAINER_EVENTS)), step)
+    run.process(sightings(run.stream(CONTAINER_EVENTS)), step)
     return run.result(table)
 
 

@@ -155,7 +155,7 @@ def truck_trip_stats(spark: SparkSession, source: str, options: Options = BACKLO
         running = running_totals(reports, truck, amounts, opening)
         return {topic: trip_averages(running), totals: batch.accumulate(totals, added)}
 
-    run.start(trip_lengths(run.stream(TRUCK_EVENTS)), step)
+    run.process(trip_lengths(run.stream(TRUCK_EVENTS)), step)
     return run.result(topic)
 
 

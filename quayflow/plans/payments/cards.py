@@ -165,7 +165,7 @@ def card_fraud_scores(
         return {topic: scores.where(F.col("status") == status) for status, topic in topics.items()}
 
     in_event_order(run, payments_of(run.stream(PAYMENTS), "card_id"), step, delay, key="card_id")
-    run.wait()
+    run.execute()
     return topics["FRAUD"].read().union(topics["LEGIT"].read())
 
 

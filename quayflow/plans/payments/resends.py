@@ -36,5 +36,5 @@ def payment_resend_removal(spark: SparkSession, source: str, options: Options =
     def step(batch: Batch) -> Deliveries:
         return {table: first_arrivals(batch.rows, batch.stored_near(table, batch.rows, "timestamp_ms"))}
 
-    run.start(run.stream(PAYMENTS), step)
+    run.process(run.stream(PAYMENTS), step)
     return run.result(table).select("seq", *IDENTITY)

@@ -61,8 +61,8 @@ def missing_arrival_alerts(steps: DataFrame, horizon: Column, timeout: timedelta
     )
 
 
-def _start_metrics(run: Run, size: timedelta, timeout: timedelta, delay: timedelta) -> dict[str, Topic]:
-    """Start the four metric queries, and return each one's part of the output."""
+def _add_metrics(run: Run, size: timedelta, timeout: timedelta, delay: timedelta) -> dict[str, Topic]:
+    """Add the four metric queries, and return each one's part of the output."""
     parts = {
         metric: run.topic(METRICS_TOPIC, ["metric", *keys], part=metric)
         for metric, keys in _METRIC_KEYS.items()
@@ -72,7 +72,7 @@ def _start_metrics(run: Run, size: timedelta, timeout: timedelta, delay: timedel
         return {parts[metric]: rows.select(F.lit(metric).alias("metric"), "*")}
 
     def windowed(metric: str, windows: DataFrame) -> None:
-        run.start(windows, lambda batch: tagged(metric, batch.rows), run.window_mode, metric)
+        run.process(windows, lambda batch: tagged(metric, batch.rows), run.window_mode, metric)
 
     def paired(metric: str, key: str, rows: DataFrame, advance: Callable[[Stretch], DataFrame]) -> None:
         in_event_order(run, rows, lambda stretch: tagged(metric, advance(stretch)), delay, key=key, name=metric)
@@ -84,8 +84,8 @@ def _start_metrics(run: Run, size: timedelta, timeout: timedelta, delay: timedel
     return parts
 
 
-def _start_alerts(run: Run, timeout: timedelta, delay: timedelta) -> tuple[Topic, Topic]:
-    """Start the two alert queries, and return their parts of the output."""
+def _add_alerts(run: Run, timeout: timedelta, delay: timedelta) -> tuple[Topic, Topic]:
+    """Add the two alert queries, and return their parts of the output."""
     keys = ["alert", "source_seq"]
     flags, missing = (run.topic(ALERTS_TOPIC, keys, part=part) for part in ("inspection_flag", "missing_arrival"))
 
@@ -113,8 +113,8 @@ def port_kpi_feed(
     Messages keep each metric's own fields. They are returned as one entity, time and value.
     """
     run = Run(spark, "port_kpi_feed", source, options)
-    parts = _start_metrics(run, size, timeout, delay)
-    run.wait()
+    parts = _add_metrics(run, size, timeout, delay)
+    run.execute()
     midnight = period_start(F.unix_date("inspection_day").cast("bigint"), DAY)
     summaries = {
         "throughput": ("warehouse", "last_event_time", "event_count"),
@@ -136,8 +136,8 @@ def port_alert_feed(
 ) -> DataFrame:
     """Publish alerts on failed inspections and on trucks that do not arrive, in one output."""
     run = Run(spark, "port_alert_feed", source, options)
-    flags, missing = _start_alerts(run, timeout, delay)
-    run.wait()
+    flags, missing = _add_alerts(run, timeout, delay)
+    run.execute()
     return flags.read().unionByName(missing.read(), allowMissingColumns=True)
 
 
@@ -153,10 +153,10 @@ def port_analytics(
     """Run the metric and the alert feed together, and count the messages of each kind."""
     run = Run(spark, "port_analytics", source, options)
     outputs = {
-        (METRICS_TOPIC, "metric"): _start_metrics(run, size, timeout, delay).values(),
-        (ALERTS_TOPIC, "alert"): _start_alerts(run, timeout, delay),
+        (METRICS_TOPIC, "metric"): _add_metrics(run, size, timeout, delay).values(),
+        (ALERTS_TOPIC, "alert"): _add_alerts(run, timeout, delay),
     }
-    run.wait()
+    run.execute()
     kinds = (
         part.read().select(*named(topic=F.lit(topic), kind=F.col(tag)))
         for (topic, tag), parts in outputs.items()

@@ -105,5 +105,5 @@ def product_catalog_validation(
             invalid: rejection_messages(checked.where("NOT is_valid")),
         }
 
-    run.start(check_against_catalog(run.messages(topic), catalog), step)
+    run.process(check_against_catalog(run.messages(topic), catalog), step)
     return run.result(verdicts)

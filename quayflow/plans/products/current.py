@@ -66,5 +66,5 @@ def deduplicated_category_totals(
         totals = restated_totals(before, changed, size)
         return {products: changed, table: totals.withColumn(DELETED, F.col("total_products") == 0)}
 
-    run.start(run.stream(PRODUCT_EVENTS).select("product_id", "seq", *details, "event_time"), step)
+    run.process(run.stream(PRODUCT_EVENTS).select("product_id", "seq", *details, "event_time"), step)
     return run.result(table)

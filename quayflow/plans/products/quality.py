@@ -119,8 +119,8 @@ def product_quality_gate(
         checked = batch.cache(batch.rows)
         return {valid: enrich(checked, system), invalid: dead_letters(checked)}
 
-    run.start(_checked_stream(run, wall_clock), step)
-    run.wait()
+    run.process(_checked_stream(run, wall_clock), step)
+    run.execute()
     passed = valid.read().select("seq", F.lit(True), F.array().cast("array<string>"))
     failed = invalid.read().select("raw_event.seq", F.lit(False), "error_reason")
     return passed.union(failed).toDF("seq", "is_valid", "errors")
@@ -137,7 +137,7 @@ def product_enrichment(
     """Store the valid product events, enriched, in folders by category and date."""
     run = Run(spark, "product_enrichment", source, options)
     folders = run.json_lines("enriched_products", PARTITIONS)
-    run.start(_checked_stream(run, wall_clock), lambda batch: {folders: enrich(batch.rows, system)})
+    run.process(_checked_stream(run, wall_clock), lambda batch: {folders: enrich(batch.rows, system)})
     return run.result(folders).select(
         "seq", "product_id", "product_name", "total_weight_kg", "density_kg_per_unit", *PARTITIONS
     )

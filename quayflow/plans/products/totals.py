@@ -179,5 +179,5 @@ def product_on_time_totals(
             newest: scans.orderBy(F.desc("event_time")).limit(1).drop("fresh"),
         }
 
-    run.start(run.timed(run.stream(PRODUCT_EVENTS), delay=None), step)
+    run.process(run.timed(run.stream(PRODUCT_EVENTS), delay=None), step)
     return run.result(totals)

@@ -61,5 +61,5 @@ def category_recommendations(
 
     actions = run.stream(USER_ACTIVITY).where(F.col("user_id").isNotNull())
     actions = with_category(actions, run.lookup_table(ITEM_CATEGORIES))
-    run.start(actions.select("seq", "user_id", "category"), step)
+    run.process(actions.select("seq", "user_id", "category"), step)
     return run.result(log)

@@ -84,8 +84,8 @@ def mall_daily_sales(spark: SparkSession, source: str, options: Options = BACKLO
         return changes
 
     floors = run.stream(MALL_RECEIPTS).where(F.col("topic").isin(*run.topics_of(MALL_RECEIPTS)))
-    run.start(floors.drop("topic", "transaction_id", "shop_type"), step)
-    run.wait()
+    run.process(floors.drop("topic", "transaction_id", "shop_type"), step)
+    run.execute()
     shops, floors = (table.read().select(F.lit(level), "*") for level, table in tables.items())
     return shops.union(floors).toDF("agg_level", "txn_day", "unit_number", *_TOTALS)
 

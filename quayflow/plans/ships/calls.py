@@ -203,7 +203,7 @@ def delayed_ships(spark: SparkSession, source: str, options: Options = BACKLOG)
             sums: sum_per_key(totals.drop("fresh"), keys=[]),
         }
 
-    run.start(finished_stays(run.stream(SHIP_EVENTS)), step)
+    run.process(finished_stays(run.stream(SHIP_EVENTS)), step)
     return run.result(table)
 
 

@@ -128,6 +128,6 @@ def ship_container_windows(
     both = containers_by_window(changelog, size, by_year=False).unionByName(
         containers_by_window(changelog, yearly_size, by_year=True)
     )
-    run.start(both, step, run.window_mode)
-    run.wait()
+    run.process(both, step, run.window_mode)
+    run.execute()
     return plain.read().unionByName(yearly.read())

@@ -79,7 +79,7 @@ def ship_feed_json_audit(
             totals: sum_per_key(added.union(before), keys=[]),
         }
 
-    run.start(label_json(run.messages(topic)), step)
+    run.process(label_json(run.messages(topic)), step)
     return run.result(labelled)
 
 

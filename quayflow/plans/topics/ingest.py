@@ -55,8 +55,8 @@ def container_feed_strict_ingest(
             quarantine: decoded.where("NOT accepted").select(TOPIC_MESSAGES.columns),
         }
 
-    run.start(decode_strict(run.messages(topic), CONTAINER_EVENTS.fields, fail=strict), step)
-    run.wait()
+    run.process(decode_strict(run.messages(topic), CONTAINER_EVENTS.fields, fail=strict), step)
+    run.execute()
     passed = accepted.read().select("seq", F.lit(True).alias("accepted"), *_CONTAINER_COLUMNS)
     refused = quarantine.read().select("seq", F.lit(False).alias("accepted"))
     return passed.unionByName(refused, allowMissingColumns=True)

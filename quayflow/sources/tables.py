@@ -43,10 +43,10 @@ def stream_table(
 
 
 def _has_few_splits(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table is too small, and in too few files, to give each core a task."""
+    """Whether a Parquet table is too small, and in too few files, to keep even half the cores busy."""
     cores = spark.sparkContext.defaultParallelism
     files, size = Files(spark, path).usage(path)
-    return files < cores and size < cores * _ROW_GROUP_BYTES
+    return max(files, size / _ROW_GROUP_BYTES) < cores / 2
 
 
 def spread(rows: DataFrame, folder: str, feed: Feed) -> DataFrame:

@@ -89,7 +89,7 @@ def in_event_order(
     deadline: str | None = None,
     name: str = "main",
 ) -> None:
-    """Start a query that hands `step` the rows of a stream, stretch by stretch of `event_time`.
+    """Add a query that hands `step` the rows of a stream, stretch by stretch of `event_time`.
 
     Args:
         run: The run that the query belongs to.
@@ -114,7 +114,7 @@ def in_event_order(
         history=run.state(f"{name}-history"),
         late=run.table(f"{run.name if name == 'main' else name}_late_rows"),
     )
-    run.start(stream, ordering, name=name)
+    run.process(stream, ordering, name=name)
 
 
 @dataclass

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +31,19 @@ _POLL_SECONDS = 1
 class _Flow:
     """A stream with the step that handles its micro-batches."""
 
+    name: str
     stream: DataFrame
     step: Step
-    first: int
-    query: StreamingQuery | None = None
+    mode: str
     has_run: bool = False
 
-    def handle(self, rows: DataFrame, batch_id: int) -> None:
-        Batch(rows, self.first + batch_id, self.first).process(self.step)
+    def handle(self, first: int, rows: DataFrame, batch_id: int) -> None:
+        Batch(rows, first + batch_id, first).process(self.step)
         self.has_run = True
 
-    def rehearse(self) -> None:
+    def rehearse(self, first: int) -> None:
         nothing = empty_table(self.stream.sparkSession, self.stream.schema)
-        Batch(nothing, self.first, self.first, rehearsal=True).process(self.step)
+        Batch(nothing, first, first, rehearsal=True).process(self.step)
 
 
 class Run:
@@ -162,46 +163,36 @@ class Run:
         """Live, a window is reported once when it closes. In a backlog it is whenever it changes."""
         return "append" if self.options.live else "update"
 
-    def start(self, stream: DataFrame, step: Step, mode: str = "append", name: str = "main") -> None:
-        """Start a query that hands every micro-batch to `step`. Open its outputs first."""
-        # A new checkpoint numbers its batches after those that the outputs already hold.
-        first = self._notes.remember(
-            f"{self.checkpoint}/{name}-first-batch.json",
-            lambda: max((folder.next_number() for folder in self._folders), default=0),
-        )
-        flow = _Flow(stream, step, first)
-        writer = stream.writeStream.outputMode(mode).foreachBatch(flow.handle)
-        if self.options.live and not self.options.once:
-            writer = writer.trigger(processingTime=interval(self.options.trigger))
-        else:
-            writer = writer.trigger(availableNow=True)
-        try:
-            with stream_settings(self.spark, self._notes.is_local):
-                flow.query = writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
-        except BaseException:
-            self._stop()
-            raise
-        self._flows.append(flow)
+    def process(self, stream: DataFrame, step: Step, mode: str = "append", name: str = "main") -> None:
+        """Add a query that hands every micro-batch of a stream to `step`."""
+        self._flows.append(_Flow(name, stream, step, mode))
 
     def send(self, stream: DataFrame, output: Table, mode: str = "append", name: str = "main") -> None:
-        """Start a query that writes a stream to one output."""
-        self.start(stream, lambda batch: {output: batch.rows}, mode, name)
+        """Add a query that writes a stream to one output."""
+        self.process(stream, lambda batch: {output: batch.rows}, mode, name)
 
-    def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
-        running = [flow.query for flow in self._flows]
+    def execute(self) -> None:
+        """Run all queries side by side until they end. If one fails, stop the others and raise its error."""
+        running: list[StreamingQuery] = []
+        # A new checkpoint numbers its batches after those that the outputs already hold.
+        first = self._notes.remember(
+            f"{self.checkpoint}/first-batch.json", lambda: max(folder.next_number() for folder in self._folders)
+        )
         try:
+            for flow in self._flows:
+                running.append(self._start(flow, first))
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
-            self._stop()
+            for query in running:
+                query.stop()
         for flow in self._flows:
             if not flow.has_run:
-                flow.rehearse()
+                flow.rehearse(first)
 
     def result(self, output: Table) -> DataFrame:
-        """Wait for the queries to end, and read an output back."""
-        self.wait()
+        """Run the queries, and read an output back."""
+        self.execute()
         return output.read()
 
     def append(self, stream: DataFrame, line: Column | None = None) -> DataFrame:
@@ -242,7 +233,11 @@ class Run:
         limit = self.options.console
         return [lambda rows, _: console.show(rows, name, limit, line)] if limit else []
 
-    def _stop(self) -> None:
-        for flow in self._flows:
-            if flow.query.isActive:
-                flow.query.stop()
+    def _start(self, flow: _Flow, first: int) -> StreamingQuery:
+        writer = flow.stream.writeStream.outputMode(flow.mode).foreachBatch(partial(flow.handle, first))
+        if self.options.live and not self.options.once:
+            writer = writer.trigger(processingTime=interval(self.options.trigger))
+        else:
+            writer = writer.trigger(availableNow=True)
+        with stream_settings(self.spark, self._notes.is_local):
+            return writer.start(checkpointLocation=f"{self.checkpoint}/{flow.name}")

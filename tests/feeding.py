@@ -18,6 +18,9 @@ from quayflow.sources.feeds import TOPIC_MESSAGES, Feed
 
 START = datetime(2026, 3, 7)
 
+# The columns in which Spark's Kafka connector delivers a message.
+KAFKA_RECORD = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
 
 def at(seconds: float = 0, **more: float) -> datetime:
     """A naive UTC time, some way into the day on which the made-up feeds begin."""

@@ -13,10 +13,9 @@ from quayflow.sources.feeds import MALL_RECEIPTS, PAYMENTS, PRODUCT_EVENTS, SHIP
 from quayflow.sources.payloads import Field, decode_lenient, decode_strict, drop_unparsable, with_document
 from quayflow.sources.tables import inline_table
 from tests.compare import rows_of
-from tests.feeding import at, millis
+from tests.feeding import KAFKA_RECORD, at, millis
 
 FIELDS = (Field("name", "string"), Field("n", "int"), Field("x", "double"), Field("time", "timestamp", "t"))
-RECORD = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 
 def messages(spark, payloads):
@@ -84,7 +83,7 @@ def from_broker(spark, feed, *records):
         (key and key.encode(), value and value.encode(), feed.topics[0], 0, offset, at(offset))
         for offset, (key, value) in enumerate(records)
     ]
-    raw = kafka.as_messages(inline_table(spark, rows, RECORD), kafka.Subscription(feed.topics))
+    raw = kafka.as_messages(inline_table(spark, rows, KAFKA_RECORD), kafka.Subscription(feed.topics))
     decoded = feed.decode(raw)
     assert decoded.dtypes == inline_table(spark, [], feed.schema).dtypes
     return decoded
@@ -120,7 +119,7 @@ def test_clock_times_and_time_texts_stay_as_written(spark):
 
 def test_seq_is_unique_across_topics_and_partitions_and_rises_with_the_offset(spark):
     records = [(None, None, t, p, offset, at()) for t in "ab" for p in (0, 9999) for offset in (0, 1, 2**40)]
-    raw = kafka.as_messages(inline_table(spark, records, RECORD), kafka.Subscription(["a", "b"]))
+    raw = kafka.as_messages(inline_table(spark, records, KAFKA_RECORD), kafka.Subscription(["a", "b"]))
     numbers = [row["seq"] for row in raw.collect()]
     assert len(set(numbers)) == len(records)
     assert all(numbers[i] < numbers[i + 1] < numbers[i + 2] for i in range(0, len(numbers), 3))
