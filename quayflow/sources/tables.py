@@ -7,7 +7,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,5 +68,5 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Spark knows to be empty, so that joins and unions with it cost nothing."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*columns).limit(0)
