@@ -1,82 +1,76 @@
-"""Components and distances among nodes that are linked by sharing a hub.
+"""Components and distances in graphs, by distributed passes at every size.
 
-The input is distinct (`node`, `hub`) rows. The nodes of a hub are never paired with each other, so
-a hub with millions of nodes costs millions of rows. The graph shrinks in distributed passes, each
-of which is written to the shared folder. Only a piece that was counted and has at most
-`task_rows` rows is finished inside one task, which saves the long tail of nearly empty passes.
+Nodes may be linked by sharing a hub, given as distinct (`node`, `hub`) rows. The nodes of a hub are
+never paired with each other, so a hub with millions of nodes costs millions of rows.
+
+Every aggregate is written to the shared folder before it is joined. That cuts the lineage, and it
+lets adaptive execution split the join where one hub or component holds much of the graph, which it
+will not do for a join that reads straight from an aggregate on the same key.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from contextlib import ExitStack
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.session import materialize
-
-TASK_ROWS = 100_000
+from quayflow.session import materialize, materialized
 
-_FIRST_HOPS = 4
 
-
-def components(memberships: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Label each `node` that shares a hub with a `component`: one of the nodes connected to it.
+def components(edges: DataFrame) -> DataFrame:
+    """Label each `node` of two-column edges with a `component`: one of the nodes connected to it.
 
     In each pass every node merges into its neighbour of least hash. That shortens a chain by a
     constant factor whatever its ids are, so passes grow with the logarithm of its length
     (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    anchors = memberships.groupBy("hub").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    stars = memberships.join(anchors.where(F.col("size") > 1), "hub")
-    edges = materialize(_simple_edges(stars, "node", "other"), "edges")
-
-    merges = []
-    while edges.count() > task_rows:
-        merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
-        for end in ("low", "high"):
-            edges = edges.join(merges[-1].toDF(end, f"{end}_leader"), end)
-        edges = materialize(_simple_edges(edges, "low_leader", "high_leader"), "edges")
-
-    labels = _components_in_task(edges)
-    for leaders in reversed(merges):
-        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
-
-
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, task_rows: int = TASK_ROWS
-) -> DataFrame:
+    with ExitStack() as until_labelled, ExitStack() as this_pass:
+        edges = this_pass.enter_context(materialized(_simple_edges(edges, *edges.columns), "edges"))
+        merges = []
+        while not edges.isEmpty():
+            leaders = until_labelled.enter_context(materialized(_leaders(edges, len(merges)), "leaders"))
+            merges.append(leaders)
+            for end in ("low", "high"):
+                edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
+            merged = materialized(_simple_edges(edges, "low_leader", "high_leader"), "edges")
+            with this_pass.pop_all():
+                edges = this_pass.enter_context(merged)
+
+        labels = merges.pop() if merges else edges
+        for leaders in reversed(merges):
+            labels = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+            labels = labels.select("node", F.coalesce("component", "leader"))
+        return materialize(labels.toDF("node", "component"), "components")
+
+
+def hub_components(memberships: DataFrame) -> DataFrame:
+    """The `components` of the nodes that share a hub, each of which is tied to the hub's least node."""
+    anchors = memberships.groupBy("hub").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
+    with materialized(anchors.where(F.col("size") > 1), "anchors") as shared:
+        return components(memberships.join(shared, "hub").select("node", "anchor"))
+
+
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that the source nodes reach, its `hops`, and the least `source` at that distance.
 
-    The search spreads one hop per pass and removes the hubs it has crossed, which breaks the
-    graph up. Every so often the pieces are measured: those out of reach are dropped, small ones
-    are finished side by side, and only large ones go on hop by hop.
+    The search spreads one hop per pass. The links stay as they are, and a pass writes only the hubs
+    it crosses and the nodes it reaches. Links go both ways, so the only nodes that a hop can
+    revisit are those of the two passes before it.
     """
-    frontier = sources.select("node", F.col("node").alias("source"))
-    shared = memberships.groupBy("hub").count().where(F.col("count") > 1)
-    links = memberships.join(shared, "hub", "left_semi").join(frontier, "node", "left")
-    links = materialize(links, "links")
-
-    found = [frontier.withColumn("hops", F.lit(0))]
-    hops, next_survey = 0, _FIRST_HOPS
-    while (size := links.count()) > task_rows:
-        if hops == next_survey:
-            small, links = _split_pieces(links, task_rows)
-            share = F.pmod(F.hash("component"), F.lit(2 * size // max(task_rows, 1)))
-            found.append(_search_in_tasks(small, share, hops))
-            next_survey *= 2
-        else:
-            frontier, links = _spread(links)
-            hops += 1
-            found.append(frontier.withColumn("hops", F.lit(hops)))
-    found.append(_search_in_tasks(links, F.lit(0), hops))
-    return reduce(DataFrame.unionByName, found).select("node", "hops", "source")
+    frontiers = [materialize(sources.select("node", F.col("node").alias("source")), "frontier")]
+    while not frontiers[-1].isEmpty():
+        with materialized(_least_source(memberships.join(frontiers[-1], "node"), "hub"), "hubs") as crossed:
+            reached = _least_source(memberships.join(crossed, "hub"), "node")
+            behind = reduce(DataFrame.union, frontiers[-2:])
+            frontiers.append(materialize(reached.join(behind, "node", "left_anti"), "frontier"))
+    found = (rows.select("node", F.lit(hops).alias("hops"), "source") for hops, rows in enumerate(frontiers))
+    return reduce(DataFrame.union, found)
+
+
+def _least_source(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.min("source").alias("source"))
 
 
 def _simple_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -92,67 +86,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
     offers = edges.select(F.explode(F.array("low", "high")).alias("node"), F.least(*ranked).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["leader"].alias("leader"))
-
-
-def _spread(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One hop from the links that have a `source`: the nodes reached, and the links left."""
-    entered = links.where(F.col("source").isNotNull())
-    crossed = entered.groupBy("hub").agg(F.min("source").alias("source"))
-    waiting = links.where(F.col("source").isNull()).drop("source")
-    reached = waiting.join(crossed, "hub").groupBy("node").agg(F.min("source").alias("source"))
-    reached = materialize(reached, "frontier")
-    left = waiting.join(crossed, "hub", "left_anti").join(reached, "node", "left")
-    return reached, materialize(left, "links")
-
-
-def _split_pieces(links: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The links of the small pieces, by `component`, and of the large ones, that are in reach."""
-    labelled = links.join(components(links.select("node", "hub"), task_rows), "node")
-    labelled = materialize(labelled, "pieces")
-    pieces = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("entries"))
-    in_reach, is_small = pieces.where(F.col("entries") > 0), F.col("size") <= task_rows
-    small = labelled.join(in_reach.where(is_small), "component", "left_semi")
-    large = labelled.join(in_reach.where(~is_small), "component", "left_semi")
-    return small, materialize(large.drop("component"), "links")
-
-
-def _components_in_task(edges: DataFrame) -> DataFrame:
-    def label(part: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([part["low"], part["high"]]))
-        ends, root = codes.reshape(2, -1), np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            roots = root[ends]
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    kind = dict(edges.dtypes)["low"]
-    grouped = edges.withColumn("share", F.lit(0)).groupBy("share")
-    return grouped.applyInPandas(label, f"node {kind}, component {kind}")
-
-
-def _search_in_tasks(links: DataFrame, share: Column, hops: int) -> DataFrame:
-    """Finish the search from nodes that are `hops` away, in each share of whole pieces."""
-
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, nodes_of = defaultdict(list), defaultdict(list)
-        for node, hub in zip(part["node"], part["hub"], strict=True):
-            hubs_of[node].append(hub)
-            nodes_of[hub].append(node)
-        entries = part.dropna(subset="source").drop_duplicates("node").sort_values("source")
-        # The queue stays sorted by hops and source, so the first to reach a node is the nearest.
-        queue = deque(entries[["node", "source"]].assign(hops=hops).itertuples(index=False))
-        seen, reached = set(entries["node"]), []
-        while queue:
-            node, source, distance = queue.popleft()
-            for hub in hubs_of[node]:
-                for other in set(nodes_of.pop(hub, ())) - seen:
-                    seen.add(other)
-                    reached.append((other, source, distance + 1))
-                    queue.append(reached[-1])
-        return pd.DataFrame(reached, columns=["node", "source", "hops"])
-
-    kind = dict(links.dtypes)["node"]
-    grouped = links.withColumn("share", share).groupBy("share")
-    return grouped.applyInPandas(search, f"node {kind}, source {kind}, hops int")

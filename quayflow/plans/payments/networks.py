@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.operators.graph import TASK_ROWS, components, nearest_sources
+from quayflow.operators.graph import hub_components, nearest_sources
 from quayflow.operators.windows import named
 from quayflow.session import materialize
 from quayflow.sources.feeds import CARD_RISK, PAYMENTS
@@ -23,39 +23,39 @@ def _memberships(use: DataFrame) -> DataFrame:
     return use.where(F.col("hub").isNotNull()).select("node", "hub")
 
 
-def find_rings(payments: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def find_rings(payments: DataFrame) -> DataFrame:
     """Every card with its ring: the cards that chains of shared addresses connect it to."""
     use = _address_use(payments)
     cards = (
         use.groupBy("node")
         .agg(F.sum("payments").alias("payments"))
-        .join(components(_memberships(use), task_rows), "node", "left")
+        .join(hub_components(_memberships(use)), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     cards = materialize(cards, "cards")
     rings = cards.groupBy("component").agg(
         *named(ring_id=F.min("node"), ring_size=F.count("*"), ring_payments=F.sum("payments"))
     )
-    return cards.join(rings, "component").select(
+    return cards.join(materialize(rings, "rings"), "component").select(
         F.col("node").alias("card_id"), "ring_id", "ring_size", "ring_payments"
     )
 
 
-def spread_risk(payments: DataFrame, risks: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def spread_risk(payments: DataFrame, risks: DataFrame) -> DataFrame:
     """The cards connected to a high-risk card, with the nearest one and the links to it."""
     use = _address_use(payments)
     risky = risks.where(F.col("risk") == "high").select(F.col("card_id").alias("node"))
     sources = use.select("node").distinct().join(risky, "node", "left_semi")
-    reached = nearest_sources(_memberships(use), sources, task_rows)
+    reached = nearest_sources(_memberships(use), sources)
     return reached.toDF("card_id", "hops", "nearest_source")
 
 
-def card_rings(spark: SparkSession, source: str, *, task_rows: int = TASK_ROWS) -> DataFrame:
+def card_rings(spark: SparkSession, source: str) -> DataFrame:
     """Group cards into rings that are connected through shared network addresses."""
-    return find_rings(read_table(spark, source, PAYMENTS), task_rows)
+    return find_rings(read_table(spark, source, PAYMENTS))
 
 
-def card_risk_spread(spark: SparkSession, source: str, *, task_rows: int = TASK_ROWS) -> DataFrame:
+def card_risk_spread(spark: SparkSession, source: str) -> DataFrame:
     """Find how closely shared network addresses tie each card to a known high-risk card."""
     payments, risks = (read_table(spark, source, feed) for feed in (PAYMENTS, CARD_RISK))
-    return spread_risk(payments, risks, task_rows)
+    return spread_risk(payments, risks)

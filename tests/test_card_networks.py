@@ -57,8 +57,7 @@ def chain(name, length, chance):
     return cards, [(card, f"{name}-{place + side}") for place, card in enumerate(cards) for side in (0, 1)]
 
 
-@pytest.mark.parametrize("task_rows", [0, 9, 10_000])
-def test_chains_a_gateway_and_odd_rows(port, task_rows):
+def test_chains_a_gateway_and_odd_rows(port):
     chance = random.Random(4)
     (long, long_links), (short, short_links), (_, clean_links) = (
         chain(name, length, chance) for name, length in (("L", 21), ("S", 8), ("C", 12))
@@ -71,5 +70,5 @@ def test_chains_a_gateway_and_odd_rows(port, task_rows):
     port.send(PAYMENTS, "card_id ip_address", *payments)
     port.send(CARD_RISK, "card_id risk", *((card, "high") for card in risky), ("apart", "low"))
 
-    assert rows_of(port.run("card_rings", task_rows=task_rows)) == expected_rings(payments)
-    assert rows_of(port.run("card_risk_spread", task_rows=task_rows)) == expected_spread(payments, risky)
+    assert rows_of(port.run("card_rings")) == expected_rings(payments)
+    assert rows_of(port.run("card_risk_spread")) == expected_spread(payments, risky)
