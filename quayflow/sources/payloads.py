@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.functions import variants
+from quayflow.sources.fallback import simplified_json
 
 _READERS = {
     "string": variants.as_string,
@@ -48,20 +49,21 @@ class Field:
 def with_document(messages: DataFrame) -> DataFrame:
     """Add `document`: the `payload` as a variant, or null unless it is exactly one JSON value.
 
-    Of repeated members the last counts, which takes a session setting that this turns on.
+    Of repeated members the last counts. Only the payloads that Spark's parser refuses go to Python.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. Parsed as `[payload,hash]`, the
     # payload is a single value only if its own hash comes out as the second element.
     seal = F.xxhash64("payload")
     pair = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
     is_single = F.try_variant_get("_pair", "$[1]", "bigint") == seal
-    document = F.when(is_single, F.try_variant_get("_pair", "$[0]", "variant"))
-    # Filters are not pushed through a generator, so they cannot make the parser run again.
+    parsed = F.when(is_single, F.try_variant_get("_pair", "$[0]", "variant"))
+    retried = F.try_parse_json(simplified_json(F.when(F.col("_parsed").isNull(), F.col("payload"))))
+    # Filters are not pushed through a generator, so they cannot make a parser run again.
     return (
         messages.withColumn("_pair", pair)
-        .withColumn("document", F.explode(F.array(document)))
-        .drop("_pair")
+        .withColumn("_parsed", parsed)
+        .withColumn("document", F.explode(F.array(F.coalesce("_parsed", retried))))
+        .drop("_pair", "_parsed")
     )
 
 
