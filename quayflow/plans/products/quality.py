@@ -43,7 +43,7 @@ PARTITIONS = ("partition_category", "partition_date")
 
 
 def check_quality(scans: DataFrame, now: Column) -> DataFrame:
-    """Each scan's `seq` and required fields, with its `errors` and the time it was `scanned_at`."""
+    """Each scan with its `errors` and the time it was `scanned_at`."""
     category, status, quantity, weight = map(F.col, ("category", "status", "quantity", "weight_kg"))
     scanned_at, types = F.col("scanned_at"), dict(scans.dtypes)
 
@@ -67,7 +67,7 @@ def check_quality(scans: DataFrame, now: Column) -> DataFrame:
         ),
     }
     timed = scans.withColumn("scanned_at", parse_utc_second(F.col("time_text")))
-    return timed.select("seq", *REQUIRED.values(), scanned_at, broken_rules(rules).alias("errors"))
+    return timed.withColumn("errors", broken_rules(rules))
 
 
 def enrich(checked: DataFrame, system: str = INGESTION_SYSTEM) -> DataFrame:
@@ -89,7 +89,7 @@ def enrich(checked: DataFrame, system: str = INGESTION_SYSTEM) -> DataFrame:
 
 def dead_letters(checked: DataFrame) -> DataFrame:
     """The scans with errors, each unchanged inside a record of why and when it failed."""
-    event = F.struct("seq", *REQUIRED.values())
+    event = F.struct(*checked.drop("scanned_at", "errors").columns)
     return checked.where(F.size("errors") > 0).select(
         *named(error_reason=F.col("errors"), raw_event=event, failed_at=F.current_timestamp())
     )
