@@ -9,8 +9,9 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ LEDGER = "quayflow_deliveries"
 # Columns of these types are stored as JSON text.
 _NESTED = ("array", "map", "struct")
 
+_DERBY_TEXT = "VARCHAR(32672)"
 _ROW_NUMBER, _REMOVES = "staged_row", "staged_removal"
 _CREATING_TABLES = threading.Lock()
 
@@ -53,8 +55,9 @@ class Database:
 
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Insert, replace or delete by key. Null is a key value like any other."""
-        pairs = [[self._comparable(rows, side, key) for side in ("s", table)] for key in keys]
-        # Null keys get a statement of their own, so that the others can use an index.
+        self._create_keyed(rows, table, keys)
+        pairs = [(self._comparable(rows, "s", key), f'{table}."{key}"') for key in keys]
+        # Null keys get a statement of their own, so that the others can use the index.
         equal = " AND ".join(f"{new} = {old}" for new, old in pairs)
         any_null = " OR ".join(f"{new} IS NULL" for new, _ in pairs)
         alike = " AND ".join(f"({a} = {b} OR {a} IS NULL AND {b} IS NULL)" for a, b in pairs)
@@ -71,10 +74,11 @@ class Database:
 
     def _comparable(self, rows: DataFrame, table: str, column: str) -> str:
         name = f'{table}."{column}"'
-        # On Derby, Spark stores text as CLOB, which cannot be compared.
-        if self.url.startswith("jdbc:derby") and dict(rows.dtypes)[column].startswith(("string", *_NESTED)):
-            return f"CAST({name} AS VARCHAR(32672))"
-        return name
+        return f"CAST({name} AS {_DERBY_TEXT})" if self._is_clob(rows, column) else name
+
+    def _is_clob(self, rows: DataFrame, column: str) -> bool:
+        """On Derby, Spark stores text as CLOB, which can be neither compared nor indexed."""
+        return self.url.startswith("jdbc:derby") and dict(rows.dtypes)[column].startswith(("string", *_NESTED))
 
     def _insert(self, rows: DataFrame, staging: str, table: str) -> str:
         """A task that is run again stages its rows again, so each row number is taken once."""
@@ -96,11 +100,23 @@ class Database:
         with _CREATING_TABLES:
             self._write(rows.limit(0), table, **options)
 
+    def _create_keyed(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Create the target if need be, with a unique index. A primary key would refuse null keys."""
+        types = ", ".join(f"`{key}` {_DERBY_TEXT}" for key in keys if self._is_clob(rows, key))
+        self._create(_flattened(rows).drop(DELETED), table, types)
+        columns = ", ".join(f'"{key}"' for key in keys)
+        with _CREATING_TABLES, closing(self._connect(rows.sparkSession)) as connection:
+            catalog = connection.getMetaData()
+            stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
+            with closing(catalog.getIndexInfo(None, None, stored_name, True, True)) as indexes:
+                has_index = indexes.next()
+            if not has_index:
+                connection.createStatement().executeUpdate(f"CREATE UNIQUE INDEX {table}_key ON {table} ({columns})")
+
     @contextmanager
     def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
         """Create the target if need be, and hold the numbered rows in a table of their own."""
-        nested = [name for name, kind in rows.dtypes if kind.startswith(_NESTED)]
-        rows = rows.withColumns({name: F.to_json(name) for name in nested})
+        rows = _flattened(rows)
         self._create(rows.drop(DELETED), table)
         marks = {_ROW_NUMBER: F.monotonically_increasing_id(), _REMOVES: is_deleted(rows).cast("int")}
         numbered = rows.withColumns(marks).drop(DELETED)
@@ -117,10 +133,7 @@ class Database:
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[Callable[[str], int]]:
         """A function that runs a statement and returns the number of rows it changed."""
-        properties = spark._jvm.java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection = self._connect(spark)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement().executeUpdate
@@ -130,3 +143,13 @@ class Database:
             raise
         finally:
             connection.close()
+
+    def _connect(self, spark: SparkSession) -> Any:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+
+def _flattened(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith(_NESTED)})
