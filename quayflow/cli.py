@@ -22,7 +22,6 @@ from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.run import Run
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-_CONSOLE_ROWS = 20
 
 
 def duration(text: str) -> timedelta:
@@ -90,7 +89,8 @@ def _add_run_flags(command: argparse.ArgumentParser, needs_input: bool) -> None:
     add("--output", help="folder for the outputs; without one, they are printed")
     add("--checkpoint", help="folder for progress and state (default: inside the output folder)")
     add("--lookups", help="folder of the lookup tables (default: the input folder)")
-    add("--console", type=int, nargs="?", const=_CONSOLE_ROWS, metavar="ROWS", help="print rows of each batch")
+    add("--console", type=int, nargs="?", const=True, metavar="ROWS", help="print all rows, or so many of each batch")
+    add("--file-rows", type=int, metavar="N", help="most rows in one output file")
     add("--broker", metavar="HOST:PORT", help="also send message outputs to Kafka")
     add("--topics", type=json_value, default={}, metavar="JSON", help="lists of Kafka topics by feed")
     add("--kafka", type=json_value, default={}, metavar="JSON", help="options of the Kafka connector")
@@ -108,7 +108,7 @@ def _add_run_flags(command: argparse.ArgumentParser, needs_input: bool) -> None:
 def _options(arguments: argparse.Namespace) -> Options:
     given = {field.name: vars(arguments).get(field.name) for field in dataclasses.fields(Options)}
     if arguments.console is None:
-        given["console"] = 0 if arguments.output else _CONSOLE_ROWS
+        given["console"] = not arguments.output
     if arguments.jdbc_url:
         given["database"] = Database(arguments.jdbc_url, arguments.jdbc_properties)
     return Options(**given)

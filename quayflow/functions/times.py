@@ -23,8 +23,8 @@ _DATE_AND_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _ANY_INSTANT = _DATE_AND_CLOCK + r"(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
 _UTC_SECOND = _DATE_AND_CLOCK + r"Z\z"
 
-# The years 1 to 9999 in epoch milliseconds.
-_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+# A timestamp is 64 bits of microseconds. The last year at each end is left for windows and shifts.
+MAX_EPOCH_MILLIS = (1 << 63) // 1000 - 366 * 86_400_000
 
 
 def micros(span: timedelta) -> int:
@@ -101,8 +101,8 @@ def utc_text(time: Column | str, *, millis: bool = False) -> Column:
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """The instant that epoch milliseconds name; null outside the years 1 to 9999."""
-    return F.timestamp_millis(F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), millis))
+    """The instant that epoch milliseconds name; null beyond the 292,000 years that a timestamp reaches."""
+    return F.timestamp_millis(F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis))
 
 
 def parse_instant(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Lookup, as-of, interval and range joins.
+"""As-of, interval and range joins.
 
 Time conditions become equi-joins on time buckets, or running values along a timeline, so no join
 compares all rows of a key with each other unless all those pairs are the result.
@@ -18,10 +18,6 @@ from quayflow.functions.times import period_number, shift
 from quayflow.operators.timeline import Timeline, latest, total
 from quayflow.session import shuffle_partitions
 
-MAX_BROADCAST_BYTES = 64 << 20
-_MAX_SALTS = 256
-_BYTES_PER_FIELD = 24
-
 # A many-to-many join cuts a key's rows into blocks of about this size, for this many keys at most.
 # Lighter keys are joined in one piece, so the limit bounds a broadcast and not the result.
 _BLOCK_ROWS = 1_000
@@ -31,25 +27,6 @@ _SAMPLES_PER_BLOCK = 10
 _TICK = timedelta(microseconds=1)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Left-join rows, or a stream, to a static table that has at most one row per key.
-
-    The table is measured, and broadcast if it is small. Otherwise rows are salted by their `seq`
-    and the table is repeated per salt: adaptive execution, which would split a hot key, is off in
-    stateful streams.
-    """
-    widths = (F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in table.columns)
-    size = table.agg(F.sum(sum(width + _BYTES_PER_FIELD for width in widths))).first()[0]
-    if (size or 0) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(table), key, "left")
-    salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(salts)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated.hint("merge"), [key, "_salt"], "left").drop("_salt")
-
-
 def many_to_many(
     left: DataFrame,
     right: DataFrame,

@@ -51,9 +51,3 @@ def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every other column summed by key, in its own type, so that sums can be added up again."""
     sums = (F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in keys)
     return rows.groupBy(*keys).agg(*sums)
-
-
-def add_to_totals(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The new totals of the keys that have increments."""
-    touched = with_keys_in(totals.select(increments.columns), increments, keys)
-    return sum_per_key(increments.unionByName(touched), keys)

@@ -87,7 +87,7 @@ def any_open_cycles(rows: DataFrame, keys: Sequence[str], closes: Column) -> Dat
     closing and opening, so the distance to that row tells which is which.
     """
     timeline = Timeline.of(rows, keys, EVENT_ORDER).derive(_closes=F.coalesce(closes, F.lit(False)))
-    timeline = timeline.scan(_rank=total(F.lit(1)))
+    timeline = timeline.scan(_rank=total(F.lit(1))).stored()
     surely_open = F.when(~F.col("_closes"), F.col("_rank"))
     timeline = timeline.scan(_anchor=greatest(surely_open, inclusive=False))
     timeline = timeline.derive(_opens=(F.col("_rank") - F.coalesce("_anchor", F.lit(1))) % 2 == 0)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayflow.operators.keyed import join_on_keys
-from quayflow.session import shuffle_partitions
+from quayflow.session import materialize, shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never worth slicing.
 HOT_KEY_ROWS_SETTING = "spark.quayflow.hotKeyRows"
@@ -137,6 +137,10 @@ class Timeline:
         """Add columns that depend on their own row only."""
         return replace(self, sliced=self.sliced.withColumns(columns))
 
+    def stored(self) -> Timeline:
+        """Compute the steps so far once, if further steps on hot keys would each repeat them."""
+        return replace(self, sliced=materialize(self.sliced, "timeline")) if self.has_hot_keys else self
+
     def scan(self, **folds: Fold) -> Timeline:
         """Add a column per fold."""
         rows = self.sliced.withColumns(

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import DAY, MINUTE, SECOND, micros, shift, units_between, utc_text
-from quayflow.operators.joins import many_to_many
-from quayflow.operators.keyed import with_keys_in
+from quayflow.operators.joins import interval_join, many_to_many
 from quayflow.operators.sequences import missed_deadlines, pending_deadlines
 from quayflow.operators.timeline import Timeline, following, total
 from quayflow.operators.windows import by_window, named, time_window
@@ -53,10 +52,14 @@ def delivery_pairs(events: DataFrame, move: str, max_gap: timedelta | None = Non
     deliveries = steps.where("delivered").select(
         "container_id", *named(delivered_seq=F.col("seq"), delivered_at=F.col("event_time"))
     )
-    pairs = many_to_many(moves, deliveries, _CONTAINER, ("seq", "delivered_seq"))
+    ids = ("seq", "delivered_seq")
+    if max_gap is None:
+        pairs = many_to_many(moves, deliveries, _CONTAINER, ids)
+    else:
+        half = max_gap // 2
+        centred = moves.withColumn("middle", shift("event_time", max_gap - half))
+        pairs = interval_join(centred, deliveries, "container_id", ("middle", "delivered_at"), ids, half)
     pairs = pairs.where(F.col("delivered_at") > F.col("event_time"))
-    if max_gap is not None:
-        pairs = pairs.where(F.col("delivered_at") <= shift("event_time", max_gap))
     seconds = units_between("event_time", "delivered_at", SECOND).alias("seconds")
     return pairs.select("seq", "delivered_seq", "container_id", "yard", "event_time", seconds)
 
@@ -191,12 +194,12 @@ def yard_delivery_kpis(
     """
     run = Run(spark, "yard_delivery_kpis", source, options)
     table = run.table(keys=["metric", "yard", "window_start"], compacts=True)
-    history = run.state("steps")
-    sums = run.state("pair-totals", _PAIR_GROUP)
+    history = run.state("steps", lookup="container_id")
+    sums = run.state("pair-totals", _PAIR_GROUP, lookup="window_start")
 
     def step(batch: Batch) -> Deliveries:
-        fresh = batch.append(history)
-        earlier = with_keys_in(batch.stored(history, fresh), fresh, _CONTAINER)
+        fresh = batch.append(history, batch.rows)
+        earlier = batch.stored_for(history, fresh, fresh, _CONTAINER)
         steps = fresh.withColumn("fresh", F.lit(True)).union(earlier.withColumn("fresh", F.lit(False)))
         totals = batch.cache(batch.accumulate(sums, pair_totals(steps, size, limit, F.col("fresh"))))
         return {sums: totals, table: delivery_metrics(totals)}

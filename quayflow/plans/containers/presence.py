@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayflow.functions.times import (
     DAY,
     HOUR,
-    SECOND,
+    instant,
     period_number,
     period_start,
     shift,
@@ -18,16 +18,18 @@ from quayflow.functions.times import (
     utc_literal,
     utc_text,
 )
-from quayflow.operators.keyed import last_per_key
+from quayflow.operators.keyed import last_per_key, with_keys_in, without_keys_in
 from quayflow.operators.sequences import EVENT_ORDER
 from quayflow.operators.timeline import Timeline, following, previous, total
 from quayflow.operators.windows import named
 from quayflow.session import materialize
+from quayflow.sinks.messages import DELETED, with_deletions
 from quayflow.sources.feeds import CONTAINER_EVENTS
 from quayflow.sources.tables import read_table
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.ordered import Stretch, in_event_order
+from quayflow.streaming.progress import is_after
 from quayflow.streaming.run import Run
 
 _CONTAINER = ["container_id"]
@@ -62,13 +64,15 @@ def last_sightings(seen: DataFrame) -> DataFrame:
     return last_per_key(seen, _CONTAINER, EVENT_ORDER)
 
 
+def with_hours_in_port(stays: DataFrame, now: Column) -> DataFrame:
+    """Set the hours from `in_port_since` until `now`."""
+    return stays.withColumn("hours_in_port", units_between("in_port_since", now, HOUR))
+
+
 def overstays(last_seen: DataFrame, now: Column, limit: timedelta) -> DataFrame:
     """The containers last seen in port more than `limit` before `now`."""
-    return _identified(last_seen).where(F.col("in_port") & (shift("event_time", limit) < now)).select(
-        "container_id",
-        F.col("event_time").alias("in_port_since"),
-        units_between("event_time", now, HOUR).alias("hours_in_port"),
-    )
+    overdue = _identified(last_seen).where(F.col("in_port") & (shift("event_time", limit) < now))
+    return with_hours_in_port(overdue.select("container_id", F.col("event_time").alias("in_port_since")), now)
 
 
 def hourly_occupancy(events: DataFrame, limit: timedelta) -> DataFrame:
@@ -125,7 +129,7 @@ def _occupancy_changes(events: DataFrame, limit: timedelta) -> DataFrame:
 
 
 def in_port_running_count(
-    spark: SparkSession, source: str, options: Options = BACKLOG, *, delay: timedelta = 30 * SECOND
+    spark: SparkSession, source: str, options: Options = BACKLOG, *, delay: timedelta | None = None
 ) -> DataFrame:
     """Report after every container event how many containers are in port."""
     run = Run(spark, "in_port_running_count", source, options)
@@ -148,23 +152,43 @@ def port_overstays(
     limit: timedelta = DAY,
     now: datetime | None = None,
 ) -> DataFrame:
-    """List the containers that have sat in port too long, as of `now` or of the newest event."""
+    """List the containers that have sat in port too long, as of `now` or of the newest event.
+
+    A container is written, and alerted on, when it starts to overstay, and deleted when it stops. Its
+    stored hours are those of that moment; the returned ones are up to date.
+    """
     run = Run(spark, "port_overstays", source, options)
-    line = F.format_string(
+    alert = F.format_string(
         "Container %s has been in port for %.1f hours, since %s UTC",
         "container_id",
         "hours_in_port",
         utc_text("in_port_since"),
     )
-    table, newest = run.table(whole=True, line=line), run.state("last-sightings", whole=True)
+    line = F.when(F.col(DELETED), F.format_string("Container %s no longer overstays", "container_id")).otherwise(alert)
+    table = run.table(keys=_CONTAINER, lookup="container_id", line=line)
+    log, marks = run.state("sightings", lookup="event_time"), run.marks("clock")
 
-    def step(batch: Batch) -> Deliveries:
-        last_seen = batch.cache(last_sightings(batch.rows.union(batch.stored(newest, batch.rows))))
-        clock = utc_literal(now) if now else last_seen.agg(F.max("event_time")).scalar()
-        return {table: overstays(last_seen, clock, limit), newest: last_seen}
+    def read_clock(batch: Batch, before: dict) -> dict:
+        newest = F.greatest(F.max("event_time"), instant(before.get("newest")))
+        times = {"newest": newest, "now": utc_literal(now) if now else newest}
+        times["overdue_until"] = shift(times["now"], -limit - timedelta.resolution)
+        return batch.rows.agg(*(F.unix_micros(time).alias(name) for name, time in times.items())).first().asDict()
 
-    run.process(sightings(run.stream(CONTAINER_EVENTS)), step)
-    return run.result(table)
+    def step(batch: Batch) -> Deliveries:
+        changed, before = batch.cache(batch.rows), marks.before(batch) or {}
+        after = marks.record(batch, lambda: read_clock(batch, before)) or {}
+        # A container without news changes sides only if the limit has moved past its last sighting.
+        was_due, is_due = (~is_after(F.col("event_time"), clock.get("overdue_until")) for clock in (before, after))
+        recent = batch.stored(log, changed).where(~was_due | ~is_due)
+        passed = with_keys_in(recent, recent.where(was_due | is_due), _CONTAINER)
+        judged = batch.cache(last_sightings(changed.union(passed)))
+        found, stay = overstays(judged, instant(after.get("now")), limit), [*_CONTAINER, "in_port_since"]
+        listed = batch.cache(batch.stored_for(table, found, judged, _CONTAINER))
+        ended = without_keys_in(listed, found, _CONTAINER)
+        return {table: with_deletions(without_keys_in(found, listed, stay), ended), log: changed}
+
+    run.process(last_sightings(sightings(run.stream(CONTAINER_EVENTS))), step, "update")
+    return with_hours_in_port(run.result(table), instant((marks.last() or {}).get("now")))
 
 
 def yard_hourly_occupancy(spark: SparkSession, source: str, *, limit: timedelta = DAY) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import MINUTE, SECOND, interval, shift
+from quayflow.functions.times import MINUTE, SECOND, micros, micros_between, shift
 from quayflow.operators.sessions import activity_periods, with_sessions
 from quayflow.operators.windows import by_window, named
 from quayflow.sources.feeds import CONTAINER_EVENTS
@@ -21,38 +21,39 @@ _BOUNDS = ("window_start", "window_end")
 _WEIGHTS = ("avg_weight", "max_weight", "min_weight")
 
 
-def weigh_ship_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Weights per session of one ship at one yard."""
-    sessions = by_window(
-        events,
-        F.session_window("event_time", interval(gap)).alias("window"),
-        _GROUP,
-        event_count=F.count("*"),
-        avg_weight=F.avg("weight_kg"),
-        max_weight=F.max("weight_kg"),
-        min_weight=F.min("weight_kg"),
-    )
-    return sessions.select(*_GROUP, *_BOUNDS, "event_count", *_WEIGHTS)
-
-
 def as_spans(events: DataFrame) -> DataFrame:
     """Each timed event as a summary of one, which can be combined with that of a whole session."""
     weight = F.col("weight_kg")
     weights = dict.fromkeys(("max_weight", "min_weight", "total_weight"), weight)
-    summary = named(last_time=F.col("event_time"), **weights, weighed=weight.isNotNull().cast("bigint"))
+    counts = {"event_count": F.lit(1).cast("bigint"), "weighed": weight.isNotNull().cast("bigint")}
+    summary = named(last_time=F.col("event_time"), **weights, **counts)
     return events.where(F.col("event_time").isNotNull()).select(*_GROUP, "event_time", *summary)
 
 
+def _measures() -> dict[str, Column]:
+    sums = {name: F.sum(name) for name in ("event_count", "total_weight", "weighed")}
+    mean = F.try_divide(sums["total_weight"], sums["weighed"])
+    return {"avg_weight": mean, "max_weight": F.max("max_weight"), "min_weight": F.min("min_weight"), **sums}
+
+
+def weigh_ship_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Weights per session of one ship at one yard."""
+    seconds = (micros_between("event_time", "last_time") + micros(gap)).cast("decimal(18,0)") / micros(SECOND)
+    session = F.session_window("event_time", F.make_interval(secs=seconds)).alias("window")
+    return by_window(spans, session, _GROUP, **_measures())
+
+
 def weigh_port_sessions(spans: DataFrame, periods: DataFrame, gap: timedelta) -> DataFrame:
     """Weights per ship and yard within the sessions that the whole port's `activity_periods` form."""
-    measures = named(
-        avg_weight=F.try_divide(F.sum("total_weight"), F.sum("weighed")),
-        max_weight=F.max("max_weight"),
-        min_weight=F.min("min_weight"),
-        total_weight=F.sum("total_weight"),
-        weighed=F.sum("weighed"),
-    )
-    return with_sessions(spans, periods, gap).groupBy(*_BOUNDS, *_GROUP).agg(*measures)
+    return with_sessions(spans, periods, gap).groupBy(*_BOUNDS, *_GROUP).agg(*named(**_measures()))
+
+
+def _complete_sessions(stretch: Stretch, sessions: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions to report for a stretch. Each that may go on is kept as one span."""
+    sessions, end = stretch.shared(sessions), F.col("window_end")
+    ongoing = sessions.where(end > stretch.horizon)
+    stretch.keep(ongoing.withColumns({"event_time": F.col("window_start"), "last_time": shift(end, -gap)}))
+    return sessions.where(stretch.completes(end))
 
 
 def ship_session_weights(
@@ -65,11 +66,13 @@ def ship_session_weights(
 ) -> DataFrame:
     """Summarise container weights in each ship's own spells of activity at a yard."""
     run = Run(spark, "ship_session_weights", source, options)
-    sessions = weigh_ship_sessions(run.timed(run.stream(CONTAINER_EVENTS), delay), gap)
-    # Sessions merge, so there is no key to update by. Live, each is appended when it has closed;
-    # a backlog publishes all of them anew.
-    table = run.table("closed_ship_sessions") if options.live else run.table(whole=True)
-    run.send(sessions, table, "append" if options.live else "complete")
+    table = run.table(keys=[*_GROUP, "window_start"])
+
+    def step(stretch: Stretch) -> Deliveries:
+        sessions = _complete_sessions(stretch, weigh_ship_sessions(stretch.rows, gap), gap)
+        return {table: sessions.select(*_GROUP, *_BOUNDS, "event_count", *_WEIGHTS)}
+
+    in_event_order(run, as_spans(run.stream(CONTAINER_EVENTS)), step, delay, key="ship_id")
     return run.result(table)
 
 
@@ -84,14 +87,11 @@ def container_session_weights(
     """Summarise container weights per ship and yard in each spell of port-wide activity."""
     run = Run(spark, "container_session_weights", source, options)
     table = run.table(keys=["window_start", *_GROUP])
-    end = F.col("window_end")
 
     def step(stretch: Stretch) -> Deliveries:
         periods = stretch.batch.cache(activity_periods(stretch.rows, gap))
-        sessions = stretch.shared(weigh_port_sessions(stretch.rows, periods, gap))
-        ongoing = sessions.where(end > stretch.horizon)
-        stretch.keep(ongoing.withColumns({"event_time": F.col("window_start"), "last_time": shift(end, -gap)}))
-        return {table: sessions.where(stretch.completes(end)).select(*_BOUNDS, *_GROUP, *_WEIGHTS)}
+        sessions = _complete_sessions(stretch, weigh_port_sessions(stretch.rows, periods, gap), gap)
+        return {table: sessions.select(*_BOUNDS, *_GROUP, *_WEIGHTS)}
 
     in_event_order(run, as_spans(run.stream(CONTAINER_EVENTS)), step, delay)
     return run.result(table)

@@ -19,7 +19,7 @@ from quayflow.functions.times import (
     shift,
     whole_units_between,
 )
-from quayflow.operators.keyed import sum_per_key, with_keys_in
+from quayflow.operators.keyed import sum_per_key
 from quayflow.operators.sequences import EVENT_ORDER, pending_deadlines, running_totals
 from quayflow.operators.timeline import Timeline, previous
 from quayflow.sources.feeds import TRUCK_EVENTS
@@ -146,16 +146,15 @@ def truck_trip_stats(spark: SparkSession, source: str, options: Options = BACKLO
     run = Run(spark, "truck_trip_stats", source, options)
     topic = run.topic("truckAggregates")
     truck, amounts = ["truck_id"], ["trip_count", "trip_micros"]
-    totals = run.state("totals", truck)
+    totals = run.state("totals", truck, lookup="truck_id")
 
     def step(batch: Batch) -> Deliveries:
-        reports = batch.cache(batch.rows)
-        added = sum_per_key(reports.select(*truck, *amounts), truck)
-        opening = with_keys_in(batch.stored(totals, added), reports, truck)
-        running = running_totals(reports, truck, amounts, opening)
-        return {topic: trip_averages(running), totals: batch.accumulate(totals, added)}
+        added = batch.rows.select(*truck, *amounts)
+        opening = batch.cache(batch.stored_for(totals, added, added, truck))
+        running = running_totals(batch.rows, truck, amounts, opening)
+        return {topic: trip_averages(running), totals: sum_per_key(added.union(opening), truck)}
 
-    run.process(trip_lengths(run.stream(TRUCK_EVENTS)), step)
+    run.process_in_arrival_order(trip_lengths(run.stream(TRUCK_EVENTS)), step)
     return run.result(topic)
 
 

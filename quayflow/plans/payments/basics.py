@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import SECOND, from_epoch_millis
+from quayflow.functions.times import MAX_EPOCH_MILLIS, SECOND, from_epoch_millis
+from quayflow.sources.feeds import PAYMENTS
+from quayflow.streaming.batches import Batch, Deliveries
+from quayflow.streaming.run import Run
 
 # A payment above this amount, in any currency, is labelled as fraud.
 FRAUD_AMOUNT = 1000.0
@@ -19,6 +22,22 @@ def with_event_time(payments: DataFrame) -> DataFrame:
     return payments.withColumn("event_time", from_epoch_millis(F.col("timestamp_ms")))
 
 
+def payment_stream(run: Run) -> DataFrame:
+    """The payments for a job that goes by event time.
+
+    Those whose `timestamp_ms` no timestamp can hold have no place in it, and a query of their own
+    writes them to the output `<job>_undatable_rows`.
+    """
+    table, millis = run.table(f"{run.name}_undatable_rows"), F.col("timestamp_ms")
+
+    def set_aside(batch: Batch) -> Deliveries:
+        return {table: batch.rows} if batch.cache(batch.rows).count() else {}
+
+    undatable = run.stream(PAYMENTS).where((millis > MAX_EPOCH_MILLIS) | (millis < -MAX_EPOCH_MILLIS))
+    run.process(undatable, set_aside, name="undatable")
+    return run.stream(PAYMENTS)
+
+
 def payments_of(payments: DataFrame, holder: str) -> DataFrame:
     """The timed payments with a known card or customer, cut down to what fraud rules look at."""
     known = with_event_time(payments.where(F.col(holder).isNotNull()))

@@ -14,7 +14,7 @@ from quayflow.functions.times import MINUTE, SECOND, shift, utc_date
 from quayflow.operators.sequences import EVENT_ORDER, with_trailing_count
 from quayflow.operators.timeline import Timeline, previous
 from quayflow.operators.windows import named
-from quayflow.plans.payments.basics import PAYMENT_DELAY, payments_of
+from quayflow.plans.payments.basics import PAYMENT_DELAY, payment_stream, payments_of
 from quayflow.plans.payments.monitoring import with_risk
 from quayflow.sources.feeds import CARD_RISK, PAYMENTS
 from quayflow.sources.tables import read_table
@@ -61,7 +61,7 @@ class CardRules:
 
     @property
     def history(self) -> timedelta:
-        """How long a live job remembers a payment, and with the last one its idle card."""
+        """How long a job remembers a payment, and with the last one its idle card."""
         return max(10 * MINUTE, self.velocity_span, self.travel_span)
 
     def distance_from(self, before: Column) -> Column:
@@ -154,17 +154,22 @@ def card_fraud_scores(
     rules: CardRules = CardRules(),
     delay: timedelta = PAYMENT_DELAY,
 ) -> DataFrame:
-    """Score every card payment, and publish fraudulent and legitimate ones separately."""
+    """Score every card payment, and publish fraudulent and legitimate ones separately.
+
+    An idle card is forgotten. The neighbours of a late payment are read back from the published scores.
+    """
     run = Run(spark, "card_fraud_scores", source, options)
-    topics = {"FRAUD": run.topic("fraud_payments", ["seq"]), "LEGIT": run.topic("legit_payments", ["seq"])}
+    topics = {
+        status: run.topic(f"{status.lower()}_payments", ["seq"], lookup="event_time") for status in ("FRAUD", "LEGIT")
+    }
 
     def step(stretch: Stretch) -> Deliveries:
-        stretch.keep_last(rules.history)
         scores = score_payments(stretch.rows, rules).where("fresh").select(*_SCORE_COLUMNS)
         stretch.batch.cache(scores)
         return {topic: scores.where(F.col("status") == status) for status, topic in topics.items()}
 
-    in_event_order(run, payments_of(run.stream(PAYMENTS), "card_id"), step, delay, key="card_id")
+    payments = payments_of(payment_stream(run), "card_id")
+    in_event_order(run, payments, step, delay, key="card_id", memory=rules.history, recall_from=list(topics.values()))
     run.execute()
     return topics["FRAUD"].read().union(topics["LEGIT"].read())
 
@@ -182,10 +187,9 @@ def card_rule_alerts(
     table = run.table(keys=["seq", "alert_rule"])
 
     def step(stretch: Stretch) -> Deliveries:
-        stretch.keep_last(rules.history)
         return {table: explain_violations(stretch.rows, rules, only=F.col("fresh"))}
 
-    in_event_order(run, payments_of(run.stream(PAYMENTS), "card_id"), step, delay, key="card_id")
+    in_event_order(run, payments_of(payment_stream(run), "card_id"), step, delay, key="card_id", memory=rules.history)
     return run.result(table)
 
 

@@ -15,12 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import SECOND, units_between, utc_literal
+from quayflow.functions.times import utc_literal
 from quayflow.operators.keyed import sum_per_key
-from quayflow.operators.sequences import EVENT_ORDER
 from quayflow.operators.timeline import Timeline, previous, total
 from quayflow.operators.windows import named
-from quayflow.plans.payments.basics import with_event_time
 from quayflow.plans.payments.monitoring import with_risk
 from quayflow.session import materialize
 from quayflow.sources.feeds import CARD_RISK, PAYMENTS
@@ -37,23 +35,23 @@ _TOLERANCE = 1e-4
 
 def describe_payments(payments: DataFrame, risks: DataFrame) -> DataFrame:
     """The timed payments with their features, which use nothing later than the payment itself."""
-    timed = with_event_time(payments).where(F.col("event_time").isNotNull())
-    timeline = Timeline.of(timed, ["card_id"], EVENT_ORDER)
-    sighting = F.when(F.col("card_id").isNotNull(), F.struct("event_time", "location_code"))
+    timeline = Timeline.of(payments.dropna(subset="timestamp_ms"), ["card_id"], ["timestamp_ms", "seq"])
+    sighting = F.when(F.col("card_id").isNotNull(), F.struct("timestamp_ms", "location_code"))
     rows = with_risk(timeline.scan(before=previous(sighting)).rows, risks)
 
     def band(value: Column, factor: float, last: int) -> Column:
         return F.when(value.isNotNull(), F.least(F.floor(F.log(factor, F.greatest(value, F.lit(1)))), F.lit(last)))
 
+    pause_seconds = (F.col("timestamp_ms").cast("double") - F.col("before.timestamp_ms")) / 1000
     features = {
         "amount_band": band(F.col("amount"), factor=2.0, last=13),
-        "pause_band": band(units_between("before.event_time", "event_time", SECOND), factor=5.0, last=5),
+        "pause_band": band(pause_seconds, factor=5.0, last=5),
         "has_moved": F.col("before.location_code") != F.col("location_code"),
         "merchant_category": F.col("merchant_category"),
         "risk_level": F.col("risk_level"),
     }
     labels = (F.coalesce(value.cast("string"), F.lit("none")).alias(name) for name, value in features.items())
-    return rows.select("seq", "card_id", "event_time", "amount", "chargeback", *labels)
+    return rows.select("seq", "card_id", "timestamp_ms", "amount", "chargeback", *labels)
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
@@ -125,7 +123,7 @@ def chargeback_model_scores(
     run = Run(spark, "chargeback_model_scores", source, options)
     described = describe_payments(read_table(spark, source, PAYMENTS), run.lookup_table(CARD_RISK))
     described = materialize(described, "features")
-    is_past = F.col("event_time") < utc_literal(cutoff)
+    is_past = F.col("timestamp_ms") < F.unix_millis(utc_literal(cutoff))
 
     models = run.folder("chargeback_model")
     version = models.next_number()

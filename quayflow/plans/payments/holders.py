@@ -13,8 +13,7 @@ from quayflow.functions.rules import broken_rules
 from quayflow.functions.times import MINUTE, SECOND, period_number, period_start
 from quayflow.operators.sequences import with_trailing_count
 from quayflow.operators.windows import distinct_in_window, time_window
-from quayflow.plans.payments.basics import FRAUD_AMOUNT, PAYMENT_DELAY, payments_of, with_event_time
-from quayflow.sources.feeds import PAYMENTS
+from quayflow.plans.payments.basics import FRAUD_AMOUNT, PAYMENT_DELAY, payment_stream, payments_of, with_event_time
 from quayflow.streaming.batches import Deliveries
 from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.ordered import Stretch, in_event_order
@@ -91,7 +90,7 @@ def account_fraud_alerts(
     """
     run = Run(spark, "account_fraud_alerts", source, options)
     topic = run.topic("fraud_alerts", ["alert_rule", "account_id", "window_start"])
-    payments = run.timed(with_event_time(run.stream(PAYMENTS)), delay)
+    payments = run.timed(with_event_time(payment_stream(run)), delay)
     run.send(account_alerts(payments, rules), topic, "update")
     return run.result(topic)
 
@@ -110,8 +109,8 @@ def customer_fraud_alerts(
     columns = ("seq", "alert_rule", "customer_id", "amount", "location_code", "active_seconds")
 
     def step(stretch: Stretch) -> Deliveries:
-        stretch.keep_last(rules.rapid_span + SECOND)
         return {table: customer_alerts(stretch.rows, rules).where("fresh").select(*columns)}
 
-    in_event_order(run, payments_of(run.stream(PAYMENTS), "customer_id"), step, delay, key="customer_id")
+    payments = payments_of(payment_stream(run), "customer_id")
+    in_event_order(run, payments, step, delay, key="customer_id", memory=rules.rapid_span + SECOND)
     return run.result(table)

@@ -8,16 +8,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import SECOND
-from quayflow.operators.joins import lookup
-from quayflow.operators.windows import by_window, time_window
-from quayflow.plans.payments.basics import FRAUD_AMOUNT, PAYMENT_DELAY, fraud_label, with_event_time
+from quayflow.functions.times import SECOND, period_number, period_start, shift
+from quayflow.operators.windows import by_window, named, time_window
+from quayflow.plans.payments.basics import FRAUD_AMOUNT, PAYMENT_DELAY, fraud_label, payment_stream, with_event_time
 from quayflow.sources.feeds import CARD_RISK, PAYMENTS
 from quayflow.sources.tables import inline_table
+from quayflow.streaming.batches import Deliveries
 from quayflow.streaming.options import BACKLOG, Options
+from quayflow.streaming.ordered import Stretch, in_event_order
 from quayflow.streaming.run import Run
 
 _WINDOW = 30 * SECOND
+_BOUNDS = ("window_start", "window_end")
 
 
 def with_risk(rows: DataFrame, risks: DataFrame) -> DataFrame:
@@ -29,11 +31,15 @@ def with_risk(rows: DataFrame, risks: DataFrame) -> DataFrame:
     return listed.select(*rows.columns, "risk", F.coalesce("risk", F.lit("unknown")).alias("risk_level"))
 
 
-def high_risk_share(payments: DataFrame, risks: DataFrame, size: timedelta) -> DataFrame:
-    """Per window: all payments, those made with a high-risk card, and their share."""
-    marked = lookup(payments, risks.where(F.col("risk") == "high"), "card_id")
-    counts = by_window(marked, time_window(size), [], total_txns=F.count("*"), high_risk_txns=F.count("risk"))
-    return counts.withColumn("fraud_ratio", F.col("high_risk_txns") / F.col("total_txns"))
+def count_high_risk(payments: DataFrame, risks: DataFrame, size: timedelta) -> DataFrame:
+    """Per window: all payments, and those made with a high-risk card.
+
+    Payments are counted per window and card before they meet the list, so no card is hot in the join.
+    """
+    per_card = by_window(payments, time_window(size), ["card_id"], payments=F.count("*"))
+    marked = per_card.join(risks.where(F.col("risk") == "high"), "card_id", "left")
+    risky = F.when(F.col("risk").isNotNull(), F.col("payments")).otherwise(0)
+    return marked.groupBy(*_BOUNDS).agg(*named(total_txns=F.sum("payments"), high_risk_txns=F.sum(risky)))
 
 
 def compare_labels(payments: DataFrame, size: timedelta, limit: float) -> DataFrame:
@@ -87,8 +93,18 @@ def high_risk_ratio(
     `risks` gives the risk by card inline, in place of the lookup table.
     """
     run = Run(spark, "high_risk_ratio", source, options)
-    payments = run.timed(with_event_time(run.stream(PAYMENTS)), delay)
-    return run.windows(high_risk_share(payments, _risk_list(run, risks), size))
+    table, listed = run.table(keys=_BOUNDS, lookup="window_start"), _risk_list(run, risks)
+    last_instant = shift(period_start(period_number("event_time", size) + 1, size), -timedelta.resolution)
+
+    def step(stretch: Stretch) -> Deliveries:
+        is_complete = stretch.completes(last_instant)
+        stretch.keep(stretch.rows.where(~is_complete))
+        counts = stretch.batch.accumulate(table, count_high_risk(stretch.rows.where(is_complete), listed, size))
+        return {table: counts.withColumn("fraud_ratio", F.col("high_risk_txns") / F.col("total_txns"))}
+
+    payments = with_event_time(payment_stream(run)).select("card_id", "event_time")
+    in_event_order(run, payments, step, delay, adds_up=True)
+    return run.result(table)
 
 
 def fraud_genuine_windows(
@@ -102,7 +118,7 @@ def fraud_genuine_windows(
 ) -> DataFrame:
     """Compare fraudulent and genuine payment counts in windows of event time."""
     run = Run(spark, "fraud_genuine_windows", source, options)
-    payments = run.timed(with_event_time(run.stream(PAYMENTS)), delay)
+    payments = run.timed(with_event_time(payment_stream(run)), delay)
     return run.windows(compare_labels(payments, size, limit))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.operators.keyed import first_per_key, join_on_keys
+from quayflow.operators.keyed import first_per_key, without_keys_in
 from quayflow.sources.feeds import PAYMENTS
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
@@ -20,7 +20,7 @@ def first_arrivals(payments: DataFrame, passed: DataFrame | None = None) -> Data
     has_id = F.col("transaction_id").isNotNull()
     firsts = first_per_key(payments.where(has_id), IDENTITY, ["seq"])
     if passed is not None:
-        firsts = join_on_keys(firsts, passed.where(has_id).select(*IDENTITY), IDENTITY, "left_anti")
+        firsts = without_keys_in(firsts, passed, IDENTITY)
     return payments.where(~has_id).unionByName(firsts)
 
 
@@ -31,10 +31,10 @@ def payment_resend_removal(spark: SparkSession, source: str, options: Options =
     only the files that cover a batch's times are read.
     """
     run = Run(spark, "payment_resend_removal", source, options)
-    table = run.table("unique_payments")
+    table = run.table("unique_payments", lookup="timestamp_ms")
 
     def step(batch: Batch) -> Deliveries:
-        return {table: first_arrivals(batch.rows, batch.stored_near(table, batch.rows, "timestamp_ms"))}
+        return {table: first_arrivals(batch.rows, batch.stored_for(table, batch.rows, batch.rows, IDENTITY))}
 
-    run.process(run.stream(PAYMENTS), step)
+    run.process_in_arrival_order(run.stream(PAYMENTS), step)
     return run.result(table).select("seq", *IDENTITY)

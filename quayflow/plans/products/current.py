@@ -11,7 +11,7 @@ from quayflow.functions.times import MINUTE, period_number
 from quayflow.operators.keyed import last_per_key, with_keys_in, without_keys_in
 from quayflow.operators.sequences import EVENT_ORDER
 from quayflow.plans.products.totals import total_by_category
-from quayflow.sinks.messages import DELETED
+from quayflow.sinks.messages import DELETED, with_deletions
 from quayflow.sources.feeds import PRODUCT_EVENTS
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
@@ -26,18 +26,14 @@ def newest_scans(scans: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(timed.select("product_id", "seq", *columns, "event_time"), _PRODUCT, EVENT_ORDER)
 
 
-def restated_totals(before: DataFrame, changed: DataFrame, size: timedelta) -> DataFrame:
-    """The totals of the windows that `changed` products enter or leave, given all as they were.
+def restated_totals(entering: DataFrame, leaving: DataFrame, members: DataFrame, size: timedelta) -> DataFrame:
+    """The totals of the windows that products enter or leave, given the `members` that those had.
 
     These windows are totalled afresh, since subtracting weights would leave rounding errors
     behind. One that was emptied has 0 products.
     """
-    window = ["category", "period"]
-    before, changed = (rows.withColumn("period", period_number("event_time", size)) for rows in (before, changed))
-    replaced = with_keys_in(before, changed, _PRODUCT)
-    others = with_keys_in(without_keys_in(before, changed, _PRODUCT), changed.union(replaced), window)
-    members = changed.union(others).withColumn("counts", F.lit(True))
-    return total_by_category(members.union(replaced.withColumn("counts", F.lit(False))), size, F.col("counts"))
+    counted = entering.union(without_keys_in(members, leaving, _PRODUCT)).withColumn("counts", F.lit(True))
+    return total_by_category(counted.union(leaving.withColumn("counts", F.lit(False))), size, F.col("counts"))
 
 
 def latest_product_state(spark: SparkSession, source: str, options: Options = BACKLOG) -> DataFrame:
@@ -52,19 +48,28 @@ def deduplicated_category_totals(
 ) -> DataFrame:
     """Total products per category and window, counting each only at its newest event.
 
-    A newer event moves its product, which corrects or deletes the window that it leaves.
+    A newer event moves its product, which corrects or deletes the window that it leaves. The newest
+    events are stored by product, to find that window, and by window, to total it again.
     """
     run = Run(spark, "deduplicated_category_totals", source, options)
     table = run.table(keys=["category", "window_start"], compacts=True)
-    products = run.state("products", _PRODUCT)
-    details = ("category", "quantity", "weight_kg")
+    by_product = run.state("products", _PRODUCT, lookup="product_id")
+    by_window = run.state("members", ["period", "seq"], lookup="period")
+    details = ("category", "quantity", "weight_kg", "period")
 
     def step(batch: Batch) -> Deliveries:
-        before = batch.stored(products, batch.rows)
-        rivals = batch.rows.unionByName(with_keys_in(before, batch.rows, _PRODUCT))
-        changed = batch.cache(newest_scans(rivals, *details))
-        totals = restated_totals(before, changed, size)
-        return {products: changed, table: totals.withColumn(DELETED, F.col("total_products") == 0)}
-
-    run.process(run.stream(PRODUCT_EVENTS).select("product_id", "seq", *details, "event_time"), step)
+        offered = batch.cache(newest_scans(batch.rows, *details))
+        rivals = batch.cache(batch.stored_for(by_product, offered, offered, _PRODUCT))
+        entering = batch.cache(newest_scans(offered.union(rivals), *details).join(rivals, "seq", "left_anti"))
+        entering, leaving = entering.select(offered.columns), with_keys_in(rivals, entering, _PRODUCT)
+        members = batch.stored_for(by_window, offered, entering.union(leaving), ["category", "period"])
+        totals = restated_totals(entering, leaving, members, size)
+        return {
+            by_product: entering,
+            by_window: with_deletions(entering, leaving),
+            table: totals.withColumn(DELETED, F.col("total_products") == 0),
+        }
+
+    scans = run.stream(PRODUCT_EVENTS).withColumn("period", period_number("event_time", size))
+    run.process(scans.select("product_id", "seq", *details, "event_time"), step)
     return run.result(table)

@@ -73,7 +73,6 @@ def products_with_containers(
     table = run.table(keys=["product_seq", "container_seq"])
 
     def step(stretch: Stretch) -> Deliveries:
-        stretch.keep_last(within)
         pairs = match_containers(stretch.side("scans"), stretch.side("events"), within)
         return {table: pairs.where(stretch.completes(F.greatest("product_event_time", "container_event_time")))}
 
@@ -81,7 +80,7 @@ def products_with_containers(
         "scans": run.stream(PRODUCT_EVENTS).select(*_MATCH, "status", "product_id", *_CARGO),
         "events": run.stream(CONTAINER_EVENTS).select(*_MATCH, "status", "location_code", "seal_number"),
     }
-    in_event_order(run, streams, step, delay, key="container_id")
+    in_event_order(run, streams, step, delay, key="container_id", memory=within)
     return run.result(table)
 
 
@@ -98,7 +97,6 @@ def products_without_container(
     table = run.table(keys=["seq"])
 
     def step(stretch: Stretch) -> Deliveries:
-        stretch.keep_last(2 * within)
         decided = stretch.side("scans").where(stretch.completes(shift("event_time", within)))
         timeless = _with_reason(stretch.timeless.where(F.col("side") == "scans"))
         return {table: unmatched_scans(decided, stretch.side("events"), within).union(timeless)}
@@ -107,5 +105,5 @@ def products_without_container(
         "scans": run.stream(PRODUCT_EVENTS).select(*_MATCH, "product_id"),
         "events": run.stream(CONTAINER_EVENTS).select(*_MATCH),
     }
-    in_event_order(run, streams, step, delay, key="container_id")
+    in_event_order(run, streams, step, delay, key="container_id", memory=2 * within)
     return run.result(table)

@@ -165,12 +165,12 @@ def product_on_time_totals(
     micro-batches, so what it drops would depend on where they are cut.
     """
     run = Run(spark, "product_on_time_totals", source, options)
-    totals = run.table(keys=["category", "window_start", "window_end"], compacts=True)
+    totals = run.table(keys=["category", "window_start", "window_end"], lookup="window_start")
     late = run.table("late_products")
     newest = run.state("newest", whole=True)
 
     def step(batch: Batch) -> Deliveries:
-        scans = batch.with_stored(newest, batch.cache(batch.rows))
+        scans = batch.with_stored(newest, batch.rows)
         judged = batch.cache(with_lateness(scans, size, patience, ["fresh", "seq"]).where("fresh"))
         added = total_by_category(judged, size, ~F.col("is_late"), late_products=F.count_if("is_late"))
         return {
@@ -179,5 +179,5 @@ def product_on_time_totals(
             newest: scans.orderBy(F.desc("event_time")).limit(1).drop("fresh"),
         }
 
-    run.process(run.timed(run.stream(PRODUCT_EVENTS), delay=None), step)
+    run.process_in_arrival_order(run.timed(run.stream(PRODUCT_EVENTS), delay=None), step)
     return run.result(totals)

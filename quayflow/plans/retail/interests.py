@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.operators.keyed import last_per_key, with_keys_in
+from quayflow.operators.keyed import last_per_key
 from quayflow.operators.sequences import with_recent
 from quayflow.operators.timeline import Timeline
 from quayflow.sources.feeds import ITEM_CATEGORIES, USER_ACTIVITY
@@ -46,20 +46,21 @@ def category_recommendations(
     """
     run = Run(spark, "category_recommendations", source, options)
     topic, table, log = run.topic("recommendations"), run.table("recommendations"), run.table()
-    histories = run.state("histories", _USER)
+    histories = run.state("histories", _USER, lookup="user_id")
     no_history = inline_table(spark, [], "user_id bigint, recent_categories array<string>")
 
     def step(batch: Batch) -> Deliveries:
-        actions = batch.cache(batch.rows)
-        known = with_keys_in(batch.stored(histories, no_history), actions, _USER)
-        earlier = known.select("user_id", F.posexplode("recent_categories").alias("seq", "category"))
-        both = actions.withColumn("fresh", F.lit(True)).unionByName(earlier.withColumn("fresh", F.lit(False)))
-        made = batch.cache(recommend_categories(both, keep, ["fresh", "seq"]).where("fresh").drop("fresh"))
+        known = batch.stored_for(histories, no_history, batch.rows, _USER)
+        earlier = known.select("user_id", F.posexplode("recent_categories").alias("place", "category"))
+        fresh = batch.rows.withColumn("fresh", F.lit(True))
+        both = fresh.unionByName(earlier.withColumn("fresh", F.lit(False)), allowMissingColumns=True)
+        made = recommend_categories(both, keep, ["fresh", "place", "seq"]).where("fresh").drop("fresh", "place")
+        batch.cache(made)
         advice = made.select("user_id", "recommended_category", "reason")
         newest = last_per_key(made.select("seq", *no_history.columns), _USER, ["seq"]).drop("seq")
         return {topic: advice, table: advice, log: made, histories: newest}
 
     actions = run.stream(USER_ACTIVITY).where(F.col("user_id").isNotNull())
     actions = with_category(actions, run.lookup_table(ITEM_CATEGORIES))
-    run.process(actions.select("seq", "user_id", "category"), step)
+    run.process_in_arrival_order(actions.select("seq", "user_id", "category"), step)
     return run.result(log)

@@ -28,8 +28,7 @@ def sales(receipts: DataFrame) -> DataFrame:
     """Each receipt once, with `txn_day`, the date on the till's own clock."""
     day = F.col("transaction_date").cast("date").alias("txn_day")
     rows = receipts.select("seq", "received_at", day, "floor_number", "shop_number", "transaction_amount")
-    # A redelivery is a copy of the whole row, so comparing whole rows finds just those.
-    return rows.dropDuplicates()
+    return rows.dropDuplicates(["seq"])
 
 
 def daily_sales(receipts: DataFrame) -> DataFrame:
@@ -68,23 +67,20 @@ def restatements(loads: DataFrame, earlier: DataFrame | None = None) -> DataFram
 def mall_daily_sales(spark: SparkSession, source: str, options: Options = BACKLOG) -> DataFrame:
     """Keep daily sales per shop and per floor up to date in two keyed tables.
 
-    Receipts are remembered in a table, so a redelivery is recognised however late it comes.
+    Every receipt's `seq` stays in the stream's state, so a redelivery is recognised however late it comes.
     """
     run = Run(spark, "mall_daily_sales", source, options)
     tables = {level: run.table(name, ["txn_day", unit], compacts=True) for level, (name, unit) in LEVELS.items()}
-    seen = run.state("receipts")
 
     def step(batch: Batch) -> Deliveries:
-        receipts = batch.append(seen)
-        unseen = receipts.join(batch.stored_near(seen, receipts, "seq"), "seq", "left_anti")
-        added, changes = batch.cache(daily_sales(unseen)), {}
-        for level, table in tables.items():
-            own = added.where(F.col("agg_level") == level).drop("agg_level")
-            changes[table] = batch.accumulate(table, own.toDF(*table.keys, *_TOTALS))
-        return changes
-
-    floors = run.stream(MALL_RECEIPTS).where(F.col("topic").isin(*run.topics_of(MALL_RECEIPTS)))
-    run.process(floors.drop("topic", "transaction_id", "shop_type"), step)
+        changed = batch.cache(batch.rows)
+        return {
+            table: changed.where(F.col("agg_level") == level).drop("agg_level").toDF(*table.keys, *_TOTALS)
+            for level, table in tables.items()
+        }
+
+    receipts = run.stream(MALL_RECEIPTS).where(F.col("topic").isin(*run.topics_of(MALL_RECEIPTS)))
+    run.process(daily_sales(receipts), step, "update")
     run.execute()
     shops, floors = (table.read().select(F.lit(level), "*") for level, table in tables.items())
     return shops.union(floors).toDF("agg_level", "txn_day", "unit_number", *_TOTALS)

@@ -23,6 +23,8 @@ from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.ordered import Stretch, in_event_order
 from quayflow.streaming.run import Run
 
+_DIGITS_PER_LANE = 10
+
 
 def measure_port(changelog: DataFrame, size: timedelta) -> DataFrame:
     """Per window: distinct ships, reported containers, the mean stay in whole hours, and delays."""
@@ -79,13 +81,6 @@ def with_delay(stays: DataFrame, expected: Column) -> DataFrame:
     )
 
 
-def above_average_stays(changelog: DataFrame) -> DataFrame:
-    """The finished stays of a table that are longer than their whole-minute mean."""
-    stays = finished_stays(changelog)
-    mean = stays.agg(truncated_mean(F.col("actual_dwell_minutes"))).scalar()
-    return with_delay(stays, mean).where(F.col("delay_minutes") > 0)
-
-
 def crane_moves(events: DataFrame, *columns: str) -> DataFrame:
     """The timed loads and unloads of known ships, told apart by `is_load`."""
     moves = events.where(F.col("event_type").isin("LOAD", "UNLOAD"))
@@ -118,28 +113,28 @@ def cargo_per_call(changelog: DataFrame, events: DataFrame) -> DataFrame:
     last_reports = last_per_key(departures.select("ship_id", *bounds, "berth_id", "seq"), call, ["seq"])
     calls = materialize(last_reports.drop("seq"), "calls")
 
-    # Running totals are subtracted, which decimals do exactly. The rare weight that is too large or
-    # too small for them is joined to its calls directly.
-    moves, weight = crane_moves(events, "weight_kg"), F.col("weight_kg")
-    fits = (weight == 0) | F.abs(weight).between(1e-3, 1e12)
+    # Running totals are subtracted, which only decimals do exactly. Weights of very different sizes
+    # are totalled in lanes of their own, each scaled to fit a decimal. All usual weights share lane 0.
+    weight = F.col("weight_kg")
+    magnitude = F.coalesce(F.floor((F.log10(F.abs(weight)) + 3) / _DIGITS_PER_LANE), F.lit(0))
+    root_of_scale = F.pow(10, F.col("lane.magnitude") * _DIGITS_PER_LANE / 2)
     measures = {
         "loads": F.col("is_load").cast("int"),
         "unloads": (~F.col("is_load")).cast("int"),
-        "usual_kg": F.when(fits, weight).cast("decimal(28,15)"),
+        "scaled_kg": (weight / root_of_scale / root_of_scale).cast("decimal(28,20)"),
     }
-    totals = range_totals(calls, moves.withColumns(measures), "ship_id", bounds, list(measures))
-    unusual = (
-        calls.join(moves.where(~fits), "ship_id")
-        .where(F.col("event_time").between(*map(F.col, bounds)))
-        .groupBy(*call)
-        .agg(F.sum(weight).alias("unusual_kg"))
-    )
-    return totals.join(unusual, call, "left").select(
-        *calls.columns,
-        "loads",
-        "unloads",
-        (F.col("usual_kg").cast("double") + F.coalesce("unusual_kg", F.lit(0))).alias("handled_kg"),
-        ((F.col("loads") + F.col("unloads")) / units_between(*bounds, HOUR)).alias("moves_per_hour"),
+    moves = crane_moves(events, "weight_kg").withColumn("lane", F.struct("ship_id", magnitude.alias("magnitude")))
+    in_use = materialize(moves.groupBy("ship_id").agg(F.collect_set("lane.magnitude").alias("magnitudes")), "lanes")
+    lanes = calls.join(in_use, "ship_id", "left").withColumn("magnitude", F.explode_outer("magnitudes"))
+    lanes = lanes.fillna(0, ["magnitude"]).select(*calls.columns, F.struct("ship_id", "magnitude").alias("lane"))
+    totals = range_totals(lanes, moves.withColumns(measures), "lane", bounds, list(measures))
+    return totals.groupBy(*calls.columns).agg(
+        *named(
+            loads=F.sum("loads"),
+            unloads=F.sum("unloads"),
+            handled_kg=F.sum(F.col("scaled_kg").cast("double") * root_of_scale * root_of_scale),
+            moves_per_hour=(F.sum("loads") + F.sum("unloads")) / units_between(*bounds, HOUR),
+        )
     )
 
 
@@ -184,7 +179,7 @@ def delayed_ships(spark: SparkSession, source: str, options: Options = BACKLOG)
     """
     run = Run(spark, "delayed_ships", source, options)
     table = run.table(keys=["seq"], compacts=True)
-    history, sums = run.state("stays"), run.state("sums", whole=True)
+    history, sums = run.state("stays", lookup="actual_dwell_minutes"), run.state("sums", whole=True)
     minutes, fresh = F.col("actual_dwell_minutes"), F.col("fresh")
 
     def mean(counts: Column) -> Column:

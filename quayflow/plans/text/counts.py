@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayflow.functions.text import sentences, words
 from quayflow.sinks import console
 from quayflow.sinks.folders import BatchFolder
+from quayflow.sinks.outputs import limited_writer
 from quayflow.sources.tables import inline_table
 from quayflow.streaming.options import BACKLOG, Options
 
@@ -40,12 +41,12 @@ def _count_files(
     if options.output:
         folder = BatchFolder(spark, f"{options.output}/{name}_counts")
         number = folder.next_number()
-        folder.commit(number, counts.select(line).write.text)
+        folder.commit(number, limited_writer(counts.select(line), options.file_rows).text)
         count, piece = (F.split("value", "\t", 2)[index] for index in (0, 1))
         written = spark.read.text(folder.path_of(number))
         counts = written.select(piece.alias(name), count.cast("bigint").alias("occurrences"))
     if options.console or not options.output:
-        console.show(counts, f"{name}_counts", options.console or None, line)
+        console.show(counts, f"{name}_counts", options.console_limit, line)
     return counts
 
 

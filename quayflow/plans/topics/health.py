@@ -8,12 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import HOUR, SECOND, period_number, period_start, units_between
+from quayflow.functions.times import HOUR, SECOND, micros, period_number, period_start
 from quayflow.operators.keyed import sum_per_key
 from quayflow.operators.sequences import running_totals
 from quayflow.operators.timeline import Timeline, greatest
 from quayflow.operators.windows import named
-from quayflow.plans.payments.basics import with_event_time
 from quayflow.sources.feeds import CONTAINER_EVENTS, PAYMENTS, PRODUCT_EVENTS, SHIP_EVENTS, TOPIC_MESSAGES
 from quayflow.sources.payloads import with_document
 from quayflow.sources.tables import read_table, spread
@@ -45,11 +44,14 @@ def topic_health(messages: DataFrame) -> DataFrame:
 
 
 def measure_disorder(feeds: Mapping[str, DataFrame], delays: Sequence[int]) -> DataFrame:
-    """Per feed and delay in seconds: the rows that arrived further than that behind a newer one."""
-    tagged = (rows.select(F.lit(name).alias("feed"), "seq", "event_time") for name, rows in feeds.items())
-    timed = reduce(DataFrame.union, tagged).where(F.col("event_time").isNotNull())
-    rows = Timeline.of(timed, ["feed"], ["seq"]).scan(newest=greatest(F.col("event_time"))).rows
-    lag = units_between("event_time", "newest", SECOND)
+    """Per feed and delay in seconds: the rows that arrived further than that behind a newer one.
+
+    Times are compared as `epoch_micros`, a decimal that holds any integer a sender may write.
+    """
+    tagged = (rows.select(F.lit(name).alias("feed"), "seq", "epoch_micros") for name, rows in feeds.items())
+    timed = reduce(DataFrame.union, tagged).dropna(subset="epoch_micros")
+    rows = Timeline.of(timed, ["feed"], ["seq"]).scan(newest=greatest(F.col("epoch_micros"))).rows
+    lag = (F.col("newest") - F.col("epoch_micros")).cast("double") / micros(SECOND)
     behind = (F.struct(*named(delay_seconds=F.lit(d), rows_behind=F.count_if(lag > d))) for d in delays)
     totals = rows.groupBy("feed").agg(
         *named(timed_rows=F.count("*"), max_lag_seconds=F.max(lag), behind=F.array(*behind))
@@ -69,7 +71,7 @@ def ship_feed_json_audit(
     statuses = ["valid", "invalid"]
 
     def step(batch: Batch) -> Deliveries:
-        messages = batch.cache(batch.rows)
+        messages = batch.rows
         added = messages.agg(*(F.count_if(F.col("status") == status).alias(status) for status in statuses))
         before = batch.stored(totals, added)
         opening = before.unpivot([], statuses, "status", "status_number")
@@ -79,7 +81,7 @@ def ship_feed_json_audit(
             totals: sum_per_key(added.union(before), keys=[]),
         }
 
-    run.process(label_json(run.messages(topic)), step)
+    run.process_in_arrival_order(label_json(run.messages(topic)), step)
     return run.result(labelled)
 
 
@@ -92,9 +94,7 @@ def stream_disorder_report(
     spark: SparkSession, source: str, *, delays: Sequence[int] = (2, 5, 10, 30, 60)
 ) -> DataFrame:
     """Show how many rows of each feed a live job would find late, for each waiting time in use."""
-    feeds = {
-        feed.name: read_table(spark, source, feed)
-        for feed in (CONTAINER_EVENTS, SHIP_EVENTS, PRODUCT_EVENTS, PAYMENTS)
-    }
-    feeds[PAYMENTS.name] = with_event_time(feeds[PAYMENTS.name])
+    times = dict.fromkeys((CONTAINER_EVENTS, SHIP_EVENTS, PRODUCT_EVENTS), F.unix_micros("event_time"))
+    times[PAYMENTS] = F.col("timestamp_ms").cast("decimal(19,0)") * 1000
+    feeds = {feed.name: read_table(spark, source, feed).withColumn("epoch_micros", time) for feed, time in times.items()}
     return measure_disorder(feeds, delays)

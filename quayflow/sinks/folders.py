@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 
 from pyspark.sql import SparkSession
 
 from quayflow.files import Files
 
+# So many batches make a pack, so many packs a larger one, and so on.
+PACK_SIZE = 8
+
 _PREFIX = "batch="
 
 
@@ -17,6 +20,9 @@ class BatchFolder:
 
     A batch is written under a name that Spark's readers skip, and then renamed. Like Spark's own
     streaming checkpoints, this needs a file system that renames atomically.
+
+    A pack holds the content of a run of batches once more, also out of those readers' sight. With
+    packs, the number of folders that cover any range grows with the logarithm of its length.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,23 +42,48 @@ class BatchFolder:
         names = self.files.names(self.path)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
-    def newest_first(self, since: int, before: int | None) -> Iterator[int]:
-        """The committed batches in a range. With an end given, the folder need not be listed."""
-        if before is None:
-            return (number for number in reversed(self.numbers()) if number >= since)
-        return filter(self.has, reversed(range(since, before)))
-
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
+    def cover(self, since: int, before: int) -> Iterator[str]:
+        """The fewest packs and batches that hold a range of batches, newest first."""
+        while before > since:
+            packed = (first for first in _pack_starts(before) if first >= since)
+            first = min((first for first in packed if self.files.exists(self._pack(first, before))), default=None)
+            if first is not None:
+                yield self._pack(first, before)
+            elif self.has(first := before - 1):
+                yield self.path_of(first)
+            before = first
+
     def commit(self, number: int, write: Callable[[str], None]) -> None:
         """Have `write` fill a new folder, and publish that as the batch."""
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        write(draft)
-        self.files.rename(draft, self.path_of(number))
+        self._publish(self.path_of(number), write)
         self._written.append(number)
 
-    def discard_own(self, keep: int) -> None:
-        """Remove all but the last `keep` of the batches that this object wrote, and no others."""
-        while len(self._written) > keep:
-            self.files.remove(self.path_of(self._written.pop(0)))
+    def pack(self, number: int, merge: Callable[[list[str], str], None]) -> None:
+        """If a pack ends with this batch, have `merge` write it from the folders that it stands for."""
+        first = min(_pack_starts(number + 1), default=None)
+        if first is not None and not self.files.exists(path := self._pack(first, number + 1)):
+            self._publish(path, lambda draft: merge(list(self.cover(first, number + 1)), draft))
+
+    def discard_own(self, keep: Container[int]) -> None:
+        """Remove the batches that this object wrote, but for those to `keep`, and no others."""
+        for number in [number for number in self._written if number not in keep]:
+            self.files.remove(self.path_of(number))
+            self._written.remove(number)
+
+    def _pack(self, first: int, before: int) -> str:
+        return f"{self.path}/_packs/{first}-{before - 1}"
+
+    def _publish(self, path: str, write: Callable[[str], None]) -> None:
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        write(draft)
+        self.files.rename(draft, path)
+
+
+def _pack_starts(before: int) -> Iterator[int]:
+    size = PACK_SIZE
+    while before % size == 0:
+        yield before - size
+        size *= PACK_SIZE

@@ -34,6 +34,17 @@ def with_deletions(upserts: DataFrame, removed_keys: DataFrame) -> DataFrame:
     return upserts.withColumn(DELETED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
 
 
+def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One batch for a keyed output that turns its `old` rows into the `new`, and skips the unchanged."""
+    row, nothing = F.struct(*(name for name in new.columns if name not in keys)), F.lit(None)
+    sides = old.select(*keys, row.alias("_old"), nothing.alias("_new")).union(new.select(*keys, nothing, row))
+    pairs = sides.groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    changed = pairs.where(~F.col("_old").eqNullSafe(F.col("_new")))
+    # A deletion keeps the old values, so that a filter on them finds it along with the row it removes.
+    marked = changed.withColumns({"_row": F.coalesce("_new", "_old"), DELETED: F.col("_new").isNull()})
+    return marked.select(*keys, "_row.*", DELETED).select(*new.columns, DELETED)
+
+
 def message_columns(rows: DataFrame, keys: Sequence[str] = ()) -> list[Column]:
     """The `key` and `value` of each row's message. A deletion has no value.
 

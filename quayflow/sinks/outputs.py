@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,12 +16,15 @@ from quayflow.sinks.folders import BatchFolder
 from quayflow.sinks.messages import DELETED, JSON_OPTIONS, is_deleted, message_columns
 from quayflow.sources.tables import empty_table
 
-# How often a compacting output stores all its rows instead of the changed ones.
-FULL_BATCH_EVERY = 32
-
 _WRITTEN_IN = "_written_in"
 
 Mirror = Callable[[DataFrame, int], None]
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def limited_writer(rows: DataFrame, file_rows: int | None) -> DataFrameWriter:
+    """A writer that starts a new file after so many rows, if a number is given."""
+    return rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
 
 
 @dataclass(eq=False)
@@ -27,16 +32,19 @@ class Table:
     """Rows in Parquet.
 
     Batches are appended, or upserted by `keys` (at most one row per key in a batch), or each is
-    the `whole` content. A keyed table whose rows change again and again `compacts`, so that reading
-    it takes only a few batches. `mirrors` get every batch before it is committed, so at least once.
-    `schema` is that of the rows last offered.
+    the `whole` content. A table that is read back often `compacts` its batches into packs. So does one
+    with a `lookup` column, by which the packs are sorted, so that a filter on it skips most of them.
+    `mirrors` get every batch before it is committed, so at least once. `file_rows` limits the size of
+    a file, and `schema` is that of the rows last offered.
     """
 
     folder: BatchFolder
     keys: Sequence[str] = ()
     whole: bool = False
     compacts: bool = False
+    lookup: str | None = None
     mirrors: Sequence[Mirror] = ()
+    file_rows: int | None = None
     schema: StructType | None = None
 
     def describe(self, rows: DataFrame) -> None:
@@ -48,53 +56,49 @@ class Table:
         self.describe(rows)
         if number is None:
             number = self.folder.next_number()
-        if self.folder.has(number):
-            return False
+        is_new = not self.folder.has(number)
+        if is_new:
+            self._commit(rows, number)
+        if self.compacts or self.lookup:
+            self.folder.pack(number, partial(self._merge, rows))
+        return is_new
+
+    def read(self) -> DataFrame:
+        """The current content."""
+        return self.read_like(empty_table(self.folder.spark, self.schema))
+
+    def read_like(
+        self, like: DataFrame, since: int = 0, before: int | None = None, select: Selection = lambda rows: rows
+    ) -> DataFrame:
+        """What a range of batches left in the output, with the columns of `like`.
+
+        `select` picks stored rows before the last of each key is found, so it must pick all or none of a key's.
+        """
+        paths = self.folder.cover(since, self.folder.next_number() if before is None else before)
+        paths = list(islice(paths, 1 if self.whole else None))
+        if not paths:
+            return empty_table(like.sparkSession, like.schema)
+        stored = select(self._load(self._encode(like, 0), paths))
+        if self.keys:
+            stored = (self._current(stored) if len(paths) > 1 else stored).where(~F.col(DELETED))
+        return self._decode(stored, like.schema)
+
+    def _commit(self, rows: DataFrame, number: int) -> None:
         shared = self.mirrors and not rows.is_cached
         if shared:
             rows.persist()
         try:
             for mirror in self.mirrors:
                 mirror(rows, number)
-            self.folder.commit(number, lambda path: self._save(self._stored(rows, number), path))
+            self.folder.commit(number, lambda path: self._save(self._encode(rows, number), path))
         finally:
             if shared:
                 rows.unpersist()
-        return True
-
-    def read(self) -> DataFrame:
-        """The current content."""
-        return self.read_like(empty_table(self.folder.spark, self.schema))
-
-    def read_like(self, like: DataFrame, since: int = 0, before: int | None = None) -> DataFrame:
-        """What a range of batches left in the output, with the columns of `like`."""
-        numbers = self._batches(since, before)
-        if not numbers:
-            return empty_table(like.sparkSession, like.schema)
-        stored = self._load(self._encode(like, 0), numbers)
-        if self.keys:
-            stored = self._current(stored) if len(numbers) > 1 else stored
-            stored = stored.where(~F.col(DELETED) & (F.col(_WRITTEN_IN) >= since))
-        return self._decode(stored, like.schema)
 
-    def _batches(self, since: int, before: int | None) -> list[int]:
-        """The batches in a range that no later one has made obsolete."""
-        needed = []
-        for number in self.folder.newest_first(since, before):
-            needed.append(number)
-            if self._is_full(number):
-                break
-        return needed
-
-    def _is_full(self, number: int) -> bool:
-        return self.whole or (self.compacts and number % FULL_BATCH_EVERY == 0)
-
-    def _stored(self, rows: DataFrame, number: int) -> DataFrame:
-        stored = self._encode(rows, number)
-        earlier = self._batches(0, number) if self.compacts and self._is_full(number) else []
-        if not earlier:
-            return stored
-        return self._current(stored.unionByName(self._load(stored, earlier))).where(~F.col(DELETED))
+    def _merge(self, like: DataFrame, paths: Sequence[str], path: str) -> None:
+        stored = self._load(self._encode(like, 0), paths)
+        merged = self._current(stored) if self.keys else stored
+        self._save(merged.sort(self.lookup) if self.lookup else merged, path)
 
     def _encode(self, rows: DataFrame, number: int) -> DataFrame:
         marks = [is_deleted(rows).alias(DELETED), F.lit(number).cast("bigint").alias(_WRITTEN_IN)]
@@ -110,26 +114,27 @@ class Table:
         return stored.select(schema.names)
 
     def _save(self, stored: DataFrame, path: str) -> None:
-        stored.write.parquet(path)
+        limited_writer(stored, self.file_rows).parquet(path)
 
-    def _load(self, like: DataFrame, numbers: Sequence[int]) -> DataFrame:
-        reader = like.sparkSession.read.schema(like.schema)
-        return reader.parquet(*map(self.folder.path_of, numbers))
+    def _load(self, like: DataFrame, paths: Sequence[str]) -> DataFrame:
+        # Batches and packs lie at different depths, so Spark must not take their names for partitions.
+        return like.sparkSession.read.schema(like.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class State(Table):
-    """What a job remembers between micro-batches. It removes its own batches once they are obsolete."""
+    """What a job remembers between micro-batches. It removes its own `whole` versions once obsolete."""
 
     def deliver(self, rows: DataFrame, number: int | None = None) -> bool:
-        stored = super().deliver(rows, number)
-        # A replay of this batch needs the content from before it.
-        if self.whole or self.compacts:
-            self.folder.discard_own(keep=2 if self.whole else FULL_BATCH_EVERY + 1)
-        return stored
+        number = self.folder.next_number() if number is None else number
+        is_new = super().deliver(rows, number)
+        if self.whole:
+            # A replay of this batch needs the content from before it.
+            self.folder.discard_own(keep=(number - 1, number))
+        return is_new
 
 
 class Topic(Table):
-    """JSON messages, stored as the `key` and `value` that a broker would hold."""
+    """JSON messages, stored as the `key` and `value` that a broker would hold, and any `lookup` column."""
 
     def messages(self) -> DataFrame:
         """The `value` of every current message."""
@@ -139,7 +144,8 @@ class Topic(Table):
         return last_per_key(stored, ["key"], [_WRITTEN_IN])
 
     def _columns(self, rows: DataFrame) -> Sequence[Column | str]:
-        return message_columns(rows, [key for key in self.keys if key in rows.columns])
+        beside = [name for name in rows.columns if name == self.lookup]
+        return [*message_columns(rows, [key for key in self.keys if key in rows.columns]), *beside]
 
     def _decode(self, stored: DataFrame, schema: StructType) -> DataFrame:
         if schema.names == ["value"]:
@@ -157,8 +163,8 @@ class JsonLines(Table):
         if self.partition_by:
             # Few files per subfolder, while a large subfolder is still written by many tasks.
             stored = stored.hint("rebalance", *self.partition_by)
-        stored.write.options(**JSON_OPTIONS).partitionBy(*self.partition_by).json(path)
+        limited_writer(stored, self.file_rows).options(**JSON_OPTIONS).partitionBy(*self.partition_by).json(path)
 
-    def _load(self, like: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    def _load(self, like: DataFrame, paths: Sequence[str]) -> DataFrame:
         reader = like.sparkSession.read.schema(like.schema).option("basePath", self.folder.path)
-        return reader.json([self.folder.path_of(number) for number in numbers])
+        return reader.json(list(paths))

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 SCHEME = "kafka://"
 
-# The low bits of `seq` tell apart equal offsets in different partitions and topics.
-_PARTITION_BITS, _TOPIC_BITS = 14, 6
-
 
 @dataclass(frozen=True)
 class Subscription:
@@ -24,8 +21,6 @@ class Subscription:
     def __post_init__(self) -> None:
         if bool(self.topics) == bool(self.pattern):
             raise ValueError("subscribe to either a list of topics or a pattern")
-        if len(self.topics) >= 1 << _TOPIC_BITS:
-            raise ValueError(f"seq can tell at most {(1 << _TOPIC_BITS) - 1} topics apart")
 
     def includes(self, topic: Column) -> Column:
         """The same choice of topics, as a filter on captured messages."""
@@ -48,16 +43,15 @@ def reader_options(
     return options
 
 
-def as_messages(records: DataFrame, subscription: Subscription) -> DataFrame:
+def as_messages(records: DataFrame) -> DataFrame:
     """The connector's records in the shape of captured messages.
 
-    `seq` rises with the offset, so it is the order of arrival within a partition. It is unique
-    across listed topics, and within each topic that a pattern matches.
+    No number is both unique across topics and an order across partitions, so `seq` is a struct here.
+    Its topic, partition and offset identify a message, and it sorts by the record's timestamp first.
+    That is the order of arrival on topics that the broker stamps (`LogAppendTime`).
     """
-    listed = F.array(*map(F.lit, subscription.topics)).cast("array<string>")
-    position = F.shiftleft("offset", _TOPIC_BITS) + F.array_position(listed, F.col("topic"))
     return records.select(
-        (F.shiftleft(position, _PARTITION_BITS) + F.col("partition")).alias("seq"),
+        F.struct("timestamp", "topic", "partition", "offset").alias("seq"),
         F.col("timestamp").alias("received_at"),
         "topic",
         F.col("key").cast("string").alias("msg_key"),
@@ -65,8 +59,6 @@ def as_messages(records: DataFrame, subscription: Subscription) -> DataFrame:
     )
 
 
-def stream_topics(
-    spark: SparkSession, subscription: Subscription, options: Mapping[str, str]
-) -> DataFrame:
-    """The raw messages of a subscription, as a stream."""
-    return as_messages(spark.readStream.format("kafka").options(**options).load(), subscription)
+def stream_topics(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """The raw messages that the connector's options subscribe to, as a stream."""
+    return as_messages(spark.readStream.format("kafka").options(**options).load())

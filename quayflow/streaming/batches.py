@@ -10,7 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.operators.keyed import add_to_totals
+from quayflow.operators.keyed import sum_per_key, with_keys_in
+from quayflow.operators.ranges import near_values
 from quayflow.sinks.outputs import Table
 
 Deliveries = Mapping[Table, DataFrame]
@@ -43,22 +44,20 @@ class Batch:
         """What earlier batches left in a table; the same again when this batch is replayed."""
         return table.read_like(like, since=self.first, before=self.number)
 
-    def stored_near(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows that may equal one of `rows` in an integer column.
+    def stored_for(self, table: Table, like: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The `stored` rows whose `keys` occur in `wanted`. The table's lookup column is one of them."""
 
-        They lie in its range or are null, so files that cover other ranges are skipped.
-        """
-        stored, value = self.stored(table, rows), F.col(column)
-        if self.is_first:
-            return stored
-        return stored.where(value.isNull() | value.between(*rows.agg(F.min(value), F.max(value)).first()))
+        def select(rows: DataFrame) -> DataFrame:
+            return with_keys_in(rows.where(near_values(wanted, table.lookup)), wanted, keys)
+
+        return table.read_like(like, self.first, self.number, select)
 
-    def append(self, history: Table) -> DataFrame:
+    def append(self, history: Table, rows: DataFrame) -> DataFrame:
         """Add the batch's rows to a table at once, and read them from there rather than cache them."""
         if self.rehearsal:
-            return self.rows
-        self._is_replay = not history.deliver(self.rows, self.number)
-        return history.read_like(self.rows, self.number, self.number + 1)
+            return rows
+        self._is_replay = not history.deliver(rows, self.number)
+        return history.read_like(rows, self.number, self.number + 1)
 
     def with_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows, with `fresh` true, and those that earlier batches left in a table."""
@@ -69,7 +68,8 @@ class Batch:
         """The rows of a keyed table of sums that change, given one row of increments per key."""
         if self.is_first:
             return increments
-        return add_to_totals(self.stored(totals, increments), self.cache(increments), totals.keys)
+        earlier = self.stored_for(totals, increments, self.cache(increments), totals.keys)
+        return sum_per_key(increments.union(earlier), totals.keys)
 
     def process(self, step: Step) -> None:
         """Deliver what `step` makes of the batch, to each output that does not have it yet."""

@@ -26,7 +26,8 @@ class Options:
         batch_limit: The most files, or Kafka offsets, in one micro-batch.
         lookups: The folder of the lookup tables, by default the input folder.
         topics: Kafka topics by feed name, in place of the feeds' usual ones.
-        console: The number of rows of each batch and output to print.
+        console: Whether to print every row of each batch and output, or else how many of them.
+        file_rows: The most rows in one output file.
         broker: Kafka servers that also get the message outputs.
         kafka: Further options of the Kafka connector, for input and output.
         database: A database that also gets the table outputs.
@@ -41,7 +42,8 @@ class Options:
     batch_limit: int | None = None
     lookups: str | None = None
     topics: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    console: int = 0
+    console: bool | int = False
+    file_rows: int | None = None
     broker: str | None = None
     kafka: Mapping[str, str] = field(default_factory=dict, repr=False)
     database: Database | None = None
@@ -52,5 +54,10 @@ class Options:
         if self.checkpoint and not self.output:
             raise ValueError("a run that can be resumed needs an output folder as well")
 
+    @property
+    def console_limit(self) -> int | None:
+        """The most rows of a batch to print, if a number was given."""
+        return None if isinstance(self.console, bool) else self.console or None
+
 
 BACKLOG = Options()

@@ -10,13 +10,15 @@ Which earlier rows are needed depends on how long the job waits for late ones:
 * With a limit, a row is held until the stream is that far past it. Its results are then final,
   and the job keeps only what later rows build on: a card's last minutes, an open shift.
 * Without one, any row may yet get a predecessor. Results are published at once and the rows are
-  stored. When more arrive, their keys are worked out again and what differs is restated.
+  stored by time. A later batch reads back only the stretch that its rows can change, works it out
+  with and without them, and restates what differs. Its cost follows its size and lateness, not the
+  length of the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
 
@@ -24,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import instant, shift
-from quayflow.operators.keyed import with_keys_in, without_keys_in
-from quayflow.sinks.messages import with_deletions
+from quayflow.operators.keyed import with_keys_in
+from quayflow.operators.ranges import near_values
+from quayflow.sinks.messages import changes_between
 from quayflow.sinks.outputs import Table
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.progress import Progress, ProgressLog, is_after
@@ -34,33 +37,44 @@ from quayflow.streaming.run import Run
 
 @dataclass
 class Stretch:
-    """The stretch of event time that a micro-batch has to give the results for.
+    """A stretch of event time to give the results for.
 
     Attributes:
         batch: The micro-batch.
-        rows: The stretch's rows, with `fresh` true, and those kept from before it, with it false.
-        timeless: Rows that have no event time, and so no place in the order.
+        opening: The rows kept from before the stretch.
+        events: Further rows, of which those after `start` and up to `end` count.
+        timeless: New rows that have no event time, and so no place in the order.
+        is_final: Whether no more rows can come for the stretch.
     """
 
     batch: Batch
-    rows: DataFrame
+    opening: DataFrame
+    events: DataFrame
     timeless: DataFrame
-    before: Progress
-    after: Progress
+    start: int | None
+    end: int | None
+    is_final: bool
     kept: DataFrame | None = None
 
+    @property
+    def rows(self) -> DataFrame:
+        """The stretch's rows, with `fresh` true, and those kept from before it, with it false."""
+        time = F.col("event_time")
+        own = self.events.where(is_after(time, self.start) & (time <= self.horizon))
+        return own.withColumn("fresh", F.lit(True)).union(self.opening.withColumn("fresh", F.lit(False)))
+
     @property
     def horizon(self) -> Column:
         """The time at which the stretch ends. Deadlines up to it have passed."""
-        return instant(self.after.horizon)
+        return instant(self.end)
 
     def completes(self, time: Column) -> Column:
         """Whether something that takes in rows up to a time is to be reported now.
 
         Without a limit on waiting, the end of the input completes everything.
         """
-        is_over = time <= self.horizon if self.after.is_final else F.lit(True)
-        return is_after(time, self.before.settled) & is_over
+        is_over = time <= self.horizon if self.is_final else F.lit(True)
+        return is_after(time, self.start) & is_over
 
     def side(self, name: str) -> DataFrame:
         """The rows of one of several streams."""
@@ -68,15 +82,11 @@ class Stretch:
 
     def shared(self, rows: DataFrame) -> DataFrame:
         """Rows from which both the results and the rows to keep are taken."""
-        return self.batch.cache(rows) if self.after.is_final else rows
+        return self.batch.cache(rows) if self.is_final else rows
 
     def keep(self, rows: DataFrame) -> None:
         """Name the rows, with the columns of the stream, that later results still depend on."""
-        self.kept = rows
-
-    def keep_last(self, span: timedelta) -> None:
-        """Keep the rows that are at most `span` behind the horizon."""
-        self.keep(self.rows.where(shift("event_time", span) >= self.horizon))
+        self.kept = rows.select(self.opening.columns)
 
 
 def in_event_order(
@@ -87,6 +97,9 @@ def in_event_order(
     *,
     key: str | None = None,
     deadline: str | None = None,
+    memory: timedelta | None = None,
+    recall_from: Sequence[Table] = (),
+    adds_up: bool = False,
     name: str = "main",
 ) -> None:
     """Add a query that hands `step` the rows of a stream, stretch by stretch of `event_time`.
@@ -96,22 +109,30 @@ def in_event_order(
         stream: One stream, or several by name. These are only as far as the slowest of them.
         step: Gives the results of a stretch, for keyed outputs, and names the rows to keep.
         delay: How long a live run waits for a row. Later ones go to the output `<name>_late_rows`.
-        key: A column of both input and results, if the rows of one value never affect another's.
+        key: A column of the input, if the rows of one value never affect another's results.
         deadline: A column of times at which a key's results can change without any new row.
+        memory: If given, rows further apart never bear on one result, and `step` need not name any to keep.
+        recall_from: Outputs that together hold every row, so that the job need not store them again.
+        adds_up: Whether `step` adds its results to those published, and so needs no earlier rows.
         name: Tells apart the queries of one job.
     """
     sides = [] if isinstance(stream, DataFrame) else list(stream)
     if sides:
         tagged = (rows.withColumn("side", F.lit(side)) for side, rows in stream.items())
         stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    limit, takes_snapshots = delay if run.options.live else None, memory is None and not adds_up
+    history = None if recall_from or adds_up else run.state(f"{name}-history", lookup="event_time")
     ordering = _Ordering(
         step,
         key,
         deadline,
-        ProgressLog(run.state(f"{name}-progress").folder, delay if run.options.live else None, sides),
+        memory,
+        ProgressLog(run.marks(f"{name}-progress"), limit, sides, takes_snapshots),
+        history,
+        records=[history] if history else recall_from,
         kept=run.state(f"{name}-kept", whole=True),
         held=run.state(f"{name}-held", whole=True),
-        history=run.state(f"{name}-history"),
+        snapshots=run.state(f"{name}-snapshots"),
         late=run.table(f"{run.name if name == 'main' else name}_late_rows"),
     )
     run.process(stream, ordering, name=name)
@@ -119,58 +140,88 @@ def in_event_order(
 
 @dataclass
 class _Ordering:
-    """The micro-batch step behind `in_event_order`."""
+    """The micro-batch step behind `in_event_order`. `records` are the tables that hold earlier rows."""
 
     step: Callable[[Stretch], Deliveries]
     key: str | None
     deadline: str | None
+    memory: timedelta | None
     log: ProgressLog
+    history: Table | None
+    records: Sequence[Table]
     kept: Table
     held: Table
-    history: Table
+    snapshots: Table
     late: Table
 
     def __call__(self, batch: Batch) -> Deliveries:
-        arrived = batch.append(self.history) if self.log.delay is None else batch.cache(batch.rows)
-        before, after = self.log.advance(batch, arrived)
-        time = F.col("event_time")
-        is_late = ~is_after(time, before.settled)
-        own = {self.late: arrived.where(is_late)} if after.late_rows else {}
-
-        kept = batch.stored(self.kept, arrived)
-        unsettled = (
-            arrived.where(time.isNull() | ~is_late)
-            .union(batch.stored(self.held, arrived))
-            .union(self.history.read_like(arrived, before.unsettled_since, batch.number))
-        )
-        restates, touched = before.unsettled_since < batch.number, None
-        if restates and self.key and not after.is_final:
-            touched = batch.cache(self._touched_keys(arrived, unsettled.union(kept), before))
-            kept, unsettled = (with_keys_in(rows, touched, [self.key]) for rows in (kept, unsettled))
-
-        due = unsettled.where(time <= instant(after.horizon)).withColumn("fresh", F.lit(True))
-        rows = due.union(kept.withColumn("fresh", F.lit(False)))
-        stretch = Stretch(batch, rows, unsettled.where(time.isNull()), before, after)
-        results = self.step(stretch)
-        if restates:
-            results = {output: _changes(stretch, output, rows, touched) for output, rows in results.items()}
+        before, time = self.log.before(batch), F.col("event_time")
+        arrived, opening = batch.rows, batch.rows.limit(0)
+        if before.is_final:
+            arrived = arrived.union(batch.stored(self.held, arrived))
+        if before.is_final or (self.records and before.unsettled_since > batch.first):
+            opening = self.kept.read_like(arrived, before.unsettled_since - 1, before.unsettled_since)
+        stores = self.history and self.log.delay is None
+        arrived = batch.append(self.history, arrived) if stores else batch.cache(arrived)
+        after = self.log.after(batch, before, arrived)
+
+        timeless = arrived.where(time.isNull())
+        stretch = Stretch(batch, opening, arrived, timeless, before.settled, after.horizon, after.is_final)
+        if self.records and before.unsettled_since < batch.number:
+            published = self._published_stretch(stretch, before, after)
+            events = arrived.union(published.events)
+            stretch = replace(stretch, opening=published.opening, events=events, start=published.start)
+            old, new = self.step(published), self.step(stretch)
+            deliveries = {output: changes_between(old[output], new[output], output.keys) for output in new}
+        else:
+            deliveries = dict(self.step(stretch))
+
+        if after.late_rows:
+            deliveries[self.late] = arrived.where(~is_after(time, before.settled))
         if after.is_final:
-            own[self.held] = unsettled.where(time.isNotNull() & is_after(time, after.horizon))
-            own[self.kept] = stretch.kept.select(arrived.columns)
-        return {**results, **own}
-
-    def _touched_keys(self, arrived: DataFrame, known: DataFrame, before: Progress) -> DataFrame:
-        keys = arrived.select(self.key)
-        if self.deadline:
-            keys = keys.union(known.where(is_after(F.col(self.deadline), before.horizon)).select(self.key))
-        return keys.distinct()
-
-
-def _changes(stretch: Stretch, output: Table, results: DataFrame, touched: DataFrame | None) -> DataFrame:
-    """What turns the unsettled rows of an output, or those of the `touched` keys, into the results."""
-    published = output.read_like(results, stretch.before.unsettled_since, stretch.batch.number)
-    if touched is not None:
-        published = with_keys_in(published, touched, touched.columns)
-    results, published = stretch.batch.cache(results), stretch.batch.cache(published)
-    withdrawn = without_keys_in(published, results, output.keys).select(*output.keys)
-    return with_deletions(results.exceptAll(published), withdrawn)
+            if self.memory is not None:
+                stretch.keep(stretch.rows.where(shift(time, self.memory) >= stretch.horizon))
+            deliveries[self.held] = arrived.where(time.isNotNull() & is_after(time, after.horizon))
+            deliveries[self.kept] = stretch.kept
+        return deliveries
+
+    def _published_stretch(self, news: Stretch, before: Progress, after: Progress) -> Stretch:
+        """The part of what earlier batches worked out that the rows of `news` can change."""
+        batch, arrived, time = news.batch, news.events, F.col("event_time")
+        past = replace(news, timeless=arrived.limit(0), end=before.horizon, is_final=False)
+        if self.memory is None:
+            past = self._from_snapshot(past, before, after)
+            wanted = is_after(time, past.start)
+        else:
+            # Results near the ends of these ranges lack some rows, but alike with and without the news.
+            wanted = near_values(arrived, "event_time", self.memory)
+            if after.is_final:
+                wanted |= time >= shift(past.horizon, -self.memory)
+        past.events = self._recall(batch, arrived, before, wanted)
+        if self.key and not after.is_final:
+            touched = arrived.select(self.key)
+            if self.deadline:
+                deadline = F.col(self.deadline)
+                passing = is_after(deadline, before.horizon) & (deadline <= news.horizon)
+                touched = touched.union(past.rows.where(passing).select(self.key))
+            touched = batch.cache(touched.distinct())
+            past.opening, past.events = (with_keys_in(rows, touched, [self.key]) for rows in (past.opening, past.events))
+        return replace(past, opening=batch.cache(past.opening), events=batch.cache(past.events))
+
+    def _recall(self, batch: Batch, like: DataFrame, before: Progress, wanted: Column) -> DataFrame:
+        since, until = before.unsettled_since, batch.number
+        parts = (table.read_like(like, since, until, lambda rows: rows.where(wanted)) for table in self.records)
+        return reduce(DataFrame.union, parts)
+
+    def _from_snapshot(self, past: Stretch, before: Progress, after: Progress) -> Stretch:
+        """Move the start of a stretch up to the last snapshot, which this batch may have to take first."""
+        batch = past.batch
+        for edge, number in after.snapshots[-2:]:
+            if number == batch.number:
+                between = is_after(F.col("event_time"), past.start) & ~is_after(F.col("event_time"), edge)
+                skipped = replace(past, events=self._recall(batch, past.opening, before, between), end=edge)
+                self.step(skipped)
+                self.snapshots.deliver(skipped.kept, number)
+            past = replace(past, opening=self.snapshots.read_like(past.opening, number, number + 1), start=edge)
+        self.snapshots.folder.discard_own(keep=[number for _, number in after.snapshots])
+        return past

@@ -1,22 +1,55 @@
-"""How far in event time an ordered stream has come."""
+"""How far a stream has come, in event time and in order of arrival."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import instant, micros
+from quayflow.functions.times import HOUR, instant, micros
 from quayflow.sinks.folders import BatchFolder
 from quayflow.streaming.batches import Batch
 
+# What later rows build on is stored at the ends of hours, so most small batches store none.
+SNAPSHOT_EVERY = HOUR
+MAX_SNAPSHOTS = 64
+
+
+@dataclass
+class Marks:
+    """A few values per batch. They are recorded ahead of its outputs, so that a replay gets the same."""
+
+    folder: BatchFolder
+
+    def before(self, batch: Batch) -> Any:
+        """What the batch before this one recorded; None if there is none."""
+        return None if batch.is_first else self._read(batch.number - 1)
+
+    def last(self) -> Any:
+        """What the newest batch recorded; None if there is none."""
+        numbers = self.folder.numbers()
+        return self._read(numbers[-1]) if numbers else None
+
+    def record(self, batch: Batch, measure: Callable[[], Any]) -> Any:
+        """The values of this batch, measured unless it is a replay. A rehearsal has None."""
+        if batch.rehearsal:
+            return None
+        if not self.folder.has(batch.number):
+            self.folder.commit(batch.number, lambda to: self.folder.files.write_json(f"{to}/marks.json", measure()))
+            self.folder.discard_own(keep=(batch.number - 1, batch.number))
+        return self._read(batch.number)
+
+    def _read(self, number: int) -> Any:
+        return self.folder.files.read_json(f"{self.folder.path_of(number)}/marks.json")
+
 
 @dataclass(frozen=True)
 class Progress:
-    """The position after a batch. Times are in epoch microseconds.
+    """The position of an ordered stream after a batch. Times are in epoch microseconds.
 
     Attributes:
         unsettled_since: The first batch whose results may still be restated.
@@ -25,6 +58,7 @@ class Progress:
         settled: The time up to which they are final. A row that is not after it comes too late.
         is_final: Whether the batch ran with a limit on waiting, and so settled what it published.
         late_rows: How many rows of the batch came too late.
+        snapshots: The times, oldest first, that work can resume from, each with the batch that stored it.
     """
 
     unsettled_since: int
@@ -33,6 +67,7 @@ class Progress:
     settled: int | None = None
     is_final: bool = False
     late_rows: int = 0
+    snapshots: Sequence[Sequence[int]] = ()
 
 
 def is_after(time: Column, mark: int | None) -> Column:
@@ -42,43 +77,54 @@ def is_after(time: Column, mark: int | None) -> Column:
 
 @dataclass
 class ProgressLog:
-    """Records each batch's progress ahead of its outputs, so that a replay covers the same stretch."""
+    """Measures and records the `Progress` of each batch."""
 
-    folder: BatchFolder
+    marks: Marks
     delay: timedelta | None
     sides: Sequence[str]
+    takes_snapshots: bool
 
-    def advance(self, batch: Batch, rows: DataFrame) -> tuple[Progress, Progress]:
-        """The progress before and after the batch that brings these rows."""
-        before = Progress(batch.first) if batch.is_first else self._read(batch.number - 1)
-        if batch.rehearsal:
-            return before, before
-        if self.folder.has(batch.number):
-            return before, self._read(batch.number)
-        after = self._measure(rows, before, batch.number)
-        self.folder.commit(batch.number, lambda to: self.folder.files.write_json(f"{to}/time.json", asdict(after)))
-        self.folder.discard_own(keep=2)
-        return before, after
+    def before(self, batch: Batch) -> Progress:
+        """The progress that a batch starts from."""
+        return Progress(**(self.marks.before(batch) or {"unsettled_since": batch.first}))
 
-    def _read(self, number: int) -> Progress:
-        return Progress(**self.folder.files.read_json(f"{self.folder.path_of(number)}/time.json"))
+    def after(self, batch: Batch, before: Progress, rows: DataFrame) -> Progress:
+        """The progress once a batch has brought these rows."""
+        recorded = self.marks.record(batch, lambda: asdict(self._measure(rows, before, batch.number)))
+        return Progress(**recorded) if recorded else before
 
     def _measure(self, rows: DataFrame, before: Progress, number: int) -> Progress:
         time = F.unix_micros("event_time")
         times = {side: F.when(F.col("side") == side, time) for side in self.sides} or {"all": time}
-        is_late = ~is_after(F.col("event_time"), before.settled)
-        late_rows, *seen = rows.agg(F.count_if(is_late), *map(F.max, times.values())).first()
+        counts = is_after(F.col("event_time"), before.settled)
+        measures = F.count_if(~counts), F.min(F.when(counts, time)), *map(F.max, times.values())
+        late_rows, oldest, *seen = rows.agg(*measures).first()
         newest = dict(before.newest)
         for side, last in zip(times, seen, strict=True):
             if last is not None:
                 newest[side] = max(last, newest.get(side, last))
 
-        reached = [] if before.horizon is None else [before.horizon]
+        reached, snapshots = [] if before.horizon is None else [before.horizon], []
+        if self.takes_snapshots and reached and not before.is_final:
+            snapshots = _snapshots(before, oldest, number)
         if self.delay is None:
             horizon = max([*reached, *newest.values()], default=None)
-            return Progress(before.unsettled_since, newest, horizon, before.settled, False, late_rows)
+            return Progress(before.unsettled_since, newest, horizon, before.settled, False, late_rows, snapshots)
         if len(newest) == len(times):
             # A row exactly `delay` behind is still on time, so its instant is not complete yet.
             reached.append(min(newest.values()) - micros(self.delay) - 1)
         horizon = max(reached, default=None)
-        return Progress(number + 1, newest, horizon, horizon, True, late_rows)
+        return Progress(number + 1, newest, horizon, horizon, True, late_rows, snapshots)
+
+
+def _snapshots(before: Progress, oldest: int | None, number: int) -> list[Sequence[int]]:
+    """The snapshots that a batch's rows leave intact, and a new one if they leave a later hour intact."""
+    intact_until = before.horizon if oldest is None else min(oldest, before.horizon)
+    edge = intact_until - intact_until % micros(SNAPSHOT_EVERY) - 1
+    snapshots = [snapshot for snapshot in before.snapshots if snapshot[0] <= edge]
+    last = snapshots[-1][0] if snapshots else before.settled
+    if last is None or last < edge:
+        snapshots.append((edge, number))
+    # Thinning the older half again and again spaces snapshots in proportion to their age.
+    older = MAX_SNAPSHOTS // 2 if len(snapshots) > MAX_SNAPSHOTS else 0
+    return snapshots[:older:2] + snapshots[older:]

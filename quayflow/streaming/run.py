@@ -13,15 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayflow.files import Files
 from quayflow.functions.times import interval
-from quayflow.session import scratch_folder
+from quayflow.session import scratch_folder, shuffle_partitions
 from quayflow.sinks import console, messages
 from quayflow.sinks.folders import BatchFolder
 from quayflow.sinks.outputs import JsonLines, Mirror, State, Table, Topic
 from quayflow.sources import kafka
 from quayflow.sources.feeds import TOPIC_MESSAGES, Feed
 from quayflow.sources.tables import empty_table, read_table, spread, stream_table
-from quayflow.streaming.batches import Batch, Step
+from quayflow.streaming.batches import Batch, Deliveries, Step
 from quayflow.streaming.options import Options
+from quayflow.streaming.progress import Marks
 from quayflow.streaming.settings import stream_settings
 
 _POLL_SECONDS = 1
@@ -38,6 +39,9 @@ class _Flow:
     has_run: bool = False
 
     def handle(self, first: int, rows: DataFrame, batch_id: int) -> None:
+        if self.mode == "update":
+            # Spark 4.1 cannot cache a batch that claims an aggregate's sort order. This drops the claim.
+            rows = rows.coalesce(shuffle_partitions(rows.sparkSession))
         Batch(rows, first + batch_id, first).process(self.step)
         self.has_run = True
 
@@ -82,7 +86,7 @@ class Run:
         options, subscription = self.options, kafka.Subscription(topics, pattern)
         if self._reads_kafka:
             own = kafka.reader_options(self.source, subscription, options.start, options.batch_limit)
-            return kafka.stream_topics(self.spark, subscription, {**own, **options.kafka})
+            return kafka.stream_topics(self.spark, {**own, **options.kafka})
         chosen = self.stream(TOPIC_MESSAGES).where(subscription.includes(F.col("topic")))
         return spread(chosen, self.source, TOPIC_MESSAGES) if costly else chosen
 
@@ -118,6 +122,7 @@ class Run:
         *,
         whole: bool = False,
         compacts: bool = False,
+        lookup: str | None = None,
         line: Column | None = None,
     ) -> Table:
         """A table output, by default named after the job. `line` words a row for the console."""
@@ -134,29 +139,34 @@ class Run:
                     database.append(rows, name, f"{self.checkpoint}/{number}")
 
             mirrors.append(to_database)
-        return Table(self.folder(name), keys, whole, compacts, mirrors)
+        return Table(self.folder(name), keys, whole, compacts, lookup, mirrors, self.options.file_rows)
 
-    def topic(self, name: str, keys: Sequence[str] = (), *, part: str | None = None) -> Topic:
+    def topic(self, name: str, keys: Sequence[str] = (), *, part: str | None = None, lookup: str | None = None) -> Topic:
         """A message output. Queries that share one each write a `part` of it."""
         mirrors = self._console(name)
         if self.options.broker:
             settings = {**self.options.kafka, "kafka.bootstrap.servers": self.options.broker}
             mirrors.append(lambda rows, _: messages.send(rows, name, keys, settings))
         folder = self.folder(f"topics/{name}/part={part}" if part else f"topics/{name}")
-        return Topic(folder, keys, mirrors=mirrors)
+        return Topic(folder, keys, lookup=lookup, mirrors=mirrors, file_rows=self.options.file_rows)
 
     def json_lines(self, name: str, partition_by: Sequence[str] = ()) -> JsonLines:
         """An output of JSON files."""
-        return JsonLines(self.folder(name), mirrors=self._console(name), partition_by=partition_by)
+        mirrors, file_rows = self._console(name), self.options.file_rows
+        return JsonLines(self.folder(name), mirrors=mirrors, file_rows=file_rows, partition_by=partition_by)
 
     def folder(self, name: str) -> BatchFolder:
         """The folder of an output."""
         self._folders.append(BatchFolder(self.spark, f"{self.output}/{name}"))
         return self._folders[-1]
 
-    def state(self, name: str, keys: Sequence[str] = (), *, whole: bool = False) -> State:
+    def state(self, name: str, keys: Sequence[str] = (), *, whole: bool = False, lookup: str | None = None) -> State:
         """A table for what the job remembers, next to Spark's own record of its progress."""
-        return State(BatchFolder(self.spark, f"{self.checkpoint}/{name}"), keys, whole, compacts=bool(keys))
+        return State(BatchFolder(self.spark, f"{self.checkpoint}/{name}"), keys, whole, lookup=lookup)
+
+    def marks(self, name: str) -> Marks:
+        """A record of a few values per batch, such as the newest time seen."""
+        return Marks(self.state(name).folder)
 
     @property
     def window_mode(self) -> str:
@@ -167,6 +177,31 @@ class Run:
         """Add a query that hands every micro-batch of a stream to `step`."""
         self._flows.append(_Flow(name, stream, step, mode))
 
+    def process_in_arrival_order(self, stream: DataFrame, step: Step) -> None:
+        """As `process`, for a step that takes each batch's rows, which are cached, to follow all earlier ones.
+
+        A broker's batches are the order of arrival. Files could be read against their `seq`, and
+        then the job stops before it publishes anything from them.
+        """
+        marks = self.marks("last-seq")
+
+        def last_seq(batch: Batch) -> int | None:
+            (least, greatest), handled = batch.rows.agg(F.min("seq"), F.max("seq")).first(), marks.before(batch)
+            if None not in (least, handled) and least < handled:
+                raise ValueError(
+                    f"{self.name} needs its input in order of arrival, but seq {least} came after seq {handled}; "
+                    "start it with a new output and checkpoint, and with no batch limit if files overlap in seq"
+                )
+            return handled if greatest is None else greatest
+
+        def checked(batch: Batch) -> Deliveries:
+            batch.cache(batch.rows)
+            if not self._reads_kafka:
+                marks.record(batch, partial(last_seq, batch))
+            return step(batch)
+
+        self.process(stream, checked)
+
     def send(self, stream: DataFrame, output: Table, mode: str = "append", name: str = "main") -> None:
         """Add a query that writes a stream to one output."""
         self.process(stream, lambda batch: {output: batch.rows}, mode, name)
@@ -230,8 +265,8 @@ class Run:
         return self._notes.remember(note, lambda: last.first()[0])
 
     def _console(self, name: str, line: Column | None = None) -> list[Mirror]:
-        limit = self.options.console
-        return [lambda rows, _: console.show(rows, name, limit, line)] if limit else []
+        limit = self.options.console_limit
+        return [lambda rows, _: console.show(rows, name, limit, line)] if self.options.console else []
 
     def _start(self, flow: _Flow, first: int) -> StreamingQuery:
         writer = flow.stream.writeStream.outputMode(flow.mode).foreachBatch(partial(flow.handle, first))

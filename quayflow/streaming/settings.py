@@ -22,8 +22,6 @@ STREAM_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Narrow event rows compress so well that the default megabyte is many seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
-    # A micro-batch is cached only briefly, which does not repay compressing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Unlike the legacy default, these timestamps have statistics that filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

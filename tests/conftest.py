@@ -61,7 +61,7 @@ def pytest_pyfunc_call(pyfuncitem):
     so this saves most of the time.
     """
     needs = _fixtures_of(pyfuncitem)
-    if not pyfuncitem.get_closest_marker("side_by_side") or not needs <= SHAREABLE:
+    if not pyfuncitem.get_closest_marker("side_by_side") or not needs or not needs <= SHAREABLE:
         return None
     if OUTCOME not in pyfuncitem.stash:
         fixtures = pyfuncitem.funcargs

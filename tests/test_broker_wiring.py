@@ -13,7 +13,7 @@ from quayflow.sources import kafka
 from quayflow.sources.feeds import INSPECTION_EVENTS, ITEM_CATEGORIES
 from quayflow.sources.tables import inline_table
 from tests.compare import rows_of
-from tests.feeding import KAFKA_RECORD, at
+from tests.feeding import KAFKA_RECORD, at, millis
 
 SOURCE = "kafka://broker.invalid:9092"
 
@@ -25,13 +25,13 @@ class Broker:
         self.spark, self.folder = spark, str(folder)
         self.subscriptions, self.sent = [], []
 
-    def produce(self, topic, *values):
-        records = [(None, value.encode(), topic, 0, offset, at()) for offset, value in enumerate(values)]
+    def produce(self, topic, *values, partition=0, offset=0, time=at()):
+        records = [(None, value.encode(), topic, partition, place, time) for place, value in enumerate(values, offset)]
         inline_table(self.spark, records, KAFKA_RECORD).write.mode("append").parquet(self.folder)
 
-    def stream_topics(self, spark, subscription, options):
+    def stream_topics(self, spark, options):
         self.subscriptions.append(options)
-        return kafka.as_messages(spark.readStream.schema(KAFKA_RECORD).parquet(self.folder), subscription)
+        return kafka.as_messages(spark.readStream.schema(KAFKA_RECORD).parquet(self.folder))
 
     def send(self, rows, topic, keys, options):
         for key, value in rows_of(rows.select(messages.message_columns(rows, keys))):
@@ -68,6 +68,28 @@ def test_lookup_tables_come_from_a_folder(spark, broker, port):
     assert rows_of(made, "user_id", "recommended_category") == [(5, "games")]
 
 
+def test_equal_offsets_of_topics_under_one_pattern_are_different_messages(spark, broker):
+    for topic in ("returns", "salestransactions"):
+        broker.produce(topic, '{"quantity": 1}')
+    assert JOBS["inventory_feed_ingest"](spark, SOURCE).select("seq").distinct().count() == 2
+
+
+def test_the_brokers_time_orders_messages_across_partitions(spark, broker):
+    def result(name):
+        return json.dumps({"containerId": "A", "result": name})
+
+    broker.produce("inspections", result("HELD"), partition=0, offset=900)
+    broker.produce("inspections", result("PENDING"), result("RELEASED"), partition=1, offset=5, time=at(hours=1))
+    assert rows_of(JOBS["latest_inspection_state"](spark, SOURCE), "last_inspection_result") == [("RELEASED",)]
+
+
+def test_an_ordered_job_restates_what_it_read_from_a_broker(spark, broker, port):
+    for offset, (second, place) in enumerate([(9, "NY"), (1, "CA")]):
+        broker.produce("payments", json.dumps({"card_id": "A", "location": place, "ts": millis(second)}), offset=offset)
+        scores = JOBS["card_fraud_scores"](spark, SOURCE, Options(output=str(port.output)))
+    assert rows_of(scores, "seq.offset", "score") == [(0, 50), (1, 0)]
+
+
 def test_when_one_query_of_a_job_fails_the_others_stop(spark, port, monkeypatch):
     def refuse(*_):
         raise ConnectionError("simulated outage")

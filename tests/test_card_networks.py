@@ -6,7 +6,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from quayflow.operators import graph
 from quayflow.plans.payments import networks
 from quayflow.sources.feeds import CARD_RISK, PAYMENTS
 from tests.compare import database, in_order, rows_of
@@ -72,3 +74,32 @@ def test_chains_a_gateway_and_odd_rows(port):
 
     assert rows_of(port.run("card_rings")) == expected_rings(payments)
     assert rows_of(port.run("card_risk_spread")) == expected_spread(payments, risky)
+
+
+def test_a_third_of_the_cards_on_one_gateway_are_joined_by_several_tasks(spark, monkeypatch):
+    session, cards, joined = spark.newSession(), 90_000, []
+    small_scale = {
+        "shuffle.partitions": "16",
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "32k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "adaptive.skewJoin.skewedPartitionFactor": "3",
+    }
+    for name, value in small_scale.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    simple_edges = graph._simple_edges
+
+    def largest_task(rows):
+        return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
+
+    def watched(rows, *ends):
+        if not joined:
+            joined.append(largest_task(rows))
+        return simple_edges(rows, *ends)
+
+    monkeypatch.setattr(graph, "_simple_edges", watched)
+    address = "if(id % 3 = 0, 'gateway', string(id)) AS ip_address"
+    rings = networks.find_rings(session.range(cards).selectExpr("string(id) AS card_id", address))
+    assert rings.where(F.col("ring_size") == cards // 3).count() == cards // 3
+    assert max(*joined, largest_task(rings)) < cards / 9

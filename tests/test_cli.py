@@ -9,7 +9,7 @@ import pytest
 
 from quayflow.cli import build_parser, duration, main, run_job
 from quayflow.jobs import JOBS
-from quayflow.sources.feeds import CARD_RISK, CONTAINER_EVENTS, PAYMENTS, TRUCK_EVENTS
+from quayflow.sources.feeds import CARD_RISK, CONTAINER_EVENTS, PAYMENTS, PRODUCT_EVENTS, TRUCK_EVENTS
 from tests.compare import rows_of
 from tests.feeding import at, millis
 
@@ -52,6 +52,24 @@ def test_parameters_and_alert_lines(port, command):
     ]
 
 
+def test_without_an_output_every_row_is_printed(port, command):
+    stays = [(f"C{number}", "IN_PORT", at()) for number in range(94)]
+    port.send(CONTAINER_EVENTS, "container_id status event_time", *stays, (None, None, at(days=2)))
+    assert len(command("port_overstays", stored=False)) == 94
+    assert command("port_overstays", "--console", "3", stored=False)[3:] == ["[port_overstays] ... and more"]
+
+
+def test_without_an_output_every_sentence_is_printed(port, command):
+    port.source.mkdir()
+    (port.source / "text").write_text(" ".join(f"Sentence {number}." for number in range(100)))
+    assert len(command("sentence_counts", stored=False)) == 100
+
+
+def test_a_keyed_aggregate_can_be_printed(port, command):
+    port.send(PRODUCT_EVENTS, "product_id event_time", ("P", at(1)), ("P", at(2)), ("Q", at(1)))
+    assert len(command("latest_product_state", stored=False)) == 2
+
+
 def test_rules_become_flags(port, command, tmp_path):
     (tmp_path / "places.json").write_text(json.dumps({"here": [0, 0], "there": [0, 1]}))
     port.send(PAYMENTS, "location_code timestamp_ms", ("here", millis(0)), ("there", millis(60)), card_id="A")

@@ -82,13 +82,3 @@ def test_range_totals(spark, slicing):
     table = inline_table(spark, ranges, "key string, start timestamp, end timestamp")
     totals = joins.range_totals(table, inline_table(spark, points, SCHEMA), "key", ("start", "end"), ["value"])
     assert rows_of(totals) == in_order(expected)
-
-
-@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_lookup_broadcasts_only_a_table_that_it_found_small(spark, capsys, limit, strategy):
-    rows, labels = made_up_rows(9), {"hot": "x", "": "y", "unused": "z"}
-    table = inline_table(spark, labels.items(), "key string, label string")
-    joined = joins.lookup(inline_table(spark, rows, SCHEMA), table, "key", max_broadcast_bytes=limit)
-    joined.explain()
-    assert strategy in capsys.readouterr().out
-    assert rows_of(joined, "seq", "label") == [(row[0], labels.get(row[1])) for row in rows]

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from quayflow.sinks import console, outputs
+from quayflow.sinks import console, folders
 from quayflow.sinks.folders import BatchFolder
 from quayflow.sinks.jdbc import Database
 from quayflow.sinks.messages import DELETED, message_columns
@@ -46,15 +46,15 @@ def test_round_trip(spark, folder, kind):
 
 
 @pytest.mark.parametrize("kind", [Table, Topic, State])
-def test_upserts_and_deletions_across_full_batches(spark, folder, monkeypatch, kind):
-    monkeypatch.setattr(outputs, "FULL_BATCH_EVERY", 3)
+def test_upserts_and_deletions_across_packs(spark, folder, monkeypatch, kind):
+    monkeypatch.setattr(folders, "PACK_SIZE", 2)
     chance, output, content = random.Random(5), kind(folder, keys=["name"], compacts=True), {}
-    for number in range(8):
+    for number in range(7):
         changes = [(name, number, chance.random() < 0.3) for name in chance.sample([None, "", *"abcd"], 3)]
         output.deliver(inline_table(spark, changes, CHANGE))
         content |= {name: None if deleted else n for name, n, deleted in changes}
         assert rows_of(output.read()) == in_order(item for item in content.items() if item[1] is not None)
-    assert {path.split("/")[-2] for path in output.read().inputFiles()} == {"batch=6", "batch=7"}
+    assert {path.split("/")[-2] for path in output.read().inputFiles()} == {"0-3", "4-5", "batch=6"}
 
 
 def test_a_state_removes_only_versions_that_it_wrote(spark, folder):
@@ -90,6 +90,18 @@ def test_database_upserts(spark, database):
     assert rows_of(database.read(spark, "things")) == [(None, 2), ("a", None)]
 
 
+def test_an_upserted_table_refuses_a_second_row_for_a_key(spark, database):
+    database.upsert(inline_table(spark, [("a", 1, False)], CHANGE), "things", ["name"])
+    with pytest.raises(Exception, match="duplicate key"):
+        inline_table(spark, [("a", 2)], "name string, n int").write.jdbc(database.url, "things", "append")
+
+
+def test_files_can_be_limited_in_size(port):
+    port.publish("shipEvent", *map(str, range(7)))
+    for name, pattern in (("ship_feed_replay", "ship_feed_replay/*/*.parquet"), ("usable_message_archive", "message_archive/*/*/*.json")):
+        assert port.run(name, {"file_rows": 1}).count() == len(list(port.output.glob(pattern))) == 7
+
+
 def test_database_appends_survive_replayed_batches_and_repeated_tasks(spark, database, monkeypatch):
     write = Database._write
 

@@ -27,6 +27,21 @@ def test_card_scores(port):
     assert [port.read(f"topics/{kind}_payments").count() for kind in ("fraud", "legit")] == [3, 8]
 
 
+def test_payments_stamped_in_microseconds_count_and_undatable_ones_are_set_aside(port):
+    port.send(CARD_RISK)
+    stamps = [millis(), millis() * 1000, millis() * 1000 + 1, -millis() * 5000, millis() * 1_000_000]
+    port.send(PAYMENTS, "timestamp_ms city", *zip(stamps, "ABCDE", strict=True), amount=9000.0, card_id="A", customer_id="A")
+    scores = port.run("card_fraud_scores").selectExpr("seq", "unix_millis(event_time)", "score")
+    assert rows_of(scores) == [(seq, stamp, 40) for seq, stamp in enumerate(stamps[:4], 1)]
+    assert rows_of(port.read("card_fraud_scores_undatable_rows"), "timestamp_ms") == [(stamps[4],)]
+    assert port.run("card_rule_alerts").count() == port.run("customer_fraud_alerts").count() == 4
+    assert rows_of(port.run("account_fraud_alerts").selectExpr("unix_millis(window_start)", "cnt")) == [(stamps[1], 2)]
+    assert rows_of(port.run("fraud_genuine_windows"), "fraud_count") == [(1,), (1,), (2,)]
+    assert rows_of(port.run("high_risk_ratio"), "total_txns") == [(1,), (1,), (2,)]
+    assert rows_of(port.run("card_daily_review_queue"), "total_score") == [(40,), (40,), (80,)]
+    assert rows_of(port.run("chargeback_model_scores"), "seq") == [(1,), (2,), (3,), (5,)]
+
+
 def test_each_card_alert_carries_only_its_own_evidence(port):
     pay(port, "A", (-0.001, 1.0, "NY"), (0, 1.0, "NY"), (10, 1.0, "NY"), (10, 201.0, "IL"))
     assert rows_of(port.run("card_rule_alerts").drop("card_id", "event_time")) == [

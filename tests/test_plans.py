@@ -7,13 +7,18 @@ import re
 import pytest
 
 from quayflow import session
+from quayflow.functions.times import DAY
 from quayflow.jobs import JOBS
+from quayflow.plans.payments.basics import with_event_time
+from quayflow.plans.payments.monitoring import count_high_risk
+from quayflow.sources.feeds import CARD_RISK, PAYMENTS
+from quayflow.sources.tables import read_table
 
 
 @pytest.fixture
 def plan_of(spark, data_root, capsys):
-    def explain(name):
-        JOBS[name](spark, str(data_root / "sf0.001")).explain("formatted")
+    def explain(name, **parameters):
+        JOBS[name](spark, str(data_root / "sf0.001"), **parameters).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -27,13 +32,33 @@ def plan_of(spark, data_root, capsys):
         "container_journeys",
         "ship_visit_cargo",
         "stream_disorder_report",
-        "topic_health_report",
     ],
 )
 def test_no_python_no_cross_join_and_no_unused_column(plan_of, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|seal_number|msg_key", plan_of(name))
 
 
+def test_only_refused_payloads_reach_python_and_in_batches(plan_of):
+    plan = plan_of("topic_health_report")
+    assert re.search(r"simplify_all\(.*CASE WHEN isnull\(_parsed", plan)
+    assert not re.search("BatchEvalPython|Cartesian|NestedLoop|msg_key", plan)
+
+
+def test_a_limit_on_the_gap_joins_by_time_bucket(plan_of):
+    assert re.search(r"Left keys \[\d\]: \[container_id#\d+, _bucket", plan_of("container_dwell_pairs", max_gap=DAY))
+
+
+def test_cargo_is_totalled_without_joining_moves_to_calls(plan_of):
+    assert set(re.findall("Join condition: (.*)", plan_of("ship_visit_cargo"))) == {"None"}
+
+
+def test_the_risk_list_is_never_copied(spark, data_root, capsys):
+    payments, risks = (read_table(spark, str(data_root / "sf0.001"), feed) for feed in (PAYMENTS, CARD_RISK))
+    count_high_risk(with_event_time(payments), risks.hint("merge"), DAY).explain()
+    _, below_the_join = capsys.readouterr().out.split("SortMergeJoin")
+    assert "Generate" not in below_the_join and "partial_count" in below_the_join
+
+
 def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(event_type,UNLOAD\)", plan_of("container_dwell_pairs"))
 

@@ -31,6 +31,7 @@ IN_EVENT_ORDER = [
     "port_alert_feed",
     "products_with_containers",
     "shift_durations",
+    "ship_session_weights",
     "ship_turnaround_times",
     "truck_dwell_times",
     "undelivered_container_alerts",
@@ -61,6 +62,7 @@ def assert_complete(port, name, result):
         "account_fraud_alerts",
         "deduplicated_category_totals",
         "delayed_ships",
+        "high_risk_ratio",
         "inventory_summary",
         "latest_inspection_state",
         "mall_daily_sales",
@@ -72,7 +74,6 @@ def assert_complete(port, name, result):
         "products_without_container",
         "ship_changelog_snapshot",
         "ship_feed_replay",
-        "ship_session_weights",
         "yard_delivery_kpis",
     ],
 )
@@ -99,6 +100,14 @@ def test_backlogs_in_order_of_arrival(port, data_root, name):
     assert_complete(port, name, result)
 
 
+@pytest.mark.parametrize("name", ["payment_resend_removal", "product_on_time_totals", "truck_trip_stats"])
+def test_files_that_overlap_in_arrival_are_right_in_one_batch_and_refused_in_several(port, data_root, name):
+    list(instalments(port, data_root / "sf0.001", name, ANY_ORDER))
+    with pytest.raises(Exception, match="needs its input in order of arrival"):
+        port.run(name, {"batch_limit": 1, "output": None})
+    assert_complete(port, name, port.run(name))
+
+
 @pytest.mark.parametrize("name", IN_EVENT_ORDER)
 def test_live_runs_put_late_rows_in_order(port, data_root, name):
     for number in instalments(port, data_root / "sf0.01", name, ARRIVAL_ORDER):

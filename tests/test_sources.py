@@ -48,6 +48,16 @@ def test_validity_agrees_with_a_standard_parser(spark):
     assert rows_of(parsed) == [(seq, p, is_standard_json(p)) for seq, p in enumerate(payloads)]
 
 
+def test_json_beyond_the_limits_of_sparks_parser_is_read(spark):
+    deep, digits, name = "[" * 50_000 + "]" * 50_000, "7" * 5_000, '"' + "k" * 60_000 + '"'
+    valid = [deep, "[" * 1000 + "]" * 1000, digits, f"{{{name}: 1}}", '{"a":' * 3000 + '"]"' + "}" * 3000]
+    broken = [deep[:-1], deep + "]", deep.replace("[]", "[,]"), deep.replace("[]", "[}"), "0" + digits, f"{{{name}}}"]
+    parsed = with_document(messages(spark, valid + broken)).select("seq", F.col("document").isNotNull())
+    assert rows_of(parsed) == [(seq, seq < len(valid)) for seq in range(len(valid + broken))]
+    extreme = f'{{"n": 5, "x": 0.5{"0" * 2000}, {name}: {deep}, "name": "é", "t": {digits}}}'
+    assert rows_of(decode_lenient(messages(spark, [extreme]), FIELDS), "name", "n", "x", "time") == [("é", 5, 0.5, None)]
+
+
 def test_lenient_decoding_nulls_what_is_wrongly_typed(spark):
     decoded = {
         ' {"t": "2026-03-07T00:00:01", "x": 2, "n": -5, "name": "a\\"\\u00e9"}': ('a"é', -5, 2.0, at(1)),
@@ -83,9 +93,9 @@ def from_broker(spark, feed, *records):
         (key and key.encode(), value and value.encode(), feed.topics[0], 0, offset, at(offset))
         for offset, (key, value) in enumerate(records)
     ]
-    raw = kafka.as_messages(inline_table(spark, rows, KAFKA_RECORD), kafka.Subscription(feed.topics))
+    raw = kafka.as_messages(inline_table(spark, rows, KAFKA_RECORD))
     decoded = feed.decode(raw)
-    assert decoded.dtypes == inline_table(spark, [], feed.schema).dtypes
+    assert decoded.dtypes == raw.dtypes[:1] + inline_table(spark, [], feed.schema).dtypes[1:]
     return decoded
 
 
@@ -119,7 +129,7 @@ def test_clock_times_and_time_texts_stay_as_written(spark):
 
 def test_seq_is_unique_across_topics_and_partitions_and_rises_with_the_offset(spark):
     records = [(None, None, t, p, offset, at()) for t in "ab" for p in (0, 9999) for offset in (0, 1, 2**40)]
-    raw = kafka.as_messages(inline_table(spark, records, KAFKA_RECORD), kafka.Subscription(["a", "b"]))
+    raw = kafka.as_messages(inline_table(spark, records, KAFKA_RECORD))
     numbers = [row["seq"] for row in raw.collect()]
     assert len(set(numbers)) == len(records)
     assert all(numbers[i] < numbers[i + 1] < numbers[i + 2] for i in range(0, len(numbers), 3))

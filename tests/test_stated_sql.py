@@ -9,8 +9,8 @@ import pytest
 from quayflow.functions.times import MINUTE
 from quayflow.jobs import JOBS, stated_sql
 from quayflow.plans.containers.traffic import count_event_types
-from quayflow.plans.containers.weights import weigh_ship_sessions
-from quayflow.plans.ships.calls import above_average_stays, measure_port
+from quayflow.plans.containers.weights import as_spans, weigh_ship_sessions
+from quayflow.plans.ships.calls import measure_port
 from quayflow.sources.feeds import CONTAINER_EVENTS, SHIP_EVENTS
 from quayflow.sources.tables import read_table
 from tests.compare import assert_matches_sql, database
@@ -91,13 +91,17 @@ def test_result_on_shared_tables(spark, data_root, name):
     assert assert_matches_sql(job(spark, str(folder)), stated_sql(job), folder) > 0
 
 
+def ship_sessions(events):
+    columns = "ship_id location_code window_start window_end event_count avg_weight max_weight min_weight"
+    return weigh_ship_sessions(as_spans(events), 2 * MINUTE).select(columns.split())
+
+
 @pytest.mark.parametrize(
     ("name", "feed", "compute"),
     [
         ("container_throughput", CONTAINER_EVENTS, partial(count_event_types, size=MINUTE)),
-        ("ship_session_weights", CONTAINER_EVENTS, partial(weigh_ship_sessions, gap=2 * MINUTE)),
+        ("ship_session_weights", CONTAINER_EVENTS, ship_sessions),
         ("port_window_metrics", SHIP_EVENTS, partial(measure_port, size=2 * MINUTE)),
-        ("delayed_ships", SHIP_EVENTS, above_average_stays),
     ],
 )
 def test_the_same_functions_work_on_tables(spark, data_root, name, feed, compute):
