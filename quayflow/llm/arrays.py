@@ -66,11 +66,6 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return np.exp(-np.logaddexp(0, -logits))
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit values in which every input bit reaches every output bit."""
     for multiplier in _MIXERS:

@@ -10,8 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from quayflow.llm.arrays import sigmoid
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -29,7 +27,7 @@ class Forest:
         for _ in range(width.bit_length() - 1):
             values = np.take_along_axis(rows, self.features[trees, nodes], axis=1)
             nodes = 2 * nodes + (values > self.thresholds[trees, nodes])
-        return sigmoid(self.baseline + self.leaves[trees, nodes - width].sum(axis=1))
+        return _sigmoid(self.baseline + self.leaves[trees, nodes - width].sum(axis=1))
 
 
 @dataclass(frozen=True)
@@ -54,7 +52,7 @@ class Boosting:
 
         margins, everyone = np.full(len(rows), baseline), np.arange(len(rows))
         for tree in range(shape[0]):
-            predicted = sigmoid(margins)
+            predicted = _sigmoid(margins)
             gradients, hessians = predicted - labels, predicted * (1 - predicted)
             places = np.zeros(len(rows), np.intp)
             for first in 1 << np.arange(self.depth):
@@ -93,3 +91,8 @@ class Boosting:
         allowed = np.minimum(left[1], right[1]) >= self.min_leaf_weight
         gains = np.where(allowed, merit(left) + merit(right) - merit(whole), 0).reshape(nodes, -1)
         return np.divmod(np.where(gains.max(axis=1) > 1e-9, gains.argmax(axis=1), self.bins - 1), self.bins)
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return np.exp(-np.logaddexp(0, -logits))

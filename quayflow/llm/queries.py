@@ -37,7 +37,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each document's language from its text."""
     documents, held_out = read_corpus_table(spark, folder), in_fold(2, 4)
     found = fit_languages(documents.where(~held_out)).identify("text")
-    return documents.select("doc_id", held_out.alias("held_out"), found["lang"].alias("lang_pred"), found["score"].alias("score"))
+    predicted = documents.select("doc_id", held_out, found["lang"], found["score"])
+    return predicted.toDF("doc_id", "held_out", "lang_pred", "score")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,15 +52,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
-    def listing(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
-
     scanned = read_corpus_table(spark, folder).select("doc_id", secret_spans("text").alias("found"))
     return scanned.select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
-        F.sha2(listing(of_kind(*PATTERNS)), 256).alias("base_sha256"),
-        listing("found").alias("spans"),
+        F.sha2(_listing(of_kind(*PATTERNS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listing("found", "kind", "start", "end").alias("spans"),
     )
 
 
@@ -80,14 +78,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = read_corpus_table(spark, folder), in_fold(2, 4)
     model = fit_toxicity(documents, _labels(spark, folder, "toxic").where(~held_out))
     assessed = documents.select("doc_id", model.assess("text", DECISION_THRESHOLD).alias("found"))
-    spans = F.transform("found.sentences", lambda sentence: F.concat_ws(":", sentence["start"], sentence["end"]))
-    return assessed.select(*_verdict(held_out, F.col("found.score")), F.array_join(spans, ",").alias("sentences"))
+    sentences = _listing("found.sentences", "start", "end").alias("sentences")
+    return assessed.select(*_verdict(held_out, F.col("found.score")), sentences)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the group that close fingerprints tie it to."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return find_near_copies(read_corpus_table(spark, folder)).select("doc_id", digits.alias("fingerprint"), "component_id")
+    groups = find_near_copies(read_corpus_table(spark, folder))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +110,10 @@ def _labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_corpus_table(spark, folder, "labels").select("doc_id", F.col(name).alias("label"))
 
 
+def _listing(spans: Column | str, *fields: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
+
+
 def _verdict(held_out: Column, score: Column) -> list[Column]:
     predicted = (score >= DECISION_THRESHOLD).cast("int")
     return [F.col("doc_id"), held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted")]

@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: labels on documents teach a model of sentences.
 
-A sentence offends with a logistic probability of the words in it, and a document is toxic if any of
-its sentences offends (noisy-or). The likelihood of the document labels is maximised through that
-combination, so the model can afterwards point at the sentences it blames.
+A sentence offends with probability `1 - exp(-hazard)`, where its hazard is the sum of the weights of
+the words and stems in it. A document is toxic if any of its sentences offends (noisy-or). Nobody says
+which sentences of a toxic document are to blame, so expectation maximisation shares the blame out and
+re-estimates the weights in turns. The model can then point at the sentences of new documents.
 """
 
 from __future__ import annotations
@@ -16,48 +17,70 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrays import Characters, HashIndex, Words, changes, chunks, lists, owners, records, sigmoid, sums
+from quayflow.llm.arrays import (
+    CHUNK_ROWS,
+    Characters,
+    HashIndex,
+    changes,
+    chunks,
+    lists,
+    owners,
+    records,
+    runs,
+    span_hashes,
+    tally,
+)
 from quayflow.llm.frames import collect_examples, labelled_sample, map_texts
 from quayflow.session import materialized
 
-MAX_TRAINING_ROWS = 50_000
+MAX_TRAINING_ROWS = 20_000
 MAX_CUES = 4096
 
+# A word also counts by its first so many letters, which its inflections and compounds share.
+STEM_LENGTHS = (3, 5, 7)
+
+# The low bits of a hash are left free, for a row number to be sorted along with it.
+_ROW_BITS = np.uint64(CHUNK_ROWS - 1)
+
 _ASSESSMENT = "score double, sentences array<struct<start: int, end: int, score: double>>"
-_BAG = "size int, cues array<struct<sentence: int, cue: int>>"
+_BAG = "array<struct<sentence: int, cue: int>>"
 
 
 class _Sentences:
-    """The sentences of a chunk of texts. One ends at a line break, or at a stop before white space."""
+    """The sentences of a chunk of texts. One ends at a line break, or at a stop before white space.
+
+    `forms` has a column for each word, with the hashes of the word and of its stems.
+    """
 
     def __init__(self, texts: pa.Array):
         characters = Characters(texts)
-        self.words = Words(characters)
-        stops = characters.among(".!?") & np.roll(characters.where(np.strings.isspace), -1) | characters.among("。！？")
-        marks = np.flatnonzero(stops | (characters.points == ord("\n")))
-        next_mark = marks[np.searchsorted(marks, self.words.starts)]
+        points, (starts, ends) = characters.points, runs(characters.where(np.strings.isalnum))
+        cuts = np.array([ends, *(np.minimum(ends, starts + length) for length in STEM_LENGTHS)])
+        self.forms = span_hashes(points, starts, cuts) & ~_ROW_BITS
+
+        marks = np.flatnonzero(characters.among("\n.!?。！？"))
+        signs, following = points[marks].view("<U1"), points.take(marks + 1, mode="clip").view("<U1")
+        marks = marks[~np.isin(signs, list(".!?")) | np.strings.isspace(following)]
+        next_mark = np.repeat(marks, np.diff(np.searchsorted(starts, marks), prepend=0))
         opens = changes(next_mark)
         self.of_word = np.cumsum(opens) - 1
-        self.bounds = np.searchsorted(self.words.starts[opens], characters.bounds)
-        origins, closing = characters.bounds[owners(self.bounds)], next_mark[opens]
-        self.starts, self.ends = self.words.starts[opens] - origins, closing + stops[closing] - origins
+        self.bounds = np.searchsorted(starts[opens], characters.bounds)
+        self.rows = owners(self.bounds)
+        origins, closing = characters.bounds[self.rows], next_mark[opens]
+        self.starts, self.ends = starts[opens] - origins, closing + (points[closing] != ord("\n")) - origins
 
     def cues(self, vocabulary: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-        """Each sentence with each vocabulary word in it, once, in the order of the sentences."""
-        places, cues = vocabulary.find(self.words.hashes)
-        return np.divmod(np.unique(self.of_word[places] << 32 | cues), 1 << 32)
+        """Each sentence with each cue of the vocabulary in it, once, in the order of the sentences."""
+        places, cues = vocabulary.find(self.forms.ravel())
+        return np.divmod(np.unique(self.of_word.take(places, mode="wrap") << 32 | cues), 1 << 32)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is `bias` plus the `weights` of its words in the `vocabulary`.
-
-    `leak` is the logit of a document being toxic for no reason that the model can see.
-    """
+    """The `weights` of the cues in a `vocabulary`. `leak` is a document's hazard from causes it lacks."""
 
     vocabulary: HashIndex
     weights: np.ndarray
-    bias: float
     leak: float
 
     def assess(self, text: Column | str, min_sentence_score: float = 0.3) -> Column:
@@ -70,13 +93,14 @@ class ToxicityModel:
         def assess_chunk(texts: pa.Array) -> pa.StructArray:
             sentences = _Sentences(texts)
             holders, cues = sentences.cues(self.vocabulary)
-            logits = self.bias + np.bincount(holders, self.weights[cues], len(sentences.starts))
-            scores = sigmoid(logits)
+            scores = -np.expm1(-np.bincount(holders, self.weights[cues], len(sentences.rows)))
             blamed = np.flatnonzero(scores >= min_sentence_score)
             starts, ends = (places[blamed].astype(np.int32) for places in (sentences.starts, sentences.ends))
             spans = records(start=starts, end=ends, score=scores[blamed])
-            hazards = sums(_hazard(logits), sentences.bounds) + _hazard(self.leak)
-            return records(score=-np.expm1(-hazards), sentences=lists(spans, np.searchsorted(blamed, sentences.bounds)))
+            return records(
+                score=_noisy_or(scores, sentences.rows, len(texts), self.leak),
+                sentences=lists(spans, np.searchsorted(blamed, sentences.bounds)),
+            )
 
         return map_texts(text, assess_chunk, _ASSESSMENT)
 
@@ -86,86 +110,79 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     max_cues: int = MAX_CUES,
-    sparsity: float = 0.15,
-    steps: int = 300,
+    doubt: float = 1.0,
+    steps: int = 6,
 ) -> ToxicityModel:
     """Learn from a sample of at most `max_rows` documents that have a `label` of 0 or 1 by `doc_id`.
 
-    The cluster picks the `max_cues` words that lean most towards label 1, and only their places are
-    collected. `sparsity` is the price of a unit of weight, which silences words that merely keep bad
-    company. Without toxic examples, every text scores near 0.
+    The cluster picks as cues the `max_cues` words and stems that lean most towards label 1, and only
+    their places are collected. Each cue is also imagined in `doubt` harmless sentences, which silences
+    rare words that merely keep bad company. Without toxic examples, every text scores 0.
     """
     with materialized(labelled_sample(documents, labels, max_rows).distinct(), "sample") as sample:
-        hashes = _cue_words(sample, max_cues)
+        hashes = _cue_hashes(sample, max_cues)
         vocabulary = HashIndex(hashes)
-        bags, outcomes = collect_examples(sample, map_texts("text", lambda texts: _bags(texts, vocabulary), _BAG), max_rows)
-    weights, bias, leak = _fit_noisy_or(bags, outcomes, len(hashes), sparsity, steps)
-    return ToxicityModel(HashIndex(hashes[weights > 0]), weights[weights > 0], bias, leak)
+        bag = map_texts("text", lambda texts: _bags(texts, vocabulary), _BAG)
+        bags, outcomes = collect_examples(sample, bag, max_rows)
+    return ToxicityModel(vocabulary, *_share_blame(bags, outcomes, len(hashes), doubt, steps))
+
+
+def _share_blame(
+    bags: pa.ListArray, labels: np.ndarray, width: int, doubt: float, steps: int
+) -> tuple[np.ndarray, float]:
+    """The weights of `width` cues, and the leak, by expectation maximisation."""
+    numbers, cues = (field.to_numpy() for field in bags.flatten().flatten())
+    rows = pc.list_parent_indices(bags).to_numpy()
+    sentences, holders = np.unique(rows << 32 | numbers, return_inverse=True)
+    exposure = np.bincount(cues, minlength=width) + doubt
+
+    # Cues start with the more weight the more surely their documents are toxic.
+    users, used = np.divmod(np.unique(rows << 32 | cues), 1 << 32)
+    sureness = np.bincount(used, labels[users], width) / (np.bincount(used, minlength=width) + 3)
+    weights, leak = sureness**2 / 2, 0.01
+    for _ in range(steps):
+        scores = -np.expm1(-np.bincount(holders, weights[cues], len(sentences)))
+        # How many times more often than expected a cause has struck in each document, given its label.
+        surprise = labels / np.maximum(_noisy_or(scores, sentences >> 32, len(labels), leak), 1e-12)
+        weights = weights * np.bincount(cues, surprise[rows], width) / exposure
+        leak *= surprise.sum() / (len(labels) + 1)
+    return weights, float(leak)
 
 
-def _hazard(logits: np.ndarray | float) -> np.ndarray:
-    """Minus the log-probability of not offending. Noisy-or adds these up."""
-    return np.logaddexp(0, logits)
+def _noisy_or(scores: np.ndarray, rows: np.ndarray, count: int, leak: float) -> np.ndarray:
+    """For each of `count` texts, the probability that the leak or any of its sentences offends."""
+    harmless = np.full(count, np.exp(-leak))
+    np.multiply.at(harmless, rows, 1 - scores)
+    return 1 - harmless
 
 
-def _cue_words(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The sorted hashes of the words whose documents are toxic most significantly more often than all."""
+def _cue_hashes(sample: DataFrame, max_cues: int) -> np.ndarray:
+    """The sorted hashes of the forms whose documents are toxic most significantly more often than all."""
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"], 1 << 21):
-                words = Words(Characters(batch["text"][chunk]))
-                rows = owners(words.bounds)
-                uses = pa.table({"word": words.hashes.view(np.int64), "row": rows, "label": batch["label"][chunk].take(rows)})
-                once = uses.group_by(uses.column_names, use_threads=False).aggregate([])
-                counts = once.group_by("word", use_threads=False).aggregate([("label", "sum"), ("label", "count")])
-                yield from counts.to_batches()
+                sentences = _Sentences(batch["text"][chunk])
+                uses, _ = tally(sentences.forms | sentences.rows[sentences.of_word].astype(np.uint64))
+                forms, outcomes = uses & ~_ROW_BITS, batch["label"][chunk].to_numpy()[uses & _ROW_BITS]
+                firsts = np.flatnonzero(changes(forms))
+                toxic, total = np.add.reduceat(outcomes, firsts, dtype=np.int64), np.diff(firsts, append=len(forms))
+                yield pa.record_batch({"form": forms[firsts].view(np.int64), "toxic": toxic, "total": total})
 
     share = sample.agg(F.avg("label")).first()[0] or 0.0
-    toxic, total = F.sum("label_sum"), F.sum("label_count")
-    words = sample.mapInArrow(distinct_words, "word long, label_sum long, label_count long").groupBy("word")
+    toxic, total = F.sum("toxic"), F.sum("total")
+    forms = sample.mapInArrow(count_forms, "form long, toxic long, total long").groupBy("form")
     excess = (toxic - share * total) / F.sqrt(total)
     # A word that offends makes its documents toxic, so most of them must be.
-    leaning = words.agg(excess.alias("excess"), ((toxic >= 2) & (toxic > total / 2)).alias("leans")).where("leans")
-    chosen = leaning.orderBy(F.desc("excess"), "word").limit(max_cues).toArrow()
-    return np.sort(chosen["word"].to_numpy().view(np.uint64))
+    leaning = forms.agg(excess.alias("excess"), ((toxic >= 2) & (toxic > total / 2)).alias("leans")).where("leans")
+    chosen = leaning.orderBy(F.desc("excess"), "form").limit(max_cues).toArrow()
+    return np.sort(chosen["form"].to_numpy().view(np.uint64))
 
 
-def _bags(texts: pa.Array, vocabulary: HashIndex) -> pa.StructArray:
-    """Per text, its number of sentences and which of them hold which cue words."""
+def _bags(texts: pa.Array, vocabulary: HashIndex) -> pa.ListArray:
+    """Per text, which of its sentences hold which cues."""
     sentences = _Sentences(texts)
     holders, cues = sentences.cues(vocabulary)
-    bounds = np.searchsorted(holders, sentences.bounds)
-    numbers = holders - sentences.bounds[owners(bounds)]
+    numbers = holders - sentences.bounds[sentences.rows[holders]]
     places = records(sentence=numbers.astype(np.int32), cue=cues.astype(np.int32))
-    return records(size=np.diff(sentences.bounds).astype(np.int32), cues=lists(places, bounds))
-
-
-def _fit_noisy_or(
-    bags: pa.StructArray, labels: np.ndarray, width: int, sparsity: float, steps: int
-) -> tuple[np.ndarray, float, float]:
-    """Non-negative word weights, the bias and the leak, by resilient propagation on the log-loss."""
-    sizes, places = bags.flatten()
-    numbers, cues = (field.to_numpy() for field in places.flatten().flatten())
-    cued, holders = np.unique(pc.list_parent_indices(places).to_numpy() << 32 | numbers, return_inverse=True)
-    bag_of = cued >> 32
-    plain = sizes.to_numpy() - np.bincount(bag_of, minlength=len(labels))
-
-    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        logits = bias + np.bincount(holders, weights[cues], len(cued))
-        hazards = np.bincount(bag_of, _hazard(logits), len(labels)) + plain * _hazard(bias) + _hazard(leak)
-        by_hazard = 1 + labels / np.expm1(-hazards)
-        by_logit = by_hazard[bag_of] * sigmoid(logits)
-        by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
-        # One imagined clean document keeps the leak low when there is nothing to learn from.
-        by_leak = (by_hazard.sum() + 1) * sigmoid(leak)
-        return np.append(np.bincount(cues, by_logit[holders], width) + sparsity, (by_bias, by_leak))
-
-    values = np.append(np.full(width, 5.0), (-8.0, -3.0))
-    floor = np.append(np.zeros(width), (-16.0, -16.0))
-    strides, directions = np.full(width + 2, 0.05), np.zeros(width + 2)
-    for _ in range(steps):
-        before, directions = directions, np.sign(gradient(values[:-2], *values[-2:]))
-        strides = np.clip(strides * np.where(before * directions < 0, 0.5, 1.2), 1e-4, 0.25)
-        values = np.maximum(values - strides * directions, floor)
-    return values[:-2], float(values[-2]), float(values[-1])
+    return lists(places, np.searchsorted(holders, sentences.bounds))
