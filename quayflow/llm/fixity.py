@@ -48,8 +48,9 @@ def build_trees(archives: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int
     last_offset = levels[0].agg(F.max("offset")).first()[0] or 0
 
     children = F.sort_array(F.collect_list(F.struct("offset", "digest")))["digest"]
+    combined = F.sha2(F.concat_ws(" ", F.lit("range"), children), 256)
     # An only child passes its digest up, so a root is the same however tall the other trees are.
-    digest = F.when(F.size(children) == 1, children[0]).otherwise(F.sha2(F.concat_ws(" ", F.lit("range"), children), 256))
+    digest = F.when(F.size(children) == 1, children[0]).otherwise(combined)
     while not widths or widths[-1] <= last_offset:
         widths.append(range_bytes * fanout ** len(widths))
         nodes = levels[-1].groupBy("replica", "archive", _range_start(widths[-1])).agg(digest)

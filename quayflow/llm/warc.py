@@ -25,6 +25,8 @@ _LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECAS
 _RECORD_ID = re.compile(rb"\nWARC-Record-ID:[ \t]*(\S+)", re.IGNORECASE)
 _RECORD_END = b"\r\n\r\n"
 
+_HASHED_RECORD = "replica string, archive string, offset long, length long, record_id string, sha256 string"
+
 
 def read_archives(spark: SparkSession, replicas: Mapping[str, str], pattern: str = "*.{warc,warc.gz}") -> DataFrame:
     """`replica`, `archive` and `content` of the files below each replica's folder.
@@ -32,16 +34,16 @@ def read_archives(spark: SparkSession, replicas: Mapping[str, str], pattern: str
     An archive is known by its file name, which by the format's convention is unique.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    name = F.col("_metadata.file_name").alias("archive")
-    folders = (reader.load(path).select(F.lit(replica).alias("replica"), name, "content") for replica, path in replicas.items())
-    return reduce(DataFrame.union, folders)
+    name = F.col("_metadata.file_name")
+    folders = (reader.load(path).select(F.lit(replica), name, "content") for replica, path in replicas.items())
+    return reduce(DataFrame.union, folders).toDF("replica", "archive", "content")
 
 
 def hash_records(archives: DataFrame) -> DataFrame:
     """`replica`, `archive`, `offset`, `length`, `record_id` and `sha256` of each record's stored bytes.
 
-    Every byte is in exactly one row: what is no well-formed record is taken up to the next start of
-    one. Null or empty content is one row of length 0, and a null name reads as the empty name.
+    Every byte is in exactly one row: what is no well-formed record is taken up to the next readable
+    header. Null or empty content is one row of length 0, and a null name reads as the empty name.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,17 +64,17 @@ def hash_records(archives: DataFrame) -> DataFrame:
                 )
 
     named = archives.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("replica", "archive")), "content")
-    return named.mapInArrow(split, "replica string, archive string, offset long, length long, record_id string, sha256 string")
+    return named.mapInArrow(split, _HASHED_RECORD)
 
 
 def record_spans(content: memoryview) -> Iterator[tuple[int, int, str | None]]:
     """The start, end and id, if it can be read, of each record or damaged stretch of an archive."""
     start = 0
     while True:
-        end, head = (_member if content[start : start + 2] == b"\x1f\x8b" else _plain_record)(content, start)
+        end, head = _record(content, start)
         if end is None:
-            following = _RECORD_START.search(content, start + 1)
-            end = following.start() if following else len(content)
+            lookalikes = (match.start() for match in _RECORD_START.finditer(content, start + 1))
+            end = next((place for place in lookalikes if _record(content, place)[1]), len(content))
         record_id = _RECORD_ID.search(head or content[start:end], 0, _MAX_HEADER_BYTES)
         yield start, end, record_id and str(record_id[1], "utf-8", "replace")
         if end == len(content):
@@ -80,6 +82,11 @@ def record_spans(content: memoryview) -> Iterator[tuple[int, int, str | None]]:
         start = end
 
 
+def _record(content: memoryview, start: int) -> tuple[int | None, bytes]:
+    """The end of the record that starts here, if it is whole, and its header, if that can be read."""
+    return (_member if content[start : start + 2] == b"\x1f\x8b" else _plain_record)(content, start)
+
+
 def _plain_record(content: memoryview, start: int) -> tuple[int | None, bytes]:
     header = _HEADER.match(content, start, start + _MAX_HEADER_BYTES)
     if not header or not (length := _LENGTH.search(header[0])):
