@@ -29,7 +29,9 @@ CELL_ROWS = 1024
 _GROUP_ROWS = 100_000
 
 
-def link_close(fingerprints: DataFrame, max_distance: int, pivots: int = PIVOTS, cell_rows: int = CELL_ROWS) -> DataFrame:
+def link_close(
+    fingerprints: DataFrame, max_distance: int, pivots: int = PIVOTS, cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """Edges (`one`, `other`) that connect distinct `fingerprint` values just as all close pairs would.
 
     Each task returns a spanning forest of the pairs it found, so edges stay in proportion to the rows.
