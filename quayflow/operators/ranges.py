@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -27,16 +28,16 @@ def near_values(rows: DataFrame, column: str, reach: timedelta = timedelta(0)) -
     value, kind = F.col(column), dict(rows.dtypes)[column]
     if kind not in ("timestamp", "bigint"):
         listed = [row[0] for row in rows.select(value).distinct().take(MAX_LITERALS + 1)]
-        return F.lit(True) if len(listed) > MAX_LITERALS else value.isin(listed) | (value.isNull() & F.lit(None in listed))
+        if len(listed) > MAX_LITERALS:
+            return F.lit(True)
+        return value.isin([known for known in listed if known is not None]) | (value.isNull() & F.lit(None in listed))
 
     number, literal = (F.unix_micros(value), instant) if kind == "timestamp" else (value, F.lit)
     spans, has_null = _occupied(rows.select(number.alias("number")), micros(MINUTE) if kind == "timestamp" else 1)
-    gaps = sorted(range(1, len(spans)), key=lambda index: spans[index - 1][1] - spans[index][0])
-    cuts = sorted([0, *gaps[: MAX_RANGES - 1], len(spans)]) if spans else []
-    ranges = (
-        value.between(literal(max(spans[first][0] - micros(reach), _FIRST)), literal(min(spans[end - 1][1] + micros(reach), _LAST)))
-        for first, end in zip(cuts, cuts[1:], strict=False)
-    )
+    widest_gaps = sorted(range(1, len(spans)), key=lambda index: spans[index - 1][1] - spans[index][0])
+    cuts = sorted({0, *widest_gaps[: MAX_RANGES - 1], len(spans)})
+    ends = ((spans[first][0] - micros(reach), spans[end - 1][1] + micros(reach)) for first, end in pairwise(cuts))
+    ranges = (value.between(literal(max(low, _FIRST)), literal(min(high, _LAST))) for low, high in ends)
     return reduce(or_, ranges, value.isNull() & F.lit(has_null))
 
 

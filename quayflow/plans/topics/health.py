@@ -96,5 +96,5 @@ def stream_disorder_report(
     """Show how many rows of each feed a live job would find late, for each waiting time in use."""
     times = dict.fromkeys((CONTAINER_EVENTS, SHIP_EVENTS, PRODUCT_EVENTS), F.unix_micros("event_time"))
     times[PAYMENTS] = F.col("timestamp_ms").cast("decimal(19,0)") * 1000
-    feeds = {feed.name: read_table(spark, source, feed).withColumn("epoch_micros", time) for feed, time in times.items()}
+    feeds = {feed.name: read_table(spark, source, feed).withColumn("epoch_micros", times[feed]) for feed in times}
     return measure_disorder(feeds, delays)

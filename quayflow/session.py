@@ -40,8 +40,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in this one process and its JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

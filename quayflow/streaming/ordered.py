@@ -205,7 +205,8 @@ class _Ordering:
                 passing = is_after(deadline, before.horizon) & (deadline <= news.horizon)
                 touched = touched.union(past.rows.where(passing).select(self.key))
             touched = batch.cache(touched.distinct())
-            past.opening, past.events = (with_keys_in(rows, touched, [self.key]) for rows in (past.opening, past.events))
+            past.opening = with_keys_in(past.opening, touched, [self.key])
+            past.events = with_keys_in(past.events, touched, [self.key])
         return replace(past, opening=batch.cache(past.opening), events=batch.cache(past.events))
 
     def _recall(self, batch: Batch, like: DataFrame, before: Progress, wanted: Column) -> DataFrame:

@@ -141,7 +141,9 @@ class Run:
             mirrors.append(to_database)
         return Table(self.folder(name), keys, whole, compacts, lookup, mirrors, self.options.file_rows)
 
-    def topic(self, name: str, keys: Sequence[str] = (), *, part: str | None = None, lookup: str | None = None) -> Topic:
+    def topic(
+        self, name: str, keys: Sequence[str] = (), *, part: str | None = None, lookup: str | None = None
+    ) -> Topic:
         """A message output. Queries that share one each write a `part` of it."""
         mirrors = self._console(name)
         if self.options.broker:

@@ -94,8 +94,9 @@ def test_a_lookup_skips_most_of_a_pack(spark, port):
 
 def test_a_stray_value_widens_no_range(spark, port):
     times = inline_table(spark, zip([at(days=-4000), None, *map(at, range(0, 600, 7))]), "time timestamp")
-    probes = inline_table(spark, zip([None, at(days=-4000), at(days=-9), at(-61), at(-60), at(655), at(656)]), "time timestamp")
-    assert rows_of(probes.where(near_values(times, "time", MINUTE))) == list(zip([None, at(days=-4000), at(-60), at(655)]))
+    near, far = [None, at(days=-4000), at(-60), at(655)], [at(days=-9), at(-61), at(656)]
+    probes = inline_table(spark, zip(near + far), "time timestamp")
+    assert rows_of(probes.where(near_values(times, "time", MINUTE))) == list(zip(near))
 
 
 def second_batch(port, name, *columns):

@@ -98,7 +98,8 @@ def test_an_upserted_table_refuses_a_second_row_for_a_key(spark, database):
 
 def test_files_can_be_limited_in_size(port):
     port.publish("shipEvent", *map(str, range(7)))
-    for name, pattern in (("ship_feed_replay", "ship_feed_replay/*/*.parquet"), ("usable_message_archive", "message_archive/*/*/*.json")):
+    files = {"ship_feed_replay": "ship_feed_replay/*/*.parquet", "usable_message_archive": "message_archive/*/*/*.json"}
+    for name, pattern in files.items():
         assert port.run(name, {"file_rows": 1}).count() == len(list(port.output.glob(pattern))) == 7
 
 

@@ -30,7 +30,8 @@ def test_card_scores(port):
 def test_payments_stamped_in_microseconds_count_and_undatable_ones_are_set_aside(port):
     port.send(CARD_RISK)
     stamps = [millis(), millis() * 1000, millis() * 1000 + 1, -millis() * 5000, millis() * 1_000_000]
-    port.send(PAYMENTS, "timestamp_ms city", *zip(stamps, "ABCDE", strict=True), amount=9000.0, card_id="A", customer_id="A")
+    payments = zip(stamps, "ABCDE", strict=True)
+    port.send(PAYMENTS, "timestamp_ms city", *payments, amount=9000.0, card_id="A", customer_id="A")
     scores = port.run("card_fraud_scores").selectExpr("seq", "unix_millis(event_time)", "score")
     assert rows_of(scores) == [(seq, stamp, 40) for seq, stamp in enumerate(stamps[:4], 1)]
     assert rows_of(port.read("card_fraud_scores_undatable_rows"), "timestamp_ms") == [(stamps[4],)]

@@ -55,7 +55,8 @@ def test_json_beyond_the_limits_of_sparks_parser_is_read(spark):
     parsed = with_document(messages(spark, valid + broken)).select("seq", F.col("document").isNotNull())
     assert rows_of(parsed) == [(seq, seq < len(valid)) for seq in range(len(valid + broken))]
     extreme = f'{{"n": 5, "x": 0.5{"0" * 2000}, {name}: {deep}, "name": "é", "t": {digits}}}'
-    assert rows_of(decode_lenient(messages(spark, [extreme]), FIELDS), "name", "n", "x", "time") == [("é", 5, 0.5, None)]
+    decoded = decode_lenient(messages(spark, [extreme]), FIELDS)
+    assert rows_of(decoded, "name", "n", "x", "time") == [("é", 5, 0.5, None)]
 
 
 def test_lenient_decoding_nulls_what_is_wrongly_typed(spark):

@@ -80,7 +80,8 @@ def test_an_event_is_in_six_windows_and_a_spike_needs_over_500(port):
 
 
 def test_a_journey_takes_each_fact_from_its_own_feed(port):
-    events = [("LOAD", "x", at(2)), ("LOAD", "y", at(1)), ("DELIVERED", "z", at(3)), ("SCAN", None, at(3)), (None, "w", None)]
+    events = [("LOAD", "x", at(2)), ("LOAD", "y", at(1)), ("DELIVERED", "z", at(3))]
+    events += [("SCAN", None, at(3)), (None, "w", None)]
     port.send(CONTAINER_EVENTS, "event_type status event_time", *events, container_id="A", location_code="Y")
     port.send(PRODUCT_EVENTS, "container_id product_id", ("A", "P"), ("A", "P"), ("A", None), ("", "Q"))
     port.send(INSPECTION_EVENTS, "inspection_result", ("HELD",), ("FLAGGED",), ("held",), container_id="A")
@@ -94,8 +95,8 @@ def test_a_journey_takes_each_fact_from_its_own_feed(port):
 def test_flagged_cargo_counts_each_product_once_where_it_is_now(port):
     results = [("A", "HELD"), ("A", "FLAGGED"), ("A", "RELEASED"), ("B", "PENDING"), (None, "HELD")]
     port.send(INSPECTION_EVENTS, "container_id inspection_result", *results)
-    scans = [("P", "B", 1, at(1)), ("P", "A", 2, at(1)), ("Q", "A", 4, at(1)), ("R", "B", 8, at(2)), ("R", "A", 8, at(1))]
-    scans += [(None, "A", 16, at(1)), ("S", None, 32, at(1)), ("T", "A", 64, None)]
+    scans = [("P", "B", 1, at(1)), ("P", "A", 2, at(1)), ("Q", "A", 4, at(1)), ("R", "B", 8, at(2))]
+    scans += [("R", "A", 8, at(1)), (None, "A", 16, at(1)), ("S", None, 32, at(1)), ("T", "A", 64, None)]
     port.send(PRODUCT_EVENTS, "product_id container_id quantity event_time", *scans, category="Food")
     assert rows_of(port.run("flagged_cargo_exposure")) == [("RELEASED", "Food", None, 1, 2, 6, None)]
 
@@ -119,7 +120,10 @@ def test_port_metrics_count_ships_once_and_stays_in_whole_hours(port):
     columns = "ship_id total_containers event_type departure_time"
     port.send(SHIP_EVENTS, columns, *reports, arrival_time=at(), event_time=at(119))
     port.send(SHIP_EVENTS, "ship_id is_delete", ("B", True), (None, False), event_time=at(120))
-    assert rows_of(port.run("port_window_metrics")) == [(at(0), at(120), 1, 12, 1, 1), (at(120), at(240), 0, None, None, 0)]
+    assert rows_of(port.run("port_window_metrics")) == [
+        (at(0), at(120), 1, 12, 1, 1),
+        (at(120), at(240), 0, None, None, 0),
+    ]
 
 
 def test_product_totals_by_level_status_and_warehouse(port):
@@ -144,12 +148,16 @@ def test_product_totals_by_level_status_and_warehouse(port):
         (None, at(0), at(10), 2 * most, 3.0, 2, 1, 1.5),
         (None, at(10), at(20), 1, 6.0, 0, 0, 6.0),
     ]
-    assert rows_of(port.run("warehouse_throughput")) == [(" ", at(0), at(300), 1, at(10)), ("UNK", at(0), at(300), 3, at(9))]
+    assert rows_of(port.run("warehouse_throughput")) == [
+        (" ", at(0), at(300), 1, at(10)),
+        ("UNK", at(0), at(300), 3, at(9)),
+    ]
 
 
 def test_the_last_change_to_arrive_replaces_a_ship_whole(port):
-    changes = [("A", False, "Old", at(9)), ("A", False, None, at(1)), ("B", False, "Gone", at(1)), ("B", True, None, None)]
-    changes += [("C", True, None, None), ("C", False, "Back", None), (None, False, "Nobody", at(1))]
+    changes = [("A", False, "Old", at(9)), ("A", False, None, at(1)), ("B", False, "Gone", at(1))]
+    changes += [("B", True, None, None), ("C", True, None, None), ("C", False, "Back", None)]
+    changes += [(None, False, "Nobody", at(1))]
     port.send(SHIP_EVENTS, "ship_id is_delete ship_name event_time", *changes)
     ships = port.run("ship_changelog_snapshot")
     assert rows_of(ships, "ship_id", "last_seq", "ship_name") == [("A", 2, None), ("C", 6, "Back")]
@@ -160,7 +168,8 @@ def test_container_totals_by_window_and_utc_year(port):
     reports = [("A", 1, eve), ("A", 2, at(29)), ("A", 4, at(30)), ("A", 8, None), (None, None, NEW_YEAR)]
     port.send(SHIP_EVENTS, "ship_id total_containers event_time", *reports)
     port.send(SHIP_EVENTS, "ship_id is_delete", ("A", True))
-    assert rows_of(port.run("ship_yearly_containers")) == [(None, 2026, None), ("A", None, 8), ("A", 2025, 1), ("A", 2026, 6)]
+    years = rows_of(port.run("ship_yearly_containers"))
+    assert years == [(None, 2026, None), ("A", None, 8), ("A", 2025, 1), ("A", 2026, 6)]
     windows = port.run("ship_container_windows").where("ship_id = 'A'")
     assert rows_of(windows, "window_seconds", "window_end", "event_year", "total_container") == [
         (30, NEW_YEAR, 2025, 1),
@@ -185,8 +194,8 @@ def test_a_row_is_behind_only_if_its_lag_exceeds_the_delay(port):
 
 
 def test_a_yard_keeps_its_containers_until_they_report_elsewhere(port):
-    events = [("A", "Y1", "IN_PORT", 0.5), ("B", "Y1", "IN_PORT", 1), ("C", "Y1", "IN_PORT", 0), ("C", None, "IN_PORT", 1.5)]
-    events += [("C", None, "DELIVERED", 24.5), (None, "Y1", "IN_PORT", 5)]
+    events = [("A", "Y1", "IN_PORT", 0.5), ("B", "Y1", "IN_PORT", 1), ("C", "Y1", "IN_PORT", 0)]
+    events += [("C", None, "IN_PORT", 1.5), ("C", None, "DELIVERED", 24.5), (None, "Y1", "IN_PORT", 5)]
     columns = "container_id location_code status event_time"
     port.send(CONTAINER_EVENTS, columns, *((*event, at(hours=hours)) for *event, hours in events))
     assert rows_of(port.run("yard_hourly_occupancy")) == [
@@ -216,11 +225,11 @@ def test_a_limit_on_the_gap_includes_its_end(port):
 
 
 def test_written_product_records_are_whole(port):
-    scan = {"product_id": "P", "container_id": "CONT_1", "ship_id": "SHIP_1", "product_name": "Rice", "category": "Food"}
+    scan = {"product_id": "P", "container_id": "CONT_1", "ship_id": "SHIP_1", "product_name": "Rice"}
     scan |= {"weight_kg": 1.0, "status": "UNLOADED", "time_text": "2026-03-07T00:00:00Z", "event_time": at()}
-    port.send(PRODUCT_EVENTS, "quantity", (1,), (0,), destination="W1", **scan)
+    port.send(PRODUCT_EVENTS, "quantity", (1,), (0,), category="Food", destination="W1", **scan)
     port.run("product_quality_gate")
     port.run("product_enrichment")
-    valid, enriched, dead = (port.read(name, "json") for name in ("valid_products", "enriched_products", "dead_letters"))
-    for records in (valid, enriched, dead.select("raw_event.*")):
+    valid, enriched = (port.read(name, "json") for name in ("valid_products", "enriched_products"))
+    for records in (valid, enriched, port.read("dead_letters", "json").select("raw_event.*")):
         assert records.select(PRODUCT_EVENTS.columns).dropna().count() == 1
