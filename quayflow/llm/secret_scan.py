@@ -44,8 +44,8 @@ Span = tuple[str, int, int]
 def secret_spans(text: Column | str) -> Column:
     """An array of the `kind`, `start` and exclusive `end`, in code points, of each secret in a text.
 
-    Spans are ordered by start, then by kind with those of `PATTERNS` first. A pattern's span is its
-    whole match. Spans of different kinds may overlap. A null text has none.
+    Spans are ordered by start, then by kind with those of `PATTERNS` first. An assignment's span is
+    its value, without the name. Spans of different kinds may overlap. A null text has none.
     """
     return map_texts(text, _scan_chunk, "array<struct<kind: string, start: int, end: int>>")
 
@@ -79,8 +79,10 @@ def _scan_chunk(texts: pa.Array) -> pa.ListArray:
 def _matched(text: str) -> Iterator[Span]:
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
-            if kind != "assign" or len(match[1]) >= MIN_ASSIGNED_LENGTH:
+            if kind != "assign":
                 yield kind, *match.span()
+            elif len(match[1]) >= MIN_ASSIGNED_LENGTH:
+                yield kind, *match.span(1)
 
 
 def _confirmed(text: str, wrappings: int = 0) -> Iterator[Span]:

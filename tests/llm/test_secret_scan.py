@@ -53,7 +53,7 @@ PUBLIC_KEY = der(0x30, ALGORITHM, der(3, NOISE[:33]))
 
 def pattern_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span()) for match in re.finditer(assign, text) if len(match[2]) >= 6]
+    found = [("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -128,4 +128,4 @@ def test_lookalikes_are_not_reported(spark):
 def test_redaction_masks_overlapping_spans_once(spark):
     corpus = documents(spark, [(1, f"é token = {'ab' * 12} and AKIA{'X' * 16}!"), (2, "clean"), (3, None)])
     masked = corpus.select("doc_id", redact(F.col("text"), secret_spans("text"), "*"))
-    assert rows_of(masked) == [(1, "é * and *!"), (2, "clean"), (3, None)]
+    assert rows_of(masked) == [(1, "é token = * and *!"), (2, "clean"), (3, None)]
