@@ -22,14 +22,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrays import CHUNK_BYTES, changes, chunks, joined_bytes, lists, offsets, records, runs, sums
+from quayflow.llm.arrays import changes, chunks, joined_bytes, lists, offsets, records, runs, sums
 from quayflow.llm.frames import in_groups
 from quayflow.llm.windows import Windows, cover
 from quayflow.session import materialize
 
 MIN_BYTES = 200
+SHARD_BYTES = 1 << 16
 MERGE_ROWS = 20_000
 
+_SHARDS_PER_BUNDLE = 4
+
 _SPANS = "array<struct<start: long, end: long>>"
 _STRETCHES = "array<struct<key: long, anchor: int, near: int, far: int, rank: int>>"
 _BUNDLE = f"doc_ids array<long>, bounds array<long>, data binary, repeats {_SPANS}, stretches {_STRETCHES}"
@@ -39,7 +42,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = CHUNK_BYTES, merge_rows: int = MERGE_ROWS
+    documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, merge_rows: int = MERGE_ROWS
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, the maximal byte spans `removed`, and the bytes `kept`.
 
@@ -69,7 +72,7 @@ def remove_repeats(
 
 def _pack(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunks(batch["text"], windows.shard_bytes):
+        for chunk in chunks(batch["text"], _SHARDS_PER_BUNDLE * windows.shard_bytes):
             data, bounds = joined_bytes(batch["text"][chunk])
             repeated, stretches = windows.index(data, bounds)
             starts, ends = runs(repeated)
@@ -165,7 +168,8 @@ def _merge(windows: Windows, excerpts: pa.Table) -> pa.Table:
     order = np.lexsort((columns["rank"], windows.shard_of(columns["anchor"] - columns["far"]), columns["bundle"]))
     columns = {name: values[order] for name, values in columns.items()}
     rows, starts, ends = windows.unmatched(*joined_bytes(excerpts["bytes"].take(order).combine_chunks()), columns)
-    return pa.table({"bundle": columns["bundle"][rows], "start": starts, "end": ends}).filter(columns["copies"][rows] == 1)
+    spans = pa.table({"bundle": columns["bundle"][rows], "start": starts, "end": ends})
+    return spans.filter(columns["copies"][rows] == 1)
 
 
 def _cut(windows: Windows, bundle: pa.Table, verdicts: pa.Table) -> pa.Table:

@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from quayflow.llm.arrays import changes
 
 # Two group numbers and a position are sorted as one 63-bit key.
 MAX_BYTES = (1 << 21) - 1
 
-_LANE_BYTES = 16
+_LANE_STEPS = 8
+_BLOCK_BYTES = 64
+
 
+class SuffixArray(NamedTuple):
+    """The starts of the suffixes in sorted `order`, and by start each one's `rank` in that order.
+
+    A suffix shares fewer bytes with any other than the `depth` that sorting it had to look at.
+    """
 
-def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of the suffixes of some bytes in sorted order, and the inverse of that order.
+    order: np.ndarray
+    rank: np.ndarray
+    depth: np.ndarray
+
+
+def suffix_array(data: np.ndarray) -> SuffixArray:
+    """Sort the suffixes of some bytes.
 
     This is the refinement of Larsson and Sadakane, "Faster suffix sorting" (2007). Suffixes are first
     grouped by as many symbols as fit in a key. Each pass then sorts only the groups that are still
@@ -28,50 +43,45 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys <<= symbol_bits
         keys |= symbols[step : step + size]
 
-    # A group is numbered by its first slot, from 1. The empty suffix has 0.
-    suffixes, slots, group_of = np.arange(size), np.arange(1, size + 1), np.zeros(size + 1, np.int32)
+    # A group is numbered by its first slot. The empty suffix has slot 0 to itself.
+    suffixes, slots = np.arange(size), np.arange(1, size + 1)
+    order, group_of, depths = np.empty(size + 1, np.intp), np.zeros(size + 1, np.intp), np.full(size, depth, np.int32)
     while len(slots):
         keys <<= place_bits
         keys |= suffixes
         keys.sort()
-        suffixes = keys & ((1 << place_bits) - 1)
+        order[slots] = suffixes = keys & ((1 << place_bits) - 1)
         keys >>= place_bits
         opens = changes(keys)
-        groups = np.maximum.accumulate(slots * opens)
-        group_of[suffixes] = groups
+        group_of[suffixes] = groups = np.maximum.accumulate(slots * opens)
         tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
         slots, suffixes = slots[tied], suffixes[tied]
-        keys = groups[tied] << place_bits | group_of[suffixes + depth]
-        depth *= 2
-
-    order, rank = np.empty(size, np.intp), group_of[:size].astype(np.intp) - 1
-    order[rank] = np.arange(size)
-    return order, rank
+        keys = groups[tied] << place_bits | group_of[depth:][suffixes]
+        depths[suffixes] = depth = 2 * depth
+    return SuffixArray(order[1:], group_of[:size] - 1, depths)
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, rank: np.ndarray, limit: int) -> np.ndarray:
-    """How many bytes, up to `limit`, each suffix in sorted order shares with the one before it.
+def common_prefixes(data: np.ndarray, suffixes: SuffixArray, wanted: np.ndarray, limit: int) -> np.ndarray:
+    """How many bytes, up to `limit`, the suffixes at ascending places share with their predecessors.
 
     Kasai et al. (2001) visit the suffixes in text order, because each shares at most one byte fewer
-    than the last did. Here the text is cut into short lanes that all take their steps together, and
-    a comparison covers eight bytes.
+    than the one a byte earlier did. Here the places are cut into short lanes that all take their steps
+    together, and a comparison covers a block of bytes.
     """
-    size = len(data)
-    eights = np.ndarray(size + limit, "<u8", np.pad(data, (0, limit + 8)), strides=1).copy()
-    shared, known = np.empty(size, np.int32), np.zeros(-(-size // _LANE_BYTES), np.intp)
-    for step in range(_LANE_BYTES):
-        places, ranks = np.arange(step, size, _LANE_BYTES), rank[step::_LANE_BYTES]
-        others, lengths, lanes = order[ranks - 1], known[: len(places)], np.arange(len(places))
+    blocks = sliding_window_view(np.pad(data, (0, limit + _BLOCK_BYTES)), _BLOCK_BYTES)
+    shared, matched_to = np.empty(len(wanted), np.intp), np.zeros(len(wanted), np.intp)
+    for step in range(min(_LANE_STEPS, len(wanted))):
+        places = wanted[step::_LANE_STEPS]
+        ranks, lanes = suffixes.rank[places], np.arange(len(places))
+        others, lengths = suffixes.order[ranks - 1], np.maximum(matched_to[: len(places)] - places, 0)
         while len(lanes):
-            reached = lengths[lanes]
-            difference = eights[places[lanes] + reached] ^ eights[others[lanes] + reached]
-            reached += np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-            lengths[lanes] = reached
-            lanes = lanes[(difference == 0) & (reached < limit)]
-        lengths = np.minimum(lengths, np.minimum(size - np.maximum(places, others), limit)) * (ranks > 0)
-        shared[step::_LANE_BYTES] = lengths
-        known = np.maximum(lengths - 1, 0)
-    return shared[order]
+            differs = blocks[places[lanes] + lengths[lanes]] != blocks[others[lanes] + lengths[lanes]]
+            ends = differs.any(axis=1)
+            lengths[lanes] += np.where(ends, differs.argmax(axis=1), _BLOCK_BYTES)
+            lanes = lanes[~ends & (lengths[lanes] < limit)]
+        lengths = np.minimum(lengths, np.minimum(len(data) - np.maximum(places, others), limit)) * (ranks > 0)
+        shared[step::_LANE_STEPS], matched_to = lengths, places + lengths
+    return shared
 
 
 def merge_runs(suffixes: np.ndarray, runs: np.ndarray) -> np.ndarray:

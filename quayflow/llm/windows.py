@@ -14,7 +14,15 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quayflow.llm.arrays import changes, runs, span_hashes
-from quayflow.llm.suffixes import MAX_BYTES, as_strings, common_prefixes, merge_runs, neighbour_prefixes, suffix_array
+from quayflow.llm.suffixes import (
+    MAX_BYTES,
+    SuffixArray,
+    as_strings,
+    common_prefixes,
+    merge_runs,
+    neighbour_prefixes,
+    suffix_array,
+)
 
 Columns = dict[str, np.ndarray]
 
@@ -46,11 +54,10 @@ class Windows:
         for start in range(0, len(data) - self.length + 1, self.shard_bytes):
             shard = data[start : start + self.shard_bytes + self.length - 1]
             own = slice(start, start + len(shard) - self.length + 1)
-            order, rank = suffix_array(shard)
-            equal = common_prefixes(shard, order, rank, self.length) == self.length
-            repeated[own], distinct = _repeats(order, equal, fits[own])
+            suffixes = suffix_array(shard)
+            repeated[own], distinct = self._repeats(shard, suffixes, fits[own])
             stretches = self._stretches(shard, distinct)
-            ranks = np.argsort(np.argsort(rank[stretches["anchor"]]))
+            ranks = np.argsort(np.argsort(suffixes.rank[stretches["anchor"]]))
             found.append(stretches | {"anchor": stretches["anchor"] + start, "rank": ranks})
         kinds = {"key": np.int64, "anchor": np.int32, "near": np.int32, "far": np.int32, "rank": np.int32}
         return repeated, {
@@ -98,6 +105,21 @@ class Windows:
         first = stretches["anchor"][forwards[rows]] - self.reach + columns
         return forwards[rows], first, first + ends - starts
 
+    def _repeats(self, shard: np.ndarray, suffixes: SuffixArray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the windows that fit in a text: which occur more than once, and which are the first of their kind."""
+        deep = np.flatnonzero(suffixes.depth > self.length)
+        in_order = np.argsort(suffixes.rank[deep])
+        kinds = np.cumsum(common_prefixes(shard, suffixes, deep, self.length)[in_order] < self.length)
+        usable = np.pad(fits, (0, self.length))[deep[in_order]]
+        kinds, places = kinds[usable], deep[in_order][usable]
+        firsts = np.flatnonzero(changes(kinds))
+        sizes = np.diff(firsts, append=len(kinds))
+        repeated = np.zeros(len(fits), bool)
+        repeated[places[np.repeat(sizes > 1, sizes)]] = True
+        distinct = fits & ~repeated
+        distinct[np.minimum.reduceat(places, firsts)] = True
+        return repeated, distinct
+
     def _stretches(self, shard: np.ndarray, wanted: np.ndarray) -> Columns:
         width = self.length - self.reach
         hashes = span_hashes(shard, slice(-width), slice(width, None))
@@ -110,7 +132,8 @@ class Windows:
         edges = np.flatnonzero(np.append(changes(anchor_of), True))
         filled = np.flatnonzero(wanted[edges[:-1]])
         starts, ends, anchors = edges[filled], edges[filled + 1], anchor_of[edges[filled]]
-        return {"key": hashes[anchors].view(np.int64), "anchor": anchors, "near": anchors - ends + 1, "far": anchors - starts}
+        keys = hashes[anchors].view(np.int64)
+        return {"key": keys, "anchor": anchors, "near": anchors - ends + 1, "far": anchors - starts}
 
 
 def cover(starts: np.ndarray, ends: np.ndarray, size: int, weights: np.ndarray | int = 1) -> np.ndarray:
@@ -119,17 +142,3 @@ def cover(starts: np.ndarray, ends: np.ndarray, size: int, weights: np.ndarray |
     np.add.at(steps, starts, weights)
     np.add.at(steps, ends, -weights)
     return np.cumsum(steps, out=steps)[:-1] > 0
-
-
-def _repeats(order: np.ndarray, equal: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the windows that fit in a text: which occur more than once, and which are the first of their kind."""
-    slots = np.flatnonzero(equal | np.append(equal[1:], False))
-    kinds, places = np.cumsum(~equal[slots]), order[slots]
-    kinds, places = kinds[fits[places]], places[fits[places]]
-    firsts = np.flatnonzero(changes(kinds))
-    sizes = np.diff(firsts, append=len(kinds))
-    repeated = np.zeros(len(fits), bool)
-    repeated[places[np.repeat(sizes > 1, sizes)]] = True
-    distinct = fits & ~repeated
-    distinct[np.minimum.reduceat(places, firsts)] = True
-    return repeated, distinct
