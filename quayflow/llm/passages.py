@@ -63,7 +63,7 @@ def remove_repeats(
     # equal excerpts can shrink to one on the way, and nobody needs to be told.
     first, last = (F.col("anchor").cast("long") - F.col(offset) for offset in ("far", "near"))
     sent = excerpts.select("bundle", first.alias("start"), (last + 1).alias("end"), F.lit(1).alias("weight"))
-    verdicts = sent.unionByName(unmatched.withColumn("weight", F.lit(-1)))
+    verdicts = sent.unionByName(_store_and_free(unmatched, "unmatched").withColumn("weight", F.lit(-1)))
 
     reunited = bundles.drop("stretches").groupBy("bundle").cogroup(verdicts.groupBy("bundle"))
     result = f"doc_id long, n_bytes long, removed {_SPANS}, kept binary"
