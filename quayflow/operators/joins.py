@@ -125,6 +125,8 @@ def interval_anti_join(rows: DataFrame, others: DataFrame, key: str, within: tim
         others.select(key, time, F.explode(F.lit([0, 1])).alias("step"))
         .groupBy(key, (period_number(time, width) - step).alias("_bucket"))
         .agg(F.max(F.when(step == 0, time)).alias("_before"), F.min(F.when(step == 1, time)).alias("_after"))
+        # Spark splits a hot bucket only if the join does not read straight from the aggregate.
+        .hint("rebalance")
     )
     is_matched = (F.col("_before") >= earliest) | (F.col("_after") <= last)
     placed = rows.withColumn("_bucket", period_number(earliest, width))

@@ -17,6 +17,7 @@ from quayflow.sources.tables import read_table
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.ordered import Stretch, in_event_order
+from quayflow.streaming.progress import ProgressLog, is_after
 from quayflow.streaming.run import Run
 
 _CONTAINER = ["container_id"]
@@ -196,15 +197,21 @@ def yard_delivery_kpis(
     table = run.table(keys=["metric", "yard", "window_start"], compacts=True)
     history = run.state("steps", lookup="container_id")
     sums = run.state("pair-totals", _PAIR_GROUP, lookup="window_start")
+    late = run.table("yard_delivery_kpis_late_rows")
+    progress = ProgressLog(run.marks("progress"), delay)
 
     def step(batch: Batch) -> Deliveries:
-        fresh = batch.append(history, batch.rows)
+        before = progress.before(batch)
+        is_late = ~is_after(F.col("event_time"), before.settled if options.live else None)
+        fresh = batch.append(history, batch.rows.where(~is_late))
+        progress.after(batch, before, fresh)
         earlier = batch.stored_for(history, fresh, fresh, _CONTAINER)
         steps = fresh.withColumn("fresh", F.lit(True)).union(earlier.withColumn("fresh", F.lit(False)))
         totals = batch.cache(batch.accumulate(sums, pair_totals(steps, size, limit, F.col("fresh"))))
-        return {sums: totals, table: delivery_metrics(totals)}
+        set_aside = {late: batch.rows.where(is_late)} if options.live else {}
+        return {sums: totals, table: delivery_metrics(totals), **set_aside}
 
-    run.process(run.on_time(moves_and_deliveries(run.stream(CONTAINER_EVENTS), "LOAD", "UNLOAD"), delay), step)
+    run.process(moves_and_deliveries(run.stream(CONTAINER_EVENTS), "LOAD", "UNLOAD"), step)
     return run.result(table)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import MAX_EPOCH_MILLIS, SECOND, from_epoch_millis
+from quayflow.functions.times import DAY, MAX_EPOCH_MILLIS, SECOND, from_epoch_millis, shift
 from quayflow.sources.feeds import PAYMENTS
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.run import Run
@@ -16,26 +18,31 @@ FRAUD_AMOUNT = 1000.0
 # How long live jobs wait for late payments.
 PAYMENT_DELAY = 5 * SECOND
 
+_MAX_LEAD = 365 * DAY
+
 
 def with_event_time(payments: DataFrame) -> DataFrame:
     """Add `event_time`, from the epoch milliseconds that payments carry."""
     return payments.withColumn("event_time", from_epoch_millis(F.col("timestamp_ms")))
 
 
-def payment_stream(run: Run) -> DataFrame:
-    """The payments for a job that goes by event time.
+def payment_stream(run: Run, delay: timedelta | None) -> DataFrame:
+    """The dated payments, for a job that goes by event time and waits `delay` for late ones.
 
     Those whose `timestamp_ms` no timestamp can hold have no place in it, and a query of their own
-    writes them to the output `<job>_undatable_rows`.
+    writes them to the output `<job>_undatable_rows`. So it does, when the job waits only so long, with
+    those stamped far ahead of their receipt, behind which all further payments would be late.
     """
     table, millis = run.table(f"{run.name}_undatable_rows"), F.col("timestamp_ms")
+    is_datable = millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
+    if run.options.live and delay is not None:
+        is_datable &= millis <= F.unix_millis(shift("received_at", _MAX_LEAD))
 
     def set_aside(batch: Batch) -> Deliveries:
-        return {table: batch.rows} if batch.cache(batch.rows).count() else {}
+        return {table: batch.rows} if batch.rows.count() else {}
 
-    undatable = run.stream(PAYMENTS).where((millis > MAX_EPOCH_MILLIS) | (millis < -MAX_EPOCH_MILLIS))
-    run.process(undatable, set_aside, name="undatable")
-    return run.stream(PAYMENTS)
+    run.process(run.stream(PAYMENTS).where(~is_datable), set_aside, name="undatable")
+    return run.stream(PAYMENTS).where(is_datable)
 
 
 def payments_of(payments: DataFrame, holder: str) -> DataFrame:

@@ -168,7 +168,7 @@ def card_fraud_scores(
         stretch.batch.cache(scores)
         return {topic: scores.where(F.col("status") == status) for status, topic in topics.items()}
 
-    payments = payments_of(payment_stream(run), "card_id")
+    payments = payments_of(payment_stream(run, delay), "card_id")
     in_event_order(run, payments, step, delay, key="card_id", memory=rules.history, recall_from=list(topics.values()))
     run.execute()
     return topics["FRAUD"].read().union(topics["LEGIT"].read())
@@ -189,13 +189,17 @@ def card_rule_alerts(
     def step(stretch: Stretch) -> Deliveries:
         return {table: explain_violations(stretch.rows, rules, only=F.col("fresh"))}
 
-    in_event_order(run, payments_of(payment_stream(run), "card_id"), step, delay, key="card_id", memory=rules.history)
+    payments = payments_of(payment_stream(run, delay), "card_id")
+    in_event_order(run, payments, step, delay, key="card_id", memory=rules.history)
     return run.result(table)
 
 
 def card_daily_review_queue(
     spark: SparkSession, source: str, *, top: int = 20, rules: CardRules = CardRules()
 ) -> DataFrame:
-    """Rank each day's most suspicious cards by their fraud scores, for manual review."""
+    """Rank each day's most suspicious cards by their fraud scores, for manual review.
+
+    A payment whose `timestamp_ms` no timestamp can hold falls on no day.
+    """
     scores = score_payments(payments_of(read_table(spark, source, PAYMENTS), "card_id"), rules)
     return with_risk(rank_cards(scores, top), read_table(spark, source, CARD_RISK)).drop("risk")

@@ -90,7 +90,7 @@ def account_fraud_alerts(
     """
     run = Run(spark, "account_fraud_alerts", source, options)
     topic = run.topic("fraud_alerts", ["alert_rule", "account_id", "window_start"])
-    payments = run.timed(with_event_time(payment_stream(run)), delay)
+    payments = run.timed(with_event_time(payment_stream(run, delay)), delay)
     run.send(account_alerts(payments, rules), topic, "update")
     return run.result(topic)
 
@@ -111,6 +111,6 @@ def customer_fraud_alerts(
     def step(stretch: Stretch) -> Deliveries:
         return {table: customer_alerts(stretch.rows, rules).where("fresh").select(*columns)}
 
-    payments = payments_of(payment_stream(run), "customer_id")
+    payments = payments_of(payment_stream(run, delay), "customer_id")
     in_event_order(run, payments, step, delay, key="customer_id", memory=rules.rapid_span + SECOND)
     return run.result(table)

@@ -102,7 +102,7 @@ def high_risk_ratio(
         counts = stretch.batch.accumulate(table, count_high_risk(stretch.rows.where(is_complete), listed, size))
         return {table: counts.withColumn("fraud_ratio", F.col("high_risk_txns") / F.col("total_txns"))}
 
-    payments = with_event_time(payment_stream(run)).select("card_id", "event_time")
+    payments = with_event_time(payment_stream(run, delay)).select("card_id", "event_time")
     in_event_order(run, payments, step, delay, adds_up=True)
     return run.result(table)
 
@@ -118,7 +118,7 @@ def fraud_genuine_windows(
 ) -> DataFrame:
     """Compare fraudulent and genuine payment counts in windows of event time."""
     run = Run(spark, "fraud_genuine_windows", source, options)
-    payments = run.timed(with_event_time(payment_stream(run)), delay)
+    payments = run.timed(with_event_time(payment_stream(run, delay)), delay)
     return run.windows(compare_labels(payments, size, limit))
 
 

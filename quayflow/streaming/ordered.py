@@ -161,8 +161,10 @@ class _Ordering:
             arrived = arrived.union(batch.stored(self.held, arrived))
         if before.is_final or (self.records and before.unsettled_since > batch.first):
             opening = self.kept.read_like(arrived, before.unsettled_since - 1, before.unsettled_since)
-        stores = self.history and self.log.delay is None
-        arrived = batch.append(self.history, arrived) if stores else batch.cache(arrived)
+        if self.log.delay is not None:
+            batch.cache(arrived)
+        elif self.history:
+            arrived = batch.append(self.history, arrived)
         after = self.log.after(batch, before, arrived)
 
         timeless = arrived.where(time.isNull())

@@ -81,8 +81,8 @@ class ProgressLog:
 
     marks: Marks
     delay: timedelta | None
-    sides: Sequence[str]
-    takes_snapshots: bool
+    sides: Sequence[str] = ()
+    takes_snapshots: bool = False
 
     def before(self, batch: Batch) -> Progress:
         """The progress that a batch starts from."""

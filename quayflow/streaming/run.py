@@ -108,13 +108,6 @@ class Run:
             raise ValueError(f"{self.checkpoint} has forgotten closed windows; resume it live and with a delay")
         return rows
 
-    def on_time(self, rows: DataFrame, delay: timedelta | None) -> DataFrame:
-        """The rows without those that a live run finds more than `delay` late."""
-        if not self.options.live or delay is None:
-            return rows
-        # Only a stateful operator acts on the watermark, and `seq` has no duplicates to drop.
-        return self.timed(rows, delay).dropDuplicates(["seq", "event_time"])
-
     def table(
         self,
         name: str | None = None,

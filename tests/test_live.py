@@ -76,6 +76,14 @@ def test_ordered_jobs_sort_rows_within_the_delay_and_set_aside_later_ones(port):
     assert rows_of(port.read("card_fraud_scores_late_rows"), "event_time") == [(at(2.999),)]
 
 
+def test_a_payment_stamped_in_microseconds_makes_no_other_late(port):
+    for stamps in ([millis(0), millis(1) * 1000], [millis(20), millis(60)]):
+        port.send(PAYMENTS, "timestamp_ms", *zip(stamps), card_id="A")
+        scores = port.run_live("card_fraud_scores")
+    assert rows_of(scores, "seq") == [(1,), (3,)]
+    assert rows_of(port.read("card_fraud_scores_undatable_rows"), "seq") == [(2,)]
+
+
 def test_an_idle_card_is_forgotten(port):
     port.send(PAYMENTS, "card_id timestamp_ms", ("idle", millis(0)), ("recent", millis(1)), ("new", millis(606)))
     assert port.run_live("card_fraud_scores").count() == 2
@@ -85,8 +93,9 @@ def test_an_idle_card_is_forgotten(port):
 def test_delivery_metrics_leave_out_a_move_that_comes_too_late(port):
     for step in (("LOAD", None, at(0)), ("SCAN", "DELIVERED", at(50)), ("LOAD", None, at(42)), ("LOAD", None, at(1))):
         port.send(CONTAINER_EVENTS, "event_type status event_time", step, container_id="A")
-        metrics = port.run_live("yard_delivery_kpis")
+        metrics = (port.run if step[2] == at(0) else port.run_live)("yard_delivery_kpis")
     assert rows_of(metrics, "metric", "metric_value") == [("TURNAROUND", 29.0)]
+    assert rows_of(port.read("yard_delivery_kpis_late_rows"), "event_time") == [(at(1),)]
 
 
 def test_a_deadline_passes_on_other_containers_events(port):

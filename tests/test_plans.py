@@ -13,6 +13,7 @@ from quayflow.plans.payments.basics import with_event_time
 from quayflow.plans.payments.monitoring import count_high_risk
 from quayflow.sources.feeds import CARD_RISK, PAYMENTS
 from quayflow.sources.tables import read_table
+from quayflow.streaming.settings import stream_settings
 
 
 @pytest.fixture
@@ -67,6 +68,11 @@ def test_the_review_queue_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of("card_daily_review_queue"))
 
 
+def test_a_cached_backlog_is_compressed(spark):
+    with stream_settings(spark, on_local_disk=False):
+        assert spark.conf.get("spark.sql.inMemoryColumnarStorage.compressed") == "true"
+
+
 def test_working_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = session.materialize(spark.range(3), "numbers").inputFiles()
