@@ -23,7 +23,7 @@ from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.ordered import Stretch, in_event_order
 from quayflow.streaming.run import Run
 
-_DIGITS_PER_LANE = 10
+_BITS_PER_LANE = 32
 
 
 def measure_port(changelog: DataFrame, size: timedelta) -> DataFrame:
@@ -114,10 +114,10 @@ def cargo_per_call(changelog: DataFrame, events: DataFrame) -> DataFrame:
     calls = materialize(last_reports.drop("seq"), "calls")
 
     # Running totals are subtracted, which only decimals do exactly. Weights of very different sizes
-    # are totalled in lanes of their own, each scaled to fit a decimal. All usual weights share lane 0.
+    # are totalled in lanes of their own, each scaled by a power of two to fit. Usual weights share lane 0.
     weight = F.col("weight_kg")
-    magnitude = F.coalesce(F.floor((F.log10(F.abs(weight)) + 3) / _DIGITS_PER_LANE), F.lit(0))
-    root_of_scale = F.pow(10, F.col("lane.magnitude") * _DIGITS_PER_LANE / 2)
+    magnitude = F.coalesce(F.floor((F.log2(F.abs(weight)) + 6) / _BITS_PER_LANE), F.lit(0))
+    root_of_scale = F.pow(2, F.col("lane.magnitude") * _BITS_PER_LANE / 2)
     measures = {
         "loads": F.col("is_load").cast("int"),
         "unloads": (~F.col("is_load")).cast("int"),
