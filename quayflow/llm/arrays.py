@@ -66,6 +66,12 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
+def tally_pairs(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As `tally`, for pairs of row or column numbers."""
+    pairs, counts = tally(ones << 32 | others)
+    return *np.divmod(pairs, 1 << 32), counts
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit values in which every input bit reaches every output bit."""
     for multiplier in _MIXERS:
@@ -129,11 +135,10 @@ class Words:
         self.bounds = np.searchsorted(self.starts, characters.bounds)
         self._text = characters.text
 
-    def of_text(self, index: int) -> list[str]:
-        """The words of one text, spelled out."""
-        own = slice(*self.bounds[index : index + 2])
-        spans = zip(self.starts[own].tolist(), self.ends[own].tolist(), strict=True)
-        return [self._text[start:end] for start, end in spans]
+    def spelled(self, which: slice) -> tuple[str, ...]:
+        """A run of the words, as strings."""
+        spans = zip(self.starts[which].tolist(), self.ends[which].tolist(), strict=True)
+        return tuple(self._text[start:end] for start, end in spans)
 
 
 class HashIndex:

@@ -13,7 +13,6 @@ item can lack, so the search misses nothing. Candidates are verified on the shin
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrays import Characters, HashIndex, Words, chunks, lists, owners, span_hashes, tally
+from quayflow.llm.arrays import Characters, HashIndex, Words, chunks, lists, owners, span_hashes, tally_pairs
 from quayflow.llm.frames import identity, lookup_side, map_texts, share
 from quayflow.session import materialize
 
@@ -35,60 +34,73 @@ _LEAST_HITS = 3
 _MATCHES = "array<struct<item_id: long, containment: double>>"
 
 
+class _Shingles:
+    """The `hashes` of the shingles of a chunk of texts, with `bounds` between the texts."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        self._words, self._width = Words(Characters(texts)), width
+        rows, hashes = owners(self._words.bounds), span_hashes(self._words.hashes, slice(-width), slice(width, None))
+        self._firsts = np.flatnonzero(rows[: len(hashes)] == rows[width - 1 :])
+        self.rows, self.hashes = rows[self._firsts], hashes[self._firsts]
+        self.bounds = np.searchsorted(self.rows, np.arange(len(texts) + 1))
+
+    def spelled(self, row: int, among: np.ndarray) -> set[tuple[str, ...]]:
+        """The words of those shingles of one text whose hashes are `among` the given ones."""
+        own = slice(*self.bounds[row : row + 2])
+        firsts = self._firsts[own][np.isin(self.hashes[own], among)]
+        return {self._words.spelled(slice(first, first + self._width)) for first in firsts}
+
+
 class _ItemIndex:
     """The sketches of a block of items, and their texts for verification."""
 
     def __init__(self, items: pa.Table, width: int, threshold: float):
         self.ids, self.texts = (column.combine_chunks() for column in items.columns)
         self.width, self.threshold = width, threshold
-        sketches, needed = [np.empty(0, np.uint64)], []
-        for shingles in self._shingle_hashes_by_item():
-            partition_bound = 1 << max(len(shingles) - 1, 0).bit_length()
-            sketches.append(shingles[: self._may_lack(partition_bound) + _LEAST_HITS])
-            needed.append(len(sketches[-1]) - self._may_lack(len(shingles)))
-        values = np.concatenate(sketches)
+        sketches, needed = [], []
+        for chunk in chunks(self.texts):
+            shingles = _Shingles(self.texts[chunk], width)
+            for ascending in map(np.unique, np.split(shingles.hashes, shingles.bounds[1:-1])):
+                sketches.append(ascending[: self._sketch_length(_partition_bound(len(ascending)))])
+                needed.append(len(sketches[-1]) - self._may_lack(len(ascending)))
+        values = np.concatenate([np.empty(0, np.uint64), *sketches])
         order = np.argsort(values)
         self.values, self.needed = HashIndex(values[order]), np.array(needed, int)
-        self.item_of_value = np.repeat(np.arange(len(needed)), [len(sketch) for sketch in sketches[1:]])[order]
+        self.item_of_value = np.repeat(np.arange(len(sketches)), list(map(len, sketches)))[order]
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the items it contains."""
-        words, rows, matches = Words(Characters(texts)), [], []
-        candidate_rows, candidate_items = self._candidates(words)
+        shingles, rows, matches = _Shingles(texts, self.width), [], []
+        candidate_rows, candidate_items = self._candidates(shingles)
         for row in np.unique(candidate_rows):
-            present = self._shingles(words.of_text(row))
-            for item in candidate_items[candidate_rows == row]:
-                wanted = self._shingles(Words(Characters(self.texts[item : item + 1])).of_text(0))
-                shared = len(wanted & present)
-                if len(wanted) - shared <= self._may_lack(len(wanted)):
+            items = candidate_items[candidate_rows == row]
+            sought = _Shingles(self.texts.take(items), self.width)
+            present = shingles.spelled(row, sought.hashes)
+            for number, item in enumerate(items):
+                wanted = sought.spelled(number, sought.hashes)
+                if len(wanted - present) <= self._may_lack(len(wanted)):
                     rows.append(row)
-                    matches.append((self.ids[item].as_py(), shared / len(wanted)))
+                    matches.append((self.ids[item].as_py(), len(wanted & present) / len(wanted)))
         fields = pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])
         return lists(pa.array(matches, fields), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
-    def _candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        rows, hashes = self._shingle_hashes(words)
-        places, values = self.values.find(hashes)
-        distinct_hits = np.unique(rows[places] << 32 | values)
-        pairs, hits = tally(distinct_hits >> 32 << 32 | self.item_of_value[distinct_hits & 0xFFFFFFFF])
-        return np.divmod(pairs[hits >= self.needed[pairs & 0xFFFFFFFF]], 1 << 32)
+    def _candidates(self, shingles: _Shingles) -> tuple[np.ndarray, np.ndarray]:
+        """The texts and items such that the text has enough of the item's sketch."""
+        places, values = self.values.find(shingles.hashes)
+        rows, values, _ = tally_pairs(shingles.rows[places], values)
+        rows, items, hits = tally_pairs(rows, self.item_of_value[values])
+        return rows[hits >= self.needed[items]], items[hits >= self.needed[items]]
+
+    def _sketch_length(self, partition_bound: int) -> int:
+        return self._may_lack(partition_bound) + _LEAST_HITS
 
     def _may_lack(self, size: int) -> int:
         return size - math.ceil(round(self.threshold * size, 9))
 
-    def _shingles(self, words: list[str]) -> set[tuple[str, ...]]:
-        return set(zip(*(words[start:] for start in range(self.width)), strict=False))
 
-    def _shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        rows, firsts, lasts = owners(words.bounds), slice(-self.width), slice(self.width, None)
-        hashes = span_hashes(words.hashes, firsts, lasts)
-        in_one_text = rows[: len(hashes)] == rows[self.width - 1 :]
-        return rows[: len(hashes)][in_one_text], hashes[in_one_text]
-
-    def _shingle_hashes_by_item(self) -> Iterator[np.ndarray]:
-        for chunk in chunks(self.texts):
-            rows, hashes = self._shingle_hashes(Words(Characters(self.texts[chunk])))
-            yield from map(np.unique, np.split(hashes, np.searchsorted(rows, range(1, chunk.stop - chunk.start))))
+def _partition_bound(size: int) -> int:
+    """The greatest size in an item's partition. Each partition reaches twice as far as the one before."""
+    return 1 << max(size - 1, 0).bit_length()
 
 
 def find_leaks(

@@ -29,6 +29,7 @@ from quayflow.llm.arrays import (
     runs,
     span_hashes,
     tally,
+    tally_pairs,
 )
 from quayflow.llm.frames import collect_examples, labelled_sample, map_texts
 from quayflow.session import materialized
@@ -72,7 +73,7 @@ class _Sentences:
     def cues(self, vocabulary: HashIndex) -> tuple[np.ndarray, np.ndarray]:
         """Each sentence with each cue of the vocabulary in it, once, in the order of the sentences."""
         places, cues = vocabulary.find(self.forms.ravel())
-        return np.divmod(np.unique(self.of_word.take(places, mode="wrap") << 32 | cues), 1 << 32)
+        return tally_pairs(self.of_word.take(places, mode="wrap"), cues)[:2]
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,7 @@ def _share_blame(
     exposure = np.bincount(cues, minlength=width) + doubt
 
     # Cues start with the more weight the more surely their documents are toxic.
-    users, used = np.divmod(np.unique(rows << 32 | cues), 1 << 32)
+    users, used, _ = tally_pairs(rows, cues)
     sureness = np.bincount(used, labels[users], width) / (np.bincount(used, minlength=width) + 3)
     weights, leak = sureness**2 / 2, 0.01
     for _ in range(steps):
