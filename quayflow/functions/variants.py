@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 
 from quayflow.functions.times import parse_instant
 
+# The JSON types, by the first letters of Spark's names for them.
+_TYPE_NAMES = {
+    "STR": "string",
+    "BIG": "integer",
+    "DEC": "decimal",
+    "DOU": "decimal",
+    "BOO": "boolean",
+    "ARR": "array",
+    "OBJ": "object",
+}
+
 
 def member(document: Column, name: str) -> Column:
     """A top-level member, by its case-sensitive name; null if it is absent."""
@@ -22,6 +33,13 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
+def json_type(value: Column) -> Column:
+    """'string', 'integer', 'decimal', 'boolean', 'null', 'array' or 'object'. Integers end at 64 bits."""
+    kind = F.substring(F.schema_of_variant(value), 1, 3)
+    names = F.create_map(*(F.lit(word) for pair in _TYPE_NAMES.items() for word in pair))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("null"))
+
+
 def as_string(value: Column) -> Column:
     """A JSON string, unescaped."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

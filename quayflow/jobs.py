@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from quayflow.plans.containers import deliveries, presence, traffic, weights
 from quayflow.plans.inspections import clearance, results
 from quayflow.plans.landside import shifts, trucks
-from quayflow.plans.payments import cards, chargebacks, holders, hot_spots, monitoring, networks, resends
+from quayflow.plans.payments import backtest, cards, chargebacks, holders, hot_spots, monitoring, networks, resends
 from quayflow.plans.port import feeds, tracking
 from quayflow.plans.products import catalog, current, matching, quality, totals
-from quayflow.plans.retail import interests, inventory, mall, tastes
-from quayflow.plans.ships import calls, changelog, loads
+from quayflow.plans.retail import funnel, interests, inventory, mall, tastes
+from quayflow.plans.ships import berths, calls, changelog, loads
 from quayflow.plans.text import counts
-from quayflow.plans.topics import flights, health, ingest
+from quayflow.plans.topics import drift, flights, health, ingest
 
 Job = Callable[..., DataFrame]
 
@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
         cards.card_fraud_scores,
         cards.card_rule_alerts,
         cards.card_daily_review_queue,
+        backtest.fraud_threshold_backtest,
         chargebacks.chargeback_model_scores,
         holders.account_fraud_alerts,
         holders.customer_fraud_alerts,
@@ -77,6 +78,7 @@ JOBS: dict[str, Job] = {
         totals.product_category_upserts,
         totals.warehouse_throughput,
         totals.product_on_time_totals,
+        funnel.user_session_funnel,
         interests.category_recommendations,
         inventory.inventory_feed_ingest,
         inventory.inventory_movements,
@@ -86,6 +88,7 @@ JOBS: dict[str, Job] = {
         mall.mall_daily_sales,
         mall.mall_late_day_restatement,
         tastes.learned_item_recommendations,
+        berths.berth_daily_utilization,
         calls.port_window_metrics,
         calls.berth_window_stats,
         calls.berth_yearly_stats,
@@ -102,6 +105,7 @@ JOBS: dict[str, Job] = {
         loads.ship_container_windows,
         counts.sentence_counts,
         counts.word_counts,
+        drift.topic_schema_drift,
         flights.flight_feed_ingest,
         flights.airline_flight_counts,
         health.ship_feed_json_audit,

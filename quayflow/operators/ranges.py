@@ -32,13 +32,25 @@ def near_values(rows: DataFrame, column: str, reach: timedelta = timedelta(0)) -
             return F.lit(True)
         return value.isin([known for known in listed if known is not None]) | (value.isNull() & F.lit(None in listed))
 
-    number, literal = (F.unix_micros(value), instant) if kind == "timestamp" else (value, F.lit)
-    spans, has_null = _occupied(rows.select(number.alias("number")), micros(MINUTE) if kind == "timestamp" else 1)
+    ranges, has_null = _ranges(rows, column, reach)
+    return reduce(or_, (value.between(low, high) for low, high in ranges), value.isNull() & F.lit(has_null))
+
+
+def spanning_times(times: DataFrame, start: str, end: str, reach: timedelta = timedelta(0)) -> Column:
+    """A filter that passes at least the spans, from `start` to `end`, within `reach` of a column of times."""
+    ranges, _ = _ranges(times.toDF("time"), "time", reach)
+    return reduce(or_, ((F.col(end) >= low) & (F.col(start) <= high) for low, high in ranges), F.lit(False))
+
+
+def _ranges(rows: DataFrame, column: str, reach: timedelta) -> tuple[list[tuple[Column, Column]], bool]:
+    """The literal ends of a few ranges that cover a column of times or integers, and whether it has a null."""
+    is_time = dict(rows.dtypes)[column] == "timestamp"
+    number, literal = (F.unix_micros(column), instant) if is_time else (F.col(column), F.lit)
+    spans, has_null = _occupied(rows.select(number.alias("number")), micros(MINUTE) if is_time else 1)
     widest_gaps = sorted(range(1, len(spans)), key=lambda index: spans[index - 1][1] - spans[index][0])
     cuts = sorted({0, *widest_gaps[: MAX_RANGES - 1], len(spans)})
     ends = ((spans[first][0] - micros(reach), spans[end - 1][1] + micros(reach)) for first, end in pairwise(cuts))
-    ranges = (value.between(literal(max(low, _FIRST)), literal(min(high, _LAST))) for low, high in ends)
-    return reduce(or_, ranges, value.isNull() & F.lit(has_null))
+    return [(literal(max(low, _FIRST)), literal(min(high, _LAST))) for low, high in ends], has_null
 
 
 def _occupied(numbers: DataFrame, grain: int) -> tuple[list[tuple[int, int]], bool]:

@@ -14,6 +14,8 @@ from quayflow.operators.timeline import Timeline, following, greatest, previous,
 
 EVENT_ORDER = ("event_time", "seq")
 
+_END_OF_TIME = (1 << 63) - 1
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], opening: DataFrame | None = None
@@ -52,13 +54,22 @@ def with_trailing_count(
 ) -> Timeline:
     """Add the number of the key's rows, up to this one, that are at most `span` older.
 
+    With `distinct_times`, rows of equal time count once.
+    """
+    return with_count_within(rows, keys, name, F.unix_micros(time), micros(span), distinct_times=distinct_times)
+
+
+def with_count_within(
+    rows: DataFrame, keys: Sequence[str], name: str, time: Column, span: int, *, distinct_times: bool = False
+) -> Timeline:
+    """As `with_trailing_count`, for a time and a span that are integers in any one unit.
+
     Each row adds one at its time and takes one away when its span is over, so a running total
     gives the count. A range frame would count the whole span again for every row.
-    With `distinct_times`, rows of equal time count once.
     """
     marks = rows.withColumn("_expires", F.explode(F.array(F.lit(False), F.lit(True))))
     expires = F.col("_expires")
-    marks = marks.withColumn("_at", F.unix_micros(time) + F.when(expires, micros(span)).otherwise(0))
+    marks = marks.withColumn("_at", F.when(expires, F.least(time, F.lit(_END_OF_TIME - span)) + span).otherwise(time))
     timeline = Timeline.of(marks, keys, ["_at", "_expires", "seq"])
     change = F.when(expires, -1).otherwise(1)
     if distinct_times:

@@ -67,8 +67,12 @@ class CardRules:
     def distance_from(self, before: Column) -> Column:
         """The kilometres from the payment before, if that was recent and in another known place."""
         is_recent = F.col("event_time") <= shift(before["event_time"], self.travel_span)
-        ends = (locate(code, self.places) for code in (before["location_code"], F.col("location_code")))
-        return F.when(is_recent & (before["location_code"] != F.col("location_code")), great_circle_km(*ends))
+        return F.when(is_recent, self.kilometres_from(before["location_code"]))
+
+    def kilometres_from(self, origin: Column) -> Column:
+        """How far a payment is from another location code, if both places are known."""
+        ends = (locate(code, self.places) for code in (origin, F.col("location_code")))
+        return F.when(origin != F.col("location_code"), great_circle_km(*ends))
 
     def verdicts(self, is_rapid: Column) -> dict[str, Column]:
         """Whether a payment with its `distance_km` breaks each rule."""
@@ -78,6 +82,10 @@ class CardRules:
             "IMPOSSIBLE_TRAVEL": F.col("distance_km") > self.travel_km,
         }
 
+    def score(self, is_rapid: Column) -> Column:
+        """The points for the rules that a payment breaks by its `verdicts`."""
+        return sum(F.when(broken, POINTS[rule]).otherwise(0) for rule, broken in self.verdicts(is_rapid).items())
+
 
 def _sighting() -> Column:
     return F.struct("event_time", "location_code")
@@ -92,8 +100,7 @@ def score_payments(payments: DataFrame, rules: CardRules) -> DataFrame:
     rows = Timeline.of(payments, _CARD, EVENT_ORDER).lags(_sighting(), earlier).rows
     before, first_of_run = F.col(earlier[0]), F.col(earlier[-1])
     is_rapid = F.col("event_time") <= shift(first_of_run["event_time"], rules.velocity_span)
-    points = (F.when(broken, POINTS[rule]).otherwise(0) for rule, broken in rules.verdicts(is_rapid).items())
-    scored = rows.withColumn("distance_km", rules.distance_from(before)).withColumn("score", sum(points))
+    scored = rows.withColumn("distance_km", rules.distance_from(before)).withColumn("score", rules.score(is_rapid))
     return scored.select(
         *payments.columns,
         "score",

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from quayflow.functions.numbers import ratio_half_even, truncated_div, truncated_mean
 from quayflow.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, units_between, utc_year
 from quayflow.operators.joins import range_totals
-from quayflow.operators.keyed import last_per_key, sum_per_key
+from quayflow.operators.keyed import sum_per_key
 from quayflow.operators.sequences import first_open_cycles, still_open
 from quayflow.operators.windows import by_window, distinct_in_window, leading, named, time_window
-from quayflow.plans.ships.reports import reports, stay
+from quayflow.plans.ships.reports import finished_calls, reports, stay
 from quayflow.session import materialize
 from quayflow.sinks.messages import DELETED
 from quayflow.sources.feeds import CONTAINER_EVENTS, SHIP_EVENTS
@@ -106,12 +106,7 @@ def turnarounds(cycles: DataFrame) -> DataFrame:
 
 def cargo_per_call(changelog: DataFrame, events: DataFrame) -> DataFrame:
     """Per finished call, as last reported: the loads, unloads and weight handled while it lasted."""
-    departures = reports(changelog, "DEPARTURE").where(
-        F.col("ship_id").isNotNull() & (F.col("departure_time") > F.col("arrival_time"))
-    )
-    call, bounds = ["ship_id", "arrival_time"], ("arrival_time", "departure_time")
-    last_reports = last_per_key(departures.select("ship_id", *bounds, "berth_id", "seq"), call, ["seq"])
-    calls = materialize(last_reports.drop("seq"), "calls")
+    calls, bounds = materialize(finished_calls(changelog), "calls"), ("arrival_time", "departure_time")
 
     # Running totals are subtracted, which only decimals do exactly. Weights of very different sizes
     # are totalled in lanes of their own, each scaled by a power of two to fit. Usual weights share lane 0.

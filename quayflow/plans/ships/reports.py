@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import whole_units_between
+from quayflow.operators.keyed import last_per_key
 
 
 def reports(changelog: DataFrame, *event_types: str) -> DataFrame:
@@ -16,6 +17,15 @@ def reports(changelog: DataFrame, *event_types: str) -> DataFrame:
     return rows.where(F.col("event_type").isin(*event_types)) if event_types else rows
 
 
+def finished_calls(changelog: DataFrame) -> DataFrame:
+    """Per ship and `arrival_time`, the `departure_time` and `berth_id` of its last plausible departure report."""
+    departures = reports(changelog, "DEPARTURE").where(
+        F.col("ship_id").isNotNull() & (F.col("departure_time") > F.col("arrival_time"))
+    )
+    call = ["ship_id", "arrival_time"]
+    return last_per_key(departures.select(*call, "departure_time", "berth_id", "seq"), call, ["seq"]).drop("seq")
+
+
 def stay(unit: timedelta) -> Column:
     """The whole units from arrival to departure. It is negative if they are the wrong way round."""
     return whole_units_between("arrival_time", "departure_time", unit)

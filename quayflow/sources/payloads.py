@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.functions import variants
-from quayflow.sources.fallback import simplified_json
+from quayflow.sources.fallback import member_types, simplified_json
+
+_OPENS_OBJECT = r"\A\s*\{"
 
 _READERS = {
     "string": variants.as_string,
@@ -51,25 +53,41 @@ def with_document(messages: DataFrame) -> DataFrame:
 
     Of repeated members the last counts. Only the payloads that Spark's parser refuses go to Python.
     """
+    retried = F.try_parse_json(simplified_json(F.when(F.col("_parsed").isNull(), F.col("payload"))))
+    # Filters are not pushed through a generator, so they cannot make a parser run again.
+    document = F.explode(F.array(F.coalesce("_parsed", retried)))
+    return _parsed_by_spark(messages).withColumn("document", document).drop("_parsed")
+
+
+def objects_with_member_types(messages: DataFrame) -> DataFrame:
+    """The messages that are exactly one JSON object, with `member_types`: each top-level member's JSON type.
+
+    A number of any size is an 'integer' if it is written without fraction or exponent. A variant forgets
+    that beyond 64 bits, so objects with such long numbers go to Python, like those that Spark refuses.
+    """
+    payload = F.col("payload")
+    is_plain = F.col("_parsed").isNotNull() & ~payload.rlike(r":\s*-?\d{19}")
+    members = F.when(is_plain, F.col("_parsed").try_cast("map<string, variant>"))
+    typed = F.transform_values(members, lambda _, value: variants.json_type(value))
+    rows = _parsed_by_spark(messages.where(payload.rlike(_OPENS_OBJECT))).withColumn("_typed", typed)
+    retried = member_types(F.when(F.col("_typed").isNull(), payload))
+    rows = rows.withColumn("member_types", F.explode(F.array(F.coalesce("_typed", retried))))
+    return rows.where(F.col("member_types").isNotNull()).drop("_parsed", "_typed")
+
+
+def _parsed_by_spark(messages: DataFrame) -> DataFrame:
     # Spark's parser ignores whatever follows the first value. Parsed as `[payload,hash]`, the
     # payload is a single value only if its own hash comes out as the second element.
     seal = F.xxhash64("payload")
     pair = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
     is_single = F.try_variant_get("_pair", "$[1]", "bigint") == seal
     parsed = F.when(is_single, F.try_variant_get("_pair", "$[0]", "variant"))
-    retried = F.try_parse_json(simplified_json(F.when(F.col("_parsed").isNull(), F.col("payload"))))
-    # Filters are not pushed through a generator, so they cannot make a parser run again.
-    return (
-        messages.withColumn("_pair", pair)
-        .withColumn("_parsed", parsed)
-        .withColumn("document", F.explode(F.array(F.coalesce("_parsed", retried))))
-        .drop("_pair", "_parsed")
-    )
+    return messages.withColumn("_pair", pair).withColumn("_parsed", parsed).drop("_pair")
 
 
 def is_object() -> Column:
     """Whether a row of `with_document` holds exactly one JSON object."""
-    return F.col("document").isNotNull() & F.col("payload").rlike(r"\A\s*\{")
+    return F.col("document").isNotNull() & F.col("payload").rlike(_OPENS_OBJECT)
 
 
 def with_fields(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from quayflow.operators.keyed import sum_per_key, with_keys_in
 from quayflow.operators.ranges import near_values
-from quayflow.sinks.outputs import Table
+from quayflow.session import materialized
+from quayflow.sinks.outputs import Selection, Table
 
 Deliveries = Mapping[Table, DataFrame]
 
@@ -29,7 +31,7 @@ class Batch:
     first: int
     rehearsal: bool = False
     _is_replay: bool = False
-    _cached: list[DataFrame] = field(default_factory=list)
+    _held: ExitStack = field(default_factory=ExitStack)
 
     @property
     def is_first(self) -> bool:
@@ -37,12 +39,16 @@ class Batch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are used more than once, until the batch is delivered."""
-        self._cached.append(rows.persist())
+        self._held.callback(rows.persist().unpersist)
         return rows
 
-    def stored(self, table: Table, like: DataFrame) -> DataFrame:
-        """What earlier batches left in a table; the same again when this batch is replayed."""
-        return table.read_like(like, since=self.first, before=self.number)
+    def materialize(self, rows: DataFrame, label: str) -> DataFrame:
+        """As `cache`, but in the shared folder. Caches built on caches make plans that take long to handle."""
+        return self._held.enter_context(materialized(rows, label))
+
+    def stored(self, table: Table, like: DataFrame, select: Selection = lambda rows: rows) -> DataFrame:
+        """What earlier batches left in a table, or a selection of it; the same again when this batch is replayed."""
+        return table.read_like(like, self.first, self.number, select)
 
     def stored_for(self, table: Table, like: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The `stored` rows whose `keys` occur in `wanted`. The table's lookup column is one of them."""
@@ -50,7 +56,7 @@ class Batch:
         def select(rows: DataFrame) -> DataFrame:
             return with_keys_in(rows.where(near_values(wanted, table.lookup)), wanted, keys)
 
-        return table.read_like(like, self.first, self.number, select)
+        return self.stored(table, like, select)
 
     def append(self, history: Table, rows: DataFrame) -> DataFrame:
         """Add the batch's rows to a table at once, and read them from there rather than cache them."""
@@ -73,7 +79,7 @@ class Batch:
 
     def process(self, step: Step) -> None:
         """Deliver what `step` makes of the batch, to each output that does not have it yet."""
-        try:
+        with self._held:
             deliveries = step(self)
             if self.rehearsal:
                 for output, rows in deliveries.items():
@@ -81,9 +87,6 @@ class Batch:
             elif not all(self._deliver(deliveries)) or self._is_replay:
                 # Spark saves the state of its own operators only as their rows are read.
                 self.rows.write.format("noop").mode("append").save()
-        finally:
-            for rows in reversed(self._cached):
-                rows.unpersist()
 
     def _deliver(self, deliveries: Deliveries) -> list[bool]:
         def deliver(output: Table) -> bool:

@@ -21,6 +21,7 @@ STATED = sorted(name for name, job in JOBS.items() if stated_sql(job))
 
 # The jobs that follow each key's rows in order, or pair them, and so treat a hot key specially.
 KEY_SENSITIVE = (
+    "berth_daily_utilization",
     "card_daily_review_queue",
     "card_fraud_scores",
     "card_rule_alerts",
@@ -30,6 +31,7 @@ KEY_SENSITIVE = (
     "container_session_weights",
     "containers_with_ship_state",
     "customer_fraud_alerts",
+    "fraud_threshold_backtest",
     "in_port_running_count",
     "port_alert_feed",
     "product_on_time_totals",
@@ -44,13 +46,14 @@ KEY_SENSITIVE = (
     "truck_dwell_times",
     "truck_trip_stats",
     "undelivered_container_alerts",
+    "user_session_funnel",
     "yard_delivery_kpis",
     "yard_hourly_occupancy",
 )
 
 HOT_KEYS = {
     "container_events": ("container_id", "ship_id"),
-    "ship_events": ("ship_id",),
+    "ship_events": ("ship_id", "berth_id"),
     "product_events": ("container_id",),
     "inspection_events": ("container_id",),
     "truck_events": ("truck_id", "container_id"),
