@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import MINUTE, instant, micros
+from quayflow.functions.times import MINUTE, micros
 
 MAX_RANGES = 32
 MAX_LITERALS = 1_000
@@ -33,24 +31,29 @@ def near_values(rows: DataFrame, column: str, reach: timedelta = timedelta(0)) -
         return value.isin([known for known in listed if known is not None]) | (value.isNull() & F.lit(None in listed))
 
     ranges, has_null = _ranges(rows, column, reach)
-    return reduce(or_, (value.between(low, high) for low, high in ranges), value.isNull() & F.lit(has_null))
+    return _overlaps(column, column, ranges) | (value.isNull() & F.lit(has_null))
 
 
 def spanning_times(times: DataFrame, start: str, end: str, reach: timedelta = timedelta(0)) -> Column:
     """A filter that passes at least the spans, from `start` to `end`, within `reach` of a column of times."""
     ranges, _ = _ranges(times.toDF("time"), "time", reach)
-    return reduce(or_, ((F.col(end) >= low) & (F.col(start) <= high) for low, high in ranges), F.lit(False))
+    return _overlaps(start, end, ranges)
 
 
-def _ranges(rows: DataFrame, column: str, reach: timedelta) -> tuple[list[tuple[Column, Column]], bool]:
-    """The literal ends of a few ranges that cover a column of times or integers, and whether it has a null."""
+def _overlaps(start: str, end: str, ranges: list[tuple[str, str]]) -> Column:
+    # As one SQL text, this takes a single call to the JVM instead of hundreds in every micro-batch.
+    return F.expr(" OR ".join(f"(`{end}` >= {low} AND `{start}` <= {high})" for low, high in ranges) or "false")
+
+
+def _ranges(rows: DataFrame, column: str, reach: timedelta) -> tuple[list[tuple[str, str]], bool]:
+    """The ends, in SQL, of a few ranges that cover a column of times or integers, and whether it has a null."""
     is_time = dict(rows.dtypes)[column] == "timestamp"
-    number, literal = (F.unix_micros(column), instant) if is_time else (F.col(column), F.lit)
+    number, literal = (F.unix_micros(column), "timestamp_micros({}L)") if is_time else (F.col(column), "{}L")
     spans, has_null = _occupied(rows.select(number.alias("number")), micros(MINUTE) if is_time else 1)
     widest_gaps = sorted(range(1, len(spans)), key=lambda index: spans[index - 1][1] - spans[index][0])
     cuts = sorted({0, *widest_gaps[: MAX_RANGES - 1], len(spans)})
     ends = ((spans[first][0] - micros(reach), spans[end - 1][1] + micros(reach)) for first, end in pairwise(cuts))
-    return [(literal(max(low, _FIRST)), literal(min(high, _LAST))) for low, high in ends], has_null
+    return [(literal.format(max(low, _FIRST)), literal.format(min(high, _LAST))) for low, high in ends], has_null
 
 
 def _occupied(numbers: DataFrame, grain: int) -> tuple[list[tuple[int, int]], bool]:

@@ -151,9 +151,9 @@ def user_session_funnel(
         added = batch.append(cart_log, added)
         parts = batch.materialize(partial_visits(batch.rows, gap), "partial-visits")
         old = parts.limit(0) if batch.is_first else batch.materialize(neighbours(batch, parts), "near-visits")
-        merged = batch.materialize(merge_visits(parts.union(old), gap), "visits")
-        questions = open_questions(merged, gap)
-        new = settle(merged, questions, added.union(logged_additions(batch, added, questions)), gap)
+        new = batch.materialize(merge_visits(parts.union(old), gap), "visits")
+        if not (questions := open_questions(new, gap)).isEmpty():
+            new = settle(new, questions, added.union(logged_additions(batch, added, questions)), gap)
         changes = batch.cache(new if batch.is_first else changes_between(old, new, _KEYS))
         return {summaries: changes, table: changes.select(*funnel_columns(), is_deleted(changes).alias(DELETED))}
 
