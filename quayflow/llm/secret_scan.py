@@ -2,12 +2,13 @@
 
 Three patterns are reported as they match. Everything else that looks like encoded data is only a
 candidate: it is decoded, and reported if its structure is that of a private key or a signed token.
+A key may be folded over lines and, between armour lines, also be quoted or commented out.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,12 @@ MIN_ASSIGNED_LENGTH = 6
 _TOKEN_PARTS = r"[\w-]{15,}(?:\.[\w-]+){2,}"
 _ARMOURED = r"-----BEGIN [A-Z0-9 ]+-----((?:-?[^-])+)-----END [A-Z0-9 ]+-----"
 _BASE64_RUN = r"[\w+/-]{48,}={0,2}"
-_HEX_RUN = r"[0-9A-Fa-f]{64,}"
+_HEX_RUN = r"[0-9A-Fa-f]{60,}"
+_LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 
-# Between the armour lines: header fields, and line breaks as they are or escaped in a string literal.
-_ARMOUR_FILLING = r"(?m)^[\w-]+:.*$|\\[rn]|\s"
+# Between the armour lines: header fields, comment marks, escaped line breaks, the joints of
+# concatenated string literals, and any other character that base64 lacks.
+_ARMOUR_FILLING = r"""(?am)^[\w-]+:.*$|^[ \t]*//[ \t]|\\[rn]|["']\s*\+\s*["']|[^\w+/=-]"""
 
 # How often a key may have been encoded again, as configuration stores do with whole key files.
 _MAX_WRAPPINGS = 2
@@ -105,11 +108,27 @@ def _signed_tokens(text: str) -> Iterator[Span]:
 
 
 def _encoded_keys(text: str, start: int, end: int, wrappings: int) -> Iterator[Span]:
-    for pattern, decode in ((_BASE64_RUN, decode_base64), (_HEX_RUN, decode_hex)):
-        for run in re.compile(pattern, re.ASCII).finditer(text, start, end):
-            data = decode(run[0])
-            kind = private_key_kind(data)
-            if not kind and wrappings < _MAX_WRAPPINGS and data.isascii():
-                kind = next((inner for inner, _, _ in _confirmed(data.decode(), wrappings + 1)), None)
-            if kind:
-                yield kind, *run.span()
+    """Long runs on consecutive lines are one folded key, or else may be a key each.
+
+    A short line after them is part of the span only if the key reaches into it.
+    """
+    for run, decode in ((_BASE64_RUN, decode_base64), (_HEX_RUN, decode_hex)):
+        folded = re.compile(rf"{run}((?:{_LINE_BREAK}{run})*+)(?=({_LINE_BREAK}[\w+/=-]+|))", re.ASCII)
+        for block in folded.finditer(text, start, end):
+            readings = {tail: _last_key(block[0] + tail, decode, wrappings) for tail in sorted({"", block[2]})}
+            tail = max(readings, key=readings.get)
+            if kind := readings[tail][1]:
+                yield kind, block.start(), block.end() + len(tail)
+            elif block[1]:
+                for line in re.compile(run, re.ASCII).finditer(text, *block.span()):
+                    if kind := _last_key(line[0], decode, wrappings)[1]:
+                        yield kind, *line.span()
+
+
+def _last_key(encoded: str, decode: Callable[[str], bytes], wrappings: int) -> tuple[int, str]:
+    """Where in the decoded bytes the last secret ends, and its kind, which is empty if there is none."""
+    data = decode(re.sub(_LINE_BREAK, "", encoded))
+    if kind := private_key_kind(data):
+        return len(data), kind
+    inner = _confirmed(data.decode(), wrappings + 1) if data and data.isascii() and wrappings < _MAX_WRAPPINGS else ()
+    return max(((end, kind) for kind, _, end in inner), default=(0, ""))

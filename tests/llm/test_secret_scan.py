@@ -110,6 +110,37 @@ def test_keys_in_every_wrapping(spark):
     assert confirmed == [[(kind, 3, 3 + len(text))] for kind, text in cases]
 
 
+def spread_over_lines(key):
+    def fold(text, width, line_break):
+        return line_break.join(text[start : start + width] for start in range(0, len(text), width))
+
+    encoded = base64.b64encode(key).decode()
+    return [
+        fold(encoded, 76, "\n"),
+        fold(encoded, 48, "\r\n    "),
+        fold(encoded, 64, "\\n"),
+        fold(key.hex().upper(), 60, "\n"),
+        fold(base64.b64encode(pem(key).encode()).decode(), 76, "\n"),
+        pem(key).replace("\n", '\\n" +\n    "'),
+        pem(key).replace("\n", "\n  // "),
+        pem(key).replace("\n", "\n> # "),
+        pem(key).replace("\n", "\\n").replace("/", "\\/"),
+    ]
+
+
+def test_keys_that_are_folded_quoted_or_commented_out(spark):
+    cases = [(kind, text) for kind, key in KEYS.items() for text in spread_over_lines(key)]
+    texts = [f"é😀 {text}\nEnd" for _, text in cases]
+    for (kind, key), text, spans in zip(cases, texts, scan(spark, texts), strict=True):
+        assert sorted(spans) == sorted([(kind, 3, 3 + len(key)), *pattern_spans(text)])
+
+
+def test_keys_on_consecutive_lines_are_each_reported(spark):
+    line = base64.b64encode(KEYS["pkcs8_key"]).decode()
+    found = scan(spark, [f"{line}\n{line}\nNEXT={line}"])
+    assert found == [[("pkcs8_key", start, start + 64) for start in (0, 65, 135)]]
+
+
 def test_lookalikes_are_not_reported(spark):
     inner_length_off = KEYS["ec_key"].replace(b"\x04\x20", b"\x04\x21", 1)
     texts = [
@@ -117,6 +148,8 @@ def test_lookalikes_are_not_reported(spark):
         pem(inner_length_off),
         pem(PUBLIC_KEY, "PUBLIC KEY"),
         base64.b64encode(NOISE).decode(),
+        *spread_over_lines(NOISE),
+        *spread_over_lines(PUBLIC_KEY),
         token({"alg": "HS256"}, NOISE[:31]),
         token({"typ": "nothing signed"}, NOISE[:32]),
         token(["alg", "HS256"], NOISE[:32]),
