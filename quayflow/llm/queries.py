@@ -47,12 +47,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """List where each document holds secrets, with counts and a digest of the pattern matches."""
+    """List where each document holds secrets, with counts and a digest of the whole pattern matches."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
-    scanned = read_corpus_table(spark, folder).select("doc_id", secret_spans("text").alias("found"))
+    scanned = read_corpus_table(spark, folder).select("doc_id", secret_spans("text", with_names=True).alias("found"))
     return scanned.select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +45,15 @@ _MAX_WRAPPINGS = 2
 Span = tuple[str, int, int]
 
 
-def secret_spans(text: Column | str) -> Column:
+def secret_spans(text: Column | str, *, with_names: bool = False) -> Column:
     """An array of the `kind`, `start` and exclusive `end`, in code points, of each secret in a text.
 
     Spans are ordered by start, then by kind with those of `PATTERNS` first. An assignment's span is
-    its value, without the name. Spans of different kinds may overlap. A null text has none.
+    its value or, `with_names`, the whole match from the name on. Spans of different kinds may overlap.
+    A null text has none.
     """
-    return map_texts(text, _scan_chunk, "array<struct<kind: string, start: int, end: int>>")
+    scan = partial(_scan_chunk, with_names=with_names)
+    return map_texts(text, scan, "array<struct<kind: string, start: int, end: int>>")
 
 
 def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
@@ -65,27 +68,27 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return F.aggregate(spans, nothing, cover, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
 
 
-def _scan_chunk(texts: pa.Array) -> pa.ListArray:
+def _scan_chunk(texts: pa.Array, with_names: bool) -> pa.ListArray:
     # One automaton over all the patterns spares the texts that match none of them the slower scans.
     anything = "|".join((*PATTERNS.values(), _TOKEN_PARTS, "-----BEGIN ", _BASE64_RUN))
     suspects = pc.match_substring_regex(texts, anything).fill_null(False)
     counts, spans = np.zeros(len(texts), int), []
     for index in np.flatnonzero(suspects.to_numpy(zero_copy_only=False)):
         text = texts[index].as_py()
-        found = sorted([*_matched(text), *_confirmed(text)], key=lambda span: span[1])
+        found = sorted([*_matched(text, with_names), *_confirmed(text)], key=lambda span: span[1])
         counts[index] = len(found)
         spans += found
     fields = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     return lists(pa.array(spans, fields), offsets(counts))
 
 
-def _matched(text: str) -> Iterator[Span]:
+def _matched(text: str, with_names: bool) -> Iterator[Span]:
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if kind != "assign":
                 yield kind, *match.span()
             elif len(match[1]) >= MIN_ASSIGNED_LENGTH:
-                yield kind, *match.span(1)
+                yield kind, *match.span(0 if with_names else 1)
 
 
 def _confirmed(text: str, wrappings: int = 0) -> Iterator[Span]:

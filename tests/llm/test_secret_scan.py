@@ -51,9 +51,9 @@ KEYS = {
 PUBLIC_KEY = der(0x30, ALGORITHM, der(3, NOISE[:33]))
 
 
-def pattern_spans(text):
+def pattern_spans(text, group=2):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
+    found = [("assign", *match.span(group)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -67,7 +67,7 @@ def scan(spark, texts):
 def test_on_shared_tables(spark, data_root):
     expected = []
     for doc_id, text in database(data_root / "sf0.01").sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall():
-        spans = pattern_spans(text)
+        spans = pattern_spans(text, group=0)
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         expected.append((doc_id, *counts, sha256(listing.encode()).hexdigest(), listing))
@@ -75,6 +75,26 @@ def test_on_shared_tables(spark, data_root):
     assert any(row[-1] for row in expected)
 
 
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    # These passwords and keys are made up for the test.
+    key = base64.b64encode(KEYS["pkcs8_key"]).decode()
+    cases = [
+        ("password=abcdef", (1, 0, 0), "assign:0:15", ""),
+        ('é😀 "API_Key" : "abc.def"', (1, 0, 0), "assign:4:23", ""),
+        (f"token={'ab' * 12} secret: AKIA{'X' * 16}", (2, 1, 1), "assign:0:30,hex:6:30,assign:31:59,access:39:59", ""),
+        (f"secret: {key}", (1, 0, 0), "assign:0:72", ",pkcs8_key:8:72"),
+        ("password=abcde", (0, 0, 0), "", ""),
+        ("token=token = abcdef", (0, 0, 0), "", ""),
+        ("", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, enumerate(text for text, *_ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(document_secrets(spark, str(tmp_path))) == [
+        (doc_id, *counts, sha256(matched.encode()).hexdigest(), matched + confirmed)
+        for doc_id, (_, counts, matched, confirmed) in enumerate(cases)
+    ]
+
+
 def test_patterns_on_jumbled_and_odd_texts(spark):
     pieces = ["Token", "API_key", "paſſwd", "'", " ", "=", "=", ":", "abc", "0123456789ab", "AKIA", "X" * 8, "😀"]
     chance = random.Random(2)
