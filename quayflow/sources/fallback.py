@@ -99,8 +99,9 @@ def _describe(payload: Column, describe: Callable[[object], object], kind: pa.Da
             return None
         return describe(value)
 
-    @F.arrow_udf(from_arrow_type(kind))
     def describe_all(texts: pa.Array) -> pa.Array:
         return pa.array(map(describe_text, texts.to_numpy(zero_copy_only=False)), kind)
 
-    return describe_all(F.make_valid_utf8(payload))
+    # Query plans show this name, so it says which work is done.
+    describe_all.__name__ = f"{describe.__name__}_all"
+    return F.arrow_udf(describe_all, from_arrow_type(kind))(F.make_valid_utf8(payload))
