Hash n-grams once per distinct context in document_languages

Symptom: document_languages took 261 CPU seconds a GB, 229 of them in Python, split between training and scoring.
Evidence: A profile put nearly nine tenths of the scoring time in building the n-gram matrix, which hashed and then sorted four n-grams for every letter.
Fix: Find the distinct contexts of a chunk's letters first and hash, count and look up only those; dense values are tallied without sorting, and the model and its scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 598 -> 282 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4414 -> 1373 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 297 -> 200 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -61,6 +61,11 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and how often each occurs."""
+    if values.dtype == np.intp and values.max(initial=0) < values.size and values.min() >= 0:
+        # A counter per possible value takes no more room than a sorted copy, and far less time.
+        counts = np.bincount(values.ravel())
+        distinct = np.flatnonzero(counts > 0)
+        return distinct, counts[distinct]
     ordered = np.sort(values, axis=None)
     firsts = np.flatnonzero(changes(ordered))
     return ordered[firsts], np.diff(firsts, append=len(ordered))

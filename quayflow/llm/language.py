@@ -3,6 +3,9 @@
 Training counts n-grams per language in every labelled text, within each task first. The resulting
 matrix of log-probabilities has a bounded size and is broadcast. Scoring multiplies it with the
 sparse matrix of n-gram counts of a batch of texts.
+
+A letter's n-grams follow from its context: the letter and its nearest neighbours in the word. Contexts
+repeat a lot, so both steps hash, count and look up n-grams per distinct context, not per letter.
 """
 
 from __future__ import annotations
@@ -11,12 +14,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.arrays import CHUNK_ROWS, Characters, chunks, owners, records, sums, tally
+from quayflow.llm.arrays import CHUNK_BYTES, Characters, chunks, owners, records, sums, tally
 from quayflow.llm.frames import map_texts, share
 
 UNDETERMINED = "und"
@@ -24,8 +28,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1 << 11
 MAX_CELLS = 1 << 23
 
-# A row number and a bucket share one 32-bit integer.
-_MAX_BITS = 32 - (CHUNK_ROWS - 1).bit_length()
+_MAX_BITS = 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -50,37 +53,86 @@ class LanguageModel:
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            bounds, buckets, counts = ngram_counts(texts, self.max_order, self.bits)
-            evidence = [sums(row.take(buckets) * counts, bounds) for row in self.log_likelihoods.value]
-            lettered = np.flatnonzero(np.diff(bounds))
-            joint = (np.transpose(evidence) + self.log_priors)[lettered]
+            evidence, lettered = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts), bool)
+            for bounds, contexts, buckets in letter_contexts(texts, self.max_order, self.bits):
+                lettered |= np.diff(bounds) > 0
+                for totals, row in zip(evidence, self.log_likelihoods.value, strict=True):
+                    per_context = row.take(buckets).sum(axis=0, dtype=np.float64)
+                    totals += sums(per_context.take(contexts), bounds)
+            joint = (evidence.T + self.log_priors)[lettered]
             best[lettered] = joint.argmax(axis=1)
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return records(lang=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores)
 
 
-def ngram_counts(texts: pa.Array, max_order: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk of texts as a sparse matrix in compressed rows: row bounds, hash buckets and counts.
+def letter_contexts(texts: pa.Array, max_order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The letters of a chunk of texts, in blocks of a bounded size however long a text is.
+
+    A block has the bounds between the texts, the number of each letter's context, and the hash buckets
+    of the contexts' n-grams, with a row per order and a column per context.
 
     Each letter of the lower-cased text gives one n-gram per order: itself, and the longer ones that
     start just before it. All other characters read as one boundary mark, at which n-grams end.
     """
     characters = Characters(texts)
     is_letter = characters.where(np.strings.isalpha)
-    symbols, size = np.pad(characters.points * is_letter, (1, max_order)), len(is_letter)
-    rows = owners(characters.bounds).astype(np.uint32) << np.uint32(bits)
+    symbols, letters = np.pad(characters.points * is_letter, (1, max_order)), np.flatnonzero(is_letter)
+
+    for start in range(0, len(letters), CHUNK_BYTES):
+        block = letters[start : start + CHUNK_BYTES]
+        distinct, contexts = _distinct_columns(_neighbours(symbols, block, max_order))
+        yield np.searchsorted(block, characters.bounds), contexts, _buckets(distinct, bits)
 
-    cells, hashes, in_word = [], np.zeros(size, np.uint32), True
+
+def _neighbours(symbols: np.ndarray, letters: np.ndarray, max_order: int) -> list[np.ndarray]:
+    """A column per letter: itself, the symbol before it, then those after it. `symbols` starts with a boundary."""
+    rows, in_word = [], True
     for distance in (0, -1, *range(1, max_order - 1))[:max_order]:
-        neighbours = symbols[1 + distance :][:size] * in_word
+        rows.append(symbols[1 + distance :].take(letters) * in_word)
         if distance > 0:
-            in_word = neighbours != 0
-        hashes = ((hashes ^ (hashes >> np.uint32(15))) + neighbours) * _MULTIPLIER
-        cells.append((rows | (hashes >> np.uint32(32 - bits)))[is_letter])
-
-    filled, counts = tally(np.concatenate(cells))
-    bounds = np.searchsorted(filled >> np.uint32(bits), np.arange(len(texts) + 1, dtype=np.uint32))
-    return bounds, (filled & np.uint32((1 << bits) - 1)).astype(np.intp), counts
+            in_word = rows[-1] != 0
+    return rows
+
+
+def _distinct_columns(rows: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """As `np.unique(rows, axis=1, return_inverse=True)`, but without the cost of sorting."""
+    base = max(int(row.max()) for row in rows) + 1
+    keys, possible = np.zeros(len(rows[0]), np.uint32 if base ** len(rows) <= 2**32 else np.uint64), 1
+    for row in rows:
+        if possible * base > 2**64:
+            # Renumbering the keys so far keeps them from overflowing.
+            numbers, distinct = pd.factorize(keys)
+            keys, possible = numbers.astype(np.uint64), len(distinct)
+        keys, possible = keys * base + row, possible * base
+    # Room for a chunk in a script of three bytes a letter, such as Chinese. Smaller alphabets repeat more.
+    numbers, distinct = pd.factorize(keys, size_hint=CHUNK_BYTES // 3)
+    examples = np.empty(len(distinct), np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    return [row.take(examples) for row in rows], numbers
+
+
+def _buckets(neighbours: list[np.ndarray], bits: int) -> np.ndarray:
+    """The hash buckets of the n-grams made of the first row of `neighbours`, of the first two, and so on."""
+    buckets, hashes = [], np.zeros_like(neighbours[0])
+    for row in neighbours:
+        hashes = ((hashes ^ (hashes >> np.uint32(15))) + row) * _MULTIPLIER
+        buckets.append(hashes >> np.uint32(32 - bits))
+    return np.array(buckets, np.intp)
+
+
+def ngram_counts(
+    texts: pa.Array, groups: np.ndarray, max_order: int, bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Partial counts of the n-grams in a chunk of texts, each of which is in a numbered group.
+
+    They come as cells of a flat matrix with a row of buckets per group, and what to add to each. A cell may repeat.
+    """
+    for bounds, contexts, buckets in letter_contexts(texts, max_order, bits):
+        distinct = buckets.shape[1]
+        pairs, counts = tally((groups * distinct).take(owners(bounds)) + contexts)
+        group, context = np.divmod(pairs, distinct)
+        for of_order in buckets:
+            yield (group << bits) + of_order.take(context), counts
 
 
 def fit_languages(labelled: DataFrame, max_order: int = 4, bits: int = 18, smoothing: float = 0.1) -> LanguageModel:
@@ -94,15 +146,15 @@ def fit_languages(labelled: DataFrame, max_order: int = 4, bits: int = 18, smoot
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     languages = tuple(sizes)
     bits = min(bits, _MAX_BITS, (MAX_CELLS // max(len(languages), 1)).bit_length() - 1)
-    first_cells = {language: number << bits for number, language in enumerate(languages)}
+    numbers = {language: number for number, language in enumerate(languages)}
 
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(languages) << bits, np.int64)
         for batch in batches:
-            first_cell = np.array([first_cells[language] for language in batch["lang"].to_pylist()])
+            groups = np.array([numbers[language] for language in batch["lang"].to_pylist()])
             for chunk in chunks(batch["text"]):
-                bounds, buckets, counts = ngram_counts(batch["text"][chunk], max_order, bits)
-                np.add.at(totals, np.repeat(first_cell[chunk], np.diff(bounds)) + buckets, counts)
+                for cells, counts in ngram_counts(batch["text"][chunk], groups[chunk], max_order, bits):
+                    np.add.at(totals, cells, counts)
         filled = np.flatnonzero(totals)
         yield pa.record_batch({"cell": filled, "count": totals[filled]})
 

@@ -6,10 +6,14 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from quayflow.llm.language import fit_languages, keep_identified
+from quayflow.llm.arrays import CHUNK_BYTES, tally
+from quayflow.llm.language import fit_languages, keep_identified, letter_contexts, ngram_counts
 from quayflow.llm.queries import document_languages, read_corpus_table
 from tests.compare import rows_of
 from tests.llm.corpus import SYLLABLES, documents, prose
@@ -24,6 +28,16 @@ def ngrams(text):
             yield from (letter, *(padded[place : place + order] for order in (2, 3, 4)))
 
 
+def hashed_ngrams(text, max_order, bits):
+    for word in ("".join(run) for is_word, run in groupby((text or "").lower(), str.isalpha) if is_word):
+        padded = [0, *map(ord, word), *[0] * max_order]
+        for place in range(len(word)):
+            state = 0
+            for point in [padded[place + 1], padded[place], *padded[place + 2 :]][:max_order]:
+                state = ((state ^ state >> 15) + point) * 0x9E3779B1 % 2**32
+                yield state >> (32 - bits)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.01")
     rows = document_languages(spark, folder).join(read_corpus_table(spark, folder), "doc_id")
@@ -68,3 +82,39 @@ def test_nothing_to_learn_from(spark):
     model, asked = fit_languages(documents(spark, [])), documents(spark, [(1, "text"), (2, "42")])
     assert rows_of(asked.select(model.identify("text")["lang"])) == [("und",), ("und",)]
     assert rows_of(keep_identified(asked, model), "doc_id") == [(1,)]
+
+
+def test_repeated_contexts_are_hashed_once():
+    [(bounds, contexts, buckets)] = letter_contexts(pa.array(["The tide, " * 1000, None, "tide the"]), 4, 18)
+    assert bounds.tolist() == [0, 7000, 7000, 7007] and len(contexts) == 7007
+    assert buckets.shape == (4, 7)
+
+
+@pytest.mark.parametrize("max_order", [1, 2, 4, 9])
+@pytest.mark.parametrize("alphabet", ["aB ÿ", "aЖ1 港ｚ", "a𐐨𠀀𰀀😀\0"])
+def test_counts_equal_those_of_a_loop(alphabet, max_order):
+    chance = random.Random(2)
+    texts = [None, "", "42", *["".join(chance.choices(alphabet, k=size)) for size in (1, 2, 50, 3000)] * 2]
+    groups, totals = np.arange(len(texts)) % 3, np.zeros((3, 2**16), np.int64)
+    for cells, counts in ngram_counts(pa.array(texts), groups, max_order, 16):
+        np.add.at(totals.ravel(), cells, counts)
+    expected = np.zeros_like(totals)
+    for group, text in zip(groups, texts, strict=True):
+        for bucket in hashed_ngrams(text, max_order, 16):
+            expected[group, bucket] += 1
+    assert np.array_equal(totals, expected)
+
+
+def test_every_letter_counts_in_a_text_of_several_blocks(spark):
+    repeats = CHUNK_BYTES // 2
+    model = fit_languages(documents(spark, [(1, "abc " * repeats, "a"), (1, "xyz " * repeats, "x")]))
+    balanced = "abc " * repeats + "xyz " * repeats
+    asked = documents(spark, [(1, balanced), (2, balanced + "xyz"), (3, "1 " * CHUNK_BYTES)])
+    tie, tipped, unlettered = rows_of(asked.select("doc_id", model.identify("text").alias("it")), "doc_id", "it.*")
+    assert tie[2] == pytest.approx(0.5) and tipped[1:] == ("x", 1) and unlettered[1:] == ("und", 0)
+
+
+@pytest.mark.parametrize("values", [[], [0], [3, 0, 3, 1, 3], [[1, 1], [0, 3]], [-1, 0, 0], [2**40, 5, 5]])
+def test_dense_and_sparse_values_are_tallied_alike(values):
+    values = np.array(values, np.intp)
+    assert np.array_equal(tally(values), np.unique(values, return_counts=True))
