@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ WHITE_SPACE = (
 WORD_BREAKS = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 _BREAK = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# After any white space: all up to and including the first mark that white space follows, or else to the end.
+_SENTENCE = rf"(?:{_BREAK}+|\A)((?:[^.!?]+|[.!?](?!{_BREAK}))*+[.!?]?)"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
@@ -42,4 +47,8 @@ def words(line: Column) -> Column:
 
 def sentences(line: Column) -> Column:
     """The stripped line, cut at white space that follows `.`, `!` or `?`. A piece may be empty."""
-    return F.split(strip(line, WORD_BREAKS), f"(?<=[.!?]){_BREAK}+")
+    # Stripping walks through the whole line, which a well-formed one needs only if it ends in white space.
+    is_untidy = reduce(or_, map(line.endswith, WORD_BREAKS)) | ~F.is_valid_utf8(line)
+    tidy = F.when(is_untidy, strip(line, WORD_BREAKS)).otherwise(line)
+    # Unlike `split`, this does not compile its pattern again for every line.
+    return F.regexp_extract_all(tidy, F.lit(_SENTENCE), 1)

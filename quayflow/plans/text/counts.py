@@ -42,7 +42,7 @@ def _count_files(
         folder = BatchFolder(spark, f"{options.output}/{name}_counts")
         number = folder.next_number()
         folder.commit(number, limited_writer(counts.select(line), options.file_rows).text)
-        count, piece = (F.split("value", "\t", 2)[index] for index in (0, 1))
+        count, piece = F.substring_index("value", "\t", 1), F.substr("value", F.instr("value", "\t") + 1)
         written = spark.read.text(folder.path_of(number))
         counts = written.select(piece.alias(name), count.cast("bigint").alias("occurrences"))
     if options.console or not options.output:
