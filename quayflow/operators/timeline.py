Drop the repeated passes over a batch in product_on_time_totals

Symptom: product_on_time_totals went over each cached batch six times and judged some scans twice, reading 38 to 54 MB of a 36 MB shuffle.
Evidence: The event log showed the window stage running once for each output, as both raced to fill one cache, and separate passes for the seq range, the row count and the newest time.
Fix: Take those three values in one pass, and fill the cache of judged scans once, by writing the late scans first; only they keep all their columns in it.
Effect: at 1 GB of input CPU 431 -> 404 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.12 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1053 -> 819 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 12.67 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 468 -> 417 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.11 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -105,15 +105,19 @@ class Timeline:
     has_hot_keys: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Timeline:
         """Find and slice the hot keys. Without `keys`, all rows form one timeline.
 
         This reads `rows` at once, and more than once, so cache or materialize a costly input.
+        Without `keys`, a known `row_count` saves one pass. It only affects balance, never results.
         """
         spark = rows.sparkSession
         least_hot = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         tasks = min(max(shuffle_partitions(spark), _LEAST_TASKS), MAX_SLICES // _SLICES_PER_TASK)
-        size, heaviest = _estimate_sizes(rows, keys, min(1.0, _SAMPLES_PER_HOT_KEY / least_hot))
+        if keys or row_count is None:
+            size, heaviest = _estimate_sizes(rows, keys, min(1.0, _SAMPLES_PER_HOT_KEY / least_hot))
+        else:
+            size = heaviest = row_count
         hot_rows = max(least_hot, size // tasks)
         if heaviest <= hot_rows:
             return cls(rows, keys, order, has_hot_keys=False)

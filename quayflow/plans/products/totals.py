@@ -13,6 +13,7 @@ from quayflow.functions.times import MINUTE, SECOND, period_number, period_start
 from quayflow.operators.timeline import Timeline, greatest
 from quayflow.operators.windows import by_window, leading, named, time_window, with_bounds
 from quayflow.sources.feeds import PRODUCT_EVENTS
+from quayflow.sources.tables import inline_table
 from quayflow.streaming.batches import Batch, Deliveries
 from quayflow.streaming.options import BACKLOG, Options
 from quayflow.streaming.run import Run
@@ -87,14 +88,25 @@ def count_by_warehouse(scans: DataFrame, size: timedelta) -> DataFrame:
 
 
 def with_lateness(
-    scans: DataFrame, size: timedelta, patience: timedelta, order: Sequence[str] = ("seq",)
+    scans: DataFrame,
+    size: timedelta,
+    patience: timedelta,
+    order: Sequence[str] = ("seq",),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add `is_late`: a scan that arrived earlier was already `patience` past this one's window."""
-    timeline = Timeline.of(scans, [], order).scan(seen=greatest(F.col("event_time"), inclusive=False))
+    timeline = Timeline.of(scans, [], order, row_count).scan(seen=greatest(F.col("event_time"), inclusive=False))
     closes_at = shift(period_start(period_number("event_time", size) + 1, size), patience)
     return timeline.rows.withColumn("is_late", (F.col("seen") >= closes_at).eqNullSafe(True)).drop("seen")
 
 
+def _whole_only_if_late(judged: DataFrame) -> DataFrame:
+    """Blank what the totals do not use in the scans that are on time, which makes them cheaper to cache."""
+    totalled = ("category", "event_time", "quantity", "weight_kg")
+    details = (name for name in PRODUCT_EVENTS.columns if name not in totalled)
+    return judged.select("is_late", *totalled, *(F.when(F.col("is_late"), F.col(name)).alias(name) for name in details))
+
+
 def product_status_totals(
     spark: SparkSession,
     source: str,
@@ -171,13 +183,17 @@ def product_on_time_totals(
 
     def step(batch: Batch) -> Deliveries:
         scans = batch.with_stored(newest, batch.rows)
-        judged = batch.cache(with_lateness(scans, size, patience, ["fresh", "seq"]).where("fresh"))
+        judged = with_lateness(scans, size, patience, ["fresh", "seq"], batch.measures["row_count"]).where("fresh")
+        judged = batch.cache(_whole_only_if_late(judged))
+        # This fills the cache. Written side by side, both outputs would compute it, on different executors.
+        batch.append(late, judged.where("is_late").select(PRODUCT_EVENTS.columns))
         added = total_by_category(judged, size, ~F.col("is_late"), late_products=F.count_if("is_late"))
+        reached = inline_table(scans.sparkSession, [[batch.measures["newest"]]], "event_time timestamp")
         return {
             totals: batch.accumulate(totals, added),
-            late: judged.where("is_late").select(PRODUCT_EVENTS.columns),
-            newest: scans.orderBy(F.desc("event_time")).limit(1).drop("fresh"),
+            newest: batch.with_stored(newest, reached).orderBy(F.desc("event_time")).limit(1).drop("fresh"),
         }
 
-    run.process_in_arrival_order(run.timed(run.stream(PRODUCT_EVENTS), delay=None), step)
+    timed = run.timed(run.stream(PRODUCT_EVENTS), delay=None)
+    run.process_in_arrival_order(timed, step, row_count=F.count("*"), newest=F.max(F.unix_micros("event_time")))
     return run.result(totals)

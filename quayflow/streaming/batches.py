@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -24,12 +25,14 @@ class Batch:
     """The rows of one micro-batch. Its checkpoint began with batch number `first`.
 
     A `rehearsal` has no rows and stores nothing; it only shows which columns the outputs have.
+    `measures` are aggregates of the rows that were taken before the step, by name.
     """
 
     rows: DataFrame
     number: int
     first: int
     rehearsal: bool = False
+    measures: Mapping[str, Any] = field(default_factory=dict)
     _is_replay: bool = False
     _held: ExitStack = field(default_factory=ExitStack)
 

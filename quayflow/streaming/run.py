@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayflow.files import Files
 from quayflow.functions.times import interval
+from quayflow.operators.windows import named
 from quayflow.session import scratch_folder, shuffle_partitions
 from quayflow.sinks import console, messages
 from quayflow.sinks.folders import BatchFolder
@@ -172,16 +173,19 @@ class Run:
         """Add a query that hands every micro-batch of a stream to `step`."""
         self._flows.append(_Flow(name, stream, step, mode))
 
-    def process_in_arrival_order(self, stream: DataFrame, step: Step) -> None:
+    def process_in_arrival_order(self, stream: DataFrame, step: Step, **measures: Column) -> None:
         """As `process`, for a step that takes each batch's rows, which are cached, to follow all earlier ones.
 
         A broker's batches are the order of arrival. Files could be read against their `seq`, and
-        then the job stops before it publishes anything from them.
+        then the job stops before it publishes anything from them. The pass that finds this out also
+        computes the aggregates in `measures`, which the step gets as `batch.measures`.
         """
         marks = self.marks("last-seq")
+        if not self._reads_kafka:
+            measures["seq_range"] = F.struct(F.min("seq"), F.max("seq"))
 
         def last_seq(batch: Batch) -> int | None:
-            (least, greatest), handled = batch.rows.agg(F.min("seq"), F.max("seq")).first(), marks.before(batch)
+            (least, greatest), handled = batch.measures["seq_range"], marks.before(batch)
             if None not in (least, handled) and least < handled:
                 raise ValueError(
                     f"{self.name} needs its input in order of arrival, but seq {least} came after seq {handled}; "
@@ -191,6 +195,8 @@ class Run:
 
         def checked(batch: Batch) -> Deliveries:
             batch.cache(batch.rows)
+            if measures:
+                batch.measures = batch.rows.agg(*named(**measures)).first().asDict()
             if not self._reads_kafka:
                 marks.record(batch, partial(last_seq, batch))
             return step(batch)

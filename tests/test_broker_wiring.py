@@ -10,7 +10,7 @@ from quayflow import Options
 from quayflow.jobs import JOBS
 from quayflow.sinks import messages
 from quayflow.sources import kafka
-from quayflow.sources.feeds import INSPECTION_EVENTS, ITEM_CATEGORIES
+from quayflow.sources.feeds import INSPECTION_EVENTS, ITEM_CATEGORIES, PRODUCT_EVENTS
 from quayflow.sources.tables import inline_table
 from tests.compare import rows_of
 from tests.feeding import KAFKA_RECORD, at, millis
@@ -90,6 +90,15 @@ def test_an_ordered_job_restates_what_it_read_from_a_broker(spark, broker, port)
     assert rows_of(scores, "seq.offset", "score") == [(0, 50), (1, 0)]
 
 
+def test_a_scan_from_a_broker_is_late_after_one_of_an_earlier_run(spark, broker, port):
+    for offset, second in enumerate([70, 1]):
+        scan = json.dumps({"category": "Food", "timestamp": f"{at(second).isoformat()}Z"})
+        broker.produce(PRODUCT_EVENTS.topics[0], scan, offset=offset)
+        totals = JOBS["product_on_time_totals"](spark, SOURCE, Options(output=str(port.output)))
+    assert rows_of(totals, "total_products", "late_products") == [(0, 1), (1, 0)]
+    assert rows_of(port.read("late_products"), "seq.offset") == [(1,)]
+
+
 def test_when_one_query_of_a_job_fails_the_others_stop(spark, port, monkeypatch):
     def refuse(*_):
         raise ConnectionError("simulated outage")
